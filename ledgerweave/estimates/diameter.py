@@ -1,0 +1,74 @@
+"""A lower bound on the diameter by fees that is provably at least half of it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerweave.graph import both_ways
+from ledgerweave.operators.eccentricity import pair_distances
+from ledgerweave.operators.paths import priced_links
+from ledgerweave.operators.strong_components import crossroads, spread_both_ways
+from ledgerweave.plans.adjacency import Adjacency
+from ledgerweave.plans.iteration import StateTooLarge, union_all
+from ledgerweave.plans.lookup import Lookup
+from ledgerweave.plans.storage import store, store_counted
+
+
+def diameter_bound(transfers: DataFrame, pairs_per_link: float = 16) -> DataFrame:
+    """``cost, src_id, dst_id``: a pair and its true distance; no row without transfers.
+
+    A sweep finds all distances from and to a busy pivot. A pair with a route through the pivot is
+    no further apart than the two longest of these together, so the longer is at least half of it.
+    Other pairs have no route through the pivot's strong component, and are measured exactly in
+    what is left without it. While that would take more than ``pairs_per_link`` rows for each link
+    of the graph, another pivot is swept and removed first, and the allowance doubles.
+    """
+    links, count = store_counted(priced_links(transfers))
+    remaining, sweeps, allowance, leftover = links, [], pairs_per_link * count, None
+    with Adjacency(both_ways(links), ["forward"]) as adjacency:
+        while leftover is None:
+            sweeps.append(_sweep(adjacency, crossroads(remaining).orderBy(F.desc("crossings"), "id")))
+            core = Lookup(sweeps[-1].dropna().select("id"), "id")
+            remaining = store(core.attach(core.attach(remaining, "src", "left_anti"), "dst", "left_anti"))
+            leftover, allowance = _all_distances(remaining, allowance), 2 * allowance
+
+    swept = union_all(sweeps)
+    candidates = union_all(
+        [
+            transfers.selectExpr("0d AS cost", "src AS src_id", "src AS dst_id"),
+            swept.selectExpr("ahead AS cost", "pivot AS src_id", "id AS dst_id"),
+            swept.selectExpr("behind AS cost", "id AS src_id", "pivot AS dst_id"),
+            _bypassing(leftover, swept).selectExpr("cost", "source AS src_id", "id AS dst_id"),
+        ]
+    )
+    return candidates.orderBy(F.desc("cost"), "src_id", "dst_id").limit(1)
+
+
+def _sweep(adjacency: Adjacency, ranked: DataFrame) -> DataFrame:
+    """``pivot, id, ahead, behind``: the distances from and to the first of the ranked wallets."""
+    seed = store(ranked.limit(1).selectExpr("id", "0d AS best"))
+    pivot = seed.agg(F.min("id")).first()[0]
+    distances = spread_both_ways(adjacency, seed, F.col("best") + F.col("fee"))
+    return store(distances.withColumn("pivot", F.lit(pivot).cast("long")))
+
+
+def _all_distances(links: DataFrame, allowance: float) -> DataFrame | None:
+    two_step_routes = crossroads(links).agg(F.zeroifnull(F.sum("crossings"))).first()[0]
+    if two_step_routes > allowance:
+        return None
+    try:
+        return pair_distances(links, links.selectExpr("src AS id").distinct(), int(allowance))
+    except StateTooLarge:
+        return None
+
+
+def _bypassing(pairs: DataFrame, swept: DataFrame) -> DataFrame:
+    """The pairs with no route through a pivot; the others may be nearer than measured."""
+    pivots = swept.groupBy("id").agg(
+        F.expr("collect_list(pivot) FILTER (WHERE behind IS NOT NULL) AS reaches"),
+        F.expr("collect_list(pivot) FILTER (WHERE ahead IS NOT NULL) AS reached_by"),
+    )
+    pivots = Lookup(pivots, "id")
+    marked = pivots.attach(pivots.attach(pairs, "source", reaches="reaches"), reached_by="reached_by")
+    return marked.where("arrays_overlap(reaches, reached_by) IS NOT TRUE")
