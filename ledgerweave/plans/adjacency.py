@@ -22,6 +22,7 @@ LOOP_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": False,
     "spark.sql.constraintPropagation.enabled": False,
     "spark.sql.optimizer.runtime.bloomFilter.enabled": False,
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
@@ -48,8 +49,7 @@ class Adjacency:
         edges = self.enter(edges)
 
         self._sender = self._join_key = [*by, "src"]
-        shard_size = max(self.size // (2 * partitions), SMALLEST_HUB // weight, 1)
-        self._hubs = self._find_hubs(edges, shard_size)
+        self._hubs = self._find_hubs(edges, _shard_size(self.size, partitions, weight))
         if self._hubs is not None:
             shard = F.pmod(F.xxhash64(*edges.columns), F.col("_shards"))
             edges = self._with_shard_count(edges).withColumn("_shard", shard).drop("_shards")
@@ -97,3 +97,7 @@ class Adjacency:
 def _partitions(rows: int, cores: int) -> int:
     worth_a_task = min(cores, math.ceil(rows / FEWEST_ROWS_PER_TASK))
     return max(2, worth_a_task, math.ceil(rows / MOST_ROWS_PER_TASK))
+
+
+def _shard_size(edges: int, partitions: int, weight: int) -> int:
+    return max(math.ceil(edges / (2 * partitions)), math.ceil(SMALLEST_HUB / weight))

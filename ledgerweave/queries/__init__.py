@@ -4,3 +4,18 @@ Those that save something take an ``output`` folder too, and use a new scratch f
 Where SQL can state a result, a ``..._SQL`` constant beside the query does so in DuckDB's dialect,
 as a second definition to test against.
 """
+
+TOPICS = (
+    "exports",
+    "wallets",
+    "routes",
+    "ranks",
+    "triangles",
+    "structure",
+    "communities",
+    "tracing",
+    "merges",
+    "streams",
+    "estimates",
+    "models",
+)
