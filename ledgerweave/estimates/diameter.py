@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerweave.graph import both_ways
-from ledgerweave.operators.eccentricity import pair_distances
+from ledgerweave.operators.eccentricity import TooManyPairs, pair_distances
 from ledgerweave.operators.paths import priced_links
 from ledgerweave.operators.strong_components import crossroads, spread_both_ways
 from ledgerweave.plans.adjacency import Adjacency
-from ledgerweave.plans.iteration import StateTooLarge, union_all
+from ledgerweave.plans.iteration import union_all
 from ledgerweave.plans.lookup import Lookup
-from ledgerweave.plans.storage import store, store_counted
+from ledgerweave.plans.storage import checkpoint, measured, store, store_counted
 
 
 def diameter_bound(transfers: DataFrame, pairs_per_link: float = 16) -> DataFrame:
@@ -47,10 +47,9 @@ def diameter_bound(transfers: DataFrame, pairs_per_link: float = 16) -> DataFram
 
 def _sweep(adjacency: Adjacency, ranked: DataFrame) -> DataFrame:
     """``pivot, id, ahead, behind``: the distances from and to the first of the ranked wallets."""
-    seed = store(ranked.limit(1).selectExpr("id", "0d AS best"))
-    pivot = seed.agg(F.min("id")).first()[0]
-    distances = spread_both_ways(adjacency, seed, F.col("best") + F.col("fee"))
-    return store(distances.withColumn("pivot", F.lit(pivot).cast("long")))
+    seed, pivot = measured(checkpoint, ranked.limit(1).selectExpr("id", "0d AS best"), id=F.min("id"))
+    distances = spread_both_ways(adjacency, seed, "best + fee")
+    return checkpoint(distances.withColumn("pivot", F.lit(pivot["id"]).cast("long")))
 
 
 def _all_distances(links: DataFrame, allowance: float) -> DataFrame | None:
@@ -58,8 +57,8 @@ def _all_distances(links: DataFrame, allowance: float) -> DataFrame | None:
     if two_step_routes > allowance:
         return None
     try:
-        return pair_distances(links, links.selectExpr("src AS id").distinct(), int(allowance))
-    except StateTooLarge:
+        return pair_distances(links, links.selectExpr("src AS id").distinct(), allowance)
+    except TooManyPairs:
         return None
 
 

@@ -7,13 +7,16 @@ those that changed are sent on. The standard error is ``1.04 / sqrt(2 ** precisi
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from itertools import accumulate, count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerweave.graph import directed_links, edge_ends
+from ledgerweave.graph import directed_links, edge_ends, stacked
 from ledgerweave.plans.adjacency import Adjacency
-from ledgerweave.plans.iteration import union_all
-from ledgerweave.plans.lookup import WORD_BYTES
+from ledgerweave.plans.iteration import SEARCH_STEPS_PER_CHECKPOINT, destination, union_all
+from ledgerweave.plans.sizes import WORD_BYTES
 from ledgerweave.plans.storage import checkpoint, measured
 
 EFFECTIVE_SHARE = 0.9
@@ -21,8 +24,10 @@ EFFECTIVE_SHARE = 0.9
 
 def closeness(transfers: DataFrame, precision: int = 10) -> DataFrame:
     """``id, reached, harmonic``: the other wallets it reaches, and the sum of 1 / hops to them."""
-    balls, _ = _grow_balls(transfers, precision)
-    return balls.selectExpr("id", "size - 1 AS reached", "harmonic")
+    return wallets_by_distance(transfers, precision).groupBy("id").agg(
+        F.expr("sum(wallets) - 1 AS reached"),
+        F.expr("zeroifnull(sum(try_divide(wallets, hops))) AS harmonic"),
+    )
 
 
 def hop_plot(transfers: DataFrame, precision: int = 11) -> DataFrame:
@@ -30,48 +35,52 @@ def hop_plot(transfers: DataFrame, precision: int = 11) -> DataFrame:
 
     ``effective`` marks the effective diameter, the first distance that covers 90% of the pairs.
     """
-    _, pairs = _grow_balls(transfers, precision)
-    effective = next(hops for hops, count in enumerate(pairs) if count >= EFFECTIVE_SHARE * pairs[-1])
+    totals = dict(wallets_by_distance(transfers, precision).groupBy("hops").sum("wallets").collect())
+    pairs = list(accumulate(totals.get(hops, 0) for hops in range(max(totals, default=0) + 1)))
     plot = F.posexplode(F.lit(pairs).cast("array<long>")).alias("hops", "pairs")
     rows = transfers.sparkSession.range(1).select(plot)
-    return rows.withColumn("effective", F.col("hops") == effective)
-
-
-def _grow_balls(transfers: DataFrame, precision: int) -> tuple[DataFrame, list[int]]:
-    """Each wallet's final ``size`` and ``harmonic`` sum, and the total size after each hop."""
-    payer, offered = F.col("dst").alias("id"), F.hll_union_agg("ball").alias("offered")
-    columns = ("ball", "offered", "estimate", "size", "harmonic", "hops")
-    one_row = [F.first(name, ignorenulls=True).alias(name) for name in columns]
-    progress = {"pairs": F.zeroifnull(F.sum("size")), "changed": F.count_if("changed")}
-
-    def grown(balls: DataFrame, offers: DataFrame) -> DataFrame:
-        merged = union_all([balls, offers]).groupBy("id").agg(*one_row).selectExpr(
-            "* EXCEPT (ball, offered)",
-            "if(offered IS NULL, ball, hll_union(ball, offered)) AS ball",
-            "offered IS NOT NULL AS touched",
-        )
-        resized = merged.selectExpr("*", "if(touched, hll_sketch_estimate(ball), estimate) AS now")
-        return resized.selectExpr(
-            "id",
-            "ball",
-            "now AS estimate",
-            "greatest(now, size) AS size",
-            "harmonic + greatest(now - size, 0) / (hops + 1) AS harmonic",
-            "hops + 1 AS hops",
-            "now != estimate AS changed",
-        )
+    return rows.withColumn("effective", F.col("hops") == bisect_left(pairs, EFFECTIVE_SHARE * pairs[-1]))
+
 
+def wallets_by_distance(transfers: DataFrame, precision: int) -> DataFrame:
+    """``id, hops, wallets``: about how many wallets lie at exactly each distance, itself at 0."""
+    merged = (
+        F.hll_union_agg("ball").alias("ball"),
+        F.expr("max(if(stays, estimate, 0)) AS before"),
+        F.expr("first(if(stays, sizes, NULL), true) AS sizes"),
+    )
     to_payers = directed_links(transfers).toDF("dst", "src")
     with Adjacency(to_payers, weight=2**precision // WORD_BYTES) as adjacency:
-        wallets = adjacency.enter(edge_ends(transfers)).distinct().groupBy("id")
-        balls = wallets.agg(F.hll_sketch_agg("id", precision).alias("ball")).selectExpr(
-            "*", "1L AS estimate", "1L AS size", "0d AS harmonic", "0 AS hops", "true AS changed"
-        )
-        balls, now = measured(checkpoint, balls, **progress)
-        pairs = [now["pairs"]]
-        while now["changed"]:
-            news = adjacency.follow(balls.where("changed").select("id", "ball"))
-            balls, now = measured(checkpoint, grown(balls, news.groupBy(payer).agg(offered)), **progress)
-            if now["changed"]:
-                pairs.append(now["pairs"])
-        return adjacency.leave(balls), pairs
+
+        def grown(balls: DataFrame) -> DataFrame:
+            balls = adjacency.follow_and_stay(balls, "changed").groupBy(destination()).agg(*merged)
+            return balls.selectExpr(
+                "id",
+                "ball",
+                "hll_sketch_estimate(ball) AS estimate",
+                "estimate != before AS changed",
+                "array_append(sizes, greatest(estimate, element_at(sizes, -1))) AS sizes",
+            )
+
+        wallets = adjacency.enter(edge_ends(transfers)).distinct()
+        balls = wallets.groupBy("id").agg(F.hll_sketch_agg("id", precision).alias("ball"))
+        balls = balls.selectExpr("*", "1L AS estimate", "true AS changed", "array(1L) AS sizes")
+        layers = [wallets.selectExpr("id", "0 AS hops", "1L AS wallets")]
+        for first_hop in count(1, SEARCH_STEPS_PER_CHECKPOINT):
+            for _ in range(SEARCH_STEPS_PER_CHECKPOINT):
+                balls = grown(balls)
+            balls, counts = measured(checkpoint, balls, changed=F.count_if("changed"))
+            layers.append(checkpoint(_growth(balls, first_hop)))
+            if not counts["changed"]:
+                return adjacency.leave(union_all(layers))
+            balls = balls.withColumn("sizes", F.slice("sizes", -1, 1))
+
+
+def _growth(balls: DataFrame, first_hop: int) -> DataFrame:
+    """The steps between the ``sizes`` that each ball has had since the last checkpoint."""
+    sizes = F.col("sizes")
+    steps = [
+        {"hops": F.lit(first_hop + step), "wallets": sizes[step + 1] - sizes[step]}
+        for step in range(SEARCH_STEPS_PER_CHECKPOINT)
+    ]
+    return balls.select("id", stacked(*steps)).where("wallets > 0")

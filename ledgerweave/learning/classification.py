@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerweave.learning.features import wallet_features
+from ledgerweave.plans.sessions import move_to, side_session
 from ledgerweave.plans.storage import checkpoint, measured, store
 
 HOLD_OUT_ONE_IN = 5
@@ -29,17 +30,21 @@ def classify_wallets(
     wallets = features.join(tags.groupBy("id").agg(agreed), "id", "left")
     wallets = wallets.withColumn("held_out", known & (F.col("id") % HOLD_OUT_ONE_IN == 0))
     teaches = known & ~F.col("held_out")
-    wallets, counts = measured(store, wallets, examples=F.count_if(teaches))
+    tag = F.when(teaches, F.col("known_tag"))
+    wallets, taught = measured(store, wallets, examples=F.count(tag), first=F.min(tag), last=F.max(tag))
     given = ["id", "known_tag", "held_out"]
-    if not counts["examples"]:
-        return wallets.selectExpr(*given, "string(NULL) AS predicted_tag", "0d AS confidence")
+    if taught["first"] == taught["last"]:
+        only_tag = F.lit(taught["first"]).cast("string").alias("predicted_tag")
+        return wallets.select(*given, only_tag, only_tag.isNotNull().cast("double").alias("confidence"))
 
     wallets = VectorAssembler(inputCols=features.columns[1:], outputCol="features").transform(wallets)
     # The forest samples by position, so a fixed order of the examples gives a fixed model.
-    cores = transfers.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, counts["examples"] // EXAMPLES_PER_TASK)
+    spark = transfers.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, taught["examples"] // EXAMPLES_PER_TASK)
     examples = wallets.where(teaches).select("id", "known_tag", "features")
     examples = checkpoint(examples.repartition(tasks, "id").sortWithinPartitions("id"))
+    # A two-class model drags its session into tasks, which fails once that has observed a metric.
+    examples = move_to(side_session(spark, {}), examples)
 
     indexer = StringIndexer(inputCol="known_tag", outputCol="label", stringOrderType="alphabetAsc")
     indexer = indexer.fit(examples)

@@ -55,7 +55,8 @@ def predict_payees(transfers: DataFrame, count: int = 10) -> DataFrame:
         stacked(dict(everyone=F.lit(True), label=F.lit(0)), dict(everyone=F.lit(False), label="label")),
     )
     listed = Lookup(lists, "everyone", "label", "place").attach(wanted, how="inner")
-    payers = paid.toDF("dst", "src").withColumn("score", F.lit(PAY_BACK_CHANCE))
+    payers = Lookup(senders.select("id"), "id").attach(paid.toDF("dst", "src"), "src", "left_semi")
+    payers = payers.withColumn("score", F.lit(PAY_BACK_CHANCE))
     scores = union_all([listed, payers]).groupBy("src", "dst").agg(F.max("score").alias("score"))
     fresh = scores.where("src != dst").join(paid, ["src", "dst"], "left_anti")
     return top_per_group(fresh, ["src"], [F.desc("score"), "dst"], count).select("src", "position", "dst")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from ledgerweave.functions.values import asset_name
 from ledgerweave.graph import TransferGraph, both_ways, neighbour_counts, undirected_links
 from ledgerweave.plans.iteration import union_all
 from ledgerweave.plans.lookup import Lookup
-from ledgerweave.plans.storage import store, store_counted
+from ledgerweave.plans.storage import checkpoint, store, store_counted
 
 DEFAULT_HUB_NEIGHBOURS = 50
 JUMPS_PER_BROADCAST = 7
@@ -42,7 +43,7 @@ def merged_ids(edges: DataFrame, by: Sequence[str] = ()) -> Lookup:
 def tree_roots(parents: DataFrame, by: Sequence[str] = ()) -> Lookup:
     """Follow the pointers ``id -> component`` of a forest until each names its tree's root."""
     pointers = Lookup(parents, *by, "id")
-    while True:
+    for cut in itertools.cycle([checkpoint, checkpoint, store]):
         rows = pointers.table
         for _ in range(JUMPS_PER_BROADCAST - 1 if pointers.fits_in_memory else 0):
             rows = relabel(pointers, rows, "component")
@@ -50,7 +51,7 @@ def tree_roots(parents: DataFrame, by: Sequence[str] = ()) -> Lookup:
         jumped = rows.selectExpr(
             *by, "id", "coalesce(further, component) AS component", "further IS NOT NULL AS moved"
         )
-        pointers = Lookup(jumped, *by, "id", count_if="moved")
+        pointers = Lookup(jumped, *by, "id", count_if="moved", cut=cut)
         if not pointers.counted:
             return pointers
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerweave.graph import TransferGraph, both_ways, undirected_links
 from ledgerweave.plans.adjacency import Adjacency
+from ledgerweave.plans.iteration import SEARCH_STEPS_PER_CHECKPOINT, destination
 from ledgerweave.plans.storage import checkpoint, measured
 
 
@@ -18,21 +19,24 @@ def core_numbers(graph: TransferGraph) -> DataFrame:
     still reach (Montresor and others, 2013), which settles all k at once. The window runs over a
     wallet's distinct neighbour estimates, of which E links allow at most about 2 * sqrt(E).
     """
-    receiver = F.col("dst").alias("id")
+    tally = F.expr("count(dst) AS holders"), F.expr("bool_or(stays) AS own")
     from_the_top = Window.partitionBy("id").orderBy(F.desc("core"))
-    supported = F.least("core", F.sum("count").over(from_the_top)).alias("supported")
-    summary = F.max("supported").alias("core"), F.sum("count").alias("neighbours")
+    supported = F.least("core", F.sum("holders").over(from_the_top)).alias("supported")
+    lowered = (
+        F.expr("max(supported) AS core"),
+        F.expr("sum(holders) AS neighbours"),
+        F.expr("max(supported) < max(if(own, core, 0)) AS fell"),
+    )
 
     with Adjacency(both_ways(undirected_links(graph.transfers)).drop("forward")) as adjacency:
         senders = adjacency.edges.groupBy(F.col("src").alias("id"))
-        estimates, before = senders.agg(F.count("*").alias("core")), {}
-        while True:
-            around = adjacency.follow(estimates).groupBy(receiver, "core").count()
-            lowered = around.select("id", "count", supported).groupBy("id").agg(*summary)
-            estimates, now = measured(checkpoint, lowered, total=F.sum("core"))
-            if now == before:
-                break
-            before = now
+        estimates, falling = senders.agg(F.count("*").alias("core")), True
+        while falling:
+            for _ in range(SEARCH_STEPS_PER_CHECKPOINT):
+                around = adjacency.follow_and_stay(estimates).groupBy(destination(), "core")
+                estimates = around.agg(*tally).select("*", supported).groupBy("id").agg(*lowered)
+            estimates, counts = measured(checkpoint, estimates, fell=F.count_if("fell"))
+            falling = counts["fell"] > 0
     cores = graph.vertex_ids.join(adjacency.leave(estimates), "id", "left")
     return cores.selectExpr(
         "id", "zeroifnull(neighbours) AS neighbours", "int(zeroifnull(core)) AS core"

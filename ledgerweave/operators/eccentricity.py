@@ -7,47 +7,53 @@ other, use ``estimates.diameter``.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerweave.functions.values import ties_with
 from ledgerweave.graph import TransferGraph, edge_ends
 from ledgerweave.operators.paths import priced_links
-from ledgerweave.plans.iteration import StateTooLarge, settle_minimum, union_all
+from ledgerweave.plans.adjacency import Adjacency
+from ledgerweave.plans.iteration import spread_minimum, union_all
 from ledgerweave.plans.lookup import Lookup
-from ledgerweave.plans.storage import measured, store
+from ledgerweave.plans.storage import checkpoint, store
+
+# The weight is a guess at how many wallets each one reaches, and only sizes the partitions.
+MANY_SOURCES = {"weight": 32, "crowded": True}
+
 
+class TooManyPairs(RuntimeError):
+    """A search outgrew the number of pairs that its caller allowed."""
 
-def pair_distances(links: DataFrame, sources: DataFrame, max_pairs: int | None = None) -> DataFrame:
+
+def pair_distances(links: DataFrame, sources: DataFrame, max_pairs: float = math.inf) -> DataFrame:
     """``source, id, cost`` for every wallet that each of the ``sources`` reaches, itself included.
 
     Wallets that pay nobody, as most busy receivers don't, only end routes. They are left out of
-    the loop and reached in one last step. The pairs far outnumber the links and their skew can't
-    be known in advance, so the joins are left to adaptive execution, which sees real sizes: it
-    broadcasts the stored links if they are small and splits crowded wallets otherwise.
-
-    A search that outgrows ``max_pairs`` raises ``StateTooLarge`` rather than return a part.
+    the loop and reached in one last step. A search that outgrows ``max_pairs`` raises
+    ``TooManyPairs`` rather than return a part.
     """
-    senders = Lookup(links.selectExpr("src AS id", "true AS onward").distinct(), "id")
-    marked = senders.attach(links, "dst")
-    onward_links = store(marked.where("onward").drop("onward"))
-    final_links = store(marked.where("onward IS NULL").drop("onward"))
-
-    def extended(routes: DataFrame, by_links: DataFrame) -> DataFrame:
-        longer = routes.withColumnRenamed("id", "src").join(by_links, "src")
-        return longer.selectExpr("source", "dst AS id", "best + fee AS best")
-
-    starts = senders.attach(sources).selectExpr("id AS source", "id", "0d AS best", "onward")
-    inner = settle_minimum(
-        starts.where("onward"),
-        ["source", "id"],
-        lambda state: extended(state.where("active"), onward_links),
-        max_pairs,
-    )
-    if max_pairs is not None and _joined_rows(inner, final_links) > max_pairs:
-        raise StateTooLarge(f"the last step would add more than {max_pairs} pairs")
-    last = extended(inner, final_links).groupBy("source", "id").agg(F.min("best").alias("best"))
-    pairs = union_all([inner, last, starts.where("onward IS NULL")])
+
+    def within_limit(pairs: DataFrame, count: float) -> DataFrame:
+        if count > max_pairs:
+            raise TooManyPairs(f"more than {max_pairs} pairs of wallets are connected")
+        return pairs
+
+    senders = Lookup(links.selectExpr("src AS id", "true AS pays").distinct(), "id")
+    starts = senders.attach(sources).selectExpr("id AS source", "id", "0d AS best", "pays")
+    starts = checkpoint(starts)
+
+    with Adjacency(senders.attach(links, "dst", "left_semi"), **MANY_SOURCES) as onward:
+        inner = spread_minimum(onward, starts.where("pays").drop("pays"), "best + fee", within_limit)
+    final_links = senders.attach(links, "dst", "left_anti")
+    if max_pairs < math.inf:
+        within_limit(inner, _joined_rows(inner, final_links))
+    with Adjacency(final_links, **MANY_SOURCES) as final:
+        ends = final.follow(final.enter(inner)).groupBy("source", F.col("dst").alias("id"))
+        last = final.leave(checkpoint(ends.agg(F.expr("min(best + fee) AS best"))))
+    pairs = union_all([inner, last, starts.where("pays IS NULL")])
     return pairs.selectExpr("source", "id", "best AS cost")
 
 
@@ -56,7 +62,7 @@ def eccentricity(transfers: DataFrame, sources: DataFrame | None = None) -> Data
 
     Unreachable wallets are ignored, so one that never sends is its own farthest, at cost 0.
     """
-    pairs = store(_distances(transfers, sources))
+    pairs = _distances(transfers, sources)
     reach = pairs.groupBy("source").agg(F.max("cost").alias("most"), F.count("*").alias("reached"))
     farthest = Lookup(reach, "source").attach(pairs).where(ties_with("cost", "most"))
     chosen = farthest.groupBy("source", "most", "reached").agg(F.min("id").alias("farthest_id"))
@@ -69,8 +75,8 @@ def diameter(graph: TransferGraph, sources: DataFrame | None = None) -> DataFram
     The smallest ids win a tie. There is no row without transfers. With ``sources`` only routes
     from those ids are compared, which gives a lower bound.
     """
-    pairs, longest = measured(store, _distances(graph.transfers, sources), cost=F.max("cost"))
-    tied = pairs.withColumn("most", F.lit(longest["cost"]).cast("double"))
+    pairs = _distances(graph.transfers, sources)
+    tied = pairs.withColumn("most", F.lit(pairs.agg(F.max("cost")).first()[0]).cast("double"))
     winner = tied.where(ties_with("cost", "most")).orderBy("source", "id").limit(1)
     winner = winner.selectExpr("most AS cost", "source AS src_id", "id AS dst_id")
     return graph.with_few_addresses(winner, src_address="src_id", dst_address="dst_id")

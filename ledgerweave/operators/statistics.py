@@ -11,7 +11,7 @@ from ledgerweave.functions.values import ties_with
 from ledgerweave.graph import TransferGraph, stacked
 from ledgerweave.plans.iteration import union_all
 from ledgerweave.plans.ordered import running
-from ledgerweave.plans.storage import store
+from ledgerweave.plans.storage import checkpoint
 
 LARGEST, SMALLEST = 1, -1
 
@@ -84,7 +84,7 @@ def leaders(totals: DataFrame, measures: Sequence[str], by: Sequence[str] = ())
         return {"measure": F.lit(measure), "value": value, "score": value * direction}
 
     contest = [*by, "measure"]
-    entries = store(totals).select(*by, "id", stacked(*map(entry, measures))).dropna(subset="value")
+    entries = checkpoint(totals).select(*by, "id", stacked(*map(entry, measures))).dropna(subset="value")
     best = entries.groupBy(*contest).agg(F.max("score").alias("best"))
     tied = entries.join(F.broadcast(best), contest).where(ties_with("score", "best"))
     return tied.groupBy(*contest).agg(F.min("id").alias("id"), F.min_by("value", "id").alias("value"))
@@ -125,7 +125,7 @@ def flow_concentration(transfers: DataFrame) -> DataFrame:
         )
     ).where("value > 0")
     totals = values.groupBy("measure", "id").agg(F.sum("value").alias("value"))
-    runs = store(totals.groupBy("measure", "value").agg(F.count("*").alias("holders")))
+    runs = checkpoint(totals.groupBy("measure", "value").agg(F.count("*").alias("holders")))
 
     value, holders, last_rank, wallets = map(F.col, ("value", "holders", "last_rank", "wallets"))
     three_measures = runs.groupBy("measure").agg(

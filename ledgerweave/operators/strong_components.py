@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerweave.graph import TransferGraph, both_ways, directed_links, in_both_directions
@@ -12,7 +12,7 @@ from ledgerweave.plans.adjacency import Adjacency
 from ledgerweave.plans.iteration import spread_minimum, union_all
 from ledgerweave.plans.lookup import Lookup
 from ledgerweave.plans.sessions import side_by_side
-from ledgerweave.plans.storage import measured, store, store_counted
+from ledgerweave.plans.storage import checkpoint, measured, store, store_counted
 
 
 def crossroads(links: DataFrame) -> DataFrame:
@@ -21,9 +21,9 @@ def crossroads(links: DataFrame) -> DataFrame:
     return degrees.selectExpr("id", "double(in_degree) * out_degree AS crossings")
 
 
-def spread_both_ways(adjacency: Adjacency, seeds: DataFrame, offer: Column) -> DataFrame:
+def spread_both_ways(adjacency: Adjacency, seeds: DataFrame, offer: str) -> DataFrame:
     """``id, ahead, behind``: ``spread_minimum`` with and against the links of ``both_ways``."""
-    found = spread_minimum(adjacency, store(in_both_directions(seeds)), offer)
+    found = spread_minimum(adjacency, in_both_directions(seeds), offer)
     return found.groupBy("id").agg(
         F.expr("min(best) FILTER (WHERE forward) AS ahead"),
         F.expr("min(best) FILTER (WHERE NOT forward) AS behind"),
@@ -46,7 +46,7 @@ def strong_components(graph: TransferGraph) -> DataFrame:
         on_routes = Lookup(seeds, "id")
         links = on_routes.attach(on_routes.attach(links, "src", "left_semi"), "dst", "left_semi")
         with Adjacency(both_ways(links), ["forward"]) as adjacency:
-            seen = spread_both_ways(adjacency, on_routes.table, F.col("best"))
+            seen = spread_both_ways(adjacency, on_routes.table, "best")
         marks = seen.selectExpr("id", "struct(ahead.id AS ahead, behind.id AS behind) AS mark")
         marks = Lookup(marks, "id")
         members = marks.table.where("mark.ahead = mark.behind")
@@ -74,7 +74,7 @@ def bow_tie(graph: TransferGraph) -> DataFrame:
         graph.spark, lambda: _core_zones(graph), lambda: connected_components(graph)
     )
     of_core = F.min(F.when(F.col("zone") == "core", F.col("component")))
-    placed, core = measured(store, components.join(zones, "id", "left"), component=of_core)
+    placed, core = measured(checkpoint, components.join(zones, "id", "left"), component=of_core)
     outside = F.when(F.col("component") == core["component"], "fringe").otherwise("apart")
     return placed.select("id", F.coalesce("zone", outside).alias("zone"))
 
@@ -92,9 +92,9 @@ def _core_zones(graph: TransferGraph) -> DataFrame:
     with Adjacency(both_ways(links), ["forward"]) as adjacency:
 
         def zones_around(ranked: DataFrame) -> DataFrame:
-            pivot = ranked.limit(1).selectExpr("id", "0 AS best")
-            seen = spread_both_ways(adjacency, pivot, F.col("best"))
-            return store(seen.select("id", zone.alias("zone")))
+            pivot = checkpoint(ranked.limit(1).selectExpr("id", "0 AS best"))
+            seen = spread_both_ways(adjacency, pivot, "best")
+            return checkpoint(seen.select("id", zone.alias("zone")))
 
         zones = zones_around(candidates.orderBy(F.desc("crossings"), "id"))
         sizes = [F.count_if(F.col("zone") == name) for name in ("core", "in", "out")]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerweave.graph import both_ways, directed_links, in_both_directions, undirected_links
 from ledgerweave.plans.adjacency import Adjacency
-from ledgerweave.plans.iteration import spread_minimum, union_all
+from ledgerweave.plans.iteration import destination, repeat, spread_minimum, union_all
 from ledgerweave.plans.lookup import Lookup
 
 
@@ -17,7 +17,7 @@ def exposure(transfers: DataFrame, watched: DataFrame) -> DataFrame:
     One search serves all watched wallets and both directions; the smallest id wins a tie.
     """
     seeds = in_both_directions(watched.selectExpr("id", "struct(0 AS hops, id AS watched_id) AS best"))
-    one_more = F.expr("struct(best.hops + 1 AS hops, best.watched_id AS watched_id)")
+    one_more = "struct(best.hops + 1 AS hops, best.watched_id AS watched_id)"
     with Adjacency(both_ways(directed_links(transfers)), ["forward"]) as adjacency:
         nearest = spread_minimum(adjacency, seeds, one_more)
     return nearest.selectExpr("if(forward, 'downstream', 'upstream') AS direction", "id", "best.*")
@@ -30,10 +30,8 @@ def first_arrivals(feed: DataFrame, watched: DataFrame) -> DataFrame:
     of the last one, the smallest on a tie.
     """
     seeds = watched.selectExpr("id", "struct(timestamp(NULL) AS first_arrival, id AS via_id) AS best")
-    if_later = F.when(
-        F.expr("best.first_arrival IS NULL OR block_time > best.first_arrival"),
-        F.expr("struct(block_time AS first_arrival, src AS via_id)"),
-    )
+    if_later = """CASE WHEN best.first_arrival IS NULL OR block_time > best.first_arrival
+                  THEN struct(block_time AS first_arrival, src AS via_id) END"""
     with Adjacency(feed.select("src", "dst", "block_time").distinct()) as adjacency:
         arrivals = spread_minimum(adjacency, seeds, if_later)
     return arrivals.select("id", "best.*").dropna(subset="first_arrival")
@@ -41,16 +39,14 @@ def first_arrivals(feed: DataFrame, watched: DataFrame) -> DataFrame:
 
 def neighbourhood_members(transfers: DataFrame, watched: DataFrame, radius: int = 2) -> DataFrame:
     """``watched_id, id, hops`` for all wallets within ``radius`` links, ignoring direction."""
-    seeds = watched.selectExpr("id AS watched_id", "id", "0 AS best")
-    links = both_ways(undirected_links(transfers)).drop("forward")
-    with Adjacency(links) as adjacency:
-        members = spread_minimum(
-            adjacency,
-            seeds,
-            F.col("best") + 1,
-            lambda state: state.where(F.col("active") & (F.col("best") < radius)),
-        )
-    return members.withColumnRenamed("best", "hops")
+    fewest = F.expr("min(if(stays, hops, hops + 1)) AS hops")
+    with Adjacency(both_ways(undirected_links(transfers)).drop("forward")) as adjacency:
+
+        def widen(members: DataFrame) -> DataFrame:
+            return adjacency.follow_and_stay(members).groupBy("watched_id", destination()).agg(fewest)
+
+        centres = adjacency.enter(watched).selectExpr("id AS watched_id", "id", "0 AS hops")
+        return adjacency.leave(repeat(centres, widen, radius))
 
 
 def transfers_among(transfers: DataFrame, members: DataFrame) -> DataFrame:

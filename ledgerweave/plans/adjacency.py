@@ -9,53 +9,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerweave.plans.sessions import move_to, side_session
-from ledgerweave.plans.storage import store_counted
+from ledgerweave.plans.sizes import broadcast_limit, total_bytes
+from ledgerweave.plans.storage import measured, store, store_counted
 
 FEWEST_ROWS_PER_TASK = 20_000
 MOST_ROWS_PER_TASK = 4_000_000
 SMALLEST_HUB = 100_000
 
-# Adaptive execution forgets the partitioning of a checkpoint and plans every stage anew. A loop
-# sizes its partitions and splits its hubs up front, so it gains nothing from that.
+# A loop plans the same simple query again and again; these make that cheaper.
 LOOP_SETTINGS = {
-    "spark.sql.adaptive.enabled": False,
     "spark.sql.codegen.useIdInClassName": False,
     "spark.sql.constraintPropagation.enabled": False,
     "spark.sql.optimizer.runtime.bloomFilter.enabled": False,
     "spark.sql.ui.explainMode": "simple",
 }
+SKEW_JOIN_SETTINGS = {
+    "spark.sql.adaptive.enabled": True,
+    "spark.sql.adaptive.skewJoin.enabled": True,
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
+}
 
 
 class Adjacency:
-    """Distinct edges ``src, dst, ...``, partitioned and sorted by sender and cached.
+    """Distinct edges ``src, dst, ...`` for a loop, which then moves only its state. Use ``with``.
 
-    Each iteration then moves only its per-wallet state, never the edges. A hub, meaning a sender
-    with more than half a partition's share of the edges, is salted into shards, and its state is
-    copied to each of them. There are fewer than two hubs per partition, which bounds the
-    broadcast list of them.
+    Edges whose measured size fits ``spark.sql.autoBroadcastJoinThreshold`` are broadcast. Others
+    are partitioned and sorted by sender once, and cached. A hub, meaning a sender with more than
+    half a partition's share of them, is salted into shards, and its state is copied to each. There
+    are fewer than two hubs per partition, which bounds the broadcast list of them. With partitions
+    sized and hubs split up front, the loop runs without adaptive execution, which would plan every
+    stage anew and forget the partitioning at every checkpoint.
 
     ``by`` names columns that tell independent graphs apart, such as the day. ``weight`` says how
-    many times heavier than one number the state sent along an edge is. Use it in a ``with`` block.
+    many times heavier than one number the state sent along an edge is. ``crowded`` says that any
+    number of state rows may pile up at one wallet. That can't be foreseen from the edges, so large
+    joins are then left to adaptive execution to split.
     """
 
-    def __init__(self, edges: DataFrame, by: Sequence[str] = (), weight: int = 1):
-        self.by = list(by)
-        self._caller = edges.sparkSession
-        edges, self.size = store_counted(edges)
-        partitions = _partitions(self.size * weight, self._caller.sparkContext.defaultParallelism)
-        self._session = side_session(
-            self._caller, {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": partitions}
-        )
-        edges = self.enter(edges)
-
-        self._sender = self._join_key = [*by, "src"]
-        self._hubs = self._find_hubs(edges, _shard_size(self.size, partitions, weight))
-        if self._hubs is not None:
-            shard = F.pmod(F.xxhash64(*edges.columns), F.col("_shards"))
-            edges = self._with_shard_count(edges).withColumn("_shard", shard).drop("_shards")
-            self._join_key = [*self._sender, "_shard"]
-        edges = edges.repartition(partitions, *self._join_key)
-        self.edges = edges.sortWithinPartitions(*self._join_key).persist()
+    def __init__(
+        self, edges: DataFrame, by: Sequence[str] = (), weight: int = 1, crowded: bool = False
+    ):
+        self._caller = caller = edges.sparkSession
+        edges, size = measured(store, edges, rows=F.count("*"), bytes=total_bytes(edges))
+        self.fits_in_memory: bool = size["bytes"] <= broadcast_limit(caller)
+        partitions = _partitions(size["rows"] * weight, caller.sparkContext.defaultParallelism)
+
+        adaptive = crowded and not self.fits_in_memory
+        fixed = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": partitions}
+        settings = LOOP_SETTINGS | (SKEW_JOIN_SETTINGS if adaptive else fixed)
+        self._session = side_session(caller, settings)
+
+        self.edges, self._hubs = self.enter(edges), None
+        self._sender = self._key = [*by, "src"]
+        if not self.fits_in_memory:
+            self._salt_hubs(_shard_size(size["rows"], partitions, weight))
+            if not adaptive:
+                by_sender = self.edges.repartition(partitions, *self._key)
+                self.edges = by_sender.sortWithinPartitions(*self._key).persist()
+
+        self._hinted = self.edges.hint("broadcast" if self.fits_in_memory else "merge")
+        self._renamed = self._hinted.withColumnsRenamed({key: f"edge_{key}" for key in self._key})
 
     def __enter__(self) -> Adjacency:
         return self
@@ -71,27 +84,39 @@ class Adjacency:
         """Hand a checkpointed result back to the caller's session."""
         return move_to(self._caller, frame)
 
-    def follow(self, state: DataFrame, keep_all_edges: bool = False) -> DataFrame:
-        """One row per state row and edge that leaves its ``id``, which becomes ``src``.
+    def follow(self, state: DataFrame) -> DataFrame:
+        """One row per state row and edge that leaves its ``id``, which becomes ``src``."""
+        return self._at_senders(state).join(self._hinted, self._key)
+
+    def follow_and_stay(self, state: DataFrame, sending: str = "true") -> DataFrame:
+        """``follow`` where the SQL condition ``sending`` holds, plus each row once with ``stays``.
 
-        With ``keep_all_edges``, edges whose sender has no state stay too, with nulls.
+        Unlike a union this reads the state once, so many such steps fit in one plan. Edge columns
+        are null in the rows that stay, and in one more row for a sender without edges.
         """
+        once = "true" if self._hubs is None else "_shard = 0"
+        roles = f"explode(array(if({once}, true, NULL), if({sending}, false, NULL))) AS stays"
+        state = self._at_senders(state).selectExpr("*", roles).where("stays IS NOT NULL")
+        matching = " AND ".join(f"{key} = edge_{key}" for key in self._key)
+        return state.join(self._renamed, F.expr(f"NOT stays AND {matching}"), "left")
+
+    def _at_senders(self, state: DataFrame) -> DataFrame:
         state = state.withColumnRenamed("id", "src")
-        if self._hubs is not None:
-            every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
-            state = self._with_shard_count(state).withColumn("_shard", every_shard).drop("_shards")
-        how = "right" if keep_all_edges else "inner"
-        return state.hint("merge").join(self.edges, self._join_key, how)
-
-    def _find_hubs(self, edges: DataFrame, shard_size: int) -> DataFrame | None:
-        if self.size <= shard_size:
-            return None
-        shards = F.ceil(F.count("*") / shard_size).alias("_shards")
-        hubs, found = store_counted(edges.groupBy(*self._sender).agg(shards).where("_shards > 1"))
-        return F.broadcast(hubs) if found else None
+        if self._hubs is None:
+            return state
+        return self._with_shard(state, "explode(sequence(0, _shards - 1))")
 
-    def _with_shard_count(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._hubs, self._sender, "left").fillna(1, "_shards")
+    def _salt_hubs(self, shard_size: int) -> None:
+        shards = F.ceil(F.count("*") / shard_size).alias("_shards")
+        senders = self.edges.groupBy(*self._sender).agg(shards)
+        hubs, found = store_counted(senders.where("_shards > 1"))
+        if found:
+            self._hubs, self._key = F.broadcast(hubs), [*self._sender, "_shard"]
+            self.edges = self._with_shard(self.edges, "pmod(xxhash64(*), _shards)")
+
+    def _with_shard(self, rows: DataFrame, shard: str) -> DataFrame:
+        counted = rows.join(self._hubs, self._sender, "left").fillna(1, "_shards")
+        return counted.selectExpr("* EXCEPT (_shards)", f"{shard} AS _shard")
 
 
 def _partitions(rows: int, cores: int) -> int:

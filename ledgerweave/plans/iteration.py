@@ -1,8 +1,12 @@
-"""The three shapes of join-and-aggregate loop that the graph operators share."""
+"""The three shapes of join-and-aggregate loop that the graph operators share.
+
+Each runs several steps as one Spark job and then cuts the lineage with a checkpoint, which also
+counts the rows that are still changing. Steps past the end change nothing.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,12 +15,9 @@ from pyspark.sql import functions as F
 from ledgerweave.plans.adjacency import Adjacency
 from ledgerweave.plans.storage import checkpoint, measured
 
-STEPS_PER_CHECKPOINT = 5
-WAVES_PER_SUBTOTAL = 32
-
-
-class StateTooLarge(RuntimeError):
-    """A search outgrew the number of rows that its caller allowed."""
+STEPS_PER_CHECKPOINT = 8
+SEARCH_STEPS_PER_CHECKPOINT = 4
+CHECKPOINTS_PER_SUBTOTAL = 32
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -24,8 +25,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
+def destination() -> Column:
+    """The ``id`` at which a row of ``Adjacency.follow_and_stay`` ends up."""
+    return F.expr("coalesce(dst, src) AS id")
+
+
 def repeat(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
-    """Apply ``step``, which must use its argument only once, several times per Spark job."""
+    """Apply ``step``, which must use its argument only once, a fixed number of times."""
     for done in range(times):
         if done and done % STEPS_PER_CHECKPOINT == 0:
             state = checkpoint(state)
@@ -33,73 +39,61 @@ def repeat(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int)
     return checkpoint(state)
 
 
-def settle_minimum(
-    seeds: DataFrame,
-    keys: Sequence[str],
-    offers_from: Callable[[DataFrame], DataFrame],
-    max_rows: int | None = None,
-) -> DataFrame:
-    """Keep the smallest ``best`` per key, asking for new offers until none is an improvement.
-
-    ``offers_from`` gets the state, in which ``active`` marks the rows that just improved, and
-    returns ``keys`` and ``best``. A state beyond ``max_rows`` raises ``StateTooLarge``.
-    """
-    held = F.col("best").alias("held")
-    smallest = F.min("best").alias("best"), F.min("held").alias("held")
-    improved = F.expr("held IS NULL OR best < held").alias("active")
-    progress = {"rows": F.count("*"), "active": F.count_if("active")}
-
-    state = seeds.select(*keys, "best", F.lit(True).alias("active"))
-    while True:
-        rivals = union_all([state.select(*keys, "best", held), offers_from(state)])
-        merged = rivals.groupBy(*keys).agg(*smallest).select(*keys, "best", improved)
-        state, counts = measured(checkpoint, merged, **progress)
-        if not counts["active"]:
-            return state.drop("active")
-        if max_rows is not None and counts["rows"] > max_rows:
-            raise StateTooLarge(f"the search holds more than {max_rows} rows")
-
-
 def spread_minimum(
     adjacency: Adjacency,
     seeds: DataFrame,
-    offer: Column,
-    frontier: Callable[[DataFrame], DataFrame] = lambda state: state.where("active"),
+    offer: str,
+    review: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> DataFrame:
     """Spread values from ``seeds`` along the edges until each wallet has the smallest it can get.
 
-    ``seeds`` has ``id``, ``best`` and any columns that tell searches apart. ``offer`` is computed
-    from a sender's ``best`` and an edge's columns, and is null where the edge can't be used. Only
-    the rows chosen by ``frontier`` send, and only their offers are shuffled.
+    ``seeds`` has ``id``, ``best`` and any columns that tell searches apart. ``offer`` is SQL on a
+    sender's ``best`` and an edge's columns, null where the edge can't be used. Only ``active``
+    rows, those that just improved, send. After each checkpoint, ``review`` gets the state and its
+    number of rows, and may switch rows off.
     """
     searches = [name for name in seeds.columns if name not in ("id", "best")]
-    receiver, least = F.col("dst").alias("id"), F.min(offer).alias("best")
-
-    def offers_from(state: DataFrame) -> DataFrame:
-        offers = adjacency.follow(frontier(state)).groupBy(*searches, receiver).agg(least)
-        return offers.where("best IS NOT NULL")
+    smallest = f"min(CASE WHEN stays THEN best WHEN dst IS NOT NULL THEN {offer} END) AS best"
+    contest = F.expr(smallest), F.expr("min(if(stays, best, NULL)) AS held")
+    progress = {"rows": F.count("*"), "active": F.count_if("active")}
 
-    return adjacency.leave(settle_minimum(adjacency.enter(seeds), [*searches, "id"], offers_from))
+    state = adjacency.enter(seeds).withColumn("active", F.lit(True))
+    while True:
+        for _ in range(SEARCH_STEPS_PER_CHECKPOINT):
+            rivals = adjacency.follow_and_stay(state, "active").groupBy(*searches, destination())
+            winners = rivals.agg(*contest).where("best IS NOT NULL")
+            state = winners.selectExpr("* EXCEPT (held)", "held IS NULL OR best < held AS active")
+        state, counts = measured(checkpoint, state, **progress)
+        if not counts["active"]:
+            return adjacency.leave(state.drop("active"))
+        if review:
+            state = review(state, counts["rows"])
 
 
 def spread_sum(adjacency: Adjacency, seeds: DataFrame, threshold: float = 0.0) -> DataFrame:
     """Pass ``value`` on in waves, each edge carrying its ``share``, until the waves die out.
 
-    A value is passed on only if it exceeds ``threshold``. Returns ``id, value``: all that an id
-    received, without its seed.
+    A value is passed on only if it exceeds ``threshold``, and ids that have fallen silent leave
+    the state at the next checkpoint. Returns ``id, value``: all it received, without its seed.
     """
-    receiver, arriving = F.col("dst").alias("id"), F.expr("sum(value * share) AS value")
-    moving = F.col("value") > threshold
+    moving = f"value > {float(threshold)!r}d"
+    sums = (
+        F.expr("sum(value * share) AS value"),
+        F.expr("sum(if(stays, gained, value * share)) AS gained"),
+    )
 
-    def total(waves: list[DataFrame]) -> DataFrame:
-        return checkpoint(union_all(waves).groupBy("id").agg(F.sum("value").alias("value")))
+    def total(gains: list[DataFrame]) -> DataFrame:
+        return checkpoint(union_all(gains).groupBy("id").agg(F.sum("gained").alias("gained")))
 
-    wave, waves = adjacency.enter(seeds), []
+    state, gains = adjacency.enter(seeds), []
     while True:
-        received = adjacency.follow(wave.where(moving)).groupBy(receiver).agg(arriving)
-        wave, counts = measured(checkpoint, received, moving=F.count_if(moving))
-        waves.append(wave)
+        state = state.where(moving).selectExpr("id", "value", "double(NULL) AS gained")
+        for _ in range(STEPS_PER_CHECKPOINT):
+            state = adjacency.follow_and_stay(state, moving).groupBy(destination()).agg(*sums)
+        state = state.dropna(subset="gained")
+        state, counts = measured(checkpoint, state, moving=F.count_if(F.expr(moving)))
+        gains.append(state)
         if not counts["moving"]:
-            return adjacency.leave(total(waves))
-        if len(waves) == WAVES_PER_SUBTOTAL:
-            waves = [total(waves)]
+            return adjacency.leave(total(gains)).toDF("id", "value")
+        if len(gains) == CHECKPOINTS_PER_SUBTOTAL:
+            gains = [total(gains)]

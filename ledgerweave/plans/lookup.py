@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ledgerweave.plans.storage import measured, store
+from ledgerweave.plans.sizes import broadcast_limit, total_bytes
+from ledgerweave.plans.storage import Cut, checkpoint, measured
 
 BUSY_KEY_SAMPLE = 0.01
-WORD_BYTES = 8
 
 
 class Lookup:
-    """A stored table with unique keys that can be attached to skewed rows any number of times.
+    """A saved table with unique keys that can be attached to skewed rows any number of times.
 
     The table is measured as it is written. If it fits ``spark.sql.autoBroadcastJoinThreshold`` it
     is broadcast. Otherwise only its rows for the busiest keys are, at most two per shuffle
@@ -26,14 +24,15 @@ class Lookup:
     column lets a loop test for its end in the same pass, and is not part of the table.
     """
 
-    def __init__(self, frame: DataFrame, *keys: str, count_if: str | None = None):
+    def __init__(
+        self, frame: DataFrame, *keys: str, count_if: str | None = None, cut: Cut = checkpoint
+    ):
         self.keys = list(keys)
-        row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in frame.schema)
         counted = F.count_if(count_if) if count_if else F.count("*")
-        table, size = measured(store, frame, counted=counted, bytes=F.sum(row_bytes))
+        table, size = measured(cut, frame, counted=counted, bytes=total_bytes(frame))
         self.table: DataFrame = table.drop(count_if) if count_if else table
         self.counted: int = size["counted"]
-        self.fits_in_memory: bool = (size["bytes"] or 0) <= broadcast_limit(frame.sparkSession)
+        self.fits_in_memory: bool = size["bytes"] <= broadcast_limit(frame.sparkSession)
 
     def attach(
         self, rows: DataFrame, on: str | Sequence[str] = (), how: str = "left", **renamed: str
@@ -55,13 +54,6 @@ class Lookup:
         return rows.join(busy, on, "left_anti").join(table, on, how).unionByName(busy_rows)
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative if broadcasts are switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
-
-
 def _busiest_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Any key left out has less than about half a shuffle partition's share of the rows.
 
@@ -69,15 +61,4 @@ def _busiest_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.select(*keys).sample(BUSY_KEY_SAMPLE, seed=0).groupBy(*keys).count()
-    return store(counts.orderBy(F.desc("count")).limit(2 * partitions).select(*keys))
-
-
-def _bytes_of(value: Column, kind: T.DataType) -> Column:
-    """The memory that a number, text, array of numbers or struct of these takes."""
-    if isinstance(kind, T.StructType):
-        return sum(_bytes_of(value[field.name], field.dataType) for field in kind)
-    if isinstance(kind, T.ArrayType):
-        return WORD_BYTES * (2 + F.coalesce(F.array_size(value), F.lit(0)).cast("long"))
-    if isinstance(kind, (T.StringType, T.BinaryType)):
-        return WORD_BYTES + F.coalesce(F.octet_length(value), F.lit(0)).cast("long")
-    return F.lit(WORD_BYTES)
+    return checkpoint(counts.orderBy(F.desc("count")).limit(2 * partitions).select(*keys))

@@ -1,8 +1,10 @@
 """Cutting lineage on shared storage, so that long jobs survive the loss of any executor.
 
-There are two ways to cut. ``store`` writes a Parquet table: later plans know its true size and
-read only the columns they need. ``checkpoint`` is cheaper and keeps the partitioning, which is
-what the state of a loop wants.
+There are two ways to cut. ``store`` writes a Parquet table: it is compact, and later plans know its
+true size and read only the columns they need, which suits tables as large as the edges.
+``checkpoint`` starts faster and keeps the partitioning, which suits the state of a loop. It also
+keeps Spark's size estimate, and each join multiplies those, so a loop that joins its state with
+itself must ``store`` now and then or planning grinds to a halt.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from ledgerweave.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Cut = Callable[[DataFrame], DataFrame]
+
 _choosing_folder = threading.Lock()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -76,9 +80,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def measured(
-    cut: Callable[[DataFrame], DataFrame], frame: DataFrame, **metrics: Column
-) -> tuple[DataFrame, dict[str, Any]]:
+def measured(cut: Cut, frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Apply ``store`` or ``checkpoint`` and take aggregates of the rows in the same pass."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]

@@ -23,11 +23,14 @@ def run_sql(sql: str, folder: str) -> pa.Table:
     return pa.table(connection.sql(sql))
 
 
+def as_arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
-    table = table.toArrow() if isinstance(table, DataFrame) else table
     columns = [
         column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
-        for column in table.columns
+        for column in as_arrow(table).columns
     ]
     return list(zip(*[column.to_pylist() for column in columns]))
 
@@ -41,8 +44,8 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple])
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    actual, expected = result.toArrow(), run_sql(sql, folder)
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, folder: str) -> None:
+    actual, expected = as_arrow(result), run_sql(sql, folder)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_rows(rows_of(actual), rows_of(expected))
 

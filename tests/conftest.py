@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from ledgerweave import build_session
 from ledgerweave.plans.sessions import side_session
 from tests import ledgers
+from tests.runs import SESSION_FOR_LEDGER, Run
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -18,6 +20,9 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": tmp_path_factory.mktemp("warehouse"),
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": 8,
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and off the full hour, to expose any use of the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -59,8 +64,22 @@ def empty_ledger(tmp_path_factory) -> str:
     return ledgers.write_ledger(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=ledgers.SESSION_FOR_LEDGER)
-def ledger_case(request):
-    """Each kind of ledger folder, with the session to read it in."""
-    names = ledgers.SESSION_FOR_LEDGER[request.param], request.param
-    return tuple(map(request.getfixturevalue, names))
+@pytest.fixture(scope="session")
+def all_runs(request):
+    """The runs of all selected tests, made several at a time: each leaves most cores idle."""
+
+    def make(query, session, folder):
+        return Run(query, folder, query(session, folder).toArrow())
+
+    cases = [item.callspec.params["run"] for item in request.session.items if "run" in item.fixturenames]
+    runs = {}
+    with ThreadPoolExecutor(os.cpu_count()) as pool:
+        for query, ledger in dict.fromkeys(cases):
+            inputs = map(request.getfixturevalue, (SESSION_FOR_LEDGER[ledger], ledger))
+            runs[query, ledger] = pool.submit(make, query, *inputs)
+    return runs
+
+
+@pytest.fixture
+def run(request, all_runs) -> Run:
+    return all_runs[request.param].result()

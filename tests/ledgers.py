@@ -14,13 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerweave import TransferGraph
 from ledgerweave.sources.tables import SCHEMAS, table_path
 
-# Fixture names. The odd rows go through the plans for large data, so both kinds of plan are run.
-SESSION_FOR_LEDGER = {
-    "small_ledger": "spark",
-    "odd_ledger": "large_data_spark",
-    "empty_ledger": "spark",
-}
-
 START = datetime(2024, 3, 1, tzinfo=timezone.utc)
 ARROW_TYPES = {
     "long": pa.int64(),

@@ -14,12 +14,13 @@ from ledgerweave.estimates.triangle_total import triangle_total
 from ledgerweave.queries import estimates
 from tests import brute_force
 from tests.comparing import assert_rows, rows_of
-from tests.ledgers import chain, frame, read_rows, ring
+from tests.ledgers import chain, frame, ring
+from tests.runs import running
 
 
 @pytest.fixture
-def transfers(ledger_case):
-    return read_rows(ledger_case[1], "transfers")
+def transfers(run):
+    return run.given("transfers")
 
 
 def triangles_in(transfers):
@@ -27,21 +28,23 @@ def triangles_in(transfers):
     return sum(len(around[a] & around[b]) for a in around for b in around[a]) // 6
 
 
-def test_counterparties(ledger_case, transfers):
+@running(estimates.approx_counterparties)
+def test_counterparties(run, transfers):
     pairs = {row[:2] for row in transfers}
     payees, payers = Counter(src for src, _ in pairs), Counter(dst for _, dst in pairs)
-    found = rows_of(estimates.approx_counterparties(*ledger_case))
+    found = run.rows
     assert sorted(id_ for id_, *_ in found) == sorted(brute_force.vertices(transfers))
     for id_, *counts in found:
         assert counts == pytest.approx([payees[id_], payers[id_]], rel=0.05)
 
 
-def test_fee_quantiles(ledger_case, transfers):
+@running(estimates.approx_fee_quantiles)
+def test_fee_quantiles(run, transfers):
     fees = defaultdict(list)
     for _, _, _, fee, _, asset in transfers:
         if fee is not None:
             fees["unknown" if asset is None else asset].append(fee)
-    found = rows_of(estimates.approx_fee_quantiles(*ledger_case))
+    found = run.rows
     assert_rows([row[:3] for row in found], [(a, len(f), max(f)) for a, f in fees.items()])
     for asset, count, _, *quantiles in found:
         for share, value in zip((0.5, 0.9, 0.99), quantiles):
@@ -50,10 +53,11 @@ def test_fee_quantiles(ledger_case, transfers):
             assert sum(fee <= value for fee in fees[asset]) >= (share - 0.005) * count - 1
 
 
-def test_triangle_total(ledger_case, transfers):
+@running(estimates.approx_triangle_total)
+def test_triangle_total(run, transfers):
     degrees = [len(others) for others in brute_force.neighbours(transfers).values()]
     wedges = sum(math.comb(degree, 2) for degree in degrees)
-    (found,) = estimates.approx_triangle_total(*ledger_case).collect()
+    (found,) = run.rows
     assert (found.links, found.wedges) == (sum(degrees) // 2, wedges)
     assert found.triangles == pytest.approx(triangles_in(transfers), rel=0.1)
     assert found.clustering == (pytest.approx(3 * found.triangles / wedges) if wedges else None)
@@ -66,9 +70,10 @@ def test_triangle_total_from_a_real_sample(spark):
     assert 0 < abs(found.triangles / triangles_in(dense) - 1) < 0.1
 
 
-def test_hop_plot(ledger_case, transfers):
+@running(estimates.approx_hop_plot)
+def test_hop_plot(run, transfers):
     at_distance = Counter(h for hops in brute_force.all_hops(transfers).values() for h in hops.values())
-    plot = sorted(rows_of(estimates.approx_hop_plot(*ledger_case)))
+    plot = sorted(run.rows)
     within = list(itertools.accumulate(at_distance[hops] for hops in range(len(plot))))
     hops, pairs, effective = map(list, zip(*plot))
     assert hops == list(range(len(plot))) and pairs == sorted(pairs)
@@ -78,9 +83,10 @@ def test_hop_plot(ledger_case, transfers):
     assert effective.index(True) == sum(count < 0.9 * pairs[-1] for count in pairs)
 
 
-def test_closeness(ledger_case, transfers):
+@running(estimates.approx_closeness)
+def test_closeness(run, transfers):
     exact = brute_force.all_hops(transfers)
-    found = rows_of(estimates.approx_closeness(*ledger_case))
+    found = run.rows
     assert sorted(id_ for id_, *_ in found) == sorted(exact)
     close = 0
     for id_, *figures in found:
@@ -97,8 +103,9 @@ def assert_betweenness(found, transfers):
     assert not any(found[id_] for id_ in exact if exact[id_] == 0)
 
 
-def test_betweenness(ledger_case, transfers):
-    assert_betweenness(dict(rows_of(estimates.approx_betweenness(*ledger_case))), transfers)
+@running(estimates.approx_betweenness)
+def test_betweenness(run, transfers):
+    assert_betweenness(dict(run.rows), transfers)
 
 
 def test_betweenness_weighs_branches_by_their_number_of_routes(spark):
@@ -118,8 +125,9 @@ def assert_half_the_diameter(found, transfers):
         assert cost >= max(max(reach.values()) for reach in costs.values()) / 2
 
 
-def test_diameter_bound(ledger_case, transfers):
-    assert_half_the_diameter(rows_of(estimates.approx_diameter(*ledger_case)), transfers)
+@running(estimates.approx_diameter)
+def test_diameter_bound(run, transfers):
+    assert_half_the_diameter(run.rows, transfers)
 
 
 @pytest.mark.parametrize(
@@ -136,7 +144,8 @@ def test_diameter_bound_with_several_cores(spark, outlier):
     assert_half_the_diameter(rows_of(found), transfers)
 
 
-def test_similar_wallets(ledger_case, transfers):
+@running(estimates.similar_wallets)
+def test_similar_wallets(run, transfers):
     around = brute_force.neighbours(transfers)
     compared = {id_ for id_ in around if len(around[id_]) >= 3}
 
@@ -144,7 +153,7 @@ def test_similar_wallets(ledger_case, transfers):
         rivals = {other for shared in around[id_] for other in around[shared]} & compared - {id_}
         return max((brute_force.jaccard(around[id_], around[other]) for other in rivals), default=0)
 
-    found = rows_of(estimates.similar_wallets(*ledger_case))
+    found = run.rows
     assert len(found) == len({id_ for id_, *_ in found})
     for id_, match, similarity in found:
         assert id_ != match and {id_, match} <= compared

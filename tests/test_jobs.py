@@ -144,7 +144,7 @@ def test_new_export_wallets_join_the_saved_list(spark, odd_ledger, tmp_path):
 def test_saved_id_ranges_share_their_bounds_and_keep_idle_wallets(spark, odd_ledger, tmp_path):
     structure.id_range_subgraph(spark, odd_ledger, str(tmp_path))
     saved = spark.read.parquet(f"{tmp_path}/wallets.parquet").select("bucket", "id")
-    ranges = [(bucket, 20 * bucket + step) for bucket in range(5) for step in range(21)]
+    ranges = [(bucket, 21 * bucket + step) for bucket in range(5) for step in range(22)]
     assert_rows(saved, [(bucket, id_) for bucket, id_ in ranges if id_ < 95])
 
 

@@ -11,22 +11,25 @@ from ledgerweave.queries import models
 from tests import brute_force
 from tests.comparing import assert_rows, rows_of
 from tests.ledgers import at, frame, graph_of, read_rows, ring
+from tests.runs import running
 
 
-def test_classifier_beats_the_most_common_tag(spark, medium_ledger):
-    held_out = models.classify_wallets(spark, medium_ledger).where("held_out").collect()
+@running(models.classify_wallets, on=["medium_ledger"])
+def test_classifier_beats_the_most_common_tag(run):
+    held_out = [row for row in run.rows if row.held_out]
     right = sum(row.known_tag == row.predicted_tag for row in held_out)
     most_common = max(Counter(row.known_tag for row in held_out).values())
     assert len(held_out) >= 100 and (right - most_common) / len(held_out) >= 0.25
 
 
-def test_classifier_covers_every_wallet(ledger_case):
+@running(models.classify_wallets)
+def test_classifier_covers_every_wallet(run):
     tags = defaultdict(set)
-    for id_, tag in read_rows(ledger_case[1], "wallet_tags"):
+    for id_, tag in run.given("wallet_tags"):
         tags[id_] |= {tag} - {None}
-    found = models.classify_wallets(*ledger_case).collect()
+    found = run.rows
     learned = {row.known_tag for row in found if not row.held_out} - {None}
-    wallets = brute_force.vertices(read_rows(ledger_case[1], "transfers"))
+    wallets = brute_force.vertices(run.given("transfers"))
     assert sorted(row.id for row in found) == sorted(wallets)
     for row in found:
         assert row.known_tag == (min(tags[row.id]) if len(tags[row.id]) == 1 else None)
@@ -52,12 +55,13 @@ def test_classifier_with_one_or_no_tag_to_learn(spark, tags, predicted):
     assert_rows(found.select("id", "predicted_tag"), [(1, predicted), (5, predicted)])
 
 
-def test_segments_are_tight_and_distances_exact(ledger_case):
+@running(models.segment_wallets)
+def test_segments_are_tight_and_distances_exact(run):
     measures = defaultdict(lambda: np.zeros(5))
-    for src, dst, amount, fee, *_ in read_rows(ledger_case[1], "transfers"):
+    for src, dst, amount, fee, *_ in run.given("transfers"):
         measures[src] += (max(amount or 0, 0), 0, max(fee or 0, 0), 1, 0)
         measures[dst] += (0, max(amount or 0, 0), 0, 0, 1)
-    found = models.segment_wallets(*ledger_case).toPandas()
+    found = run.table.to_pandas()
     assert sorted(found.id) == sorted(measures) and set(found.segment) <= set(range(8))
     if measures:
         points = np.log1p([measures[id_] for id_ in found.id])
@@ -75,9 +79,10 @@ def test_equal_wallets_form_one_segment(spark):
     assert_rows(segments.segment_wallets(transfers), [(id_, 0, 0.0) for id_ in range(7)])
 
 
-def test_neighbours_get_closer_vectors_than_strangers(spark, medium_ledger):
-    around = brute_force.neighbours(read_rows(medium_ledger, "transfers"))
-    vectors = dict(rows_of(models.wallet_embeddings(spark, medium_ledger)))
+@running(models.wallet_embeddings, on=["medium_ledger"])
+def test_neighbours_get_closer_vectors_than_strangers(run):
+    around = brute_force.neighbours(run.given("transfers"))
+    vectors = dict(run.rows)
     chance, ids = random.Random(5), list(vectors)
     wins = [
         np.dot(vectors[a], vectors[b]) > np.dot(*map(vectors.get, chance.sample(ids, 2)))
@@ -87,41 +92,45 @@ def test_neighbours_get_closer_vectors_than_strangers(spark, medium_ledger):
     assert np.mean(wins) >= 0.9
 
 
-def test_every_linked_wallet_gets_a_unit_vector(ledger_case):
-    around = brute_force.neighbours(read_rows(ledger_case[1], "transfers"))
-    found = rows_of(models.wallet_embeddings(*ledger_case))
+@running(models.wallet_embeddings)
+def test_every_linked_wallet_gets_a_unit_vector(run):
+    around = brute_force.neighbours(run.given("transfers"))
+    found = run.rows
     shapes = [(id_, len(vector), float(np.linalg.norm(vector))) for id_, vector in found]
     assert_rows(shapes, [(id_, 32, 1.0) for id_ in around])
 
 
-def test_predicted_payees_beat_the_most_popular(spark, medium_ledger):
-    paid = brute_force.payees(read_rows(medium_ledger, "transfers"))
-    later = brute_force.payees(read_rows(medium_ledger, "transfer_feed"))
+@running(models.predict_payees, on=["medium_ledger"])
+def test_predicted_payees_beat_the_most_popular(run):
+    paid = brute_force.payees(run.given("transfers"))
+    later = brute_force.payees(run.given("transfer_feed"))
     payers = Counter(dst for payees in paid.values() for dst in payees)
     popular = sorted(payers, key=lambda id_: (-payers[id_], id_))
     popular_hits = 0
     for src, payees in paid.items():
         fresh = [dst for dst in popular[: len(payees) + 11] if dst != src and dst not in payees]
         popular_hits += len(later[src] & set(fresh[:10]))
-    assert models.predict_payees(spark, medium_ledger).where("hit").count() > 1.5 * popular_hits
+    assert sum(row.hit for row in run.rows) > 1.5 * popular_hits
 
 
-def test_every_sender_gets_ten_new_payees(ledger_case):
-    paid = brute_force.payees(read_rows(ledger_case[1], "transfers"))
-    later = brute_force.payees(read_rows(ledger_case[1], "transfer_feed"))
-    found = rows_of(models.predict_payees(*ledger_case))
+@running(models.predict_payees)
+def test_every_sender_gets_ten_new_payees(run):
+    paid = brute_force.payees(run.given("transfers"))
+    later = brute_force.payees(run.given("transfer_feed"))
+    found = run.rows
     assert_rows([row[:2] for row in found], [(src, n) for src in paid for n in range(1, 11)])
     assert len({(src, dst) for src, _, dst, _ in found}) == len(found)
     for src, _, dst, hit in found:
         assert dst != src and dst not in paid[src] and hit == (dst in later[src])
 
 
-def test_predicted_fees_beat_the_median(spark, medium_ledger):
-    paid = [row for row in set(read_rows(medium_ledger, "transfer_feed")) if (row[3] or 0) > 0]
+@running(models.predict_fees, on=["medium_ledger"])
+def test_predicted_fees_beat_the_median(run):
+    paid = [row for row in set(run.given("transfer_feed")) if (row[3] or 0) > 0]
     last_day = max(row[6] for row in paid).date()
     held_out = {row[4]: row[3] for row in paid if (last_day - row[6].date()).days < 3}
     median = np.median([row[3] for row in paid if row[4] not in held_out])
-    found = models.predict_fees(spark, medium_ledger).toPandas()
+    found = run.table.to_pandas()
     assert_rows(zip(found.tx_hash, found.fee), held_out.items())
     errors = [np.abs(np.log(guess / found.fee)).mean() for guess in (found.predicted_fee, median)]
     assert errors[0] <= 0.5 * errors[1]
@@ -146,9 +155,10 @@ def test_planted_anomalies_rank_first_with_their_reason(spark):
     assert_rows(top, [(11, "0xAb11", "out_largest_fee", True), (13, None, "self_transfers", True)])
 
 
-def test_all_active_wallets_are_ranked_by_score(ledger_case):
-    wallets = brute_force.vertices(read_rows(ledger_case[1], "transfers"))
-    found = models.wallet_anomalies(*ledger_case).orderBy("position").toPandas()
+@running(models.wallet_anomalies)
+def test_all_active_wallets_are_ranked_by_score(run):
+    wallets = brute_force.vertices(run.given("transfers"))
+    found = run.table.sort_by("position").to_pandas()
     assert sorted(found.id) == sorted(wallets)
     assert list(found.position) == list(range(1, len(wallets) + 1))
     assert found.score.is_monotonic_decreasing

@@ -9,9 +9,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerweave.plans import adjacency, storage
-from ledgerweave.plans.lookup import Lookup, broadcast_limit
+from ledgerweave.plans.lookup import Lookup
 from ledgerweave.plans.ordered import running, top_per_group
 from ledgerweave.plans.sessions import side_session
+from ledgerweave.plans.sizes import broadcast_limit
 from ledgerweave.queries import communities, ranks, tracing, wallets
 from ledgerweave.sources import files
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
@@ -76,11 +77,11 @@ def test_top_lists_are_cut_before_the_shuffle(spark, capsys):
     assert "row_number(), 3, Partial" in plan.partition("Exchange")[2]
 
 
-def test_a_hub_is_spread_over_the_partitions(spark, monkeypatch):
+def test_a_hub_is_spread_over_the_partitions(wide_spark, monkeypatch):
     monkeypatch.setattr(adjacency, "SMALLEST_HUB", 1)
     monkeypatch.setattr(adjacency, "MOST_ROWS_PER_TASK", ROWS // 12)
-    with adjacency.Adjacency(skewed_rows(spark).toDF("dst", "src")) as edges:
-        followed = edges.follow(edges.enter(spark.range(1001)))
+    with adjacency.Adjacency(skewed_rows(wide_spark).toDF("dst", "src")) as edges:
+        followed = edges.follow(edges.enter(wide_spark.range(1001)))
         assert followed.count() == ROWS and largest_task_share(followed) < 0.25
 
 
@@ -93,9 +94,9 @@ def test_a_hub_is_spread_over_the_partitions(spark, monkeypatch):
         pytest.param(tracing.watchlist_exposure, tracing.EXPOSURE_SQL, id="search"),
     ],
 )
-def test_salting_hubs_changes_no_result(spark, odd_ledger, monkeypatch, query, sql):
+def test_salting_hubs_changes_no_result(large_data_spark, odd_ledger, monkeypatch, query, sql):
     monkeypatch.setattr(adjacency, "_shard_size", lambda *_: 3)
-    assert_matches_sql(query(spark, odd_ledger), sql, odd_ledger)
+    assert_matches_sql(query(large_data_spark, odd_ledger), sql, odd_ledger)
 
 
 def test_loops_leave_the_callers_settings_alone(spark, odd_ledger):
@@ -117,7 +118,7 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 

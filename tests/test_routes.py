@@ -7,6 +7,7 @@ from ledgerweave.queries import routes
 from tests import brute_force
 from tests.comparing import assert_rows
 from tests.ledgers import chain, frame, read_rows
+from tests.runs import running
 
 
 def assert_is_route(route, source, target, fees):
@@ -20,24 +21,24 @@ def ids_by_address(folder):
     return {address: id_ for id_, address in sorted(listed, reverse=True)}
 
 
-def test_routes_from_the_first_known_source(ledger_case):
-    spark, folder = ledger_case
-    ids, fees = ids_by_address(folder), brute_force.lowest_fees(read_rows(folder, "transfers"))
-    sources = [ids[src] for _, src, _ in sorted(read_rows(folder, "route_requests")) if src in ids]
-    found = routes.single_source_paths(spark, folder).collect()
+@running(routes.single_source_paths)
+def test_routes_from_the_first_known_source(run):
+    ids, fees = ids_by_address(run.folder), brute_force.lowest_fees(run.given("transfers"))
+    sources = [ids[src] for _, src, _ in sorted(run.given("route_requests")) if src in ids]
+    found = run.rows
     expected = brute_force.costs_from(sources[0], fees) if sources else {}
     assert_rows([(route.id, route.cost) for route in found], expected.items())
     for route in found:
         assert_is_route(route, sources[0], route.id, fees)
 
 
-def test_every_request_is_answered(ledger_case):
-    spark, folder = ledger_case
-    ids, fees = ids_by_address(folder), brute_force.lowest_fees(read_rows(folder, "transfers"))
-    listed = [row for row in read_rows(folder, "wallets") if row[1] is not None]
+@running(routes.shortest_path)
+def test_every_request_is_answered(run):
+    ids, fees = ids_by_address(run.folder), brute_force.lowest_fees(run.given("transfers"))
+    listed = [row for row in run.given("wallets") if row[1] is not None]
     addresses = dict(sorted(listed, reverse=True))
-    requests = sorted(read_rows(folder, "route_requests"))
-    answers = routes.shortest_path(spark, folder).orderBy("request_id").collect()
+    requests = sorted(run.given("route_requests"))
+    answers = sorted(run.rows)
     for (request_id, src, dst), answer in zip(requests, answers, strict=True):
         if src not in ids or dst not in ids:
             assert answer == (request_id, "unknown_address", None, None, None, None)
@@ -49,7 +50,8 @@ def test_every_request_is_answered(ledger_case):
             assert answer.path_addresses == [addresses.get(id_) for id_ in answer.path]
 
 
-def test_a_long_cheap_route_beats_a_direct_one_found_first(spark):
+def test_a_long_cheap_route_beats_a_direct_one_found_first(large_data_spark):
+    spark = large_data_spark
     transfers = [(0, 30, 0, 31.0), *[(*pair, 0, 1.0) for pair in chain(range(36))]]
     pair = frame(spark, "source long, target long", [(0, 30)])
     found = paths.routes_between(frame(spark, "transfers", transfers), pair)

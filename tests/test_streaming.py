@@ -14,7 +14,8 @@ from ledgerweave.streaming.heavy_receivers import HeavyReceivers
 from ledgerweave.streaming.landing import Landing
 from ledgerweave.streaming.totals import HourlyVolume, WalletTotals
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
-from tests.ledgers import at, deliver, frame, odd_tables, read_rows
+from tests.ledgers import at, deliver, frame, odd_tables
+from tests.runs import running
 
 FILE_SINK_JOBS = {
     streams.stream_ingest: streams.LANDED_TRANSACTIONS_SQL,
@@ -120,9 +121,10 @@ def assert_heavy_receivers(found, transfers):
         assert abs(estimate - counts[id_]) <= total / 200
 
 
-def test_heavy_receivers(ledger_case):
-    found = rows_of(streams.stream_heavy_receivers(*ledger_case))
-    assert_heavy_receivers(found, read_rows(ledger_case[1], "transfers"))
+@running(streams.stream_heavy_receivers)
+def test_heavy_receivers(run):
+    found = run.rows
+    assert_heavy_receivers(found, run.given("transfers"))
 
 
 def test_heavy_receivers_keep_their_bounds_in_fixed_space(spark, tmp_path, output, monkeypatch):

@@ -8,8 +8,9 @@ import pytest
 from ledgerweave.operators import components, modularity, relays, strong_components
 from ledgerweave.queries import communities, structure
 from tests import brute_force
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows
 from tests.ledgers import chain, frame, graph_of, read_rows, ring
+from tests.runs import running
 
 
 def graph_rows(folder):
@@ -21,9 +22,9 @@ def strong_rows(transfers, ids=()):
     return [(id_, min(group), len(group)) for id_, group in groups.items()]
 
 
-def test_strong_components(ledger_case):
-    spark, folder = ledger_case
-    assert_rows(structure.strong_components(spark, folder), strong_rows(*graph_rows(folder)))
+@running(structure.strong_components)
+def test_strong_components(run):
+    assert_rows(run.rows, strong_rows(*graph_rows(run.folder)))
 
 
 def test_strong_components_of_rings_that_feed_each_other(spark):
@@ -33,11 +34,11 @@ def test_strong_components_of_rings_that_feed_each_other(spark):
     assert_rows(found, strong_rows(transfers))
 
 
-def test_bow_tie(ledger_case):
-    spark, folder = ledger_case
-    transfers, ids = graph_rows(folder)
+@running(structure.bow_tie)
+def test_bow_tie(run):
+    transfers, ids = graph_rows(run.folder)
     expected = brute_force.bow_tie(transfers, ids) if ids else {}
-    assert_rows(structure.bow_tie(spark, folder), expected.items())
+    assert_rows(run.rows, expected.items())
 
 
 @pytest.mark.parametrize(
@@ -53,13 +54,13 @@ def test_bow_tie_when_the_busiest_wallet_misleads(spark, transfers):
     assert_rows(found, brute_force.bow_tie(transfers, [20]).items())
 
 
-def test_core_numbers(ledger_case):
-    spark, folder = ledger_case
-    transfers, ids = graph_rows(folder)
+@running(structure.core_numbers)
+def test_core_numbers(run):
+    transfers, ids = graph_rows(run.folder)
     around, cores = brute_force.neighbours(transfers), brute_force.core_numbers(transfers)
     everyone = brute_force.vertices(transfers) | set(ids)
     expected = [(id_, len(around[id_]), cores.get(id_, 0)) for id_ in everyone]
-    assert_rows(structure.core_numbers(spark, folder), expected)
+    assert_rows(run.rows, expected)
 
 
 @pytest.mark.parametrize("shuffled", [False, True])
@@ -77,11 +78,11 @@ def test_long_relay_chains_are_whole_and_rings_are_none(spark):
     assert_rows(found, [(1, 998, 998, 0, 999)])
 
 
-def test_modularity_comes_close_to_sequential_louvain(ledger_case):
-    spark, folder = ledger_case
-    transfers = read_rows(folder, "transfers")
+@running(communities.modularity_communities)
+def test_modularity_comes_close_to_sequential_louvain(run):
+    transfers = run.given("transfers")
     around = brute_force.neighbours(transfers)
-    found = dict(rows_of(communities.modularity_communities(spark, folder)))
+    found = dict(run.rows)
     assert found.keys() == around.keys()
     for name in set(found.values()):
         members = {id_ for id_ in found if found[id_] == name}

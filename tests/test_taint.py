@@ -7,14 +7,15 @@ from ledgerweave.queries import tracing
 from ledgerweave.queries.inputs import read_watched
 from tests import brute_force
 from tests.comparing import assert_rows
-from tests.ledgers import at, frame, read_rows
+from tests.ledgers import at, frame
+from tests.runs import running
 
 
-def test_taint_equals_a_replay_of_the_feed(ledger_case):
-    spark, folder = ledger_case
-    watched = {row.id for row in read_watched(spark, folder).collect()}
-    expected = brute_force.tainted_receipts(read_rows(folder, "transfer_feed"), watched)
-    wallets = tracing.taint_shares(spark, folder).collect()
+@running(tracing.taint_shares)
+def test_taint_equals_a_replay_of_the_feed(spark, run):
+    watched = {row.id for row in read_watched(spark, run.folder).collect()}
+    expected = brute_force.tainted_receipts(run.given("transfer_feed"), watched)
+    wallets = run.rows
     assert expected.keys() <= {wallet.id for wallet in wallets}
     for wallet in wallets:
         assert wallet.tainted_received == pytest.approx(expected[wallet.id], abs=1e-9)
