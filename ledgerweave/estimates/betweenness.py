@@ -45,7 +45,9 @@ def _random_pairs(vertices: DataFrame, count: int, samples: int, seed: int) -> D
     target = (source + 1 + F.pmod(F.xxhash64("pair", "pair"), F.lit(count - 1))) % count
     place = F.when(F.col("forward"), source).otherwise(target) + 1
     draws = in_both_directions(pairs).withColumn("place", place)
-    return store(numbered(vertices, ["id"], "place").join(F.broadcast(draws), "place").drop("place"))
+    return store(
+        numbered(vertices, ["id"], "place").join(F.broadcast(draws), "place").drop("place")
+    )
 
 
 def _random_shortest_routes(transfers: DataFrame, ends: DataFrame) -> DataFrame:
@@ -63,7 +65,9 @@ def _random_shortest_routes(transfers: DataFrame, ends: DataFrame) -> DataFrame:
     growing = F.expr("hops = if(forward, grow_ahead, grow_behind)")
 
     with Adjacency(links, ["forward"], SEARCH_WEIGHT) as adjacency:
-        visited = adjacency.enter(starts).selectExpr("*", "0 AS hops", "1d AS routes", "array(id) AS path")
+        visited = adjacency.enter(starts).selectExpr(
+            "*", "0 AS hops", "1d AS routes", "array(id) AS path"
+        )
         plans = []
         while True:
             plan, pairs = measured(store, _plan(visited), open=F.count_if("open"))
@@ -71,17 +75,23 @@ def _random_shortest_routes(transfers: DataFrame, ends: DataFrame) -> DataFrame:
             if not pairs["open"]:
                 return adjacency.leave(union_all(plans)).select("route").dropna()
             searching = visited.join(F.broadcast(plan.where("open").drop("route")), "pair")
-            steps = adjacency.follow(searching.where(growing).select(*visit, "hops", "routes", "path"))
+            steps = adjacency.follow(
+                searching.where(growing).select(*visit, "hops", "routes", "path")
+            )
             reached = steps.groupBy("pair", "forward", F.col("dst").alias("id")).agg(
                 F.first("onward").alias("onward"),
                 (F.first("hops") + 1).alias("hops"),
                 F.sum("routes").alias("routes"),
-                F.min_by("path", _lot(F.col("routes"), "pair", "forward", "src", "dst")).alias("path"),
+                F.min_by(
+                    "path", _lot(F.col("routes"), "pair", "forward", "src", "dst")
+                ).alias("path"),
             )
             new = reached.join(searching, visit, "left_anti")
             new = new.withColumn("path", F.array_append("path", F.col("id")))
             old = searching.withColumn("onward", F.when(growing, 0).otherwise(F.col("onward")))
-            visited = checkpoint(old.select(*visited.columns).unionByName(new).repartition("pair", "id"))
+            visited = checkpoint(
+                old.select(*visited.columns).unionByName(new).repartition("pair", "id")
+            )
 
 
 def _plan(visited: DataFrame) -> DataFrame:
@@ -89,15 +99,21 @@ def _plan(visited: DataFrame) -> DataFrame:
 
     Routes are drawn at a single layer of meeting points, which each of them passes exactly once.
     """
-    behind = visited.where("NOT forward").selectExpr("pair", "id", "struct(hops, routes, path) AS back")
+    behind = visited.where("NOT forward").selectExpr(
+        "pair", "id", "struct(hops, routes, path) AS back"
+    )
     draw = F.struct(
         F.expr("hops + back.hops"),
         "hops",
         _lot(F.expr("routes * back.routes"), "pair", "id"),
         F.expr("concat(path, slice(reverse(back.path), 2, back.hops)) AS route"),
     )
-    meetings = visited.where("forward").join(behind, ["pair", "id"]).select("pair", draw.alias("draw"))
-    layers = visited.groupBy("pair", "forward", "hops").agg(F.zeroifnull(F.sum("onward")).alias("edges"))
+    meetings = visited.where("forward").join(behind, ["pair", "id"]).select(
+        "pair", draw.alias("draw")
+    )
+    layers = visited.groupBy("pair", "forward", "hops").agg(
+        F.zeroifnull(F.sum("onward")).alias("edges")
+    )
     pairs = union_all([layers, meetings]).groupBy("pair").agg(
         F.min("draw")["route"].alias("route"),
         F.expr("max(struct(hops, edges)) FILTER (WHERE forward) AS ahead"),
@@ -116,5 +132,5 @@ def _plan(visited: DataFrame) -> DataFrame:
 
 
 def _lot(weight: Column, *content: str) -> Column:
-    """Among several rows, the smallest lot falls to each with a chance proportional to its weight."""
+    """Each row draws the smallest lot of its group with a chance proportional to its weight."""
     return -F.log(uniform(*content)) / weight

@@ -28,9 +28,11 @@ def diameter_bound(transfers: DataFrame, pairs_per_link: float = 16) -> DataFram
     remaining, sweeps, allowance, leftover = links, [], pairs_per_link * count, None
     with Adjacency(both_ways(links), ["forward"]) as adjacency:
         while leftover is None:
-            sweeps.append(_sweep(adjacency, crossroads(remaining).orderBy(F.desc("crossings"), "id")))
+            sweeps.append(
+                _sweep(adjacency, crossroads(remaining).orderBy(F.desc("crossings"), "id"))
+            )
             core = Lookup(sweeps[-1].dropna().select("id"), "id")
-            remaining = store(core.attach(core.attach(remaining, "src", "left_anti"), "dst", "left_anti"))
+            remaining = store(core.attach_to_each(remaining, how="left_anti"))
             leftover, allowance = _all_distances(remaining, allowance), 2 * allowance
 
     swept = union_all(sweeps)
@@ -47,7 +49,9 @@ def diameter_bound(transfers: DataFrame, pairs_per_link: float = 16) -> DataFram
 
 def _sweep(adjacency: Adjacency, ranked: DataFrame) -> DataFrame:
     """``pivot, id, ahead, behind``: the distances from and to the first of the ranked wallets."""
-    seed, pivot = measured(checkpoint, ranked.limit(1).selectExpr("id", "0d AS best"), id=F.min("id"))
+    seed, pivot = measured(
+        checkpoint, ranked.limit(1).selectExpr("id", "0d AS best"), id=F.min("id")
+    )
     distances = spread_both_ways(adjacency, seed, "best + fee")
     return checkpoint(distances.withColumn("pivot", F.lit(pivot["id"]).cast("long")))
 
@@ -68,6 +72,5 @@ def _bypassing(pairs: DataFrame, swept: DataFrame) -> DataFrame:
         F.expr("collect_list(pivot) FILTER (WHERE behind IS NOT NULL) AS reaches"),
         F.expr("collect_list(pivot) FILTER (WHERE ahead IS NOT NULL) AS reached_by"),
     )
-    pivots = Lookup(pivots, "id")
-    marked = pivots.attach(pivots.attach(pairs, "source", reaches="reaches"), reached_by="reached_by")
-    return marked.where("arrays_overlap(reaches, reached_by) IS NOT TRUE")
+    marked = Lookup(pivots, "id").attach_to_each(pairs, ["source", "id"])
+    return marked.where("arrays_overlap(source_reaches, id_reached_by) IS NOT TRUE")

@@ -35,11 +35,15 @@ def hop_plot(transfers: DataFrame, precision: int = 11) -> DataFrame:
 
     ``effective`` marks the effective diameter, the first distance that covers 90% of the pairs.
     """
-    totals = dict(wallets_by_distance(transfers, precision).groupBy("hops").sum("wallets").collect())
+    totals = dict(
+        wallets_by_distance(transfers, precision).groupBy("hops").sum("wallets").collect()
+    )
     pairs = list(accumulate(totals.get(hops, 0) for hops in range(max(totals, default=0) + 1)))
     plot = F.posexplode(F.lit(pairs).cast("array<long>")).alias("hops", "pairs")
     rows = transfers.sparkSession.range(1).select(plot)
-    return rows.withColumn("effective", F.col("hops") == bisect_left(pairs, EFFECTIVE_SHARE * pairs[-1]))
+    return rows.withColumn(
+        "effective", F.col("hops") == bisect_left(pairs, EFFECTIVE_SHARE * pairs[-1])
+    )
 
 
 def wallets_by_distance(transfers: DataFrame, precision: int) -> DataFrame:

@@ -29,9 +29,13 @@ def similar_wallets(
     entries = store(_bucket_entries(contacts.table, min_neighbours, hashes))
 
     front = top_per_group(entries, ["bucket"], ["size", F.xxhash64("bucket", "id")], 2)
-    front = front.groupBy("bucket").agg(F.collect_list("id").alias("ids"), F.collect_list("size").alias("sizes"))
+    front = front.groupBy("bucket").agg(
+        F.collect_list("id").alias("ids"), F.collect_list("size").alias("sizes")
+    )
     offers = Lookup(front.where("size(ids) = 2"), "bucket").attach(entries, how="inner")
-    offers = offers.selectExpr("id", "size", "inline(arrays_zip(ids, sizes)) AS (match_id, match_size)")
+    offers = offers.selectExpr(
+        "id", "size", "inline(arrays_zip(ids, sizes)) AS (match_id, match_size)"
+    )
     sizes_allow = F.least("size", "match_size") >= min_similarity * F.greatest("size", "match_size")
     candidates = store(offers.where((F.col("id") != F.col("match_id")) & sizes_allow).distinct())
 

@@ -40,6 +40,8 @@ def triangle_total(
         rate = min(1.0, rate * SAMPLE_GROWTH)
 
     counts = {**exact, "triangles": round(found / rate)}
-    row = [F.lit(counts[name]).cast("long").alias(name) for name in ("links", "wedges", "triangles")]
+    row = [
+        F.lit(counts[name]).cast("long").alias(name) for name in ("links", "wedges", "triangles")
+    ]
     totals = transfers.sparkSession.range(1).select(*row)
     return totals.withColumn("clustering", F.try_divide(3.0 * F.col("triangles"), "wedges"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters with Unicode's White_Space property. The zero-width space is not one of them.
-WHITE_SPACE = r"[\t-\r \x85\xa0  -     　]+"
+WHITE_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
 
 # Spark's casts alone would also take padding, "NaN", hexadecimal and suffixes such as "1d".
 INTEGER = r"\A[+-]?[0-9]+\z"
@@ -15,7 +15,7 @@ DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 def single_tabs(line: Column) -> Column:
     """The line without white space at its ends, and with one tab for each inner run of it."""
-    return F.array_join(F.array_remove(F.split(line, WHITE_SPACE), ""), "\t")
+    return F.btrim(F.regexp_replace(line, WHITE_SPACE, "\t"), F.lit("\t"))
 
 
 def field(fields: Column, index: int) -> Column:

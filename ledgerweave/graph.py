@@ -52,10 +52,9 @@ class TransferGraph:
 
     def with_addresses(self, rows: DataFrame, **id_columns: str) -> DataFrame:
         """Add addresses to any number of rows, as in ``with_addresses(rows, payer="src")``."""
-        columns = [*rows.columns, *id_columns]
-        for name, id_column in id_columns.items():
-            rows = self._address_book.attach(rows, id_column, **{name: "address"})
-        return rows.select(*columns)
+        named = self._address_book.attach_to_each(rows, list(id_columns.values()))
+        added = [F.col(f"{column}_address").alias(name) for name, column in id_columns.items()]
+        return named.select(*rows.columns, *added)
 
     def with_few_addresses(self, rows: DataFrame, **id_columns: str) -> DataFrame:
         """``with_addresses`` for a short list: the wallet table is filtered, not shuffled."""

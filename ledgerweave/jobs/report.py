@@ -103,9 +103,12 @@ def _measures(graph: TransferGraph, settings: ReportSettings) -> DataFrame:
         lambda: highest("rank_static", ranking.pagerank_static(graph, settings.rank_iterations)),
         triangle_sums,
     )
-    return union_all(parts).fillna(1, "position").select("item", "position", "id", "address", "value")
+    facts = union_all(parts).fillna(1, "position")
+    return facts.select("item", "position", "id", "address", "value")
 
 
 def _row_counts(spark: SparkSession, **listings: Listing) -> DataFrame:
-    rows = [{"item": F.lit(item), "value": F.lit(float(one.rows))} for item, one in listings.items()]
+    rows = [
+        {"item": F.lit(item), "value": F.lit(float(one.rows))} for item, one in listings.items()
+    ]
     return spark.range(1).select(stacked(*rows))

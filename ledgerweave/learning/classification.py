@@ -31,13 +31,18 @@ def classify_wallets(
     wallets = wallets.withColumn("held_out", known & (F.col("id") % HOLD_OUT_ONE_IN == 0))
     teaches = known & ~F.col("held_out")
     tag = F.when(teaches, F.col("known_tag"))
-    wallets, taught = measured(store, wallets, examples=F.count(tag), first=F.min(tag), last=F.max(tag))
+    wallets, taught = measured(
+        store, wallets, examples=F.count(tag), first=F.min(tag), last=F.max(tag)
+    )
     given = ["id", "known_tag", "held_out"]
     if taught["first"] == taught["last"]:
         only_tag = F.lit(taught["first"]).cast("string").alias("predicted_tag")
-        return wallets.select(*given, only_tag, only_tag.isNotNull().cast("double").alias("confidence"))
+        return wallets.select(
+            *given, only_tag, only_tag.isNotNull().cast("double").alias("confidence")
+        )
 
-    wallets = VectorAssembler(inputCols=features.columns[1:], outputCol="features").transform(wallets)
+    assembler = VectorAssembler(inputCols=features.columns[1:], outputCol="features")
+    wallets = assembler.transform(wallets)
     # The forest samples by position, so a fixed order of the examples gives a fixed model.
     spark = transfers.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, taught["examples"] // EXAMPLES_PER_TASK)
@@ -48,7 +53,9 @@ def classify_wallets(
 
     indexer = StringIndexer(inputCol="known_tag", outputCol="label", stringOrderType="alphabetAsc")
     indexer = indexer.fit(examples)
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=seed)
+    forest = RandomForestClassifier(
+        numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=seed
+    )
     scored = forest.fit(indexer.transform(examples)).transform(wallets)
     namer = IndexToString(inputCol="prediction", outputCol="predicted_tag", labels=indexer.labels)
     confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")

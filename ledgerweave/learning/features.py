@@ -69,7 +69,9 @@ def _behaviour(transfers: DataFrame) -> DataFrame:
 
 def _contacts(transfers: DataFrame) -> DataFrame:
     pairs = both_ways(transfers.where("src != dst")).groupBy(F.col("src").alias("id"), "dst")
-    pairs = store(pairs.agg(F.bool_or("forward").alias("payee"), F.expr("bool_or(NOT forward) AS payer")))
+    pairs = store(
+        pairs.agg(F.bool_or("forward").alias("payee"), F.expr("bool_or(NOT forward) AS payer"))
+    )
     busyness = Lookup(pairs.groupBy("id").agg(F.log(F.count("*")).alias("busyness")), "id")
 
     features = {"mutual_contacts": F.log1p(F.count_if(F.col("payee") & F.col("payer")))}

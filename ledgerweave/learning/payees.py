@@ -38,28 +38,35 @@ PAY_BACK_CHANCE = 0.1
 def predict_payees(transfers: DataFrame, count: int = 10) -> DataFrame:
     """``src, position, dst``: each sender's likeliest wallets among those it has not paid yet."""
     paid = store(directed_links(transfers))
-    degrees, totals = measured(store, wallet_degrees(paid), senders=F.expr("count_if(out_degree > 0)"))
+    degrees, totals = measured(
+        store, wallet_degrees(paid), senders=F.expr("count_if(out_degree > 0)")
+    )
     links = store(undirected_links(paid))
     communities = Lookup(_close_communities(links), "id")
 
     popularity = (F.col("in_degree") / totals["senders"]).alias("score")
-    popular = degrees.select(F.expr("true AS everyone"), F.expr("0L AS label"), F.expr("id AS dst"), popularity)
+    popular = degrees.select(
+        F.expr("true AS everyone"), F.expr("0L AS label"), F.expr("id AS dst"), popularity
+    )
     lists = store(popular.unionByName(_community_favourites(links, communities)))
     lists = numbered(lists, [F.desc("score"), "dst"], "place", ["everyone", "label"])
 
-    senders = communities.attach(degrees.where("out_degree > 0"))
+    senders = degrees.where("out_degree > 0").join(communities.plain, "id")
     # Only a sender's payees and the sender itself can stand in the way of ``count`` candidates.
     wanted = _first_places(senders, F.col("out_degree") + 1 + count).select(
         F.col("id").alias("src"),
         "place",
-        stacked(dict(everyone=F.lit(True), label=F.lit(0)), dict(everyone=F.lit(False), label="label")),
+        stacked(
+            dict(everyone=F.lit(True), label=F.lit(0)), dict(everyone=F.lit(False), label="label")
+        ),
     )
     listed = Lookup(lists, "everyone", "label", "place").attach(wanted, how="inner")
     payers = Lookup(senders.select("id"), "id").attach(paid.toDF("dst", "src"), "src", "left_semi")
     payers = payers.withColumn("score", F.lit(PAY_BACK_CHANCE))
     scores = union_all([listed, payers]).groupBy("src", "dst").agg(F.max("score").alias("score"))
     fresh = scores.where("src != dst").join(paid, ["src", "dst"], "left_anti")
-    return top_per_group(fresh, ["src"], [F.desc("score"), "dst"], count).select("src", "position", "dst")
+    best = top_per_group(fresh, ["src"], [F.desc("score"), "dst"], count)
+    return best.select("src", "position", "dst")
 
 
 def mark_hits(predictions: DataFrame, later: DataFrame) -> DataFrame:

@@ -20,16 +20,20 @@ def segment_wallets(transfers: DataFrame, segments: int = 8, seed: int = 0) -> D
     Wallets are compared by the standardised logarithms of ``MEASURES``, to which null and negative
     values add nothing. ``distance`` is to the mean of the segment's members.
     """
-    positive = transfers.withColumns({name: F.greatest(name, F.lit(0.0)) for name in ("amount", "fee")})
+    positive = transfers.withColumns(
+        {name: F.greatest(name, F.lit(0.0)) for name in ("amount", "fee")}
+    )
     logarithms = [F.log1p(F.zeroifnull(name)).alias(name) for name in MEASURES]
     points = standardized(wallet_totals(positive).select("id", *logarithms), MEASURES)
     if points.isEmpty():
         return points.selectExpr("id", "0 AS segment", "0d AS distance")
 
     points = points.withColumn("features", array_to_vector(F.array(*MEASURES)))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, predictionCol="segment").fit(points)
-    members = store(model.transform(points).drop("features"))
-    means = members.groupBy("segment").agg(*[F.avg(name).alias(f"mean_{name}") for name in MEASURES])
+    k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, predictionCol="segment")
+    members = store(k_means.fit(points).transform(points).drop("features"))
+    means = members.groupBy("segment").agg(
+        *[F.avg(name).alias(f"mean_{name}") for name in MEASURES]
+    )
     squares = sum(F.pow(F.col(name) - F.col(f"mean_{name}"), 2) for name in MEASURES)
     placed = members.join(F.broadcast(means), "segment")
     return placed.select("id", "segment", F.sqrt(squares).alias("distance"))

@@ -19,7 +19,7 @@ JUMPS_PER_BROADCAST = 7
 
 
 def merged_ids(edges: DataFrame, by: Sequence[str] = ()) -> Lookup:
-    """``id, component`` for every id that is connected to a smaller one; ``component`` is the least.
+    """``id, component`` for every id connected to a smaller one, ``component`` being the least.
 
     Each id points at its smallest neighbour, pointer jumping flattens these trees, and every tree
     is contracted into its root. Two such passes at least halve the ids that still have an edge,
@@ -30,8 +30,7 @@ def merged_ids(edges: DataFrame, by: Sequence[str] = ()) -> Lookup:
     while remaining or not passes:
         parents = links.groupBy(*by, F.col("dst").alias("id")).agg(F.min("src").alias("component"))
         passes.append(tree_roots(parents, by))
-        contracted = relabel(passes[-1], relabel(passes[-1], links, "src"), "dst")
-        links, remaining = store_counted(undirected_links(contracted, by))
+        links, remaining = store_counted(undirected_links(relabel_ends(passes[-1], links), by))
 
     merged = passes.pop()
     for earlier in reversed(passes):
@@ -56,15 +55,27 @@ def tree_roots(parents: DataFrame, by: Sequence[str] = ()) -> Lookup:
             return pointers
 
 
-def relabel(merged: Lookup, rows: DataFrame, column: str, name: str | None = None) -> DataFrame:
-    """Replace the ids in ``column`` by their components, or add those as the column ``name``."""
+def with_component(merged: Lookup, wallets: DataFrame) -> DataFrame:
+    """Add ``component`` to a table with few rows per ``id``."""
+    found = wallets.join(merged.plain, merged.keys, "left")
+    return found.withColumn("component", F.coalesce("component", "id"))
+
+
+def relabel(merged: Lookup, rows: DataFrame, column: str) -> DataFrame:
+    """Replace the ids in ``column``, however often they repeat, by their components."""
     found = merged.attach(rows, [*merged.keys[:-1], column], _root="component")
-    return found.withColumn(name or column, F.coalesce("_root", column)).drop("_root")
+    return found.withColumn(column, F.coalesce("_root", column)).drop("_root")
+
+
+def relabel_ends(merged: Lookup, edges: DataFrame) -> DataFrame:
+    """Replace ``src`` and ``dst`` by their components."""
+    ends = {end: F.coalesce(f"{end}_component", end) for end in ("src", "dst")}
+    return merged.attach_to_each(edges).withColumns(ends).select(*edges.columns)
 
 
 def connected_components(graph: TransferGraph) -> DataFrame:
     """``id, component`` for every vertex, where a component is named after its smallest id."""
-    return relabel(merged_ids(graph.transfers), graph.vertex_ids, "id", "component")
+    return with_component(merged_ids(graph.transfers), graph.vertex_ids)
 
 
 def component_sizes(components: DataFrame) -> DataFrame:
@@ -82,7 +93,7 @@ def component_summary(graph: TransferGraph) -> DataFrame:
 
 def graph_counts(graph: TransferGraph) -> DataFrame:
     """One row: wallets with an address, vertices, edges, components and the largest label."""
-    labelled = relabel(merged_ids(graph.transfers), graph.vertices, "id", "component")
+    labelled = with_component(merged_ids(graph.transfers), graph.vertices)
     edges = graph.transfers.agg(F.count("*").alias("edges"))
     return union_all([labelled, edges]).agg(
         F.count("address").alias("wallets"),
@@ -103,18 +114,18 @@ def components_without_hubs(
     low, high = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
     links = store(graph.transfers.groupBy(low, high).agg(F.count("*").alias("transfers")))
     busy = neighbour_counts(links.where("src != dst")).where(F.col("neighbours") > hub_neighbours)
-    hubs = Lookup(busy.select("id"), "id")
+    hubs = Lookup(busy.selectExpr("id", "true AS hub"), "id")
+    links = store(hubs.attach_to_each(links).fillna(False, ["src_hub", "dst_hub"]))
 
-    inner = hubs.attach(hubs.attach(links, "src", "left_anti"), "dst", "left_anti")
-    to_hubs = hubs.attach(hubs.attach(both_ways(links), "src", "left_anti"), "dst", "left_semi")
+    inner, to_hubs = links.where("NOT src_hub AND NOT dst_hub"), links.where("src_hub != dst_hub")
     facts = union_all(
         [
-            hubs.attach(graph.vertex_ids, how="left_anti").withColumn("member", F.lit(True)),
+            graph.vertex_ids.join(hubs.plain, "id", "left_anti").withColumn("member", F.lit(True)),
             inner.selectExpr("src AS id", "transfers"),
-            to_hubs.selectExpr("src AS id", "dst AS hub"),
+            to_hubs.selectExpr("if(dst_hub, src, dst) AS id", "if(dst_hub, dst, src) AS hub"),
         ]
     )
-    groups = relabel(merged_ids(inner), facts, "id", "component").groupBy("component")
+    groups = with_component(merged_ids(inner), facts).groupBy("component")
     return groups.agg(
         F.count("member").alias("size"),
         F.zeroifnull(F.sum("transfers")).alias("inner_transfers"),
@@ -132,7 +143,7 @@ def asset_networks(transfers: DataFrame) -> DataFrame:
 
     ends = both_ways(links).groupBy("asset", F.col("src").alias("id"))
     wallets = ends.agg(F.sum("transfers").alias("degree"))
-    members = relabel(merged_ids(links, ["asset"]), wallets, "id", "component")
+    members = with_component(merged_ids(links, ["asset"]), wallets)
     components = members.groupBy("asset", "component").agg(
         F.count("*").alias("size"), F.min(F.struct(-F.col("degree"), "id")).alias("busiest")
     )

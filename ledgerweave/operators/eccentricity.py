@@ -42,11 +42,12 @@ def pair_distances(links: DataFrame, sources: DataFrame, max_pairs: float = math
         return pairs
 
     senders = Lookup(links.selectExpr("src AS id", "true AS pays").distinct(), "id")
-    starts = senders.attach(sources).selectExpr("id AS source", "id", "0d AS best", "pays")
-    starts = checkpoint(starts)
+    starts = checkpoint(sources.join(senders.plain, "id", "left"))
+    starts = starts.selectExpr("id AS source", "id", "0d AS best", "pays")
 
     with Adjacency(senders.attach(links, "dst", "left_semi"), **MANY_SOURCES) as onward:
-        inner = spread_minimum(onward, starts.where("pays").drop("pays"), "best + fee", within_limit)
+        seeds = starts.where("pays").drop("pays")
+        inner = spread_minimum(onward, seeds, "best + fee", within_limit)
     final_links = senders.attach(links, "dst", "left_anti")
     if max_pairs < math.inf:
         within_limit(inner, _joined_rows(inner, final_links))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerweave.functions.chance import uniform
 from ledgerweave.graph import both_ways, undirected_links
-from ledgerweave.operators.components import relabel
+from ledgerweave.operators.components import relabel, relabel_ends
 from ledgerweave.plans.adjacency import Adjacency
 from ledgerweave.plans.lookup import Lookup
 from ledgerweave.plans.storage import checkpoint, store, store_counted
@@ -35,7 +35,7 @@ def modularity_communities(transfers: DataFrame, min_gain: float = 0.02) -> Data
 
     for level in itertools.count():
         groups = Lookup(_move_nodes(links, nodes, total_weight, level), "id")
-        condensed = relabel(groups, relabel(groups, links, "src"), "dst").groupBy("src", "dst")
+        condensed = relabel_ends(groups, links).groupBy("src", "dst")
         links = store(condensed.agg(F.sum("weight").alias("weight")))
         nodes = _nodes(links)
         gain = _modularity(nodes.table, total_weight) - quality
@@ -74,7 +74,7 @@ def _move_nodes(links: DataFrame, nodes: Lookup, total_weight: int, level: int)
     with Adjacency(to_others.unionByName(to_itself)) as adjacency:
         state = adjacency.enter(nodes.table).selectExpr("id", "id AS community", "strength")
         for sweep in range(SWEEPS_PER_LEVEL):
-            members = _with_volumes(state) if sweep else state.withColumn("volume", F.col("strength"))
+            members = _with_volumes(state) if sweep else state.selectExpr("*", "strength AS volume")
             may_move = uniform("dst", F.lit(level), F.lit(sweep)) < MOVING_SHARE
             heard = adjacency.follow(members.drop("strength")).where(may_move | F.expr("src = dst"))
             options = heard.groupBy(*offer).agg(*ties)

@@ -14,9 +14,13 @@ def relays(transfers: DataFrame) -> DataFrame:
     """``id, payer, payee`` for wallets with exactly one payer and one payee, which differ."""
     nobody = F.lit(None)
     contacts = transfers.where("src != dst").select(
-        stacked(dict(id="src", payer=nobody, payee="dst"), dict(id="dst", payer="src", payee=nobody))
+        stacked(
+            dict(id="src", payer=nobody, payee="dst"), dict(id="dst", payer="src", payee=nobody)
+        )
     )
-    sole = [F.when(F.min(side) == F.max(side), F.min(side)).alias(side) for side in ("payer", "payee")]
+    sole = [
+        F.when(F.min(side) == F.max(side), F.min(side)).alias(side) for side in ("payer", "payee")
+    ]
     return contacts.groupBy("id").agg(*sole).where("payer != payee")
 
 
@@ -42,7 +46,9 @@ def relay_chains(transfers: DataFrame, min_relays: int = 3) -> DataFrame:
             "start AS id", "last_id", "so_far + relays AS relays", "payee", "open"
         )
         before = now
-        stretches, now = measured(store, union_all([stretches.where("NOT open"), doubled]), **progress)
+        stretches, now = measured(
+            store, union_all([stretches.where("NOT open"), doubled]), **progress
+        )
 
     firsts = found.join(predecessors, "id", "left_anti").select("id", "payer")
     chains = firsts.join(stretches.where(F.col("relays") >= min_relays), "id")

@@ -84,17 +84,20 @@ def leaders(totals: DataFrame, measures: Sequence[str], by: Sequence[str] = ())
         return {"measure": F.lit(measure), "value": value, "score": value * direction}
 
     contest = [*by, "measure"]
-    entries = checkpoint(totals).select(*by, "id", stacked(*map(entry, measures))).dropna(subset="value")
+    entries = checkpoint(totals).select(*by, "id", stacked(*map(entry, measures)))
     best = entries.groupBy(*contest).agg(F.max("score").alias("best"))
     tied = entries.join(F.broadcast(best), contest).where(ties_with("score", "best"))
-    return tied.groupBy(*contest).agg(F.min("id").alias("id"), F.min_by("value", "id").alias("value"))
+    return tied.groupBy(*contest).agg(
+        F.min("id").alias("id"), F.min_by("value", "id").alias("value")
+    )
 
 
 def wallet_extremes(graph: TransferGraph, measures: Sequence[str] = tuple(MEASURES)) -> DataFrame:
     """``measure, id, address, value`` for the chosen ``MEASURES``; see ``leaders``."""
     needed = dict.fromkeys(MEASURES[measure][0] for measure in measures)
     winners = leaders(wallet_totals(graph.transfers).select("id", *needed), measures)
-    return graph.with_few_addresses(winners, address="id").select("measure", "id", "address", "value")
+    named = graph.with_few_addresses(winners, address="id")
+    return named.select("measure", "id", "address", "value")
 
 
 def degree_distribution(graph: TransferGraph) -> DataFrame:

@@ -44,20 +44,22 @@ def strong_components(graph: TransferGraph) -> DataFrame:
     while remaining or not settled:
         seeds = crossroads(links).selectExpr("id", "struct(-crossings, xxhash64(id), id) AS best")
         on_routes = Lookup(seeds, "id")
-        links = on_routes.attach(on_routes.attach(links, "src", "left_semi"), "dst", "left_semi")
-        with Adjacency(both_ways(links), ["forward"]) as adjacency:
+        inner = on_routes.attach_to_each(links, how="left_semi")
+        with Adjacency(both_ways(inner), ["forward"]) as adjacency:
             seen = spread_both_ways(adjacency, on_routes.table, "best")
         marks = seen.selectExpr("id", "struct(ahead.id AS ahead, behind.id AS behind) AS mark")
         marks = Lookup(marks, "id")
         members = marks.table.where("mark.ahead = mark.behind")
         settled.append(members.selectExpr("id", "mark.ahead AS pivot"))
 
-        marked = marks.attach(marks.attach(links, "src"), "dst", other="mark")
-        undecided = marked.where("mark = other AND mark.ahead != mark.behind")
+        agreeing = marks.attach_to_each(links, how="inner").where("src_mark = dst_mark")
+        undecided = agreeing.where("src_mark.ahead != src_mark.behind")
         links, remaining = store_counted(undecided.select("src", "dst"))
 
     members = union_all(settled)
-    groups = members.groupBy("pivot").agg(F.min("id").alias("component"), F.count("*").alias("size"))
+    groups = members.groupBy("pivot").agg(
+        F.min("id").alias("component"), F.count("*").alias("size")
+    )
     labelled = graph.vertex_ids.join(Lookup(groups, "pivot").attach(members), "id", "left")
     return labelled.selectExpr(
         "id", "coalesce(component, id) AS component", "coalesce(size, 1) AS size"
@@ -87,7 +89,9 @@ def _core_zones(graph: TransferGraph) -> DataFrame:
     """
     links = store(directed_links(graph.transfers))
     candidates, on_routes = store_counted(crossroads(links))
-    zone = F.expr("CASE WHEN ahead IS NULL THEN 'in' WHEN behind IS NULL THEN 'out' ELSE 'core' END")
+    zone = F.expr(
+        "CASE WHEN ahead IS NULL THEN 'in' WHEN behind IS NULL THEN 'out' ELSE 'core' END"
+    )
 
     with Adjacency(both_ways(links), ["forward"]) as adjacency:
 

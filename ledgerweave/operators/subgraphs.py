@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerweave.graph import TransferGraph
-from ledgerweave.operators.components import component_sizes, merged_ids, relabel
+from ledgerweave.operators.components import component_sizes, merged_ids, with_component
 from ledgerweave.plans.lookup import Lookup
 from ledgerweave.plans.storage import store
 
@@ -58,7 +58,7 @@ def component_subgraph(graph: TransferGraph, component: int | None = None) -> Tr
 
     Without ``component`` it is the one with most vertices, the smallest label on a tie.
     """
-    vertices = store(relabel(merged_ids(graph.transfers), graph.vertices, "id", "component"))
+    vertices = store(with_component(merged_ids(graph.transfers), graph.vertices))
     if component is None:
         largest = component_sizes(vertices).orderBy(F.desc("size"), "component").first()
         component = largest.component if largest else None

@@ -46,7 +46,7 @@ def taint_shares(transactions: DataFrame, watched: DataFrame) -> DataFrame:
     )
     amounts = entries.columns[1:]
     totals = entries.groupBy("id").agg(*[F.sum(name).alias(name) for name in amounts])
-    return watchlist.attach(totals).selectExpr(
+    return totals.join(watchlist.plain, "id", "left").selectExpr(
         "id",
         "watched IS NOT NULL AS watched",
         *amounts,
@@ -80,12 +80,10 @@ def funding_links(moves: DataFrame) -> DataFrame:
     gap_before = (F.col("paid") - debit) - (F.col("got") - F.col("credit"))
     books = running(books, ["id"], in_time, maxima={"opening_funds": gap_before})
 
-    begin = "if(incoming, got - amount, paid - amount - opening_funds)"
-    stretches = books.selectExpr(
-        "id",
-        "incoming",
-        f"struct({begin} AS begin, least({begin} + amount, got) AS end, tx_hash, block_time, amount)"
-        " AS stretch",
+    begin = F.expr("if(incoming, got - amount, paid - amount - opening_funds)")
+    bounds = begin.alias("begin"), F.least(begin + F.col("amount"), "got").alias("end")
+    stretches = books.select(
+        "id", "incoming", F.struct(*bounds, "tx_hash", "block_time", "amount").alias("stretch")
     ).where("stretch.end > stretch.begin")
     incoming, stretch = F.col("incoming"), F.col("stretch")
     covering = {"receipt": F.when(incoming, stretch), "payment": F.when(~incoming, stretch)}

@@ -35,29 +35,33 @@ def uphill_links(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     links = store(links)
     counts = Lookup(neighbour_counts(links, by), *by, "id")
-    for end in ("src", "dst"):
-        links = counts.attach(links, [*by, end], **{f"at_{end}": "neighbours"})
-    return links.selectExpr(
-        "* EXCEPT (src, dst, at_src, at_dst)",
-        "if(at_src <= at_dst, src, dst) AS a",
-        "if(at_src <= at_dst, dst, src) AS b",
-        "at_src + at_dst AS neighbours",
+    return counts.attach_to_each(links).selectExpr(
+        "* EXCEPT (src, dst, src_neighbours, dst_neighbours)",
+        "if(src_neighbours <= dst_neighbours, src, dst) AS a",
+        "if(src_neighbours <= dst_neighbours, dst, src) AS b",
+        "src_neighbours + dst_neighbours AS neighbours",
     )
 
 
-def busier_neighbours(uphill: DataFrame, by: Sequence[str] = ()) -> Lookup:
-    """``a, busier``: for each wallet, the list of the neighbours that it points at."""
-    return Lookup(uphill.groupBy(*by, "a").agg(F.collect_list("b").alias("busier")), *by, "a")
+def busier_neighbours(
+    uphill: DataFrame, by: Sequence[str] = (), flags: Sequence[str] = ()
+) -> Lookup:
+    """``a, busier``: the neighbours that each wallet points at, and a sublist for each flag."""
+    sublists = [F.collect_list(F.when(F.col(flag), F.col("b"))).alias(flag) for flag in flags]
+    lists = uphill.groupBy(*by, "a").agg(F.collect_list("b").alias("busier"), *sublists)
+    return Lookup(lists, *by, "a")
 
 
 def closed_links(lists: Lookup, chosen: Column | None = None) -> DataFrame:
-    """``a, b, corners``: uphill links, all or those ``chosen``, with the busier common neighbours."""
-    by = lists.keys[:-1]
+    """Uphill links ``a, b``, all or those ``chosen``, with their third ``corners``.
+
+    The lists of both ends come along, those of ``b`` with the prefix ``b_``.
+    """
     links = lists.table.where("size(busier) > 1").withColumn("b", F.explode("busier"))
     if chosen is not None:
         links = links.where(chosen)
-    both = lists.attach(links, [*by, "b"], "inner", further="busier")
-    return both.select(*by, "a", "b", F.array_intersect("busier", "further").alias("corners"))
+    both = lists.attach_to_each(links, ["b"], "inner")
+    return both.withColumn("corners", F.array_intersect("busier", "b_busier"))
 
 
 def triangles(uphill: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -116,7 +120,7 @@ def triangles_by_id_range(graph: TransferGraph, count: int = DEFAULT_RANGES) ->
 
 
 def link_strength(transfers: DataFrame) -> DataFrame:
-    """``low_id, high_id, shared, overlap``: each link's common neighbours, counted and as a share."""
+    """``low_id, high_id, shared, overlap``: the number and share of common neighbours."""
     uphill = uphill_links(undirected_links(transfers))
     sides = triangles(uphill).select(stacked(*[{"a": a, "b": b} for a, b in SIDES]))
     links = union_all([uphill, sides]).groupBy("a", "b")
@@ -138,18 +142,24 @@ def payment_cycles(transfers: DataFrame) -> DataFrame:
         F.count("*").alias("rows"), F.sum(F.zeroifnull("amount")).alias("total")
     )
     legs = Lookup(legs, "src", "dst")
-    found = triangles(uphill_links(undirected_links(legs.table)))
-    low, middle, high = (F.sort_array(F.array("a", "b", "c"))[index] for index in range(3))
-    cycles = found.select(stacked(dict(a=low, b=middle, c=high), dict(a=low, b=high, c=middle)))
-    for payer, payee in ("ab", "bc", "ca"):
-        leg = {f"rows_{payer}": "rows", f"total_{payer}": "total"}
-        cycles = legs.attach(cycles, [payer, payee], "inner", **leg)
-    return cycles.select(
-        "a",
-        "b",
-        "c",
-        F.least("rows_a", "rows_b", "rows_c").alias("laps"),
-        F.least("total_a", "total_b", "total_c").alias("circulated"),
+    pairs = ordered_ends(legs.table, F.col("src").alias("payer")).groupBy("src", "dst")
+    uphill = uphill_links(pairs.agg(F.min("payer").alias("one"), F.max("payer").alias("other")))
+    uphill = uphill.selectExpr("a", "b", "a IN (one, other) AS pays", "b IN (one, other) AS paid")
+
+    def turn(out: str, back: str, order: str) -> dict[str, Column]:
+        closing = f"if(array_contains({out}, b), array_intersect(b_{out}, {back}), NULL)"
+        return {"two": F.expr(f"array({order})"), "thirds": F.expr(closing)}
+
+    closed = closed_links(busier_neighbours(uphill, flags=["pays", "paid"]))
+    turns = closed.select(stacked(turn("pays", "paid", "a, b"), turn("paid", "pays", "b, a")))
+    circles = turns.withColumn("third", F.explode("thirds")).selectExpr(
+        "concat(two, array(third), two) AS lap",
+        "slice(lap, int(array_position(lap, array_min(lap))), 3) AS ids",
+    )
+    circles = store(circles.selectExpr("ids[0] AS a", "ids[1] AS b", "ids[2] AS c"))
+    three_legs = stacked(*[{"src": payer, "dst": payee} for payer, payee in ("ab", "bc", "ca")])
+    return legs.attach(circles.select("*", three_legs)).groupBy("a", "b", "c").agg(
+        F.min("rows").alias("laps"), F.min("total").alias("circulated")
     )
 
 
@@ -164,19 +174,9 @@ def incremental_triangles(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         for transfers, old in ((stored, True), (delivered, False))
     )
     uphill = uphill_links(aged.groupBy("src", "dst").agg(F.bool_or("old").alias("old")))
-    lists = uphill.groupBy("a").agg(
-        F.collect_list("b").alias("busier"),
-        F.collect_list(F.when(F.col("old"), F.col("b"))).alias("old"),
-    )
-    lists = Lookup(lists, "a")
-    links = lists.table.where("size(busier) > 1").withColumn("b", F.explode("busier"))
-    both = lists.attach(links, "b", "inner", further="busier", further_old="old")
-    found = both.selectExpr(
-        "a",
-        "b",
-        "if(array_contains(old, b), array_intersect(old, further_old), array()) AS old_corners",
-        "array_intersect(busier, further) AS corners",
-    ).withColumn("c", F.explode("corners"))
+    closed = closed_links(busier_neighbours(uphill, flags=["old"]))
+    old_corners = F.expr("if(array_contains(old, b), array_intersect(old, b_old), array())")
+    found = closed.withColumn("old_corners", old_corners).withColumn("c", F.explode("corners"))
     corners = found.selectExpr(
         "explode(array(a, b, c)) AS id", "array_contains(old_corners, c) AS old"
     )

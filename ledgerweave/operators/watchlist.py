@@ -16,7 +16,9 @@ def exposure(transfers: DataFrame, watched: DataFrame) -> DataFrame:
 
     One search serves all watched wallets and both directions; the smallest id wins a tie.
     """
-    seeds = in_both_directions(watched.selectExpr("id", "struct(0 AS hops, id AS watched_id) AS best"))
+    seeds = in_both_directions(
+        watched.selectExpr("id", "struct(0 AS hops, id AS watched_id) AS best")
+    )
     one_more = "struct(best.hops + 1 AS hops, best.watched_id AS watched_id)"
     with Adjacency(both_ways(directed_links(transfers)), ["forward"]) as adjacency:
         nearest = spread_minimum(adjacency, seeds, one_more)
@@ -29,7 +31,9 @@ def first_arrivals(feed: DataFrame, watched: DataFrame) -> DataFrame:
     Every transfer of a trail must be strictly later than the one before. ``via_id`` is the sender
     of the last one, the smallest on a tie.
     """
-    seeds = watched.selectExpr("id", "struct(timestamp(NULL) AS first_arrival, id AS via_id) AS best")
+    seeds = watched.selectExpr(
+        "id", "struct(timestamp(NULL) AS first_arrival, id AS via_id) AS best"
+    )
     if_later = """CASE WHEN best.first_arrival IS NULL OR block_time > best.first_arrival
                   THEN struct(block_time AS first_arrival, src AS via_id) END"""
     with Adjacency(feed.select("src", "dst", "block_time").distinct()) as adjacency:
@@ -43,7 +47,9 @@ def neighbourhood_members(transfers: DataFrame, watched: DataFrame, radius: int
     with Adjacency(both_ways(undirected_links(transfers)).drop("forward")) as adjacency:
 
         def widen(members: DataFrame) -> DataFrame:
-            return adjacency.follow_and_stay(members).groupBy("watched_id", destination()).agg(fewest)
+            return adjacency.follow_and_stay(members).groupBy(
+                "watched_id", destination()
+            ).agg(fewest)
 
         centres = adjacency.enter(watched).selectExpr("id AS watched_id", "id", "0 AS hops")
         return adjacency.leave(repeat(centres, widen, radius))
@@ -56,8 +62,8 @@ def transfers_among(transfers: DataFrame, members: DataFrame) -> DataFrame:
     multiplied only by those that it really belongs to.
     """
     near = Lookup(members.groupBy("id").agg(F.collect_list("watched_id").alias("near")), "id")
-    ends = near.attach(near.attach(transfers, "src", "inner"), "dst", "inner", near_dst="near")
-    shared = F.explode(F.array_intersect("near", "near_dst")).alias("watched_id")
+    ends = near.attach_to_each(transfers, how="inner")
+    shared = F.explode(F.array_intersect("src_near", "dst_near")).alias("watched_id")
     return ends.select(shared, *transfers.columns)
 
 

@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerweave.plans.salting import Salting
 from ledgerweave.plans.sessions import move_to, side_session
 from ledgerweave.plans.sizes import broadcast_limit, total_bytes
-from ledgerweave.plans.storage import measured, store, store_counted
+from ledgerweave.plans.storage import measured, store
 
 FEWEST_ROWS_PER_TASK = 20_000
 MOST_ROWS_PER_TASK = 4_000_000
@@ -34,11 +35,9 @@ class Adjacency:
     """Distinct edges ``src, dst, ...`` for a loop, which then moves only its state. Use ``with``.
 
     Edges whose measured size fits ``spark.sql.autoBroadcastJoinThreshold`` are broadcast. Others
-    are partitioned and sorted by sender once, and cached. A hub, meaning a sender with more than
-    half a partition's share of them, is salted into shards, and its state is copied to each. There
-    are fewer than two hubs per partition, which bounds the broadcast list of them. With partitions
-    sized and hubs split up front, the loop runs without adaptive execution, which would plan every
-    stage anew and forget the partitioning at every checkpoint.
+    are partitioned and sorted by sender once, with hubs salted, and cached. As partitions are sized
+    and hubs split up front, the loop runs without adaptive execution, which would plan every stage
+    anew and forget the partitioning at every checkpoint.
 
     ``by`` names columns that tell independent graphs apart, such as the day. ``weight`` says how
     many times heavier than one number the state sent along an edge is. ``crowded`` says that any
@@ -59,10 +58,10 @@ class Adjacency:
         settings = LOOP_SETTINGS | (SKEW_JOIN_SETTINGS if adaptive else fixed)
         self._session = side_session(caller, settings)
 
-        self.edges, self._hubs = self.enter(edges), None
+        self.edges, self._salting = self.enter(edges), None
         self._sender = self._key = [*by, "src"]
         if not self.fits_in_memory:
-            self._salt_hubs(_shard_size(size["rows"], partitions, weight))
+            self._salt_hubs(partitions, math.ceil(SMALLEST_HUB / weight))
             if not adaptive:
                 by_sender = self.edges.repartition(partitions, *self._key)
                 self.edges = by_sender.sortWithinPartitions(*self._key).persist()
@@ -94,7 +93,7 @@ class Adjacency:
         Unlike a union this reads the state once, so many such steps fit in one plan. Edge columns
         are null in the rows that stay, and in one more row for a sender without edges.
         """
-        once = "true" if self._hubs is None else "_shard = 0"
+        once = "_shard = 0" if "_shard" in self._key else "true"
         roles = f"explode(array(if({once}, true, NULL), if({sending}, false, NULL))) AS stays"
         state = self._at_senders(state).selectExpr("*", roles).where("stays IS NOT NULL")
         matching = " AND ".join(f"{key} = edge_{key}" for key in self._key)
@@ -102,27 +101,15 @@ class Adjacency:
 
     def _at_senders(self, state: DataFrame) -> DataFrame:
         state = state.withColumnRenamed("id", "src")
-        if self._hubs is None:
-            return state
-        return self._with_shard(state, "explode(sequence(0, _shards - 1))")
+        return self._salting.copy(state, self._sender) if self._salting else state
 
-    def _salt_hubs(self, shard_size: int) -> None:
-        shards = F.ceil(F.count("*") / shard_size).alias("_shards")
-        senders = self.edges.groupBy(*self._sender).agg(shards)
-        hubs, found = store_counted(senders.where("_shards > 1"))
-        if found:
-            self._hubs, self._key = F.broadcast(hubs), [*self._sender, "_shard"]
-            self.edges = self._with_shard(self.edges, "pmod(xxhash64(*), _shards)")
-
-    def _with_shard(self, rows: DataFrame, shard: str) -> DataFrame:
-        counted = rows.join(self._hubs, self._sender, "left").fillna(1, "_shards")
-        return counted.selectExpr("* EXCEPT (_shards)", f"{shard} AS _shard")
+    def _salt_hubs(self, partitions: int, smallest_hub: int) -> None:
+        self._salting = Salting(self.edges.select(*self._sender), partitions, smallest_hub)
+        self._key = self._sender + self._salting.columns
+        content = F.xxhash64(*self.edges.columns)
+        self.edges = self._salting.scatter(self.edges, self._sender, content)
 
 
 def _partitions(rows: int, cores: int) -> int:
     worth_a_task = min(cores, math.ceil(rows / FEWEST_ROWS_PER_TASK))
     return max(2, worth_a_task, math.ceil(rows / MOST_ROWS_PER_TASK))
-
-
-def _shard_size(edges: int, partitions: int, weight: int) -> int:
-    return max(math.ceil(edges / (2 * partitions)), math.ceil(SMALLEST_HUB / weight))

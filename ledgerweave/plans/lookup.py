@@ -7,18 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerweave.plans.salting import Salting
 from ledgerweave.plans.sizes import broadcast_limit, total_bytes
 from ledgerweave.plans.storage import Cut, checkpoint, measured
 
+# The sample only decides which keys are split; every row is joined either way.
 BUSY_KEY_SAMPLE = 0.01
+SMALLEST_SAMPLED_SHARD = 10
 
 
 class Lookup:
     """A saved table with unique keys that can be attached to skewed rows any number of times.
 
-    The table is measured as it is written. If it fits ``spark.sql.autoBroadcastJoinThreshold`` it
-    is broadcast. Otherwise only its rows for the busiest keys are, at most two per shuffle
-    partition, and the remaining rows meet in a shuffle join where no key can overload a task.
+    The table is measured as it is saved. If it fits ``spark.sql.autoBroadcastJoinThreshold`` it is
+    broadcast. Otherwise the join is a shuffle in which the busy keys of the rows are salted.
 
     ``counted`` is the number of rows, or of those where the column ``count_if`` is true. That
     column lets a loop test for its end in the same pass, and is not part of the table.
@@ -27,13 +29,19 @@ class Lookup:
     def __init__(
         self, frame: DataFrame, *keys: str, count_if: str | None = None, cut: Cut = checkpoint
     ):
-        self.keys = list(keys)
         counted = F.count_if(count_if) if count_if else F.count("*")
         table, size = measured(cut, frame, counted=counted, bytes=total_bytes(frame))
         self.table: DataFrame = table.drop(count_if) if count_if else table
+        self.keys = list(keys)
+        self.values = [name for name in self.table.columns if name not in keys]
         self.counted: int = size["counted"]
         self.fits_in_memory: bool = size["bytes"] <= broadcast_limit(frame.sparkSession)
 
+    @property
+    def plain(self) -> DataFrame:
+        """The table for an ordinary join to rows that can't have busy keys."""
+        return F.broadcast(self.table) if self.fits_in_memory else self.table
+
     def attach(
         self, rows: DataFrame, on: str | Sequence[str] = (), how: str = "left", **renamed: str
     ) -> DataFrame:
@@ -43,22 +51,33 @@ class Lookup:
         the added columns, as in ``payer_address="address"``; without them all are added.
         """
         on = [on] if isinstance(on, str) else list(on or self.keys)
-        values = renamed or {name: name for name in self.table.columns if name not in self.keys}
-        table = self.table.select(*self.keys, *values.values()).toDF(*on, *values)
-        if self.fits_in_memory:
-            return rows.join(F.broadcast(table), on, how)
-
-        busy = F.broadcast(_busiest_keys(rows, on))
-        busy_entries = F.broadcast(table.join(busy, on, "left_semi"))
-        busy_rows = rows.join(busy, on, "left_semi").join(busy_entries, on, how)
-        return rows.join(busy, on, "left_anti").join(table, on, how).unionByName(busy_rows)
+        values = renamed or dict(zip(self.values, self.values))
+        return self._join(rows, on, how, values, self._salting(rows.select(*on)))
 
+    def attach_to_each(
+        self, rows: DataFrame, columns: Sequence[str] = ("src", "dst"), how: str = "left"
+    ) -> DataFrame:
+        """``attach`` with each of ``columns`` as the last key, adding ``<column>_<value>``."""
+        leading = self.keys[:-1]
+        salting = self._salting(rows.select(*leading, F.explode(F.array(*columns))))
+        for column in columns:
+            values = {f"{column}_{name}": name for name in self.values}
+            rows = self._join(rows, [*leading, column], how, values, salting)
+        return rows
+
+    def _salting(self, keys: DataFrame) -> Salting | None:
+        if self.fits_in_memory:
+            return None
+        partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return Salting(keys.sample(BUSY_KEY_SAMPLE, seed=0), partitions, SMALLEST_SAMPLED_SHARD)
 
-def _busiest_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Any key left out has less than about half a shuffle partition's share of the rows.
-
-    The sample only decides which way a row travels; every row is joined either way.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.select(*keys).sample(BUSY_KEY_SAMPLE, seed=0).groupBy(*keys).count()
-    return checkpoint(counts.orderBy(F.desc("count")).limit(2 * partitions).select(*keys))
+    def _join(
+        self, rows: DataFrame, on: list[str], how: str, values: dict, salting: Salting | None
+    ) -> DataFrame:
+        table = self.table.select(*self.keys, *values.values()).toDF(*on, *values)
+        if salting is None:
+            return rows.join(F.broadcast(table), on, how)
+        # Salting by the partition that a row comes from splits even exact copies of one row.
+        scattered = salting.scatter(rows, on, F.spark_partition_id())
+        joined = scattered.join(salting.copy(table, on), on + salting.columns, how)
+        return joined.drop(*salting.columns)

@@ -26,7 +26,9 @@ def running(
     """
     measures = [(name, F.sum, value) for name, value in (sums or {}).items()]
     measures += [(name, F.max, value) for name, value in (maxima or {}).items()]
-    sliced = store(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = store(
+        rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
+    )
 
     subtotals = sliced.groupBy(*by, "_slice").agg(
         *[fold(value).alias(name) for name, fold, value in measures]

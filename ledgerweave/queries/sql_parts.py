@@ -106,7 +106,7 @@ def components(ids: str = "vertices", edges: str = "transfers", name: str = "com
 
 
 def distances(sources: str, edges: str) -> str:
-    """``source, id, cost``: the cheapest fees from each ``id`` of a query to all that it reaches."""
+    """``source, id, cost``: the cheapest fees from each ``id`` of a query to all it reaches."""
     return f"""
 distances(source, id, cost) USING KEY (source, id) AS (
     SELECT DISTINCT id, id, 0::DOUBLE FROM ({sources})

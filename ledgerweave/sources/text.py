@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerweave.functions.fields import as_finite, as_long, field, single_tabs
 from ledgerweave.plans.lookup import Lookup
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -107,6 +107,8 @@ def _parse(lines: DataFrame, layout: list[_Field], any_white_space: bool) -> Par
             faults.append(F.when(F.col(name).isNull(), reason))
     # Exploding one element makes Spark split each line once. As a plain column, the split would
     # be copied into every filter on a field.
-    split = lines.select("file_name", "line", F.explode(F.array(F.split(line, "\t"))).alias("fields"))
+    split = lines.select(
+        "file_name", "line", F.explode(F.array(F.split(line, "\t"))).alias("fields")
+    )
     typed = split.withColumns(values).drop("fields")
     return ParsedLines(typed.withColumn("reason", F.coalesce(*faults)))

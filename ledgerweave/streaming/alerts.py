@@ -36,7 +36,9 @@ class WatchlistAlerts(StreamJob):
             {"side": F.lit("received"), "watched_id": "dst", "counterparty": "src"},
         )
         watched = Lookup(self.watched.selectExpr("id AS watched_id"), "watched_id")
-        earlier = watched.attach(self.history.select(sides).drop("side"), how="left_semi").distinct()
+        earlier = watched.attach(
+            self.history.select(sides).drop("side"), how="left_semi"
+        ).distinct()
         contacts = Lookup(earlier.withColumn("new_contact", F.lit(False)), *earlier.columns)
 
         def append(ends: DataFrame, batch: int) -> None:

@@ -71,7 +71,7 @@ class SenderBursts(StreamJob):
         self.bursts.upsert(changes.withColumn("removed", F.col("transfers").isNull()), batch)
 
     def _bursts_of(self, activity: DataFrame) -> DataFrame:
-        """The window sees one row per slot, so the calendar bounds it for even the busiest sender."""
+        """The window sees one row per slot, so the calendar bounds it for any sender."""
         start, end = F.min("started").alias("started"), F.max("ended").alias("ended")
         slots = activity.groupBy("src", "slot").agg(start, end)
         in_order = Window.partitionBy("src").orderBy("slot")

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerweave.graph import TransferGraph, edge_ends
-from ledgerweave.operators.components import connected_components, merged_ids, relabel
+from ledgerweave.operators.components import (
+    connected_components,
+    merged_ids,
+    relabel_ends,
+    with_component,
+)
 from ledgerweave.plans.iteration import union_all
 from ledgerweave.plans.lookup import Lookup
 from ledgerweave.plans.storage import scratch_scope
@@ -43,10 +48,10 @@ class LiveComponents(StreamJob):
     def _merge(self, edges: DataFrame, batch: int) -> None:
         known = self.components.read(before=batch)
         ends = Lookup(edge_ends(edges).distinct(), "id")
-        touched = Lookup(ends.attach(known.select("id", "component"), how="left_semi"), "id")
-        merged = merged_ids(relabel(touched, relabel(touched, edges, "src"), "dst"))
+        touched = Lookup(known.join(ends.plain, "id").select("id", "component"), "id")
+        merged = merged_ids(relabel_ends(touched, edges))
 
-        new_wallets = relabel(merged, touched.attach(ends.table, how="left_anti"), "id", "component")
+        new_wallets = with_component(merged, ends.table.join(touched.plain, "id", "left_anti"))
         moved = merged.attach(known, "component", "inner", joined="component")
         moved = moved.selectExpr("id", "joined AS component", "stored_component")
         self.components.upsert(union_all([moved, new_wallets]), batch)

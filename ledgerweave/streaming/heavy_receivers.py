@@ -42,7 +42,9 @@ class HeavyReceivers(StreamJob):
     def _update(self, receipts: DataFrame, batch: int) -> None:
         before = self.summaries.read([batch - 1] if batch else [])
         slack, total = before.select("slack", "total").first() or (0, 0)
-        counts = union_all([receipts.withColumn("counted", F.lit(1)), before.select("id", "counted")])
+        counts = union_all(
+            [receipts.withColumn("counted", F.lit(1)), before.select("id", "counted")]
+        )
         counts = counts.groupBy("id").agg(F.sum("counted").alias("counted"))
         largest = counts.orderBy(F.desc("counted"), "id").limit(self.counters + 1)
         largest, kept = measured(store, largest, rows=F.count("*"), least=F.min("counted"))

@@ -23,7 +23,9 @@ class Landing(StreamJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         reason = F.when(~is_usable("amount"), "bad_amount").when(~is_usable("fee"), "bad_fee")
         valid = transactions(stream.where(reason.isNull()))
-        landed = valid.withColumns({"day": utc_day("block_time"), "late": is_late()}).drop("seen_at")
+        landed = valid.withColumns(
+            {"day": utc_day("block_time"), "late": is_late()}
+        ).drop("seen_at")
         invalid = transactions(stream.withColumn("reason", reason).dropna(subset="reason"))
         return {
             "landed": self._parquet_sink(landed, "landed").partitionBy("day"),

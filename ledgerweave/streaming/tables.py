@@ -18,7 +18,9 @@ BATCHES_PER_SNAPSHOT = 32
 class AppendTable:
     """Rows added batch by batch. A batch that is replayed after a stop adds nothing."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+    ):
         self.spark, self.path, self.schema, self.partition_by = spark, path, schema, partition_by
         self.columns = StructType.fromDDL(schema).names
 
@@ -32,13 +34,17 @@ class AppendTable:
 
     def batches(self) -> list[int]:
         names = files.child_names(self.spark, self.path)
-        return sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
+        return sorted(
+            int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")
+        )
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of all batches, or of those given, each with its ``batch``."""
-        folders = [self._folder(batch) for batch in (self.batches() if batches is None else batches)]
+        batches = self.batches() if batches is None else batches
         reader = self.spark.read.schema(f"{self.schema}, batch long")
-        return reader.option("basePath", self.path).parquet(*folders) if folders else reader.parquet()
+        if batches:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*map(self._folder, batches))
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"

@@ -20,7 +20,8 @@ from ledgerweave.streaming.job import StreamJob, is_late
 from ledgerweave.streaming.tables import AppendTable, UpsertTable
 
 ACCOUNT = (
-    "id long, sent double, received double, fees double, degree long, in_degree long, out_degree long"
+    "id long, sent double, received double, fees double,"
+    " degree long, in_degree long, out_degree long"
 )
 DAILY_MEASURES = ("top_spender", "top_receiver", "top_fee_payer", "max_degree")
 
@@ -62,7 +63,9 @@ class HourlyVolume(StreamJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         hour = utc_hour_start("block_time").alias("hour_start")
-        timely = stream.where(~is_late()).select(hour, asset_name(), "tx_hash", "src", "amount", "fee")
+        timely = stream.where(~is_late()).select(
+            hour, asset_name(), "tx_hash", "src", "amount", "fee"
+        )
         # Streams can't count distinct values, but they can count each sender's first appearance.
         new_senders = timely.select("hour_start", "asset", "src").dropDuplicates()
         events = union_all([transactions(timely.drop("src")), new_senders])

@@ -81,7 +81,9 @@ def core_numbers(transfers) -> dict[int, int]:
     while left:
         shallow = {wallet for wallet, others in left.items() if len(others) <= depth}
         cores |= dict.fromkeys(shallow, depth)
-        left = {wallet: others - shallow for wallet, others in left.items() if wallet not in shallow}
+        left = {
+            wallet: others - shallow for wallet, others in left.items() if wallet not in shallow
+        }
         depth += not shallow
     return cores
 
@@ -103,7 +105,8 @@ def betweenness(transfers) -> dict[int, float]:
 
 
 def jaccard(one: set, other: set) -> float:
-    return len(one & other) / len(one | other)
+    shared = len(one & other)
+    return shared / (len(one) + len(other) - shared)
 
 
 def modularity(transfers, community: dict[int, int]) -> float:

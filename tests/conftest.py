@@ -71,7 +71,9 @@ def all_runs(request):
     def make(query, session, folder):
         return Run(query, folder, query(session, folder).toArrow())
 
-    cases = [item.callspec.params["run"] for item in request.session.items if "run" in item.fixturenames]
+    cases = [
+        item.callspec.params["run"] for item in request.session.items if "run" in item.fixturenames
+    ]
     runs = {}
     with ThreadPoolExecutor(os.cpu_count()) as pool:
         for query, ledger in dict.fromkeys(cases):

@@ -163,15 +163,20 @@ def _odd_export(chance: random.Random) -> dict[str, list]:
     wallet_files = {
         "good.tsv": [f"{id_}\t0xAb{id_}" for id_ in [*range(11), *range(20, 41)]],
         "007": ['+7\t"0xQuoted\textra', "007\t 0xPadded ", "-9223372036854775808\t0xLeast"],
-        "a b=c%.tsv": [" 12 \xa0 0xSpaced　", "13\t\t0xDoubled", "14\x85\t0xBreak"],
-        "bad.tsv": ["id\taddress", "", "", "5", "5\t", "7.0\tx", "9223372036854775808\tx", "​8\tx"],
+        "a b=c%.tsv": [" 12 \xa0 0xSpaced\u3000", "13\t\t0xDoubled", "14\x85\t0xBreak"],
+        "bad.tsv": [
+            "id\taddress", "", "", "5", "5\t", "7.0\tx", "9223372036854775808\tx", "\u200b8\tx"
+        ],
     }
     transfer_files = {
         "good.tsv": [f"{src}\t{dst}\t{dst}\t{chance.random()}\t0xh\tCOIN" for src, dst in pairs],
         "unusual.tsv": ["+1\t002\t1.2E-03\t-1\t0xh", '2\t99\t.5\t5.\t"0xh\t\tmore'] * 2,
         "spaced.tsv": ["3  4 1 0.5 0xh COIN ", "4\t5\t1\t0.5\t0xh"],
-        "bad.tsv": ["", "1\tx", "1\t2\t3\t0.5", "1\t2\t1\t1e999\th", "1\t2\t1\t1d\th", "١\t2\t1\t1\th"]
-        + [f"1\t2\t{amount}\t0.5\t0xh" for amount in ("NaN", "Infinity", "1 ", ".", "1,5", "0x1p3")],
+        "bad.tsv": [
+            *["", "1\tx", "1\t2\t3\t0.5", "\u0661\t2\t1\t1\t0xh"],
+            *[f"1\t2\t{amount}\t1\t0xh" for amount in ("NaN", "Infinity", "1 ", ".", "1,5")],
+            *[f"1\t2\t1\t{fee}\t0xh" for fee in ("1e999", "1d", "0x1p3")],
+        ],
     }
     return {
         table: [(name, line) for name, lines in files.items() for line in lines]

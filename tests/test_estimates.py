@@ -72,7 +72,9 @@ def test_triangle_total_from_a_real_sample(spark):
 
 @running(estimates.approx_hop_plot)
 def test_hop_plot(run, transfers):
-    at_distance = Counter(h for hops in brute_force.all_hops(transfers).values() for h in hops.values())
+    at_distance = Counter(
+        h for hops in brute_force.all_hops(transfers).values() for h in hops.values()
+    )
     plot = sorted(run.rows)
     within = list(itertools.accumulate(at_distance[hops] for hops in range(len(plot))))
     hops, pairs, effective = map(list, zip(*plot))
@@ -134,7 +136,9 @@ def test_diameter_bound(run, transfers):
     "outlier",
     [
         pytest.param([(50, 51, 0, 40.0), (51, 52, 0, 40.0)], id="far from any hub"),
-        pytest.param([(60, 61, 0, 99.0), (60, 0, 0, 1.0), (0, 61, 0, 1.0)], id="cut short by a hub"),
+        pytest.param(
+            [(60, 61, 0, 99.0), (60, 0, 0, 1.0), (0, 61, 0, 1.0)], id="cut short by a hub"
+        ),
     ],
 )
 def test_diameter_bound_with_several_cores(spark, outlier):
@@ -150,7 +154,9 @@ def test_similar_wallets(run, transfers):
     compared = {id_ for id_ in around if len(around[id_]) >= 3}
 
     def best_similarity(id_):
-        rivals = {other for shared in around[id_] for other in around[shared]} & compared - {id_}
+        # A match shares half of the neighbours, so at least one of the quieter half and a bit.
+        quieter = sorted(around[id_], key=lambda one: len(around[one]))[: len(around[id_]) // 2 + 1]
+        rivals = ({other for shared in quieter for other in around[shared]} - {id_}) & compared
         return max((brute_force.jaccard(around[id_], around[other]) for other in rivals), default=0)
 
     found = run.rows

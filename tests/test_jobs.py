@@ -28,7 +28,9 @@ def inputs(tmp_path) -> list[str]:
 
 
 def saved_lines(folder: Path) -> list[str]:
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    return [
+        line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()
+    ]
 
 
 def snapshot(folder: Path) -> dict[Path, bytes]:
@@ -94,11 +96,11 @@ def test_results_of_other_input_are_neither_replaced_nor_reused(spark, inputs, t
 
 def test_normalizing_keeps_whole_lines_and_is_idempotent(spark, tmp_path):
     long_field = "x" * 100_000
-    (tmp_path / "a.txt").write_bytes(f" 1 ​A \r\n\n2\t\t{long_field}\xa0end".encode())
+    (tmp_path / "a.txt").write_bytes(f" 1 \u200bA \r\n\n2\t\t{long_field}\xa0end".encode())
     (tmp_path / "b.gz").write_bytes(gzip.compress(b"1 2\n"))
     once = exports.normalize_export(spark, f"{tmp_path}/a.txt", f"{tmp_path}/*.gz", f"{tmp_path}/1")
     twice = exports.normalize_export(spark, *once.values(), f"{tmp_path}/2")
-    expected = ["1\t​A", "", f"2\t{long_field}\tend"]
+    expected = ["1\t\u200bA", "", f"2\t{long_field}\tend"]
     for copies in (once, twice):
         assert_rows(read_lines(spark, copies["wallets"]), [("a.txt", line) for line in expected])
         assert_rows(read_lines(spark, copies["transfers"]), [("b.gz", "1\t2")])

@@ -52,7 +52,9 @@ def test_self_loops_tell_the_two_pageranks_apart(spark):
     }
     for pagerank, ranks in expected.items():
         found = dict(rows_of(pagerank(shapes)))
-        assert [found[id_] / found[4] * ranks[3] for id_ in (1, 2, 3, 4)] == pytest.approx(ranks, 1e-9)
+        assert [
+            found[id_] / found[4] * ranks[3] for id_ in (1, 2, 3, 4)
+        ] == pytest.approx(ranks, 1e-9)
 
 
 def test_pagerank_without_any_iteration_leaves_all_equal(eight):

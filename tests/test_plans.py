@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerweave.plans import adjacency, storage
+from ledgerweave.plans import adjacency, lookup, salting, storage
 from ledgerweave.plans.lookup import Lookup
 from ledgerweave.plans.ordered import running, top_per_group
 from ledgerweave.plans.sessions import side_session
@@ -44,9 +44,9 @@ def plan_of(rows, capsys):
 def test_a_large_lookup_equals_a_plain_join(wide_spark, how):
     rows = skewed_rows(wide_spark).withColumn("key", F.nullif("key", F.lit(7)))
     table = wide_spark.range(900).selectExpr("id AS key", "-id AS value")
-    lookup = Lookup(table, "key")
-    assert not lookup.fits_in_memory
-    assert_rows(lookup.attach(rows, how=how), rows_of(rows.join(table, "key", how)))
+    large = Lookup(table, "key")
+    assert not large.fits_in_memory
+    assert_rows(large.attach(rows, how=how), rows_of(rows.join(table, "key", how)))
 
 
 def test_a_large_lookup_does_not_gather_a_busy_key(wide_spark):
@@ -95,7 +95,9 @@ def test_a_hub_is_spread_over_the_partitions(wide_spark, monkeypatch):
     ],
 )
 def test_salting_hubs_changes_no_result(large_data_spark, odd_ledger, monkeypatch, query, sql):
-    monkeypatch.setattr(adjacency, "_shard_size", lambda *_: 3)
+    monkeypatch.setattr(salting, "SHARDS_PER_PARTITION", 30)
+    monkeypatch.setattr(adjacency, "SMALLEST_HUB", 1)
+    monkeypatch.setattr(lookup, "BUSY_KEY_SAMPLE", 1.0)
     assert_matches_sql(query(large_data_spark, odd_ledger), sql, odd_ledger)
 
 

@@ -93,6 +93,8 @@ def test_modularity_comes_close_to_sequential_louvain(run):
 
 
 def test_modularity_separates_cliques(spark):
-    cliques = [pair for low in (0, 6, 12) for pair in itertools.combinations(range(low, low + 6), 2)]
+    cliques = [
+        pair for low in (0, 6, 12) for pair in itertools.combinations(range(low, low + 6), 2)
+    ]
     found = modularity.modularity_communities(frame(spark, "transfers", cliques + ring([0, 6, 12])))
     assert_rows(found, [(id_, id_ - id_ % 6) for id_ in range(18)])

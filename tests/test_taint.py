@@ -25,7 +25,9 @@ def test_taint_equals_a_replay_of_the_feed(spark, run):
 
 
 def test_older_clean_money_is_spent_first_and_taint_never_goes_back(spark):
-    moves = [(1, 2, 4, 0), (9, 2, 6, 10), (2, 3, 1, 10), (2, 4, 5, 20), (4, 5, 10, 30), (4, 6, 1, 5)]
+    moves = [
+        (1, 2, 4, 0), (9, 2, 6, 10), (2, 3, 1, 10), (2, 4, 5, 20), (4, 5, 10, 30), (4, 6, 1, 5)
+    ]
     feed = [(*move[:3], 0, f"0x{n}", None, at(move[3])) for n, move in enumerate(moves)]
     found = taint_shares(frame(spark, "transfer_feed", feed), frame(spark, "id long", [(9,)]))
     assert_rows(
