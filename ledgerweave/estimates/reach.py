@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from ledgerweave.graph import directed_links, edge_ends, stacked
 from ledgerweave.plans.adjacency import Adjacency
-from ledgerweave.plans.iteration import SEARCH_STEPS_PER_CHECKPOINT, destination, union_all
+from ledgerweave.plans.iteration import union_all
 from ledgerweave.plans.sizes import WORD_BYTES
 from ledgerweave.plans.storage import checkpoint, measured
 
 EFFECTIVE_SHARE = 0.9
+HOPS_PER_CHECKPOINT = 4
 
 
 def closeness(transfers: DataFrame, precision: int = 10) -> DataFrame:
@@ -57,7 +58,7 @@ def wallets_by_distance(transfers: DataFrame, precision: int) -> DataFrame:
     with Adjacency(to_payers, weight=2**precision // WORD_BYTES) as adjacency:
 
         def grown(balls: DataFrame) -> DataFrame:
-            balls = adjacency.follow_and_stay(balls, "changed").groupBy(destination()).agg(*merged)
+            balls = adjacency.gather(balls, sending="changed").agg(*merged)
             return balls.selectExpr(
                 "id",
                 "ball",
@@ -70,8 +71,8 @@ def wallets_by_distance(transfers: DataFrame, precision: int) -> DataFrame:
         balls = wallets.groupBy("id").agg(F.hll_sketch_agg("id", precision).alias("ball"))
         balls = balls.selectExpr("*", "1L AS estimate", "true AS changed", "array(1L) AS sizes")
         layers = [wallets.selectExpr("id", "0 AS hops", "1L AS wallets")]
-        for first_hop in count(1, SEARCH_STEPS_PER_CHECKPOINT):
-            for _ in range(SEARCH_STEPS_PER_CHECKPOINT):
+        for first_hop in count(1, HOPS_PER_CHECKPOINT):
+            for _ in range(HOPS_PER_CHECKPOINT):
                 balls = grown(balls)
             balls, counts = measured(checkpoint, balls, changed=F.count_if("changed"))
             layers.append(checkpoint(_growth(balls, first_hop)))
@@ -85,6 +86,6 @@ def _growth(balls: DataFrame, first_hop: int) -> DataFrame:
     sizes = F.col("sizes")
     steps = [
         {"hops": F.lit(first_hop + step), "wallets": sizes[step + 1] - sizes[step]}
-        for step in range(SEARCH_STEPS_PER_CHECKPOINT)
+        for step in range(HOPS_PER_CHECKPOINT)
     ]
     return balls.select("id", stacked(*steps)).where("wallets > 0")

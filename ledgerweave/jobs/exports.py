@@ -54,11 +54,18 @@ def load_wallets(spark: SparkSession, path: str, output_path: str) -> DataFrame:
     return parsed.accepted()
 
 
-def load_transfers(spark: SparkSession, path: str, output_path: str) -> DataFrame:
-    """The transfers of all faultless files. The others are listed in ``refused_files``."""
+def load_transfers(
+    spark: SparkSession, path: str, output_path: str, strict: bool = False
+) -> DataFrame:
+    """The transfers of all faultless files. The others are listed in ``refused_files``.
+
+    With ``strict``, any refused file raises ``MalformedLine``.
+    """
     parsed = parse_transfers(read_lines(spark, path))
     output = OutputFolder(spark, output_path, "load_transfers", [path])
     refused = output.table("refused_files", parsed.refused_files)
+    if strict:
+        _fail_on_any(refused)
     if bad_files := refused.count():
         log.warning("%d transfer files were refused; see %s", bad_files, output_path)
     return parsed.outside(refused)
@@ -92,9 +99,14 @@ def ingest_into(
         lambda: output.table("wallet_rejects", wallets.rejected),
         lambda: output.table("transfer_rejects", transfers.rejected),
     )
-    if strict and (bad := bad_transfers.first()):
-        raise MalformedLine(f"{bad.reason} in {bad.file_name}: {bad.line!r}")
+    if strict:
+        _fail_on_any(bad_transfers)
 
     edges = output.table("transfers", transfers.accepted)
     vertices = TransferGraph(wallets.accepted(), edges).vertices.select("id", "address")
     return TransferGraph(output.table("wallets", lambda: vertices), edges)
+
+
+def _fail_on_any(bad_lines: DataFrame) -> None:
+    if bad := bad_lines.first():
+        raise MalformedLine(f"{bad.reason} in {bad.file_name}: {bad.line!r}")

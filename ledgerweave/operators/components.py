@@ -15,7 +15,7 @@ from ledgerweave.plans.lookup import Lookup
 from ledgerweave.plans.storage import checkpoint, store, store_counted
 
 DEFAULT_HUB_NEIGHBOURS = 50
-JUMPS_PER_BROADCAST = 7
+EXTRA_JUMPS_PER_BROADCAST = 6
 
 
 def merged_ids(edges: DataFrame, by: Sequence[str] = ()) -> Lookup:
@@ -29,7 +29,7 @@ def merged_ids(edges: DataFrame, by: Sequence[str] = ()) -> Lookup:
     passes = []
     while remaining or not passes:
         parents = links.groupBy(*by, F.col("dst").alias("id")).agg(F.min("src").alias("component"))
-        passes.append(tree_roots(parents, by))
+        passes.append(_tree_roots(parents, by))
         links, remaining = store_counted(undirected_links(relabel_ends(passes[-1], links), by))
 
     merged = passes.pop()
@@ -39,13 +39,13 @@ def merged_ids(edges: DataFrame, by: Sequence[str] = ()) -> Lookup:
     return merged
 
 
-def tree_roots(parents: DataFrame, by: Sequence[str] = ()) -> Lookup:
+def _tree_roots(parents: DataFrame, by: Sequence[str] = ()) -> Lookup:
     """Follow the pointers ``id -> component`` of a forest until each names its tree's root."""
     pointers = Lookup(parents, *by, "id")
     for cut in itertools.cycle([checkpoint, checkpoint, store]):
         rows = pointers.table
-        for _ in range(JUMPS_PER_BROADCAST - 1 if pointers.fits_in_memory else 0):
-            rows = relabel(pointers, rows, "component")
+        if pointers.fits_in_memory:
+            rows = _jumped_by_broadcast(rows, by)
         rows = pointers.attach(rows, [*by, "component"], further="component")
         jumped = rows.selectExpr(
             *by, "id", "coalesce(further, component) AS component", "further IS NOT NULL AS moved"
@@ -55,6 +55,15 @@ def tree_roots(parents: DataFrame, by: Sequence[str] = ()) -> Lookup:
             return pointers
 
 
+def _jumped_by_broadcast(pointers: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Pointers of checked size can be followed several times without any shuffle."""
+    onward = F.broadcast(pointers.selectExpr(*by, "id AS component", "component AS further"))
+    for _ in range(EXTRA_JUMPS_PER_BROADCAST):
+        joined = pointers.join(onward, [*by, "component"], "left")
+        pointers = joined.selectExpr(*by, "id", "coalesce(further, component) AS component")
+    return pointers
+
+
 def with_component(merged: Lookup, wallets: DataFrame) -> DataFrame:
     """Add ``component`` to a table with few rows per ``id``."""
     found = wallets.join(merged.plain, merged.keys, "left")

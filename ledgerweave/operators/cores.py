@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerweave.graph import TransferGraph, both_ways, undirected_links
 from ledgerweave.plans.adjacency import Adjacency
-from ledgerweave.plans.iteration import SEARCH_STEPS_PER_CHECKPOINT, destination
 from ledgerweave.plans.storage import checkpoint, measured
 
 
@@ -32,8 +31,8 @@ def core_numbers(graph: TransferGraph) -> DataFrame:
         senders = adjacency.edges.groupBy(F.col("src").alias("id"))
         estimates, falling = senders.agg(F.count("*").alias("core")), True
         while falling:
-            for _ in range(SEARCH_STEPS_PER_CHECKPOINT):
-                around = adjacency.follow_and_stay(estimates).groupBy(destination(), "core")
+            for _ in range(adjacency.steps_per_test):
+                around = adjacency.gather(estimates, "core")
                 estimates = around.agg(*tally).select("*", supported).groupBy("id").agg(*lowered)
             estimates, counts = measured(checkpoint, estimates, fell=F.count_if("fell"))
             falling = counts["fell"] > 0

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerweave.graph import both_ways, directed_links, in_both_directions, undirected_links
 from ledgerweave.plans.adjacency import Adjacency
-from ledgerweave.plans.iteration import destination, repeat, spread_minimum, union_all
+from ledgerweave.plans.iteration import repeat, spread_minimum, union_all
 from ledgerweave.plans.lookup import Lookup
 
 
@@ -45,14 +45,11 @@ def neighbourhood_members(transfers: DataFrame, watched: DataFrame, radius: int
     """``watched_id, id, hops`` for all wallets within ``radius`` links, ignoring direction."""
     fewest = F.expr("min(if(stays, hops, hops + 1)) AS hops")
     with Adjacency(both_ways(undirected_links(transfers)).drop("forward")) as adjacency:
-
-        def widen(members: DataFrame) -> DataFrame:
-            return adjacency.follow_and_stay(members).groupBy(
-                "watched_id", destination()
-            ).agg(fewest)
-
         centres = adjacency.enter(watched).selectExpr("id AS watched_id", "id", "0 AS hops")
-        return adjacency.leave(repeat(centres, widen, radius))
+        members = repeat(
+            centres, lambda near: adjacency.gather(near, "watched_id").agg(fewest), radius
+        )
+        return adjacency.leave(members)
 
 
 def transfers_among(transfers: DataFrame, members: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgerweave.plans.salting import Salting
@@ -59,15 +59,20 @@ class Adjacency:
         self._session = side_session(caller, settings)
 
         self.edges, self._salting = self.enter(edges), None
-        self._sender = self._key = [*by, "src"]
+        self._by = self._shared = list(by)
         if not self.fits_in_memory:
             self._salt_hubs(partitions, math.ceil(SMALLEST_HUB / weight))
             if not adaptive:
-                by_sender = self.edges.repartition(partitions, *self._key)
-                self.edges = by_sender.sortWithinPartitions(*self._key).persist()
+                by_sender = self.edges.repartition(partitions, *self._shared, "src")
+                self.edges = by_sender.sortWithinPartitions(*self._shared, "src").persist()
 
         self._hinted = self.edges.hint("broadcast" if self.fits_in_memory else "merge")
-        self._renamed = self._hinted.withColumnsRenamed({key: f"edge_{key}" for key in self._key})
+        self._apart = self._hinted.withColumnsRenamed({key: f"edge_{key}" for key in self._shared})
+
+    @property
+    def steps_per_test(self) -> int:
+        """How many steps to run before testing for the end; on few edges a test costs the most."""
+        return 8 if self.fits_in_memory else 4
 
     def __enter__(self) -> Adjacency:
         return self
@@ -85,29 +90,33 @@ class Adjacency:
 
     def follow(self, state: DataFrame) -> DataFrame:
         """One row per state row and edge that leaves its ``id``, which becomes ``src``."""
-        return self._at_senders(state).join(self._hinted, self._key)
+        senders = self._at_every_shard(state).withColumnRenamed("id", "src")
+        return senders.join(self._hinted, [*self._shared, "src"])
 
-    def follow_and_stay(self, state: DataFrame, sending: str = "true") -> DataFrame:
-        """``follow`` where the SQL condition ``sending`` holds, plus each row once with ``stays``.
+    def gather(self, state: DataFrame, *keys: str, sending: str = "true") -> GroupedData:
+        """Group by ``keys`` and ``id`` each wallet's own state rows and those that reach it.
 
-        Unlike a union this reads the state once, so many such steps fit in one plan. Edge columns
-        are null in the rows that stay, and in one more row for a sender without edges.
+        Rows travel along all edges of their ``id`` where the SQL condition ``sending`` holds, and
+        have the edge's columns. Own rows have ``stays`` true and null edge columns. A sender
+        without edges adds a row with neither. The state is read only once, unlike in a union, so
+        many such steps fit in one plan.
         """
-        once = "_shard = 0" if "_shard" in self._key else "true"
-        roles = f"explode(array(if({once}, true, NULL), if({sending}, false, NULL))) AS stays"
-        state = self._at_senders(state).selectExpr("*", roles).where("stays IS NOT NULL")
-        matching = " AND ".join(f"{key} = edge_{key}" for key in self._key)
-        return state.join(self._renamed, F.expr(f"NOT stays AND {matching}"), "left")
+        roles = f"explode(if({sending}, array(true, false), array(true))) AS stays"
+        state = self._at_every_shard(state).selectExpr("*", roles)
+        if "_shard" in self._shared:
+            state = state.where("NOT stays OR _shard = 0")
+        matching = ["NOT stays", *[f"{key} = edge_{key}" for key in self._shared], "id = src"]
+        arrived = state.join(self._apart, F.expr(" AND ".join(matching)), "left")
+        return arrived.groupBy(*keys, F.expr("coalesce(dst, id) AS id"))
 
-    def _at_senders(self, state: DataFrame) -> DataFrame:
-        state = state.withColumnRenamed("id", "src")
-        return self._salting.copy(state, self._sender) if self._salting else state
+    def _at_every_shard(self, state: DataFrame) -> DataFrame:
+        return self._salting.copy(state, [*self._by, "id"]) if self._salting else state
 
     def _salt_hubs(self, partitions: int, smallest_hub: int) -> None:
-        self._salting = Salting(self.edges.select(*self._sender), partitions, smallest_hub)
-        self._key = self._sender + self._salting.columns
-        content = F.xxhash64(*self.edges.columns)
-        self.edges = self._salting.scatter(self.edges, self._sender, content)
+        sender = [*self._by, "src"]
+        self._salting = Salting(self.edges.select(*sender), partitions, smallest_hub)
+        self._shared = self._by + self._salting.columns
+        self.edges = self._salting.scatter(self.edges, sender, F.xxhash64(*self.edges.columns))
 
 
 def _partitions(rows: int, cores: int) -> int:

@@ -9,14 +9,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerweave.plans.adjacency import Adjacency
 from ledgerweave.plans.storage import checkpoint, measured
 
-STEPS_PER_CHECKPOINT = 8
-SEARCH_STEPS_PER_CHECKPOINT = 4
+STEPS_PER_CHECKPOINT = 16
 CHECKPOINTS_PER_SUBTOTAL = 32
 
 
@@ -25,11 +24,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
-def destination() -> Column:
-    """The ``id`` at which a row of ``Adjacency.follow_and_stay`` ends up."""
-    return F.expr("coalesce(dst, src) AS id")
-
-
 def repeat(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
     """Apply ``step``, which must use its argument only once, a fixed number of times."""
     for done in range(times):
@@ -53,17 +47,16 @@ def spread_minimum(
     number of rows, and may switch rows off.
     """
     searches = [name for name in seeds.columns if name not in ("id", "best")]
-    smallest = f"min(CASE WHEN stays THEN best WHEN dst IS NOT NULL THEN {offer} END) AS best"
-    contest = F.expr(smallest), F.expr("min(if(stays, best, NULL)) AS held")
+    best = f"min(CASE WHEN stays THEN best WHEN dst IS NOT NULL THEN {offer} END)"
+    held = "min(if(stays, best, NULL))"
+    outcome = F.expr(f"{best} AS best"), F.expr(f"{best} IS DISTINCT FROM {held} AS active")
     progress = {"rows": F.count("*"), "active": F.count_if("active")}
 
     state = adjacency.enter(seeds).withColumn("active", F.lit(True))
     while True:
-        for _ in range(SEARCH_STEPS_PER_CHECKPOINT):
-            rivals = adjacency.follow_and_stay(state, "active").groupBy(*searches, destination())
-            winners = rivals.agg(*contest).where("best IS NOT NULL")
-            state = winners.selectExpr("* EXCEPT (held)", "held IS NULL OR best < held AS active")
-        state, counts = measured(checkpoint, state, **progress)
+        for _ in range(adjacency.steps_per_test):
+            state = adjacency.gather(state, *searches, sending="active").agg(*outcome)
+        state, counts = measured(checkpoint, state.where("best IS NOT NULL"), **progress)
         if not counts["active"]:
             return adjacency.leave(state.drop("active"))
         if review:
@@ -88,8 +81,9 @@ def spread_sum(adjacency: Adjacency, seeds: DataFrame, threshold: float = 0.0) -
     state, gains = adjacency.enter(seeds), []
     while True:
         state = state.where(moving).selectExpr("id", "value", "double(NULL) AS gained")
-        for _ in range(STEPS_PER_CHECKPOINT):
-            state = adjacency.follow_and_stay(state, moving).groupBy(destination()).agg(*sums)
+        # Waves that have died out leave almost no rows, so going too far costs little.
+        for _ in range(2 * adjacency.steps_per_test):
+            state = adjacency.gather(state, sending=moving).agg(*sums)
         state = state.dropna(subset="gained")
         state, counts = measured(checkpoint, state, moving=F.count_if(F.expr(moving)))
         gains.append(state)

@@ -74,10 +74,12 @@ class Lookup:
     def _join(
         self, rows: DataFrame, on: list[str], how: str, values: dict, salting: Salting | None
     ) -> DataFrame:
-        table = self.table.select(*self.keys, *values.values()).toDF(*on, *values)
+        names = {**dict(zip(on, self.keys)), **values}
+        table = self.table.selectExpr(*[f"`{old}` AS `{new}`" for new, old in names.items()])
         if salting is None:
             return rows.join(F.broadcast(table), on, how)
-        # Salting by the partition that a row comes from splits even exact copies of one row.
-        scattered = salting.scatter(rows, on, F.spark_partition_id())
+        # A row's ids make a fine salt, and the partition it comes from splits even exact copies.
+        ids = [name for name, kind in rows.dtypes if kind == "bigint"]
+        scattered = salting.scatter(rows, on, F.xxhash64(F.spark_partition_id(), *ids))
         joined = scattered.join(salting.copy(table, on), on + salting.columns, how)
         return joined.drop(*salting.columns)

@@ -5,10 +5,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -16,8 +18,10 @@ def side_session(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSessi
     """A session on the same cluster with the caller's settings, overridden by ``settings``."""
     session = spark.newSession()
     for key, value in spark.conf.getAll.items():
+        # Settings that are fixed for the application are refused, and are inherited anyway.
         if session.conf.get(key, None) != value:
-            session.conf.set(key, value)
+            with suppress(AnalysisException):
+                session.conf.set(key, value)
     for key, value in settings.items():
         session.conf.set(key, value)
     return session
@@ -26,7 +30,8 @@ def side_session(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSessi
 def move_to(session: SparkSession, frame: DataFrame) -> DataFrame:
     """The same rows as ``frame``, planned from now on under the settings of ``session``."""
     view = f"handover_{uuid.uuid4().hex}"
-    frame.createGlobalTempView(view)
+    # Dropping a view of exactly this plan would also drop the caller's cache of it.
+    frame.select("*").createGlobalTempView(view)
     try:
         return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:

@@ -19,7 +19,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def total_bytes(frame: DataFrame) -> Column:
-    """An aggregate: the memory taken by rows of numbers, texts, number arrays and structs."""
+    """An aggregate: the memory taken by rows of numbers, texts, arrays and structs."""
     row = sum(_bytes_of(F.col(field.name), field.dataType) for field in frame.schema)
     return F.zeroifnull(F.sum(F.lit(row)))
 
@@ -28,7 +28,13 @@ def _bytes_of(value: Column, kind: T.DataType) -> Column | int:
     if isinstance(kind, T.StructType):
         return sum(_bytes_of(value[field.name], field.dataType) for field in kind)
     if isinstance(kind, T.ArrayType):
-        return WORD_BYTES * (2 + F.zeroifnull(F.array_size(value)).cast("long"))
+        header = F.lit(2 * WORD_BYTES).cast("long")
+        if isinstance(kind.elementType, T.NumericType):
+            return header + F.zeroifnull(F.array_size(value)).cast("long") * WORD_BYTES
+        items = F.aggregate(
+            value, header, lambda size, one: size + _bytes_of(one, kind.elementType)
+        )
+        return F.coalesce(items, header)
     if isinstance(kind, (T.StringType, T.BinaryType)):
         return WORD_BYTES + F.zeroifnull(F.octet_length(value)).cast("long")
     return WORD_BYTES

@@ -17,7 +17,9 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from posixpath import normpath
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -36,12 +38,16 @@ def shared_folder(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(CHECKPOINT_SETTING, None)
+        configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+        if current is None or (configured and _plain_path(configured) not in current):
             context.setCheckpointDir(configured or _single_machine_folder(context.master))
         return context.getCheckpointDir()
 
 
+def _plain_path(folder: str) -> str:
+    return normpath(urlparse(folder).path).lstrip("./")
+
+
 def _single_machine_folder(master: str) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")

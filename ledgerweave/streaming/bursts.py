@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,7 +12,7 @@ from ledgerweave.functions.clock import period_number, seconds_between
 from ledgerweave.operators.timeline import transactions
 from ledgerweave.plans.iteration import union_all
 from ledgerweave.plans.lookup import Lookup
-from ledgerweave.plans.storage import store
+from ledgerweave.plans.storage import checkpoint
 from ledgerweave.streaming.job import StreamJob
 from ledgerweave.streaming.tables import AppendTable, UpsertTable
 
@@ -56,11 +58,12 @@ class SenderBursts(StreamJob):
         self.activity.append(summed, batch)
         arrived = self.activity.read([batch])
 
-        known = self._slot_ranges(arrived).attach(self.bursts.read(before=batch), how="inner")
+        senders = self._slot_ranges(arrived)
+        known = senders.attach(self.bursts.read(batch, partial(senders.attach, how="left_semi")))
         adjoining = (self._slot("ended") >= F.col("first") - 1) & (
             self._slot("started") <= F.col("last") + 1
         )
-        outdated = store(known.where(adjoining).select("src", "started", "ended"))
+        outdated = checkpoint(known.where(adjoining).select("src", "started", "ended"))
 
         ranges = self._slot_ranges(union_all([outdated, arrived]))
         # Stating the overall range lets the scan skip the files of other times.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,6 +12,7 @@ from ledgerweave.graph import TransferGraph, edge_ends
 from ledgerweave.operators.components import (
     connected_components,
     merged_ids,
+    relabel,
     relabel_ends,
     with_component,
 )
@@ -46,12 +49,13 @@ class LiveComponents(StreamJob):
         return self.components.read()
 
     def _merge(self, edges: DataFrame, batch: int) -> None:
-        known = self.components.read(before=batch)
         ends = Lookup(edge_ends(edges).distinct(), "id")
-        touched = Lookup(known.join(ends.plain, "id").select("id", "component"), "id")
+        touched = self.components.read(batch, partial(ends.attach, how="left_semi"))
+        touched = Lookup(touched.select("id", "component"), "id")
         merged = merged_ids(relabel_ends(touched, edges))
 
-        new_wallets = with_component(merged, ends.table.join(touched.plain, "id", "left_anti"))
-        moved = merged.attach(known, "component", "inner", joined="component")
-        moved = moved.selectExpr("id", "joined AS component", "stored_component")
-        self.components.upsert(union_all([moved, new_wallets]), batch)
+        # Labels only fall, so a row whose label still names a component is its wallet's newest.
+        moved = self.components.read(batch, partial(merged.attach, on="component", how="left_semi"))
+        new_wallets = ends.table.join(touched.plain, "id", "left_anti")
+        changes = [relabel(merged, moved, "component"), with_component(merged, new_wallets)]
+        self.components.upsert(union_all(changes), batch)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,9 +77,16 @@ class UpsertTable:
             rows = self._newest(versions)
         self.changes.append(rows, batch)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before a batch, which a replay of that batch needs."""
-        return self._newest(self._versions(before)).drop("removed")
+    def read(
+        self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The table as it is, or as it was before a batch, which a replay of that batch needs.
+
+        ``only`` filters the rows of all versions ahead of the shuffle that finds the newest ones.
+        If it keeps any version of a key, it must keep the newest.
+        """
+        versions = self._versions(before)
+        return self._newest(only(versions) if only else versions).drop("removed")
 
     def _versions(self, before: int | None) -> DataFrame:
         batches = [batch for batch in self.changes.batches() if before is None or batch < before]

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import Row
+from pyspark.sql import Row, SparkSession
 
+from ledgerweave.plans.sessions import side_by_side
 from tests.ledgers import read_rows
 
 # Fixture names. The odd rows go through the plans for large data, so both kinds of plan are run.
@@ -39,3 +41,8 @@ def running(*queries: Callable, on=("odd_ledger", "small_ledger", "empty_ledger"
     cases = [(query, ledger) for ledger in on for query in queries]
     names = [f"{query.__name__}-{ledger}" for query, ledger in cases]
     return pytest.mark.parametrize("run", cases, indirect=True, ids=names)
+
+
+def check_each(spark: SparkSession, check: Callable, cases: Iterable) -> None:
+    """Check slow, independent cases at the same time."""
+    side_by_side(spark, *[partial(check, case) for case in cases])

@@ -15,7 +15,7 @@ from ledgerweave.queries import estimates
 from tests import brute_force
 from tests.comparing import assert_rows, rows_of
 from tests.ledgers import chain, frame, ring
-from tests.runs import running
+from tests.runs import check_each, running
 
 
 @pytest.fixture
@@ -132,20 +132,17 @@ def test_diameter_bound(run, transfers):
     assert_half_the_diameter(run.rows, transfers)
 
 
-@pytest.mark.parametrize(
-    "outlier",
-    [
-        pytest.param([(50, 51, 0, 40.0), (51, 52, 0, 40.0)], id="far from any hub"),
-        pytest.param(
-            [(60, 61, 0, 99.0), (60, 0, 0, 1.0), (0, 61, 0, 1.0)], id="cut short by a hub"
-        ),
-    ],
-)
-def test_diameter_bound_with_several_cores(spark, outlier):
+def test_diameter_bound_with_several_cores(spark):
     stars = [pair for hub in (0, 20) for spoke in range(1, 9) for pair in ring([hub, hub + spoke])]
-    transfers = [(*pair, 0, 1.0) for pair in stars] + outlier
-    found = diameter_bound(frame(spark, "transfers", transfers), pairs_per_link=1)
-    assert_half_the_diameter(rows_of(found), transfers)
+
+    def check(outlier):
+        transfers = [(*pair, 0, 1.0) for pair in stars] + outlier
+        found = diameter_bound(frame(spark, "transfers", transfers), pairs_per_link=1)
+        assert_half_the_diameter(rows_of(found), transfers)
+
+    far_from_any_hub = [(50, 51, 0, 40.0), (51, 52, 0, 40.0)]
+    cut_short_by_a_hub = [(60, 61, 0, 99.0), (60, 0, 0, 1.0), (0, 61, 0, 1.0)]
+    check_each(spark, check, [far_from_any_hub, cut_short_by_a_hub])
 
 
 @running(estimates.similar_wallets)

@@ -13,9 +13,10 @@ from ledgerweave.plans.lookup import Lookup
 from ledgerweave.plans.ordered import running, top_per_group
 from ledgerweave.plans.sessions import side_session
 from ledgerweave.plans.sizes import broadcast_limit
-from ledgerweave.queries import communities, ranks, tracing, wallets
+from ledgerweave.queries import communities, ranks, routes, structure, tracing, wallets
 from ledgerweave.sources import files
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
+from tests.runs import check_each
 
 ROWS = 30_000
 
@@ -85,20 +86,23 @@ def test_a_hub_is_spread_over_the_partitions(wide_spark, monkeypatch):
         assert followed.count() == ROWS and largest_task_share(followed) < 0.25
 
 
-@pytest.mark.parametrize(
-    "query, sql",
-    [
-        pytest.param(ranks.pagerank_static, ranks.STATIC_RANKS_SQL, id="ranks"),
-        pytest.param(ranks.pagerank_dynamic, ranks.DYNAMIC_RANKS_SQL, id="waves"),
-        pytest.param(communities.label_propagation, communities.COMMUNITY_TABLE_SQL, id="labels"),
-        pytest.param(tracing.watchlist_exposure, tracing.EXPOSURE_SQL, id="search"),
-    ],
-)
-def test_salting_hubs_changes_no_result(large_data_spark, odd_ledger, monkeypatch, query, sql):
+def test_salting_changes_no_result(large_data_spark, odd_ledger, monkeypatch):
+    definitions = {
+        ranks.pagerank_static: ranks.STATIC_RANKS_SQL,
+        ranks.pagerank_dynamic: ranks.DYNAMIC_RANKS_SQL,
+        communities.community_flows: communities.COMMUNITY_FLOWS_SQL,
+        structure.asset_networks: structure.ASSET_NETWORKS_SQL,
+        routes.eccentricity: routes.ECCENTRICITY_SQL,
+        tracing.watchlist_exposure: tracing.EXPOSURE_SQL,
+    }
+
+    def check(query):
+        assert_matches_sql(query(large_data_spark, odd_ledger), definitions[query], odd_ledger)
+
     monkeypatch.setattr(salting, "SHARDS_PER_PARTITION", 30)
     monkeypatch.setattr(adjacency, "SMALLEST_HUB", 1)
     monkeypatch.setattr(lookup, "BUSY_KEY_SAMPLE", 1.0)
-    assert_matches_sql(query(large_data_spark, odd_ledger), sql, odd_ledger)
+    check_each(large_data_spark, check, definitions)
 
 
 def test_loops_leave_the_callers_settings_alone(spark, odd_ledger):

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ledgerweave.plans.sessions import side_session
 from ledgerweave.queries import streams
 from ledgerweave.sources.tables import stream_table
 from ledgerweave.streaming import tables
@@ -15,7 +16,7 @@ from ledgerweave.streaming.landing import Landing
 from ledgerweave.streaming.totals import HourlyVolume, WalletTotals
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.ledgers import at, deliver, frame, odd_tables
-from tests.runs import running
+from tests.runs import check_each, running
 
 FILE_SINK_JOBS = {
     streams.stream_ingest: streams.LANDED_TRANSACTIONS_SQL,
@@ -32,12 +33,21 @@ BATCH_TABLE_JOBS = {
 FEED = odd_tables()["transfer_feed"]
 
 
+def ledger_without_feed(folder: Path) -> Path:
+    for name in ("wallets", "transfers", "watchlist"):
+        deliver(folder, name, odd_tables()[name])
+    return folder
+
+
+@pytest.fixture
+def spark(spark):
+    """Every partition has state stores of its own, which take long to open."""
+    return side_session(spark, {"spark.sql.shuffle.partitions": 2})
+
+
 @pytest.fixture
 def ledger(tmp_path) -> Path:
-    """A ledger whose feed has not begun to arrive."""
-    for name in ("wallets", "transfers", "watchlist"):
-        deliver(tmp_path / "ledger", name, odd_tables()[name])
-    return tmp_path / "ledger"
+    return ledger_without_feed(tmp_path / "ledger")
 
 
 @pytest.fixture
@@ -45,34 +55,49 @@ def output(tmp_path) -> str:
     return str(tmp_path / "output")
 
 
+@pytest.fixture
 def crash_after_next_write(monkeypatch):
-    append = tables.AppendTable.append
+    """Expect the job with a given folder to fail after writing a batch, before committing it."""
+    append, doomed = tables.AppendTable.append, set()
 
     def append_and_crash(table, rows, batch):
         append(table, rows, batch)
-        monkeypatch.undo()
-        raise OSError("staged crash")
+        if (folder := str(Path(table.path).parent)) in doomed:
+            doomed.remove(folder)
+            raise OSError("staged crash")
+
+    def expect_crash(folder):
+        doomed.add(folder)
+        return pytest.raises(StreamingQueryException, match="staged crash")
 
     monkeypatch.setattr(tables.AppendTable, "append", append_and_crash)
-    return pytest.raises(StreamingQueryException, match="staged crash")
+    return expect_crash
 
 
-@pytest.mark.parametrize("query", FILE_SINK_JOBS, ids=lambda query: query.__name__)
-def test_restarts_lose_and_double_nothing(spark, ledger, output, query):
-    for part in (FEED[:150], FEED[150:], FEED[:40]):
-        deliver(ledger, "transfer_feed", part)
-        assert_matches_sql(query(spark, str(ledger), output), FILE_SINK_JOBS[query], str(ledger))
+def test_restarts_lose_and_double_nothing(spark, tmp_path):
+    def check(query):
+        ledger = tmp_path / query.__name__
+        for part in (FEED[:150], FEED[150:], FEED[:40]):
+            deliver(ledger, "transfer_feed", part)
+            result = query(spark, str(ledger), f"{ledger}/output")
+            assert_matches_sql(result, FILE_SINK_JOBS[query], str(ledger))
 
+    check_each(spark, check, FILE_SINK_JOBS)
 
-@pytest.mark.parametrize("query", BATCH_TABLE_JOBS, ids=lambda query: query.__name__)
-def test_a_crash_between_write_and_commit_is_repaired(spark, ledger, output, query, monkeypatch):
-    deliver(ledger, "transfer_feed", FEED[:110])
-    query(spark, str(ledger), output)
-    deliver(ledger, "transfer_feed", FEED[110:220])
-    with crash_after_next_write(monkeypatch):
+
+def test_a_crash_between_write_and_commit_is_repaired(spark, tmp_path, crash_after_next_write):
+    def check(query):
+        ledger = ledger_without_feed(tmp_path / query.__name__)
+        output = f"{ledger}/output"
+        deliver(ledger, "transfer_feed", FEED[:110])
         query(spark, str(ledger), output)
-    deliver(ledger, "transfer_feed", FEED[220:] + FEED[100:130])
-    assert_matches_sql(query(spark, str(ledger), output), BATCH_TABLE_JOBS[query], str(ledger))
+        deliver(ledger, "transfer_feed", FEED[110:220])
+        with crash_after_next_write(output):
+            query(spark, str(ledger), output)
+        deliver(ledger, "transfer_feed", FEED[220:] + FEED[100:130])
+        assert_matches_sql(query(spark, str(ledger), output), BATCH_TABLE_JOBS[query], str(ledger))
+
+    check_each(spark, check, BATCH_TABLE_JOBS)
 
 
 def test_invalid_and_late_transactions_are_set_aside_once(spark, ledger, output):
@@ -127,7 +152,9 @@ def test_heavy_receivers(run):
     assert_heavy_receivers(found, run.given("transfers"))
 
 
-def test_heavy_receivers_keep_their_bounds_in_fixed_space(spark, tmp_path, output, monkeypatch):
+def test_heavy_receivers_keep_their_bounds_in_fixed_space(
+    spark, tmp_path, output, crash_after_next_write
+):
     chance, everything = random.Random(4), []
     for planted in ([-1] * 160, [-2] * 80, [-2] * 80 + [-3] * 79, [-4] * 160):
         crowd = [chance.randrange(900) for _ in range(4000 - len(planted))]
@@ -135,7 +162,7 @@ def test_heavy_receivers_keep_their_bounds_in_fixed_space(spark, tmp_path, outpu
         deliver(tmp_path, "transfers", rows)
     job = HeavyReceivers(spark, output)
     stream = stream_table(spark, str(tmp_path), "transfers", files_per_batch=1)
-    with crash_after_next_write(monkeypatch):
+    with crash_after_next_write(output):
         job.catch_up(stream)
     assert_heavy_receivers(rows_of(job.catch_up(stream)), everything)
     assert job.summaries.read([3]).count() <= job.counters + 1

@@ -3,14 +3,12 @@
 import itertools
 import random
 
-import pytest
-
 from ledgerweave.operators import components, modularity, relays, strong_components
 from ledgerweave.queries import communities, structure
 from tests import brute_force
 from tests.comparing import assert_rows
 from tests.ledgers import chain, frame, graph_of, read_rows, ring
-from tests.runs import running
+from tests.runs import check_each, running
 
 
 def graph_rows(folder):
@@ -41,17 +39,15 @@ def test_bow_tie(run):
     assert_rows(run.rows, expected.items())
 
 
-@pytest.mark.parametrize(
-    "transfers",
-    [
-        pytest.param([(1, 5), (2, 5), (5, 6), (5, 7), *ring([7, 8, 9])], id="hub outside the core"),
-        pytest.param([*ring([5, 6]), *ring([2, 3]), (7, 5), (5, 8)], id="equal cores"),
-        pytest.param(chain([3, 2, 4]), id="no cycle"),
-    ],
-)
-def test_bow_tie_when_the_busiest_wallet_misleads(spark, transfers):
-    found = strong_components.bow_tie(graph_of(spark, transfers, [(20, "idle")]))
-    assert_rows(found, brute_force.bow_tie(transfers, [20]).items())
+def test_bow_tie_when_the_busiest_wallet_misleads(spark):
+    def check(transfers):
+        found = strong_components.bow_tie(graph_of(spark, transfers, [(20, "idle")]))
+        assert_rows(found, brute_force.bow_tie(transfers, [20]).items())
+
+    hub_outside_the_core = [(1, 5), (2, 5), (5, 6), (5, 7), *ring([7, 8, 9])]
+    equal_cores = [*ring([5, 6]), *ring([2, 3]), (7, 5), (5, 8)]
+    no_cycle = chain([3, 2, 4])
+    check_each(spark, check, [hub_outside_the_core, equal_cores, no_cycle])
 
 
 @running(structure.core_numbers)
@@ -63,13 +59,13 @@ def test_core_numbers(run):
     assert_rows(run.rows, expected)
 
 
-@pytest.mark.parametrize("shuffled", [False, True])
-def test_a_chain_of_thousands_is_one_component(spark, shuffled):
-    ids = list(range(5, 3005))
-    if shuffled:
-        random.Random(1).shuffle(ids)
-    found = components.connected_components(graph_of(spark, chain(ids)))
-    assert_rows(found, [(id_, 5) for id_ in ids])
+def test_a_chain_of_thousands_is_one_component(spark):
+    def check(ids):
+        found = components.connected_components(graph_of(spark, chain(ids)))
+        assert_rows(found, [(id_, 5) for id_ in ids])
+
+    in_order = range(5, 3005)
+    check_each(spark, check, [in_order, random.Random(1).sample(in_order, len(in_order))])
 
 
 def test_long_relay_chains_are_whole_and_rings_are_none(spark):
