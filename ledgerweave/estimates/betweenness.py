@@ -17,7 +17,13 @@ from ledgerweave.plans.adjacency import Adjacency
 from ledgerweave.plans.iteration import union_all
 from ledgerweave.plans.lookup import Lookup
 from ledgerweave.plans.ordered import numbered
-from ledgerweave.plans.storage import checkpoint, measured, store, store_counted
+from ledgerweave.plans.storage import (
+    checkpoint,
+    cuts_for_self_joins,
+    measured,
+    store,
+    store_counted,
+)
 
 # A side with no more edges to follow than this grows even if the other one is cheaper.
 ALWAYS_AFFORDABLE = 32
@@ -59,39 +65,42 @@ def _random_shortest_routes(transfers: DataFrame, ends: DataFrame) -> DataFrame:
     """
     links = both_ways(store(directed_links(transfers)))
     degrees = Lookup(links.groupBy("forward", "src").count(), "forward", "src")
-    links = degrees.attach(links, ["forward", "dst"], onward="count")
-    starts = store(degrees.attach(ends, ["forward", "id"], onward="count"))
-    visit = ["pair", "forward", "id"]
-    growing = F.expr("hops = if(forward, grow_ahead, grow_behind)")
+    links = degrees.attach(links, ["forward", "dst"], onward="count").fillna(0, "onward")
+    starts = checkpoint(degrees.attach(ends, ["forward", "id"], onward="count").fillna(0, "onward"))
 
     with Adjacency(links, ["forward"], SEARCH_WEIGHT) as adjacency:
-        visited = adjacency.enter(starts).selectExpr(
-            "*", "0 AS hops", "1d AS routes", "array(id) AS path"
-        )
+        visited = adjacency.enter(starts)
+        visited = visited.selectExpr("*", "0 AS hops", "1d AS routes", "array(id) AS path")
         plans = []
-        while True:
-            plan, pairs = measured(store, _plan(visited), open=F.count_if("open"))
+        for cut in cuts_for_self_joins():
+            plan, pairs = measured(cut, _plan(visited), open=F.count_if("open"))
             plans.append(plan)
             if not pairs["open"]:
                 return adjacency.leave(union_all(plans)).select("route").dropna()
             searching = visited.join(F.broadcast(plan.where("open").drop("route")), "pair")
-            steps = adjacency.follow(
-                searching.where(growing).select(*visit, "hops", "routes", "path")
-            )
-            reached = steps.groupBy("pair", "forward", F.col("dst").alias("id")).agg(
-                F.first("onward").alias("onward"),
-                (F.first("hops") + 1).alias("hops"),
-                F.sum("routes").alias("routes"),
-                F.min_by(
-                    "path", _lot(F.col("routes"), "pair", "forward", "src", "dst")
-                ).alias("path"),
-            )
-            new = reached.join(searching, visit, "left_anti")
-            new = new.withColumn("path", F.array_append("path", F.col("id")))
-            old = searching.withColumn("onward", F.when(growing, 0).otherwise(F.col("onward")))
-            visited = checkpoint(
-                old.select(*visited.columns).unionByName(new).repartition("pair", "id")
-            )
+            visited = checkpoint(_grown(adjacency, searching))
+
+
+def _grown(adjacency: Adjacency, searching: DataFrame) -> DataFrame:
+    """Add the next layer to the sides that grow. A layer that has grown has no edges left."""
+    growing = "hops <=> if(forward, grow_ahead, grow_behind)"
+    before = searching.selectExpr(
+        "* EXCEPT (onward, grow_ahead, grow_behind)",
+        f"{growing} AS growing",
+        f"if({growing}, 0, onward) AS unused",
+    )
+    by_lot = F.when(F.col("dst").isNotNull(), _lot("routes", "pair", "forward", "src", "dst"))
+
+    def old_or_new(old: str, new: str) -> Column:
+        return F.expr(f"coalesce(max({old}) FILTER (WHERE stays), {new})")
+
+    chosen = adjacency.gather(before, "pair", "forward", sending="growing").agg(
+        old_or_new("unused", "max(onward)").alias("onward"),
+        old_or_new("hops", "max(hops) + 1").alias("hops"),
+        old_or_new("routes", "sum(routes)").alias("routes"),
+        F.min_by("path", F.when(F.col("stays"), -1).otherwise(by_lot)).alias("path"),
+    )
+    return chosen.withColumn("path", F.expr("if(size(path) > hops, path, array_append(path, id))"))
 
 
 def _plan(visited: DataFrame) -> DataFrame:
@@ -99,38 +108,32 @@ def _plan(visited: DataFrame) -> DataFrame:
 
     Routes are drawn at a single layer of meeting points, which each of them passes exactly once.
     """
-    behind = visited.where("NOT forward").selectExpr(
-        "pair", "id", "struct(hops, routes, path) AS back"
-    )
+    visit = "struct(hops, routes, path)"
+    wallets = visited.groupBy("pair", "id").agg(*_per_side(visit)).dropna()
     draw = F.struct(
-        F.expr("hops + back.hops"),
-        "hops",
-        _lot(F.expr("routes * back.routes"), "pair", "id"),
-        F.expr("concat(path, slice(reverse(back.path), 2, back.hops)) AS route"),
-    )
-    meetings = visited.where("forward").join(behind, ["pair", "id"]).select(
-        "pair", draw.alias("draw")
-    )
-    layers = visited.groupBy("pair", "forward", "hops").agg(
-        F.zeroifnull(F.sum("onward")).alias("edges")
+        F.expr("ahead.hops + behind.hops"),
+        "ahead.hops",
+        _lot("ahead.routes * behind.routes", "pair", "id"),
+        F.expr("concat(ahead.path, slice(reverse(behind.path), 2, behind.hops)) AS route"),
     )
-    pairs = union_all([layers, meetings]).groupBy("pair").agg(
-        F.min("draw")["route"].alias("route"),
-        F.expr("max(struct(hops, edges)) FILTER (WHERE forward) AS ahead"),
-        F.expr("max(struct(hops, edges)) FILTER (WHERE NOT forward) AS behind"),
-    )
-    budget = F.greatest(F.least("ahead.edges", "behind.edges"), F.lit(ALWAYS_AFFORDABLE))
-    return pairs.select(
+    meetings = wallets.select("pair", draw.alias("draw"))
+    layers = visited.groupBy("pair", "forward", "hops").agg(F.sum("onward").alias("edges"))
+    pairs = union_all([layers, meetings]).groupBy("pair")
+    budget = f"greatest(least(ahead.edges, behind.edges), {ALWAYS_AFFORDABLE})"
+    return pairs.agg(F.min("draw").alias("draw"), *_per_side("struct(hops, edges)")).selectExpr(
         "pair",
-        "route",
-        F.expr("route IS NULL AND ahead.edges > 0 AND behind.edges > 0 AS open"),
-        *[
-            F.when(F.col(f"{side}.edges") <= budget, F.col(f"{side}.hops")).alias(f"grow_{side}")
-            for side in ("ahead", "behind")
-        ],
+        "draw.route",
+        "draw IS NULL AND ahead.edges > 0 AND behind.edges > 0 AS open",
+        f"if(ahead.edges <= {budget}, ahead.hops, NULL) AS grow_ahead",
+        f"if(behind.edges <= {budget}, behind.hops, NULL) AS grow_behind",
     )
 
 
-def _lot(weight: Column, *content: str) -> Column:
+def _per_side(value: str) -> list[Column]:
+    sides = {"ahead": "forward", "behind": "NOT forward"}
+    return [F.expr(f"max({value}) FILTER (WHERE {rows}) AS {side}") for side, rows in sides.items()]
+
+
+def _lot(weight: str, *content: str) -> Column:
     """Each row draws the smallest lot of its group with a chance proportional to its weight."""
-    return -F.log(uniform(*content)) / weight
+    return -F.log(uniform(*content)) / F.expr(weight)

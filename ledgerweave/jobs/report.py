@@ -12,7 +12,7 @@ from ledgerweave.jobs.exports import ingest_into
 from ledgerweave.jobs.listings import Listing, save_communities, save_components
 from ledgerweave.jobs.report_text import report_text
 from ledgerweave.operators import communities, ranking
-from ledgerweave.operators.eccentricity import diameter
+from ledgerweave.operators.diameter import diameter
 from ledgerweave.operators.paths import answer_route_requests
 from ledgerweave.operators.statistics import wallet_extremes
 from ledgerweave.operators.triangles import triangles_by_id_range

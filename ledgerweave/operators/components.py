@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,7 +11,7 @@ from ledgerweave.functions.values import asset_name
 from ledgerweave.graph import TransferGraph, both_ways, neighbour_counts, undirected_links
 from ledgerweave.plans.iteration import union_all
 from ledgerweave.plans.lookup import Lookup
-from ledgerweave.plans.storage import checkpoint, store, store_counted
+from ledgerweave.plans.storage import cuts_for_self_joins, store, store_counted
 
 DEFAULT_HUB_NEIGHBOURS = 50
 EXTRA_JUMPS_PER_BROADCAST = 6
@@ -42,7 +41,7 @@ def merged_ids(edges: DataFrame, by: Sequence[str] = ()) -> Lookup:
 def _tree_roots(parents: DataFrame, by: Sequence[str] = ()) -> Lookup:
     """Follow the pointers ``id -> component`` of a forest until each names its tree's root."""
     pointers = Lookup(parents, *by, "id")
-    for cut in itertools.cycle([checkpoint, checkpoint, store]):
+    for cut in cuts_for_self_joins():
         rows = pointers.table
         if pointers.fits_in_memory:
             rows = _jumped_by_broadcast(rows, by)

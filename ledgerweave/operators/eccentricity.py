@@ -1,8 +1,7 @@
-"""Exact eccentricities and the exact diameter by fees.
+"""The distance by fees of every connected pair of wallets, and each wallet's farthest one.
 
-Both need the distance of every reachable pair, so their work grows with the number of such pairs.
-That suits a window of recent transfers. For a full history, in which most wallets reach each
-other, use ``estimates.diameter``.
+The work grows with the number of connected pairs. That suits a window of recent transfers, but not
+a full history in which most wallets reach each other; there, name the ``sources`` of interest.
 """
 
 from __future__ import annotations
@@ -13,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerweave.functions.values import ties_with
-from ledgerweave.graph import TransferGraph, edge_ends
+from ledgerweave.graph import edge_ends
 from ledgerweave.operators.paths import priced_links
 from ledgerweave.plans.adjacency import Adjacency
-from ledgerweave.plans.iteration import spread_minimum, union_all
+from ledgerweave.plans.iteration import StateTooLarge, spread_minimum, union_all
 from ledgerweave.plans.lookup import Lookup
 from ledgerweave.plans.storage import checkpoint, store
 
@@ -24,33 +23,37 @@ from ledgerweave.plans.storage import checkpoint, store
 MANY_SOURCES = {"weight": 32, "crowded": True}
 
 
-class TooManyPairs(RuntimeError):
-    """A search outgrew the number of pairs that its caller allowed."""
+def eccentricity(transfers: DataFrame, sources: DataFrame | None = None) -> DataFrame:
+    """``id, farthest_id, cost, reached`` for every wallet with a transfer, or for ``sources``.
+
+    Unreachable wallets are ignored, so one that never sends is its own farthest, at cost 0.
+    """
+    sources = edge_ends(transfers) if sources is None else sources.select("id")
+    pairs = pair_distances(store(priced_links(transfers)), sources.distinct())
+    reach = pairs.groupBy("source").agg(F.max("cost").alias("most"), F.count("*").alias("reached"))
+    farthest = Lookup(reach, "source").attach(pairs).where(ties_with("cost", "most"))
+    chosen = farthest.groupBy("source", "most", "reached").agg(F.min("id").alias("farthest_id"))
+    return chosen.selectExpr("source AS id", "farthest_id", "most AS cost", "reached")
 
 
-def pair_distances(links: DataFrame, sources: DataFrame, max_pairs: float = math.inf) -> DataFrame:
-    """``source, id, cost`` for every wallet that each of the ``sources`` reaches, itself included.
+def pair_distances(
+    links: DataFrame, sources: DataFrame | None = None, max_pairs: float = math.inf
+) -> DataFrame:
+    """``source, id, cost`` for all that each sender, or each of ``sources``, reaches, itself too.
 
     Wallets that pay nobody, as most busy receivers don't, only end routes. They are left out of
-    the loop and reached in one last step. A search that outgrows ``max_pairs`` raises
-    ``TooManyPairs`` rather than return a part.
+    the loop and reached in one last step. Outgrowing ``max_pairs`` raises ``StateTooLarge``.
     """
-
-    def within_limit(pairs: DataFrame, count: float) -> DataFrame:
-        if count > max_pairs:
-            raise TooManyPairs(f"more than {max_pairs} pairs of wallets are connected")
-        return pairs
-
     senders = Lookup(links.selectExpr("src AS id", "true AS pays").distinct(), "id")
-    starts = checkpoint(sources.join(senders.plain, "id", "left"))
-    starts = starts.selectExpr("id AS source", "id", "0d AS best", "pays")
+    starts = senders.table if sources is None else sources.join(senders.plain, "id", "left")
+    starts = checkpoint(starts.selectExpr("id AS source", "id", "0d AS best", "pays"))
 
     with Adjacency(senders.attach(links, "dst", "left_semi"), **MANY_SOURCES) as onward:
         seeds = starts.where("pays").drop("pays")
-        inner = spread_minimum(onward, seeds, "best + fee", within_limit)
+        inner = spread_minimum(onward, seeds, "best + fee", max_rows=max_pairs)
     final_links = senders.attach(links, "dst", "left_anti")
-    if max_pairs < math.inf:
-        within_limit(inner, _joined_rows(inner, final_links))
+    if max_pairs < math.inf and _joined_rows(inner, final_links) > max_pairs:
+        raise StateTooLarge(f"the last step would add more than {max_pairs} pairs")
     with Adjacency(final_links, **MANY_SOURCES) as final:
         ends = final.follow(final.enter(inner)).groupBy("source", F.col("dst").alias("id"))
         last = final.leave(checkpoint(ends.agg(F.expr("min(best + fee) AS best"))))
@@ -58,37 +61,7 @@ def pair_distances(links: DataFrame, sources: DataFrame, max_pairs: float = math
     return pairs.selectExpr("source", "id", "best AS cost")
 
 
-def eccentricity(transfers: DataFrame, sources: DataFrame | None = None) -> DataFrame:
-    """``id, farthest_id, cost, reached`` for every wallet with a transfer, or for ``sources``.
-
-    Unreachable wallets are ignored, so one that never sends is its own farthest, at cost 0.
-    """
-    pairs = _distances(transfers, sources)
-    reach = pairs.groupBy("source").agg(F.max("cost").alias("most"), F.count("*").alias("reached"))
-    farthest = Lookup(reach, "source").attach(pairs).where(ties_with("cost", "most"))
-    chosen = farthest.groupBy("source", "most", "reached").agg(F.min("id").alias("farthest_id"))
-    return chosen.selectExpr("source AS id", "farthest_id", "most AS cost", "reached")
-
-
-def diameter(graph: TransferGraph, sources: DataFrame | None = None) -> DataFrame:
-    """The dearest cheapest route: ``cost, src_id, dst_id, src_address, dst_address``.
-
-    The smallest ids win a tie. There is no row without transfers. With ``sources`` only routes
-    from those ids are compared, which gives a lower bound.
-    """
-    pairs = _distances(graph.transfers, sources)
-    tied = pairs.withColumn("most", F.lit(pairs.agg(F.max("cost")).first()[0]).cast("double"))
-    winner = tied.where(ties_with("cost", "most")).orderBy("source", "id").limit(1)
-    winner = winner.selectExpr("most AS cost", "source AS src_id", "id AS dst_id")
-    return graph.with_few_addresses(winner, src_address="src_id", dst_address="dst_id")
-
-
-def _distances(transfers: DataFrame, sources: DataFrame | None) -> DataFrame:
-    sources = edge_ends(transfers) if sources is None else sources.select("id")
-    return pair_distances(store(priced_links(transfers)), sources.distinct())
-
-
 def _joined_rows(routes: DataFrame, links: DataFrame) -> float:
-    arriving = routes.groupBy(F.col("id").alias("src")).agg(F.count("*").alias("routes"))
-    sizes = arriving.join(links.groupBy("src").count(), "src")
-    return sizes.selectExpr("zeroifnull(sum(double(routes) * count))").first()[0]
+    at_wallets = union_all([routes.select("id", "source"), links.selectExpr("src AS id", "dst")])
+    products = at_wallets.groupBy("id").agg(F.expr("double(count(source)) * count(dst) AS rows"))
+    return products.selectExpr("zeroifnull(sum(rows))").first()[0]

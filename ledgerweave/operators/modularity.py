@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerweave.functions.chance import uniform
@@ -67,21 +67,25 @@ def _move_nodes(links: DataFrame, nodes: Lookup, total_weight: int, level: int)
     to_others = nodes.attach(links.where("src != dst"), "dst", strength="strength")
     to_itself = nodes.table.selectExpr("id AS src", "id AS dst", "0L AS weight", "strength")
     offer = F.col("dst").alias("id"), "strength", "community", "volume"
-    ties = F.sum("weight").alias("weight"), F.expr("bool_or(src = dst) AS own")
+    own = F.col("src") == F.col("dst")
+    ties = F.sum("weight").alias("weight"), F.bool_or(own).alias("own")
     expected = F.expr("double(strength) * (volume - if(own, strength, 0))") / total_weight
     best = F.max(F.struct(F.col("weight") - expected, "own", "community"))["community"]
 
     with Adjacency(to_others.unionByName(to_itself)) as adjacency:
         state = adjacency.enter(nodes.table).selectExpr("id", "id AS community", "strength")
         for sweep in range(SWEEPS_PER_LEVEL):
-            members = _with_volumes(state) if sweep else state.selectExpr("*", "strength AS volume")
+            members = _with_volumes(state, adjacency.fits_in_memory).drop("strength")
             may_move = uniform("dst", F.lit(level), F.lit(sweep)) < MOVING_SHARE
-            heard = adjacency.follow(members.drop("strength")).where(may_move | F.expr("src = dst"))
-            options = heard.groupBy(*offer).agg(*ties)
-            state = checkpoint(options.groupBy("id", "strength").agg(best.alias("community")))
-        return adjacency.leave(state).selectExpr("id", "community AS component")
+            options = adjacency.follow(members).where(may_move | own).groupBy(*offer).agg(*ties)
+            state = options.groupBy("id", "strength").agg(best.alias("community"))
+        return adjacency.leave(checkpoint(state)).selectExpr("id", "community AS component")
 
 
-def _with_volumes(state: DataFrame) -> DataFrame:
+def _with_volumes(state: DataFrame, small: bool) -> DataFrame:
+    """Only in a graph of checked size may a whole community meet in one window."""
+    if small:
+        return state.withColumn("volume", F.sum("strength").over(Window.partitionBy("community")))
+    state = checkpoint(state)
     volumes = state.groupBy("community").agg(F.sum("strength").alias("volume"))
     return Lookup(volumes, "community").attach(state)

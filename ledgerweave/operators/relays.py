@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerweave.graph import stacked
-from ledgerweave.plans.iteration import union_all
-from ledgerweave.plans.storage import measured, store
+from ledgerweave.plans.storage import cuts_for_self_joins, measured, store
 
 
 def relays(transfers: DataFrame) -> DataFrame:
@@ -38,17 +37,16 @@ def relay_chains(transfers: DataFrame, min_relays: int = 3) -> DataFrame:
         "id", "id AS last_id", "1L AS relays", "payee", "open IS NOT NULL AS open"
     )
 
-    progress, before = {"open": F.count_if("open")}, None
-    stretches, now = measured(store, stretches, **progress)
-    while now["open"] and now != before:
+    open_before = None
+    for cut in cuts_for_self_joins():
+        stretches, counts = measured(cut, stretches, open=F.count_if("open"))
+        if counts["open"] in (0, open_before):
+            break
         heads = stretches.where("open").selectExpr("id AS start", "relays AS so_far", "payee AS id")
         doubled = heads.join(stretches, "id").selectExpr(
             "start AS id", "last_id", "so_far + relays AS relays", "payee", "open"
         )
-        before = now
-        stretches, now = measured(
-            store, union_all([stretches.where("NOT open"), doubled]), **progress
-        )
+        stretches, open_before = stretches.where("NOT open").unionByName(doubled), counts["open"]
 
     firsts = found.join(predecessors, "id", "left_anti").select("id", "payer")
     chains = firsts.join(stretches.where(F.col("relays") >= min_relays), "id")

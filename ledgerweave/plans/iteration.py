@@ -6,6 +6,7 @@ counts the rows that are still changing. Steps past the end change nothing.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable
 from functools import reduce
 
@@ -19,6 +20,10 @@ STEPS_PER_CHECKPOINT = 16
 CHECKPOINTS_PER_SUBTOTAL = 32
 
 
+class StateTooLarge(RuntimeError):
+    """A search outgrew the number of rows that its caller allowed."""
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, with nulls where one lacks a column."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
@@ -37,14 +42,15 @@ def spread_minimum(
     adjacency: Adjacency,
     seeds: DataFrame,
     offer: str,
-    review: Callable[[DataFrame, int], DataFrame] | None = None,
+    prune: Callable[[DataFrame], DataFrame] | None = None,
+    max_rows: float = math.inf,
 ) -> DataFrame:
     """Spread values from ``seeds`` along the edges until each wallet has the smallest it can get.
 
     ``seeds`` has ``id``, ``best`` and any columns that tell searches apart. ``offer`` is SQL on a
     sender's ``best`` and an edge's columns, null where the edge can't be used. Only ``active``
-    rows, those that just improved, send. After each checkpoint, ``review`` gets the state and its
-    number of rows, and may switch rows off.
+    rows, those that just improved, send; ``prune`` may switch some off after each checkpoint. A
+    state that outgrows ``max_rows`` raises ``StateTooLarge`` rather than return a part.
     """
     searches = [name for name in seeds.columns if name not in ("id", "best")]
     best = f"min(CASE WHEN stays THEN best WHEN dst IS NOT NULL THEN {offer} END)"
@@ -53,14 +59,21 @@ def spread_minimum(
     progress = {"rows": F.count("*"), "active": F.count_if("active")}
 
     state = adjacency.enter(seeds).withColumn("active", F.lit(True))
+    steps, active_before = (adjacency.steps_per_test if max_rows == math.inf else 1), 0
     while True:
-        for _ in range(adjacency.steps_per_test):
+        for _ in range(steps):
             state = adjacency.gather(state, *searches, sending="active").agg(*outcome)
         state, counts = measured(checkpoint, state.where("best IS NOT NULL"), **progress)
-        if not counts["active"]:
+        rows, active = counts["rows"], counts["active"]
+        if not active:
             return adjacency.leave(state.drop("active"))
-        if review:
-            state = review(state, counts["rows"])
+        if rows > max_rows:
+            raise StateTooLarge(f"the search holds more than {max_rows} rows")
+        # Test again before the present rate of growth could carry the state far past its limit.
+        growth = active / (active_before or max(rows - active, 1))
+        safe = [n for n in range(adjacency.steps_per_test) if active * growth**n <= max_rows]
+        steps, active_before = len(safe), active
+        state = prune(state) if prune else state
 
 
 def spread_sum(adjacency: Adjacency, seeds: DataFrame, threshold: float = 0.0) -> DataFrame:

@@ -74,8 +74,8 @@ class Lookup:
     def _join(
         self, rows: DataFrame, on: list[str], how: str, values: dict, salting: Salting | None
     ) -> DataFrame:
-        names = {**dict(zip(on, self.keys)), **values}
-        table = self.table.selectExpr(*[f"`{old}` AS `{new}`" for new, old in names.items()])
+        names = [*zip(on, self.keys), *(values.items() if how in ("left", "inner") else ())]
+        table = self.table.selectExpr(*[f"`{old}` AS `{new}`" for new, old in names])
         if salting is None:
             return rows.join(F.broadcast(table), on, how)
         # A row's ids make a fine salt, and the partition it comes from splits even exact copies.

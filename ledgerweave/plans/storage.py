@@ -2,9 +2,7 @@
 
 There are two ways to cut. ``store`` writes a Parquet table: it is compact, and later plans know its
 true size and read only the columns they need, which suits tables as large as the edges.
-``checkpoint`` starts faster and keeps the partitioning, which suits the state of a loop. It also
-keeps Spark's size estimate, and each join multiplies those, so a loop that joins its state with
-itself must ``store`` now and then or planning grinds to a halt.
+``checkpoint`` starts faster and keeps the partitioning, which suits the state of a loop.
 """
 
 from __future__ import annotations
@@ -17,6 +15,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from itertools import cycle
 from posixpath import normpath
 from typing import Any
 from urllib.parse import urlparse
@@ -86,6 +85,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def cuts_for_self_joins() -> Iterator[Cut]:
+    """The cut for each iteration of a loop that joins its state with itself.
+
+    A checkpoint keeps Spark's size estimate, and such a join squares it, until computing with the
+    estimate stalls the planner. Every stored table resets it to the true size.
+    """
+    return cycle([checkpoint, checkpoint, store])
+
+
 def measured(cut: Cut, frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Apply ``store`` or ``checkpoint`` and take aggregates of the rows in the same pass."""
     observation = Observation()

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerweave.estimates import reach, similarity, summaries
 from ledgerweave.estimates.betweenness import betweenness
-from ledgerweave.estimates.diameter import diameter_bound
 from ledgerweave.estimates.triangle_total import triangle_total
+from ledgerweave.operators.diameter import diameter_bound
 from ledgerweave.sources.tables import read_table
 
 

@@ -43,7 +43,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         """Start reading, with a trigger such as ``processingTime="1 minute"``."""
-        stream = move_to(side_session(self.spark, STREAM_SETTINGS), stream)
+        settings = STREAM_SETTINGS | {"spark.sql.shuffle.partitions": _state_partitions(self.spark)}
+        stream = move_to(side_session(self.spark, settings), stream)
         return [
             writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress/{name}")
             for name, writer in self.writers(stream).items()
@@ -72,6 +73,14 @@ class StreamJob(ABC):
         return stream.writeStream.foreachBatch(on_batch)
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """Each partition opens state stores, and one machine gains nothing from more than its cores."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    context = spark.sparkContext
+    on_one_machine = context.master.startswith("local")
+    return min(configured, context.defaultParallelism) if on_one_machine else configured
+
+
 def is_late() -> Column:
     """True if a transaction was first published more than an hour after it took effect."""
     return seconds_between("block_time", "seen_at") > HOUR_SECONDS

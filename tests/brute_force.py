@@ -172,3 +172,10 @@ def _spend(receipts: deque, amount: float) -> float:
         tainted += min(left, amount) * share
         amount -= left
     return tainted
+
+
+def diameter(transfers) -> list[tuple[float, int, int]]:
+    fees = lowest_fees(transfers)
+    costs = {(a, b): cost for a in vertices(transfers) for b, cost in costs_from(a, fees).items()}
+    most = max(costs.values(), default=0)
+    return sorted((most, *pair) for pair in costs if most - costs[pair] <= 1e-12 * most)[:1]

@@ -8,9 +8,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from ledgerweave.estimates.betweenness import betweenness
-from ledgerweave.estimates.diameter import diameter_bound
 from ledgerweave.estimates.similarity import similar_wallets
 from ledgerweave.estimates.triangle_total import triangle_total
+from ledgerweave.operators.diameter import diameter_bound
 from ledgerweave.queries import estimates
 from tests import brute_force
 from tests.comparing import assert_rows, rows_of

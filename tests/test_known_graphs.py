@@ -3,7 +3,8 @@
 import pytest
 
 from ledgerweave.operators import communities, components, ranking, statistics, subgraphs, triangles
-from ledgerweave.operators.eccentricity import diameter
+from ledgerweave.operators.diameter import diameter
+from ledgerweave.operators.eccentricity import eccentricity
 from ledgerweave.operators.paths import answer_route_requests
 from tests.comparing import assert_rows, rows_of
 from tests.ledgers import EIGHT_TRANSFERS, EIGHT_WALLETS, frame, graph_of
@@ -98,8 +99,9 @@ def test_equal_routes_and_diameters_go_to_the_smallest_ids(corner):
     assert_rows(diameter(corner), [(3.0, 2, 1, "w2", "w1")])
 
 
-def test_diameter_from_chosen_sources_is_a_lower_bound(spark, eight):
-    assert_rows(diameter(eight, frame(spark, "id long", [(1,), (2,)])), [(0.207, 1, 8, "A", "I")])
+def test_eccentricity_of_chosen_sources(spark, eight):
+    found = eccentricity(eight.transfers, frame(spark, "id long", [(1,), (8,)]))
+    assert_rows(found, [(1, 8, 0.207, 6), (8, 8, 0.0, 1)])
 
 
 def test_component_zero_and_idle_wallets_are_listed(corner):

@@ -1,13 +1,16 @@
 """Cheapest routes against Dijkstra's algorithm."""
 
+import random
+
 import pytest
 
 from ledgerweave.operators import paths
+from ledgerweave.operators.diameter import diameter
 from ledgerweave.queries import routes
 from tests import brute_force
 from tests.comparing import assert_rows
-from tests.ledgers import chain, frame, read_rows
-from tests.runs import running
+from tests.ledgers import chain, frame, graph_of, read_rows, ring
+from tests.runs import check_each, running
 
 
 def assert_is_route(route, source, target, fees):
@@ -63,3 +66,23 @@ def test_transfers_with_unusable_fees_lead_nowhere(spark):
     transfers = frame(spark, "transfers", [(0, dst, 1, fee) for dst, fee in enumerate(fees, 1)])
     found = paths.cheapest_routes(transfers, frame(spark, "id long", [(0,)]))
     assert_rows(found, [(0, 0.0, 0, [0]), (5, 0.0, 1, [0, 5])])
+
+
+@running(routes.history_diameter)
+def test_diameter_of_the_history(run):
+    assert_rows([row[:3] for row in run.rows], brute_force.diameter(run.given("transfers")))
+
+
+def test_diameter_by_pivots_equals_that_of_all_pairs(spark):
+    def check(transfers):
+        found = diameter(graph_of(spark, transfers), pairs_per_link=1)
+        assert_rows(found.select("cost", "src_id", "dst_id"), brute_force.diameter(transfers))
+
+    def star(hub, fee):
+        return [(*pair, 0, fee) for spoke in range(hub - 9, hub) for pair in ring([hub, spoke])]
+
+    chance = random.Random(6)
+    all_tied, all_free = star(10, 0.1), star(10, 0.0)
+    loose_bounds = star(10, 5.0) + [(*pair, 0, 0.5) for pair in ring(range(1, 10))]
+    scattered = [(*chance.sample(range(40), 2), 0, chance.random()) for _ in range(35)]
+    check_each(spark, check, [all_tied, all_free, loose_bounds, scattered + star(30, 1.0)])
