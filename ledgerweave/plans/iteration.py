@@ -59,21 +59,25 @@ def spread_minimum(
     progress = {"rows": F.count("*"), "active": F.count_if("active")}
 
     state = adjacency.enter(seeds).withColumn("active", F.lit(True))
-    steps, active_before = (adjacency.steps_per_test if max_rows == math.inf else 1), 0
+    steps, earlier_frontier = (adjacency.steps_per_test if max_rows == math.inf else 1), None
     while True:
         for _ in range(steps):
             state = adjacency.gather(state, *searches, sending="active").agg(*outcome)
         state, counts = measured(checkpoint, state.where("best IS NOT NULL"), **progress)
-        rows, active = counts["rows"], counts["active"]
-        if not active:
+        rows, frontier = counts["rows"], counts["active"]
+        if not frontier:
             return adjacency.leave(state.drop("active"))
         if rows > max_rows:
             raise StateTooLarge(f"the search holds more than {max_rows} rows")
-        # Test again before the present rate of growth could carry the state far past its limit.
-        growth = active / (active_before or max(rows - active, 1))
-        safe = [n for n in range(adjacency.steps_per_test) if active * growth**n <= max_rows]
-        steps, active_before = len(safe), active
-        state = prune(state) if prune else state
+        growth = frontier / (earlier_frontier or max(rows - frontier, 1))
+        steps = min(adjacency.steps_per_test, _steps_to_grow_by(max_rows / frontier, growth))
+        state, earlier_frontier = (prune(state) if prune else state), frontier
+
+
+def _steps_to_grow_by(factor: float, growth_per_step: float) -> float:
+    if growth_per_step <= 1 or factor == math.inf:
+        return math.inf
+    return 1 + int(math.log(factor, growth_per_step))
 
 
 def spread_sum(adjacency: Adjacency, seeds: DataFrame, threshold: float = 0.0) -> DataFrame:
