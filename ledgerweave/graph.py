@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerweave.plans.lookup import Lookup
-from ledgerweave.plans.storage import store
 from ledgerweave.sources.tables import read_table
 
 
@@ -58,12 +57,15 @@ class TransferGraph:
 
     def with_few_addresses(self, rows: DataFrame, **id_columns: str) -> DataFrame:
         """``with_addresses`` for a short list: the wallet table is filtered, not shuffled."""
-        rows, columns = store(rows), [*rows.columns, *id_columns]
-        wanted = rows.select(F.explode(F.array(*id_columns.values())).alias("id"))
-        book = smallest_addresses(self.wallets.join(wanted, "id", "left_semi"))
+        few = Lookup(rows)
+        if not few.fits_in_memory:
+            return self.with_addresses(few.table, **id_columns)
+        wanted = few.table.select(F.explode(F.array(*id_columns.values())).alias("id"))
+        book = smallest_addresses(self.wallets.join(F.broadcast(wanted), "id", "left_semi"))
+        named = few.table
         for name, id_column in id_columns.items():
-            rows = rows.join(book.toDF(id_column, name), id_column, "left")
-        return rows.select(*columns)
+            named = named.join(book.toDF(id_column, name), id_column, "left")
+        return named.select(*rows.columns, *id_columns)
 
 
 def smallest_addresses(wallets: DataFrame) -> DataFrame:

@@ -58,11 +58,17 @@ def spread_minimum(
     outcome = F.expr(f"{best} AS best"), F.expr(f"{best} IS DISTINCT FROM {held} AS active")
     progress = {"rows": F.count("*"), "active": F.count_if("active")}
 
+    def step(rows: DataFrame) -> DataFrame:
+        return adjacency.gather(rows, *searches, sending="active").agg(*outcome)
+
     state = adjacency.enter(seeds).withColumn("active", F.lit(True))
     steps, earlier_frontier = (adjacency.steps_per_test if max_rows == math.inf else 1), None
     while True:
-        for _ in range(steps):
-            state = adjacency.gather(state, *searches, sending="active").agg(*outcome)
+        if adjacency.fits_in_memory:
+            for _ in range(steps):
+                state = step(state)
+        else:
+            state = _step_changes_only(state, [*searches, "id"], step, steps)
         state, counts = measured(checkpoint, state.where("best IS NOT NULL"), **progress)
         rows, frontier = counts["rows"], counts["active"]
         if not frontier:
@@ -74,6 +80,20 @@ def spread_minimum(
         state, earlier_frontier = (prune(state) if prune else state), frontier
 
 
+def _step_changes_only(
+    state: DataFrame, keys: list[str], step: Callable[[DataFrame], DataFrame], steps: int
+) -> DataFrame:
+    """Shuffle only the rows that improve. The others stay where they are, to be compared with."""
+    settled = state.withColumnsRenamed({name: f"settled_{name}" for name in state.columns})
+    no_better = [f"{key} = settled_{key}" for key in keys] + ["best >= settled_best"]
+    changes = state.where("active")
+    for _ in range(steps):
+        changes = step(changes).join(settled, F.expr(" AND ".join(no_better)), "left_anti")
+    changes = checkpoint(changes.where("best IS NOT NULL"))
+    unchanged = state.join(changes, keys, "left_anti").withColumn("active", F.lit(False))
+    return unchanged.unionByName(changes)
+
+
 def _steps_to_grow_by(factor: float, growth_per_step: float) -> float:
     if growth_per_step <= 1 or factor == math.inf:
         return math.inf

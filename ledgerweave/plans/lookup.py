@@ -13,7 +13,7 @@ from ledgerweave.plans.storage import Cut, checkpoint, measured
 
 # The sample only decides which keys are split; every row is joined either way.
 BUSY_KEY_SAMPLE = 0.01
-SMALLEST_SAMPLED_SHARD = 10
+HARMLESS_IN_SAMPLE = 10
 
 
 class Lookup:
@@ -69,7 +69,7 @@ class Lookup:
         if self.fits_in_memory:
             return None
         partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return Salting(keys.sample(BUSY_KEY_SAMPLE, seed=0), partitions, SMALLEST_SAMPLED_SHARD)
+        return Salting(keys.sample(BUSY_KEY_SAMPLE, seed=0), partitions, HARMLESS_IN_SAMPLE)
 
     def _join(
         self, rows: DataFrame, on: list[str], how: str, values: dict, salting: Salting | None

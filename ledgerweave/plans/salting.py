@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerweave.plans.storage import checkpoint, measured
+from ledgerweave.plans.storage import checkpoint, measured, store
 
-SHARDS_PER_PARTITION = 4
+BUSY_KEYS_PER_PARTITION = 4
+
+# Hashing puts several shards in the same partition, so they must be well below a busy key's size.
+FEWEST_SHARDS = 8
 
 
 class Salting:
@@ -19,21 +21,24 @@ class Salting:
     One side of a join is scattered over the shards and the other is copied to all of them, and
     ``columns`` is added to the join key. Only a key with over a quarter of a partition's share of
     the rows is split, so the broadcast list of such keys has fewer than four rows per partition.
-    Without any, nothing is added to the plan.
+    A key with at most ``harmless`` rows is never split. Without any, the plan stays as it is.
     """
 
-    def __init__(self, keys: DataFrame, partitions: int, smallest_shard: int):
+    def __init__(self, keys: DataFrame, partitions: int, harmless: int):
         counts, rows = measured(
             checkpoint,
             keys.groupBy(*keys.columns).count(),
             all=F.zeroifnull(F.sum("count")),
             busiest=F.zeroifnull(F.max("count")),
         )
-        size = max(smallest_shard, math.ceil(rows["all"] / (SHARDS_PER_PARTITION * partitions)))
-        self.columns = ["_shard"] if rows["busiest"] > size else []
+        busy_above = max(harmless, rows["all"] / (BUSY_KEYS_PER_PARTITION * partitions))
+        self.columns = ["_shard"] if rows["busiest"] > busy_above else []
         if self.columns:
-            shards = counts.select(*keys.columns, F.ceil(F.col("count") / size).alias("_shards"))
-            self._busy_keys = F.broadcast(checkpoint(shards.where("_shards > 1")))
+            shards = F.ceil(FEWEST_SHARDS * F.col("count") / busy_above).alias("_shards")
+            busy = counts.where(F.col("count") > busy_above).select(*keys.columns, shards)
+            # Spark doesn't recognise repeated scans of a checkpoint as equal. With one here, it
+            # would neither share the broadcast nor find salted rows in its cache.
+            self._busy_keys = F.broadcast(store(busy))
 
     def scatter(self, rows: DataFrame, on: Sequence[str], salt: Column) -> DataFrame:
         """Put each row in one shard. ``salt`` must come out the same when a task is retried."""

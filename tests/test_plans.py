@@ -86,6 +86,20 @@ def test_a_hub_is_spread_over_the_partitions(wide_spark, monkeypatch):
         assert followed.count() == ROWS and largest_task_share(followed) < 0.25
 
 
+@pytest.mark.parametrize("smallest_hub, shuffles_per_step", [(ROWS, 1), (1, 2)])
+def test_a_loop_never_moves_its_edges(
+    wide_spark, monkeypatch, capsys, smallest_hub, shuffles_per_step
+):
+    monkeypatch.setattr(adjacency, "SMALLEST_HUB", smallest_hub)
+    with adjacency.Adjacency(skewed_rows(wide_spark).toDF("dst", "src")) as edges:
+        state = storage.checkpoint(edges.enter(wide_spark.range(9)).repartition("id"))
+        for _ in range(3):
+            state = edges.gather(state).count()
+        plan = plan_of(state, capsys)
+    assert plan.count("InMemoryTableScan") == 3
+    assert plan.count("ENSURE_REQUIREMENTS") == 3 * shuffles_per_step
+
+
 def test_salting_changes_no_result(large_data_spark, odd_ledger, monkeypatch):
     definitions = {
         ranks.pagerank_static: ranks.STATIC_RANKS_SQL,
@@ -99,7 +113,7 @@ def test_salting_changes_no_result(large_data_spark, odd_ledger, monkeypatch):
     def check(query):
         assert_matches_sql(query(large_data_spark, odd_ledger), definitions[query], odd_ledger)
 
-    monkeypatch.setattr(salting, "SHARDS_PER_PARTITION", 30)
+    monkeypatch.setattr(salting, "BUSY_KEYS_PER_PARTITION", 30)
     monkeypatch.setattr(adjacency, "SMALLEST_HUB", 1)
     monkeypatch.setattr(lookup, "BUSY_KEY_SAMPLE", 1.0)
     check_each(large_data_spark, check, definitions)
