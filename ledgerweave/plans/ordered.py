@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerweave.plans.storage import store
+from ledgerweave.plans.storage import measured, store
 
 
 def running(
@@ -22,13 +22,13 @@ def running(
     A plain window would sort a whole group in one task. Here the rows are cut into range slices
     of equal size, each slice is scanned on its own, and the slices before it are added as a
     carry. Only the first group of a slice can have one, so the broadcast carries number fewer
-    than the slices. ``order`` must be unique within a group. Null summands count as 0.
+    than the slices. ``by`` must not be null, and ``order`` must be unique within a group. Null
+    summands count as 0.
     """
     measures = [(name, F.sum, value) for name, value in (sums or {}).items()]
     measures += [(name, F.max, value) for name, value in (maxima or {}).items()]
-    sliced = store(
-        rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
-    )
+    sliced = rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
+    sliced, last = measured(store, sliced, slice=F.zeroifnull(F.max("_slice")))
 
     subtotals = sliced.groupBy(*by, "_slice").agg(
         *[fold(value).alias(name) for name, fold, value in measures]
@@ -44,7 +44,8 @@ def running(
     so_far = Window.partitionBy("_slice", *by).orderBy(*order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     combine = {F.sum: lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), F.max: F.greatest}
-    return sliced.join(F.broadcast(carries), [*by, "_slice"], "left").select(
+    one_slice_per_task = sliced.repartitionById(last["slice"] + 1, "_slice")
+    return one_slice_per_task.join(F.broadcast(carries), [*by, "_slice"], "left").select(
         *rows.columns,
         *[
             combine[fold](F.col(f"_carry_{name}"), fold(value).over(so_far)).alias(name)

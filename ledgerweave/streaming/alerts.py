@@ -8,8 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerweave.functions.clock import HOUR_SECONDS, period_number, seconds_between
 from ledgerweave.graph import stacked
-from ledgerweave.operators.timeline import transactions
 from ledgerweave.plans.lookup import Lookup
+from ledgerweave.streaming.deliveries import first_deliveries
 from ledgerweave.streaming.job import StreamJob
 from ledgerweave.streaming.tables import AppendTable
 
@@ -49,7 +49,7 @@ class WatchlistAlerts(StreamJob):
         if watched.fits_in_memory:
             # Filtering first means that only the hashes of alerts have to be remembered.
             ends = watched.attach(ends, how="left_semi")
-        return {"alerts": self.for_each_batch(ends.dropDuplicates(["tx_hash", "side"]), append)}
+        return {"alerts": self.for_each_batch(first_deliveries(ends, ["tx_hash", "side"]), append)}
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("batch")
@@ -70,7 +70,7 @@ class RoundTrips(StreamJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         period = period_number("block_time", self.within_seconds).alias("period")
         moves = stream.where("src != dst").select("tx_hash", "src", "dst", "block_time", period)
-        moves = transactions(moves)
+        moves = first_deliveries(moves)
         out = moves.selectExpr(
             "tx_hash AS out_hash",
             "src",

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerweave.functions.clock import period_number, seconds_between
-from ledgerweave.operators.timeline import transactions
 from ledgerweave.plans.iteration import union_all
 from ledgerweave.plans.lookup import Lookup
 from ledgerweave.plans.storage import checkpoint
+from ledgerweave.streaming.deliveries import first_deliveries
 from ledgerweave.streaming.job import StreamJob
 from ledgerweave.streaming.tables import AppendTable, UpsertTable
 
@@ -41,7 +41,7 @@ class SenderBursts(StreamJob):
         )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        sent = transactions(stream.select("tx_hash", "src", "dst", "fee", "block_time"))
+        sent = first_deliveries(stream.select("tx_hash", "src", "dst", "fee", "block_time"))
         return {"bursts": self.for_each_batch(sent.drop("tx_hash"), self._update)}
 
     def result(self) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerweave.functions.clock import utc_day
 from ledgerweave.functions.values import is_usable
-from ledgerweave.operators.timeline import transactions
 from ledgerweave.sources.tables import SCHEMAS
-from ledgerweave.streaming.job import StreamJob, is_late
+from ledgerweave.streaming.deliveries import first_deliveries, is_late
+from ledgerweave.streaming.job import StreamJob
 
 
 class Landing(StreamJob):
@@ -22,11 +22,11 @@ class Landing(StreamJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         reason = F.when(~is_usable("amount"), "bad_amount").when(~is_usable("fee"), "bad_fee")
-        valid = transactions(stream.where(reason.isNull()))
+        valid = first_deliveries(stream.where(reason.isNull()))
         landed = valid.withColumns(
             {"day": utc_day("block_time"), "late": is_late()}
         ).drop("seen_at")
-        invalid = transactions(stream.withColumn("reason", reason).dropna(subset="reason"))
+        invalid = first_deliveries(stream.withColumn("reason", reason).dropna(subset="reason"))
         return {
             "landed": self._parquet_sink(landed, "landed").partitionBy("day"),
             "quarantine": self._parquet_sink(invalid, "quarantine"),

@@ -13,10 +13,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerweave.functions.clock import utc_day, utc_hour_start
 from ledgerweave.functions.values import asset_name
 from ledgerweave.operators.statistics import account_totals, leaders, postings
-from ledgerweave.operators.timeline import transactions
 from ledgerweave.plans.iteration import union_all
 from ledgerweave.sources.tables import SCHEMAS
-from ledgerweave.streaming.job import StreamJob, is_late
+from ledgerweave.streaming.deliveries import first_deliveries, is_late
+from ledgerweave.streaming.job import StreamJob
 from ledgerweave.streaming.tables import AppendTable, UpsertTable
 
 ACCOUNT = (
@@ -35,7 +35,7 @@ class WalletTotals(StreamJob):
         self.totals = UpsertTable(spark, f"{folder}/totals", schema, ["id"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        accounts = postings(transactions(stream), "block_time").groupBy("id")
+        accounts = postings(first_deliveries(stream), "block_time").groupBy("id")
         changed = accounts.agg(*account_totals(), F.max("block_time").alias("last_active"))
         return {"totals": changed.writeStream.outputMode("update").foreachBatch(self.totals.upsert)}
 
@@ -67,15 +67,16 @@ class HourlyVolume(StreamJob):
             hour, asset_name(), "tx_hash", "src", "amount", "fee"
         )
         # Streams can't count distinct values, but they can count each sender's first appearance.
-        new_senders = timely.select("hour_start", "asset", "src").dropDuplicates()
-        events = union_all([transactions(timely.drop("src")), new_senders])
+        senders = timely.select("hour_start", "asset", "src")
+        new_senders = first_deliveries(senders, senders.columns)
+        events = union_all([first_deliveries(timely.drop("src")), new_senders])
         changed = events.groupBy("hour_start", "asset").agg(
             F.count("tx_hash").alias("transfers"),
             F.count("src").alias("senders"),
             F.sum("amount").alias("amount"),
             F.sum("fee").alias("fees"),
         )
-        late = transactions(stream.where(is_late()))
+        late = first_deliveries(stream.where(is_late()))
         return {
             "volume": changed.writeStream.outputMode("update").foreachBatch(self.volume.upsert),
             "too_late": late.writeStream.foreachBatch(self.too_late.append),
@@ -104,7 +105,7 @@ class DailyExtremes(StreamJob):
         )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        entries = postings(transactions(stream), utc_day("block_time").alias("day"))
+        entries = postings(first_deliveries(stream), utc_day("block_time").alias("day"))
         changed = entries.groupBy("day", "id").agg(*account_totals())
         return {"winners": self.for_each_batch(changed, self._update).outputMode("update")}
 

@@ -70,7 +70,7 @@ def test_running_totals_split_a_busy_group(wide_spark):
     so_far = Window.partitionBy("key").orderBy("id")
     plain = rows.select("*", F.zeroifnull(F.sum(value).over(so_far)), F.max(value).over(so_far))
     assert_rows(found, rows_of(plain))
-    assert largest_task_share(storage.checkpoint(found)) < 0.3
+    assert largest_task_share(storage.checkpoint(found)) < 0.15
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, capsys):

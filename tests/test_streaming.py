@@ -127,6 +127,16 @@ def test_a_running_job_writes_only_the_wallets_that_changed(spark, ledger, outpu
     assert_matches_sql(job.result(), streams.FEED_TOTALS_SQL, str(ledger))
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, ledger, output):
+    deliver(ledger, "transfer_feed", FEED + FEED[:1] * 50_000)
+    job, feed = WalletTotals(spark, output), stream_table(spark, str(ledger), "transfer_feed")
+    (query,) = job.start(feed, availableNow=True)
+    query.awaitTermination()
+    operators = query.recentProgress[0].stateOperators
+    assert sum(one.customMetrics.get("numDroppedDuplicateRows", 0) for one in operators) < 10
+    assert_matches_sql(job.result(), streams.FEED_TOTALS_SQL, str(ledger))
+
+
 def test_a_late_transaction_joins_two_bursts(spark, ledger, output):
     def bursts_after(*times):
         rows = [(1, time, 0.0, 1.0, f"0x{time}", None, at(time), at(time)) for time in times]
