@@ -13,7 +13,7 @@ from ledgerweave.jobs.listings import Listing, save_communities, save_components
 from ledgerweave.jobs.report_text import report_text
 from ledgerweave.operators import communities, ranking
 from ledgerweave.operators.diameter import diameter
-from ledgerweave.operators.paths import answer_route_requests
+from ledgerweave.operators.paths import shortest_path
 from ledgerweave.operators.statistics import wallet_extremes
 from ledgerweave.operators.triangles import triangles_by_id_range
 from ledgerweave.plans.iteration import union_all
@@ -46,7 +46,7 @@ def graph_report(
     ``output_path`` gets ``report.txt``, ``communities.tsv``, ``components.tsv``, the quarantined
     lines and the graph's tables. A rerun after a stop builds only what is missing.
     """
-    inputs = [wallets_path, transfers_path]
+    inputs, pair = [wallets_path, transfers_path], (settings.src_address, settings.dst_address)
     output = OutputFolder(spark, output_path, "graph_report", inputs, settings)
     with scratch_scope(spark):
         graph = ingest_into(output, wallets_path, transfers_path, settings.strict)
@@ -54,7 +54,7 @@ def graph_report(
             spark,
             lambda: save_communities(graph, output, settings.label_iterations),
             lambda: save_components(graph, output),
-            lambda: output.table("route", lambda: _route(graph, settings)),
+            lambda: output.table("route", lambda: shortest_path(graph, *pair)),
             lambda: output.table("measures", lambda: _measures(graph, settings)),
         )
     output.document(
@@ -68,14 +68,6 @@ def graph_report(
     return union_all([measures, known_route, counts]).fillna(1, "position")
 
 
-def _route(graph: TransferGraph, settings: ReportSettings) -> DataFrame:
-    request = graph.spark.range(1).select(
-        F.lit(settings.src_address).cast("string").alias("src_address"),
-        F.lit(settings.dst_address).cast("string").alias("dst_address"),
-    )
-    return answer_route_requests(graph, request)
-
-
 def _measures(graph: TransferGraph, settings: ReportSettings) -> DataFrame:
     """The diameter, wallet statistics, top ranks and triangle sums: 34 rows at most."""
 

@@ -60,7 +60,7 @@ def _behaviour(transfers: DataFrame) -> DataFrame:
             f"{side}_amount_spread": F.stddev_pop(F.log(amount)),
             f"{side}_fee_level": F.avg(F.log(fee)),
             f"{side}_fee_spread": F.stddev_pop(F.log(fee)),
-            f"{side}_largest_fee": F.max(fee),
+            f"{side}_largest_fee": F.log1p(F.max(fee)),
             f"{side}_token_share": F.avg(token),
         }
     ends = both_ways(transfers).groupBy(F.col("src").alias("id"))

@@ -23,6 +23,7 @@ from ledgerweave.operators.statistics import wallet_degrees
 from ledgerweave.plans.iteration import union_all
 from ledgerweave.plans.lookup import Lookup
 from ledgerweave.plans.ordered import numbered, top_per_group
+from ledgerweave.plans.sizes import fixed_partitions
 from ledgerweave.plans.storage import measured, store
 
 COMMUNITY_ITERATIONS = 4
@@ -34,6 +35,9 @@ PLACES_PER_CHUNK = 10_000
 COMMUNITY_CHANCE = 0.5
 PAY_BACK_CHANCE = 0.1
 
+# Shares in a tiny community say little, so it counts as if it had this many idle members too.
+PRIOR_MEMBERS = 2
+
 
 def predict_payees(transfers: DataFrame, count: int = 10) -> DataFrame:
     """``src, position, dst``: each sender's likeliest wallets among those it has not paid yet."""
@@ -87,7 +91,7 @@ def _community_favourites(links: DataFrame, communities: Lookup) -> DataFrame:
     sizes = Lookup(communities.table.groupBy("label").agg(F.count("*").alias("size")), "label")
     contacts = communities.attach(both_ways(links), "src").select("dst", "label")
     known = contacts.unionByName(communities.table.withColumnRenamed("id", "dst"))
-    share = F.col("count") / (F.col("size") + 2)
+    share = F.col("count") / (F.col("size") + PRIOR_MEMBERS)
     return sizes.attach(known.groupBy("label", "dst").count()).select(
         F.lit(False).alias("everyone"), "label", "dst", (COMMUNITY_CHANCE * share).alias("score")
     )
@@ -96,6 +100,7 @@ def _community_favourites(links: DataFrame, communities: Lookup) -> DataFrame:
 def _first_places(rows: DataFrame, depth: Column) -> DataFrame:
     """Each row with every ``place`` up to ``depth``, in chunks so that a hub spreads over tasks."""
     starts = F.explode(F.sequence(F.lit(1), depth, F.lit(PLACES_PER_CHUNK)))
-    chunks = rows.withColumn("start", starts).repartition("id", "start")
+    tasks = fixed_partitions(rows.sparkSession)
+    chunks = rows.withColumn("start", starts).repartition(tasks, "id", "start")
     places = F.sequence("start", F.least(F.col("start") + (PLACES_PER_CHUNK - 1), depth))
     return chunks.withColumn("place", F.explode(places))

@@ -29,7 +29,10 @@ def segment_wallets(transfers: DataFrame, segments: int = 8, seed: int = 0) -> D
         return points.selectExpr("id", "0 AS segment", "0d AS distance")
 
     points = points.withColumn("features", array_to_vector(F.array(*MEASURES)))
-    k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, predictionCol="segment")
+    # The block solver fails when there are fewer different wallets than segments.
+    k_means = KMeans(
+        k=segments, seed=seed, maxIter=50, tol=0.005, solver="row", predictionCol="segment"
+    )
     members = store(k_means.fit(points).transform(points).drop("features"))
     means = members.groupBy("segment").agg(
         *[F.avg(name).alias(f"mean_{name}") for name in MEASURES]

@@ -142,27 +142,34 @@ def payment_cycles(transfers: DataFrame) -> DataFrame:
         F.count("*").alias("rows"), F.sum(F.zeroifnull("amount")).alias("total")
     )
     legs = Lookup(legs, "src", "dst")
-    pairs = ordered_ends(legs.table, F.col("src").alias("payer")).groupBy("src", "dst")
-    uphill = uphill_links(pairs.agg(F.min("payer").alias("one"), F.max("payer").alias("other")))
-    uphill = uphill.selectExpr("a", "b", "a IN (one, other) AS pays", "b IN (one, other) AS paid")
-
-    def turn(out: str, back: str, order: str) -> dict[str, Column]:
-        closing = f"if(array_contains({out}, b), array_intersect(b_{out}, {back}), NULL)"
-        return {"two": F.expr(f"array({order})"), "thirds": F.expr(closing)}
-
-    closed = closed_links(busier_neighbours(uphill, flags=["pays", "paid"]))
-    turns = closed.select(stacked(turn("pays", "paid", "a, b"), turn("paid", "pays", "b, a")))
-    circles = turns.withColumn("third", F.explode("thirds")).selectExpr(
-        "concat(two, array(third), two) AS lap",
-        "slice(lap, int(array_position(lap, array_min(lap))), 3) AS ids",
-    )
-    circles = store(circles.selectExpr("ids[0] AS a", "ids[1] AS b", "ids[2] AS c"))
     three_legs = stacked(*[{"src": payer, "dst": payee} for payer, payee in ("ab", "bc", "ca")])
-    return legs.attach(circles.select("*", three_legs)).groupBy("a", "b", "c").agg(
+    circles = store(_directed_triangles(legs.table)).select("*", three_legs)
+    return legs.attach(circles).groupBy("a", "b", "c").agg(
         F.min("rows").alias("laps"), F.min("total").alias("circulated")
     )
 
 
+def _directed_triangles(links: DataFrame) -> DataFrame:
+    """``a, b, c`` in the order of paying, from the smallest id.
+
+    Each wallet lists the busier neighbours that it pays and those that it is paid by. A payment
+    is closed into a circle by whoever is paid by its payee and pays its payer.
+    """
+    pairs = ordered_ends(links, F.col("src").alias("payer")).groupBy("src", "dst")
+    uphill = uphill_links(pairs.agg(F.min("payer").alias("one"), F.max("payer").alias("other")))
+    uphill = uphill.selectExpr("*", "a IN (one, other) AS pays", "b IN (one, other) AS paid_by")
+    closed = closed_links(busier_neighbours(uphill, flags=["pays", "paid_by"]))
+
+    if_a_pays = F.expr("if(array_contains(pays, b), array_intersect(b_pays, paid_by), NULL)")
+    if_b_pays = F.expr("if(array_contains(paid_by, b), array_intersect(pays, b_paid_by), NULL)")
+    payments = closed.select(
+        stacked(dict(a="a", b="b", closing=if_a_pays), dict(a="b", b="a", closing=if_b_pays))
+    )
+    circles = payments.withColumn("c", F.explode("closing"))
+    rotated = circles.selectExpr("least(array(a, b, c), array(b, c, a), array(c, a, b)) AS ids")
+    return rotated.selectExpr("ids[0] AS a", "ids[1] AS b", "ids[2] AS c")
+
+
 def incremental_triangles(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """``id, triangles_before, triangles_after`` for the wallets that gain from new transfers.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerweave.plans.salting import Salting
-from ledgerweave.plans.sizes import broadcast_limit, total_bytes
+from ledgerweave.plans.sizes import broadcast_limit, shuffle_partitions, total_bytes
 from ledgerweave.plans.storage import Cut, checkpoint, measured
 
 # The sample only decides which keys are split; every row is joined either way.
@@ -68,7 +68,7 @@ class Lookup:
     def _salting(self, keys: DataFrame) -> Salting | None:
         if self.fits_in_memory:
             return None
-        partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(keys.sparkSession)
         return Salting(keys.sample(BUSY_KEY_SAMPLE, seed=0), partitions, HARMLESS_IN_SAMPLE)
 
     def _join(

@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerweave.plans.storage import measured, store
+from ledgerweave.plans.sizes import fixed_partitions
+from ledgerweave.plans.storage import store
 
 
 def running(
@@ -27,8 +28,9 @@ def running(
     """
     measures = [(name, F.sum, value) for name, value in (sums or {}).items()]
     measures += [(name, F.max, value) for name, value in (maxima or {}).items()]
-    sliced = rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
-    sliced, last = measured(store, sliced, slice=F.zeroifnull(F.max("_slice")))
+    slices = fixed_partitions(rows.sparkSession)
+    in_ranges = rows.repartitionByRange(slices, *by, *order)
+    sliced = store(in_ranges.withColumn("_slice", F.spark_partition_id()))
 
     subtotals = sliced.groupBy(*by, "_slice").agg(
         *[fold(value).alias(name) for name, fold, value in measures]
@@ -44,7 +46,7 @@ def running(
     so_far = Window.partitionBy("_slice", *by).orderBy(*order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     combine = {F.sum: lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), F.max: F.greatest}
-    one_slice_per_task = sliced.repartitionById(last["slice"] + 1, "_slice")
+    one_slice_per_task = sliced.repartitionById(slices, "_slice")
     return one_slice_per_task.join(F.broadcast(carries), [*by, "_slice"], "left").select(
         *rows.columns,
         *[

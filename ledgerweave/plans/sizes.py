@@ -1,4 +1,4 @@
-"""The size check behind every broadcast of data that grows with the input."""
+"""The session's size settings, and the check behind every broadcast of data that can grow."""
 
 from __future__ import annotations
 
@@ -11,6 +11,17 @@ from pyspark.sql import types as T
 WORD_BYTES = 8
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """For shuffles that are never merged: one machine gains nothing from more than its cores."""
+    configured, context = shuffle_partitions(spark), spark.sparkContext
+    on_one_machine = context.master.startswith("local")
+    return min(configured, context.defaultParallelism) if on_one_machine else configured
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasts are switched off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

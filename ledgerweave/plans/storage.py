@@ -61,12 +61,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[str]:
     """Remove the tables stored inside the block when it ends. Save results before that."""
     with files.temporary_folder(spark, shared_folder(spark)) as folder:
         token = _scope_folder.set(folder)
         try:
-            yield
+            yield folder
         finally:
             _scope_folder.reset(token)
 

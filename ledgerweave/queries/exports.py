@@ -9,6 +9,7 @@ from ledgerweave.jobs import exports, report
 from ledgerweave.jobs.exports import unpack_lines
 from ledgerweave.operators.statistics import wallet_totals
 from ledgerweave.plans.iteration import union_all
+from ledgerweave.plans.sessions import side_by_side
 from ledgerweave.plans.storage import scratch_path
 from ledgerweave.queries import sql_parts as sql
 from ledgerweave.queries.ranks import TOP_DYNAMIC_RANKS_SQL, TOP_STATIC_RANKS_SQL
@@ -21,7 +22,11 @@ from ledgerweave.sources.text import parse_transfers, parse_wallets, read_lines
 
 
 def _unpack(spark: SparkSession, folder: str) -> list[str]:
-    return [unpack_lines(spark, folder, table) for table in ("wallet_lines", "transfer_lines")]
+    return side_by_side(
+        spark,
+        lambda: unpack_lines(spark, folder, "wallet_lines"),
+        lambda: unpack_lines(spark, folder, "transfer_lines"),
+    )
 
 
 def normalize_delimiters(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

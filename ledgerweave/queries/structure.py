@@ -140,6 +140,21 @@ def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
     return cores.core_numbers(TransferGraph.read(spark, folder))
 
 
+CORE_NUMBERS_SQL = f"""
+WITH RECURSIVE {sql.VERTICES}, {sql.NEIGHBOURS},
+peeling(k, src, dst) AS (
+    SELECT 0::BIGINT, src, dst FROM neighbours
+    UNION ALL
+    SELECT greatest(k, min(at_src) OVER ()) AS deeper, src, dst
+    FROM (SELECT *, count(*) OVER (PARTITION BY src) AS at_src,
+                 count(*) OVER (PARTITION BY dst) AS at_dst
+          FROM peeling)
+    QUALIFY least(at_src, at_dst) > k)
+SELECT id, coalesce(neighbours, 0) AS neighbours, coalesce(core, 0)::INTEGER AS core
+FROM vertices LEFT JOIN neighbour_counts USING (id)
+LEFT JOIN (SELECT src AS id, max(k) AS core FROM peeling GROUP BY src) USING (id)"""
+
+
 def relay_chains(spark: SparkSession, folder: str) -> DataFrame:
     """Chains of three or more wallets that each have one payer and one payee."""
     return relays.relay_chains(read_table(spark, folder, "transfers"))

@@ -12,6 +12,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Loops leave one checkpoint per iteration; let Spark remove those it no longer needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.cleaner.periodicGC.interval": "5min",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Loops plan and compile many nearly equal queries.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerweave.functions.clock import period_number, seconds_between
 from ledgerweave.plans.iteration import union_all
 from ledgerweave.plans.lookup import Lookup
-from ledgerweave.plans.storage import checkpoint
+from ledgerweave.plans.storage import checkpoint, measured
 from ledgerweave.streaming.deliveries import first_deliveries
 from ledgerweave.streaming.job import StreamJob
 from ledgerweave.streaming.tables import AppendTable, UpsertTable
@@ -36,9 +36,8 @@ class SenderBursts(StreamJob):
         self.activity = AppendTable(
             spark, f"{folder}/activity", f"{SPAN}, fees double, dst long, slot long"
         )
-        self.bursts = UpsertTable(
-            spark, f"{folder}/bursts", f"{SPAN}, payees long, fees double", ["src", "started"]
-        )
+        schema = f"{SPAN}, payees long, fees double, first_batch long"
+        self.bursts = UpsertTable(spark, f"{folder}/bursts", schema, ["src", "started"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         sent = first_deliveries(stream.select("tx_hash", "src", "dst", "fee", "block_time"))
@@ -46,7 +45,8 @@ class SenderBursts(StreamJob):
 
     def result(self) -> DataFrame:
         """``src, started, ended, transfers, payees, fees``, bursts that may still grow included."""
-        return self.bursts.read().where(F.col("transfers") >= self.min_transfers)
+        bursts = self.bursts.read().drop("first_batch")
+        return bursts.where(F.col("transfers") >= self.min_transfers)
 
     def _update(self, sent: DataFrame, batch: int) -> None:
         summed = sent.groupBy("src", "dst", self._slot("block_time").alias("slot")).agg(
@@ -57,22 +57,24 @@ class SenderBursts(StreamJob):
         )
         self.activity.append(summed, batch)
         arrived = self.activity.read([batch])
-
-        senders = self._slot_ranges(arrived)
-        known = senders.attach(self.bursts.read(batch, partial(senders.attach, how="left_semi")))
-        adjoining = (self._slot("ended") >= F.col("first") - 1) & (
-            self._slot("started") <= F.col("last") + 1
+        outdated, oldest = measured(
+            checkpoint, self._adjoining_bursts(arrived, batch), batch=F.min("first_batch")
         )
-        outdated = checkpoint(known.where(adjoining).select("src", "started", "ended"))
+        since = batch if oldest["batch"] is None else oldest["batch"]
 
         ranges = self._slot_ranges(union_all([outdated, arrived]))
-        # Stating the overall range lets the scan skip the files of other times.
-        overall = ranges.table.agg(F.min("first"), F.max("last")).first()
-        recent = self.activity.read().where(F.col("slot").between(*overall))
-        affected = ranges.attach(recent, how="inner").where("slot BETWEEN first AND last")
-        changes = self._bursts_of(affected).join(outdated.drop("ended"), ["src", "started"], "full")
+        recent = ranges.attach(self.activity.read(range(since, batch + 1)), how="inner")
+        renewed = self._bursts_of(recent.where("slot BETWEEN first AND last"))
+        changes = renewed.join(outdated.select(*self.bursts.keys), self.bursts.keys, "full")
         self.bursts.upsert(changes.withColumn("removed", F.col("transfers").isNull()), batch)
 
+    def _adjoining_bursts(self, arrived: DataFrame, batch: int) -> DataFrame:
+        senders = self._slot_ranges(arrived)
+        known = senders.attach(self.bursts.read(batch, partial(senders.attach, how="left_semi")))
+        ends_late_enough = self._slot("ended") >= F.col("first") - 1
+        starts_early_enough = self._slot("started") <= F.col("last") + 1
+        return known.where(ends_late_enough & starts_early_enough)
+
     def _bursts_of(self, activity: DataFrame) -> DataFrame:
         """The window sees one row per slot, so the calendar bounds it for any sender."""
         start, end = F.min("started").alias("started"), F.max("ended").alias("ended")
@@ -89,6 +91,7 @@ class SenderBursts(StreamJob):
             F.sum("transfers").alias("transfers"),
             F.count_distinct("dst").alias("payees"),
             F.sum("fees").alias("fees"),
+            F.min("batch").alias("first_batch"),
         )
 
     def _slot_ranges(self, spans: DataFrame) -> Lookup:

@@ -38,7 +38,7 @@ class LiveComponents(StreamJob):
         )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        if not self.components.changes.batches():
+        if not self.components.changes.has(BEFORE_FIRST_BATCH):
             with scratch_scope(self.spark):
                 start = connected_components(self.stored)
                 start = start.withColumn("stored_component", F.col("component"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerweave.plans.sessions import move_to, side_session
+from ledgerweave.plans.sizes import fixed_partitions
 from ledgerweave.plans.storage import scratch_scope, store
 
 # A transaction may be delivered again at any time, so no watermark may expire its hash. RocksDB
@@ -42,7 +43,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         """Start reading, with a trigger such as ``processingTime="1 minute"``."""
-        settings = STREAM_SETTINGS | {"spark.sql.shuffle.partitions": _state_partitions(self.spark)}
+        settings = STREAM_SETTINGS | {"spark.sql.shuffle.partitions": fixed_partitions(self.spark)}
         stream = move_to(side_session(self.spark, settings), stream)
         return [
             writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress/{name}")
@@ -70,11 +71,3 @@ class StreamJob(ABC):
                 apply(move_to(self.spark, store(rows)), batch)
 
         return stream.writeStream.foreachBatch(on_batch)
-
-
-def _state_partitions(spark: SparkSession) -> int:
-    """Each partition opens state stores, and one machine gains nothing from more than its cores."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    context = spark.sparkContext
-    on_one_machine = context.master.startswith("local")
-    return min(configured, context.defaultParallelism) if on_one_machine else configured

@@ -25,13 +25,16 @@ class AppendTable:
         self.columns = StructType.fromDDL(schema).names
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        if files.exists(self.spark, self._folder(batch)):
+        if self.has(batch):
             # Stateful operators upstream commit their state only if the batch is read.
             rows.write.format("noop").mode("append").save()
             return
         writer = rows.select(*self.columns).write.partitionBy(*self.partition_by)
         files.publish_once(self.spark, self._folder(batch), writer.parquet)
 
+    def has(self, batch: int) -> bool:
+        return files.exists(self.spark, self._folder(batch))
+
     def batches(self) -> list[int]:
         names = files.child_names(self.spark, self.path)
         return sorted(
@@ -89,9 +92,11 @@ class UpsertTable:
         return self._newest(only(versions) if only else versions).drop("removed")
 
     def _versions(self, before: int | None) -> DataFrame:
-        batches = [batch for batch in self.changes.batches() if before is None or batch < before]
-        first = max(filter(_is_snapshot, batches), default=BEFORE_FIRST_BATCH)
-        return self.changes.read([batch for batch in batches if batch >= first])
+        if before is None:
+            before = max(self.changes.batches(), default=BEFORE_FIRST_BATCH) + 1
+        recent = range(max(before - BATCHES_PER_SNAPSHOT, 0), before)
+        first = max(filter(_is_snapshot, recent), default=BEFORE_FIRST_BATCH)
+        return self.changes.read(list(filter(self.changes.has, range(first, before))))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         columns = self.changes.columns

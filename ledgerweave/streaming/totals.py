@@ -115,5 +115,5 @@ class DailyExtremes(StreamJob):
     def _update(self, changed: DataFrame, batch: int) -> None:
         self.totals.upsert(changed, batch)
         days = changed.agg(F.collect_set("day")).first()[0]
-        touched = self.totals.read().where(F.col("day").isin(days))
+        touched = self.totals.read(before=batch + 1).where(F.col("day").isin(days))
         self.winners.upsert(leaders(touched, DAILY_MEASURES, ["day"]), batch)

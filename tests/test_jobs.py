@@ -114,6 +114,8 @@ def test_a_refused_file_is_reported_even_if_its_bad_column_is_unused(spark, tmp_
     assert_rows(loaded.select("src"), [(1,)])
     refused = spark.read.parquet(f"{tmp_path}/out/refused_files.parquet")
     assert_rows(refused, [("bad", 1, "5\t6\t1\tx\th", "bad_fee")])
+    with pytest.raises(exports.MalformedLine, match="bad_fee in bad"):
+        exports.load_transfers(spark, f"{tmp_path}/in", f"{tmp_path}/out", strict=True)
 
 
 def test_merging_a_feed_or_updates_again_changes_nothing(spark, odd_ledger):

@@ -5,7 +5,7 @@ import pytest
 from ledgerweave.operators import communities, components, ranking, statistics, subgraphs, triangles
 from ledgerweave.operators.diameter import diameter
 from ledgerweave.operators.eccentricity import eccentricity
-from ledgerweave.operators.paths import answer_route_requests
+from ledgerweave.operators.paths import shortest_path
 from tests.comparing import assert_rows, rows_of
 from tests.ledgers import EIGHT_TRANSFERS, EIGHT_WALLETS, frame, graph_of
 
@@ -25,11 +25,6 @@ def corner(spark):
     return graph_of(spark, [*transfers, (7, 8, 0, 3)], [(id_, f"w{id_}") for id_ in range(10)])
 
 
-def route(graph, src, dst):
-    request = frame(graph.spark, "route_requests", [(1, src, dst)])
-    return answer_route_requests(graph, request).first()
-
-
 @pytest.mark.parametrize("pagerank", [ranking.pagerank_static, ranking.pagerank_dynamic])
 def test_ranks_of_an_acyclic_graph(eight, pagerank):
     expected = {
@@ -89,13 +84,13 @@ def test_sums_that_differ_only_by_rounding_tie(spark):
 
 
 def test_routes_cost_fees_not_amounts_or_hops(eight):
-    found = route(eight, "A", "F")
+    found = shortest_path(eight, "A", "F").first()
     assert (found.cost, found.path_addresses) == (0.017, ["A", "D", "F"])
     assert rows_of(diameter(eight)) == [(0.33299999999999996, 3, 8, "C", "I")]
 
 
 def test_equal_routes_and_diameters_go_to_the_smallest_ids(corner):
-    assert route(corner, "w3", "w6").path == [3, 4, 6]
+    assert shortest_path(corner, "w3", "w6").first().path == [3, 4, 6]
     assert_rows(diameter(corner), [(3.0, 2, 1, "w2", "w1")])
 
 

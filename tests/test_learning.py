@@ -74,6 +74,11 @@ def test_segments_are_tight_and_distances_exact(run):
         assert np.sum(own**2) <= 0.4 * np.sum(points**2)
 
 
+def test_fewer_wallets_than_segments_each_get_their_own(spark):
+    found = segments.segment_wallets(frame(spark, "transfers", [(1, 2, 1.0, None)]))
+    assert_rows(found.select("segment", "distance"), [(0, 0.0), (1, 0.0)])
+
+
 def test_equal_wallets_form_one_segment(spark):
     transfers = frame(spark, "transfers", [(*pair, 0.1, 0.7) for pair in ring(range(7))])
     assert_rows(segments.segment_wallets(transfers), [(id_, 0, 0.0) for id_ in range(7)])

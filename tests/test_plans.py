@@ -12,7 +12,7 @@ from ledgerweave.plans import adjacency, lookup, salting, storage
 from ledgerweave.plans.lookup import Lookup
 from ledgerweave.plans.ordered import running, top_per_group
 from ledgerweave.plans.sessions import side_session
-from ledgerweave.plans.sizes import broadcast_limit
+from ledgerweave.plans.sizes import broadcast_limit, shuffle_partitions
 from ledgerweave.queries import communities, ranks, routes, structure, tracing, wallets
 from ledgerweave.sources import files
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
@@ -64,7 +64,8 @@ def test_only_a_table_of_measured_size_is_broadcast(spark):
         assert Lookup(table, "id").fits_in_memory == fits
 
 
-def test_running_totals_split_a_busy_group(wide_spark):
+def test_running_totals_split_a_busy_group(wide_spark, monkeypatch):
+    monkeypatch.setattr("ledgerweave.plans.ordered.fixed_partitions", shuffle_partitions)
     rows, value = skewed_rows(wide_spark), F.nullif(F.xxhash64("id") % 5000, F.lit(3))
     found = running(rows, ["key"], ["id"], sums={"total": value}, maxima={"peak": value})
     so_far = Window.partitionBy("key").orderBy("id")
