@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerweave.graph import TransferGraph
 from ledgerweave.plans.sessions import side_by_side
-from ledgerweave.plans.storage import scratch_path
 from ledgerweave.sources.sinks import OutputFolder
 from ledgerweave.sources.tables import read_table
 from ledgerweave.sources.text import (
@@ -16,7 +16,6 @@ from ledgerweave.sources.text import (
     parse_transfers,
     parse_wallets,
     read_lines,
-    write_lines,
 )
 
 log = logging.getLogger(__name__)
@@ -26,11 +25,14 @@ class MalformedLine(ValueError):
     """A strict load met a transfer line that it can't read."""
 
 
-def unpack_lines(spark: SparkSession, folder: str, table: str) -> str:
-    """Restore an export that a ledger folder keeps as a table to text files; return their path."""
-    path = scratch_path(spark, table)
-    write_lines(read_table(spark, folder, table), path)
-    return path
+def restore_export(spark: SparkSession, folder: str, output: str | None, *tables: str) -> list[str]:
+    """Restore an export that a ledger folder keeps as tables of lines to text files in ``output``.
+
+    Returns the paths for a job on them: each table's files, then a folder for its results.
+    """
+    saved = OutputFolder.for_tables(spark, output, "restore_export", folder, *tables)
+    steps = [partial(saved.lines, name, read_table(spark, folder, name)) for name in tables]
+    return [*side_by_side(spark, *steps), saved.path_of("results")]
 
 
 def normalize_export(

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerweave.jobs import exports, report
-from ledgerweave.jobs.exports import unpack_lines
+from ledgerweave.jobs.exports import restore_export
 from ledgerweave.operators.statistics import wallet_totals
 from ledgerweave.plans.iteration import union_all
-from ledgerweave.plans.sessions import side_by_side
-from ledgerweave.plans.storage import scratch_path
 from ledgerweave.queries import sql_parts as sql
 from ledgerweave.queries.ranks import TOP_DYNAMIC_RANKS_SQL, TOP_STATIC_RANKS_SQL
 from ledgerweave.queries.routes import DIAMETER_SQL
@@ -20,19 +18,12 @@ from ledgerweave.queries.wallets import WALLET_EXTREMES_SQL
 from ledgerweave.sources.tables import read_table
 from ledgerweave.sources.text import parse_transfers, parse_wallets, read_lines
 
-
-def _unpack(spark: SparkSession, folder: str) -> list[str]:
-    return side_by_side(
-        spark,
-        lambda: unpack_lines(spark, folder, "wallet_lines"),
-        lambda: unpack_lines(spark, folder, "transfer_lines"),
-    )
+EXPORT_TABLES = ("wallet_lines", "transfer_lines")
 
 
 def normalize_delimiters(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Save both inputs with single tabs between their fields, and return the saved lines."""
-    output = output or scratch_path(spark, "normalize_delimiters")
-    copies = exports.normalize_export(spark, *_unpack(spark, folder), output)
+    copies = exports.normalize_export(spark, *restore_export(spark, folder, output, *EXPORT_TABLES))
     return union_all(
         read_lines(spark, path).select(F.lit(source).alias("source"), "*")
         for source, path in copies.items()
@@ -46,8 +37,7 @@ UNION ALL SELECT 'transfers', file_name, {sql.CLEAN_LINE} FROM transfer_lines"""
 
 def read_wallets(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The wallets of all good tab-separated lines; the bad ones are saved aside."""
-    path = unpack_lines(spark, folder, "wallet_lines")
-    return exports.load_wallets(spark, path, output or scratch_path(spark, "read_wallets"))
+    return exports.load_wallets(spark, *restore_export(spark, folder, output, "wallet_lines"))
 
 
 GOOD_WALLETS_SQL = f"SELECT id, address FROM ({sql.parsed_wallets('line')}) WHERE reason IS NULL"
@@ -55,7 +45,8 @@ GOOD_WALLETS_SQL = f"SELECT id, address FROM ({sql.parsed_wallets('line')}) WHER
 
 def wallet_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The wallet lines that a load refuses, each with its reason."""
-    return parse_wallets(read_lines(spark, unpack_lines(spark, folder, "wallet_lines"))).rejected()
+    path, _ = restore_export(spark, folder, None, "wallet_lines")
+    return parse_wallets(read_lines(spark, path)).rejected()
 
 
 WALLET_REJECTS_SQL = f"""
@@ -64,8 +55,7 @@ SELECT file_name, line, reason FROM ({sql.parsed_wallets("line")}) WHERE reason
 
 def read_transfers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The transfers of all files without a bad line; the refused files are saved as a list."""
-    path = unpack_lines(spark, folder, "transfer_lines")
-    return exports.load_transfers(spark, path, output or scratch_path(spark, "read_transfers"))
+    return exports.load_transfers(spark, *restore_export(spark, folder, output, "transfer_lines"))
 
 
 STRICT_TRANSFERS_SQL = f"""
@@ -75,8 +65,8 @@ QUALIFY count(reason) OVER (PARTITION BY file_name) = 0"""
 
 def transfer_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every transfer line that would fail a strict load, with its reason."""
-    lines = read_lines(spark, unpack_lines(spark, folder, "transfer_lines"))
-    return parse_transfers(lines).rejected()
+    path, _ = restore_export(spark, folder, None, "transfer_lines")
+    return parse_transfers(read_lines(spark, path)).rejected()
 
 
 TRANSFER_REJECTS_SQL = f"""
@@ -85,8 +75,7 @@ SELECT file_name, line, reason FROM ({sql.parsed_transfers("line")}) WHERE reaso
 
 def ingest_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Save the export as a graph, and return each saved vertex with its degrees and fees."""
-    output = output or scratch_path(spark, "ingest_export")
-    graph = exports.ingest_export(spark, *_unpack(spark, folder), output)
+    graph = exports.ingest_export(spark, *restore_export(spark, folder, output, *EXPORT_TABLES))
     totals = wallet_totals(graph.transfers).select("id", "in_degree", "out_degree", "fees")
     return graph.wallets.join(totals, "id", "left").fillna(0, totals.columns[1:])
 
@@ -107,8 +96,8 @@ def graph_report(spark: SparkSession, folder: str, output: str | None = None) ->
     """Run the whole report on the export, for the first route request, and return its facts."""
     requests = read_table(spark, folder, "route_requests").orderBy("request_id")
     pair = requests.select("src_address", "dst_address").first() or ()
-    output = output or scratch_path(spark, "graph_report")
-    return report.graph_report(spark, *_unpack(spark, folder), output, report.ReportSettings(*pair))
+    paths = restore_export(spark, folder, output, *EXPORT_TABLES)
+    return report.graph_report(spark, *paths, report.ReportSettings(*pair))
 
 
 REPORT_FACTS_SQL = f"""

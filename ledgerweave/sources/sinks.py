@@ -29,7 +29,7 @@ class OutputFolder:
         self, spark: SparkSession, path: str, job: str, inputs: Sequence[str], settings: object = ""
     ):
         self.spark, self.path = spark, path
-        recipe = repr((job, settings, _listing_digest(spark, inputs)))
+        recipe = repr((job, settings, _listing_digest(spark, inputs) if inputs else ()))
         stamp = STAMP_PREFIX + hashlib.sha256(recipe.encode()).hexdigest()
         present = files.child_names(spark, path)
         if not present:
@@ -44,8 +44,9 @@ class OutputFolder:
         cls, spark: SparkSession, path: str | None, job: str, folder: str, *tables: str
     ) -> OutputFolder:
         """For a job on tables of a ledger folder. Without ``path`` it is a new scratch folder."""
-        inputs = [table_path(folder, name) for name in tables]
-        return cls(spark, path or scratch_path(spark, job), job, inputs)
+        if path is None:
+            return cls(spark, scratch_path(spark, job), job, inputs=())
+        return cls(spark, path, job, [table_path(folder, name) for name in tables])
 
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -54,18 +55,19 @@ class OutputFolder:
         self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Save ``<name>.parquet`` and return a scan of it."""
-        path, reader = self.path_of(f"{name}.parquet"), self.spark.read
+        path, schema = self.path_of(f"{name}.parquet"), None
 
         def write(draft: str) -> None:
+            nonlocal schema
             rows = build()
-            reader.schema(rows.schema)
+            schema = rows.schema
             rows.write.partitionBy(*partition_by).parquet(draft)
-            if partition_by and not reader.parquet(draft).inputFiles():
+            if partition_by and not self.spark.read.schema(schema).parquet(draft).inputFiles():
                 # Without a single partition, only an empty file can tell readers the schema.
-                self.spark.createDataFrame([], rows.schema).write.mode("append").parquet(draft)
+                rows.limit(0).write.mode("append").parquet(draft)
 
         files.publish_once(self.spark, path, write)
-        return reader.parquet(path)
+        return self.spark.read.load(path, "parquet", schema)
 
     def tsv(self, name: str, rows: DataFrame) -> str:
         """Save ``<name>.tsv`` without header or quotes, null as an empty field; return its path."""

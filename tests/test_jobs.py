@@ -1,6 +1,7 @@
 """The text jobs and the command line, from files to files."""
 
 import gzip
+from inspect import signature
 from pathlib import Path
 
 import pytest
@@ -14,6 +15,7 @@ from ledgerweave.sources.tables import read_table
 from ledgerweave.sources.text import read_lines
 from tests.comparing import assert_rows, rows_of
 from tests.ledgers import EIGHT_TRANSFERS, EIGHT_WALLETS, read_rows
+from tests.runs import check_each
 
 
 @pytest.fixture
@@ -94,6 +96,20 @@ def test_results_of_other_input_are_neither_replaced_nor_reused(spark, inputs, t
     assert snapshot(tmp_path) == before
 
 
+def test_every_saving_query_can_be_rerun_on_its_output(spark, odd_ledger, tmp_path):
+    def check(query):
+        output = tmp_path / query.__name__
+        first = query(spark, odd_ledger, str(output))
+        saved = snapshot(output)
+        again = query(spark, odd_ledger, str(output))
+        assert again.dtypes == first.dtypes and snapshot(output) == saved
+        assert_rows(again, rows_of(first))
+
+    # Spark tidies the state of a stream in the background; their restarts have tests of their own.
+    queries = [one for name, one in cli.named_queries().items() if not name.startswith("stream_")]
+    check_each(spark, check, [one for one in queries if "output" in signature(one).parameters])
+
+
 def test_normalizing_keeps_whole_lines_and_is_idempotent(spark, tmp_path):
     long_field = "x" * 100_000
     (tmp_path / "a.txt").write_bytes(f" 1 \u200bA \r\n\n2\t\t{long_field}\xa0end".encode())

@@ -85,12 +85,17 @@ def test_restarts_lose_and_double_nothing(spark, tmp_path):
     check_each(spark, check, FILE_SINK_JOBS)
 
 
-def test_a_crash_between_write_and_commit_is_repaired(spark, tmp_path, crash_after_next_write):
+def test_a_crash_between_write_and_commit_is_repaired(
+    spark, tmp_path, crash_after_next_write, monkeypatch
+):
+    monkeypatch.setattr(tables, "BATCHES_PER_SNAPSHOT", 2)
+
     def check(query):
         ledger = ledger_without_feed(tmp_path / query.__name__)
         output = f"{ledger}/output"
-        deliver(ledger, "transfer_feed", FEED[:110])
-        query(spark, str(ledger), output)
+        for part in (FEED[:50], FEED[50:110]):
+            deliver(ledger, "transfer_feed", part)
+            query(spark, str(ledger), output)
         deliver(ledger, "transfer_feed", FEED[110:220])
         with crash_after_next_write(output):
             query(spark, str(ledger), output)
