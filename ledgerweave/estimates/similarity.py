@@ -28,14 +28,7 @@ def similar_wallets(
     contacts = Lookup(contacts, "id", "neighbour")
     entries = store(_bucket_entries(contacts.table, min_neighbours, hashes))
 
-    front = top_per_group(entries, ["bucket"], ["size", F.xxhash64("bucket", "id")], 2)
-    front = front.groupBy("bucket").agg(
-        F.collect_list("id").alias("ids"), F.collect_list("size").alias("sizes")
-    )
-    offers = Lookup(front.where("size(ids) = 2"), "bucket").attach(entries, how="inner")
-    offers = offers.selectExpr(
-        "id", "size", "inline(arrays_zip(ids, sizes)) AS (match_id, match_size)"
-    )
+    offers = _paired_with_smallest(entries)
     sizes_allow = F.least("size", "match_size") >= min_similarity * F.greatest("size", "match_size")
     candidates = store(offers.where((F.col("id") != F.col("match_id")) & sizes_allow).distinct())
 
@@ -49,6 +42,7 @@ def similar_wallets(
 
 
 def _bucket_entries(contacts: DataFrame, min_neighbours: int, hashes: int) -> DataFrame:
+    """``id, size, bucket`` for bands of every width and start, wrapping past the last pick."""
     picks = [F.expr(f"min_by(neighbour, xxhash64({draw}, neighbour))") for draw in range(hashes)]
     wallets = contacts.groupBy("id").agg(F.count("*").alias("size"), F.array(*picks).alias("picks"))
     bands = (
@@ -61,6 +55,14 @@ def _bucket_entries(contacts: DataFrame, min_neighbours: int, hashes: int) -> Da
     return bands.select("id", "size", bucket.alias("bucket")).distinct()
 
 
+def _paired_with_smallest(entries: DataFrame) -> DataFrame:
+    """Each entry with the two smallest wallets of its bucket, since it may be one of them."""
+    front = top_per_group(entries, ["bucket"], ["size", F.xxhash64("bucket", "id")], 2)
+    both = F.expr("collect_list(struct(id AS match_id, size AS match_size)) AS smallest")
+    shared_buckets = Lookup(front.groupBy("bucket").agg(both).where("size(smallest) = 2"), "bucket")
+    return shared_buckets.attach(entries, how="inner").select("id", "size", F.inline("smallest"))
+
+
 def _shared_neighbours(candidates: DataFrame, contacts: Lookup) -> DataFrame:
     """Counted by joins, since a hub's neighbours fit in no row; its few candidates do."""
     lists = Lookup(candidates.groupBy("id").agg(F.collect_list("match_id").alias("matches")), "id")
