@@ -7,9 +7,6 @@ true size and read only the columns they need, which suits tables as large as th
 
 from __future__ import annotations
 
-import atexit
-import shutil
-import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator
@@ -34,12 +31,16 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's own folder below ``spark.checkpoint.dir``."""
+    """This application's own folder below ``spark.checkpoint.dir``.
+
+    Where that is unset, a folder in the SQL warehouse stands in, which executors share too.
+    """
     context = spark.sparkContext
     with _choosing_folder:
         configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
         if current is None or (configured and _plain_path(configured) not in current):
-            context.setCheckpointDir(configured or _single_machine_folder(context.master))
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            context.setCheckpointDir(configured or f"{warehouse}/_checkpoints")
         return context.getCheckpointDir()
 
 
@@ -47,14 +48,6 @@ def _plain_path(folder: str) -> str:
     return normpath(urlparse(folder).path).lstrip("./")
 
 
-def _single_machine_folder(master: str) -> str:
-    if not master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    folder = tempfile.mkdtemp(prefix="ledgerweave-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{_scope_folder.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
@@ -73,10 +66,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[str]:
 
 def store(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a scratch table and return a scan of that table."""
-    spark = frame.sparkSession
+    return _store_at(scratch_path(frame.sparkSession, "table"), frame)
+
+
+def store_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``store`` what ``compute`` returns, and remove every table that it stored on the way."""
     path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        return _store_at(path, compute(), spark)
+
+
+def _store_at(path: str, frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
