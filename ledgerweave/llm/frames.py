@@ -43,7 +43,11 @@ def work_session(spark: SparkSession) -> SparkSession:
 
 
 def slices(cells: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
-    """Runs of whole cells with about ``size`` bytes or list items, to bound working memory."""
+    """Runs of whole cells with about ``size`` bytes or list items, to bound working memory.
+
+    Structs are measured by their first field.
+    """
+    cells = cells.field(0) if pa.types.is_struct(cells.type) else cells
     length = pc.list_value_length if pa.types.is_list(cells.type) else pc.binary_length
     begins = offsets_of(length(cells).fill_null(0).to_numpy())[:-1]
     return (slice(*bounds) for bounds in pairwise(run_offsets(begins // size).tolist()))
@@ -75,6 +79,21 @@ def flat_map(
     return map_partitions(frame, schema, lambda batches: chain.from_iterable(map(compute, batches)))
 
 
+def map_rows(
+    frame: DataFrame, schema: str, compute: Callable[[dict], Iterable[tuple]]
+) -> DataFrame:
+    """``flat_map`` for a function of one row. Few rows at a time exist as Python objects."""
+
+    def run(batch: pa.RecordBatch) -> Iterator[Columns]:
+        step = max(1, len(batch) * SLICE_SIZE // max(batch.nbytes, 1))
+        for start in range(0, len(batch), step):
+            rows = batch[start : start + step].to_pylist()
+            if results := list(chain.from_iterable(map(compute, rows))):
+                yield list(zip(*results))
+
+    return flat_map(frame, schema, run)
+
+
 def map_groups(
     frame: DataFrame, key: str, schema: str, compute: Callable[[Any, Batches], Iterable[Columns]]
 ) -> DataFrame:
@@ -112,10 +131,14 @@ def annotate(
     schema: str,
     compute: Callable[[pa.Array], Columns],
     slice_size: int = SLICE_SIZE,
+    without: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the columns that ``compute`` derives from slices of ``source``, without a shuffle."""
+    """Add the columns that ``compute`` derives from slices of ``source``, with no shuffle.
+
+    The other columns travel through the task, except those named in ``without``.
+    """
     added = T.StructType.fromDDL(schema)
-    frame, carried = set_aside(rows, [source.alias("source")], added.names)
+    frame, carried = set_aside(rows, [source.alias("source")], [*without, *added.names])
     make, names = batch_maker(added), [*carried, *added.names]
 
     def run(batches: Batches) -> Batches:

@@ -92,7 +92,7 @@ def _encode(rows: DataFrame, frequent: Broadcast, unigrams: Broadcast) -> DataFr
 
     sums = "known long, log_counts double, backoffs long"
     schema = f"n_tokens long, ids binary, rare array<long>, {sums}"
-    encoded = annotate(rows, F.col("text"), schema, encode).drop("text")
+    encoded = annotate(rows, F.col("text"), schema, encode, without=["text"])
     return encoded.withColumn("row", F.monotonically_increasing_id())
 
 
@@ -163,6 +163,7 @@ def _by_trie(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[NgramTrie, Ite
     parts = chain.from_iterable(map(runs, batches))
     for holds_images, group in groupby(parts, lambda part: part["image"][0].is_valid):
         if holds_images:
-            trie = NgramTrie.mapped(next(group)["image"][0].as_buffer())
+            *_, last = group
+            trie = NgramTrie.mapped(last["image"][-1].as_buffer())
         else:
             yield trie, group

@@ -60,7 +60,7 @@ def train_ngram_model(
     documents: DataFrame,
     vocabulary_size: int = 1_000_000,
     min_count: int = 2,
-    discount: float = 0.75,
+    discount: float = 1.5,
     tokens_per_shard: int = 2_000_000,
     text: str = "text",
 ) -> NgramModel:

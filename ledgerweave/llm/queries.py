@@ -8,6 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerweave.llm.decontamination import find_contamination
+from ledgerweave.llm.extraction import deduce_templates, extract_main_text
+from ledgerweave.llm.line_dedup import remove_shared_blocks
+from ledgerweave.llm.minhash import MinHash
+from ledgerweave.llm.near_duplicates import near_duplicate_groups
 from ledgerweave.llm.ngram_scoring import score_texts
 from ledgerweave.llm.ngram_training import train_ngram_model
 from ledgerweave.llm.pieces import encode_pieces
@@ -105,6 +110,18 @@ FROM parts LEFT JOIN covered USING (doc_id)
 """
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the blocks of lines that earlier ones have, and what was removed."""
+    return remove_shared_blocks(_texts(spark, folder))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page's article as plain text."""
+    pages = read_corpus_table(spark, folder, "pages").select("page_id", "url", "html")
+    extracted = extract_main_text(pages, deduce_templates(pages))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of being labelled good, and the prediction that follows."""
     documents, held_out = _texts(spark, folder), in_fold(*QUALITY_FOLD)
@@ -114,7 +131,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
-def piece_encodings(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+def piece_encodings(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Every document's piece ids, and whether they match the original library and decode back."""
     return encode_pieces(_texts(spark, folder), default_piece_model(tokenizer_dir)).drop("text")
 
@@ -137,3 +156,16 @@ def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = N
         (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
         longest_prefix_within(TOKEN_LIMIT).alias("chars_within_limit"),
     )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group by four-word shingles, and whether it is the one to keep."""
+    groups = near_duplicate_groups(_texts(spark, folder), MinHash(shingle_words=4))
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    return groups.select("doc_id", "n_shingles", "component_id", kept)
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, whether it holds passages of the benchmark, which ones and where."""
+    benchmark = read_corpus_table(spark, folder, "benchmark")
+    return find_contamination(_texts(spark, folder), benchmark).drop("text")

@@ -26,7 +26,8 @@ RESULT = "score double, offending array<struct<start long, end long, score doubl
 SIGNIFICANT = 10.83
 MOST_TERMS = 100_000
 
-START_BIAS, START_LEAK, START_WEIGHT = -9.0, -4.0, 5.0
+# Log-odds before any evidence: of a sentence with one candidate, of one with none, of the leak.
+PRIOR_TERM, PRIOR_BIAS, PRIOR_LEAK = -2.0, -11.0, -4.0
 STEP_SIZE = 0.2
 
 
@@ -53,21 +54,21 @@ def train_toxicity_model(
     label: str = "toxic",
     max_examples: int = 20_000,
     max_bytes: int = 64 << 20,
-    steps: int = 300,
-    sparsity: float = 0.2,
+    steps: int = 150,
+    shrinkage: float = 0.1,
     id_column: str = "doc_id",
     text: str = "text",
 ) -> ToxicityModel:
     """Fit the sentence model to document labels, on a bounded sample of labelled documents.
 
     ``max_examples`` and ``max_bytes`` bound the sample; see ``labelled_sample`` for null, repeated
-    and conflicting labels. ``sparsity`` is the L1 penalty on the weights, which are never negative,
-    so kind words can't hide an insult. Without toxic examples, all scores are close to 0.
+    and conflicting labels. ``shrinkage`` pulls all values towards their priors. Weights are never
+    negative, so kind words can't hide an insult. Without toxic examples, scores are close to 0.
     """
     strings, targets = labelled_sample(
         documents, labels, label, max_examples, max_bytes, id_column, text
     )
-    return _fit(strings, targets, steps, sparsity)
+    return _fit(strings, targets, steps, shrinkage)
 
 
 def score_toxicity(
@@ -125,24 +126,29 @@ def _locate(texts: Texts, sentences: Spans, scores: np.ndarray, threshold: float
     return to_lists(spans, np.searchsorted(found, sentences.offsets))
 
 
-def _fit(strings: pa.Array, targets: np.ndarray, steps: int, sparsity: float) -> ToxicityModel:
-    """Maximise the penalised likelihood of the document labels with Adam."""
+def _fit(strings: pa.Array, targets: np.ndarray, steps: int, shrinkage: float) -> ToxicityModel:
+    """Maximise the penalised likelihood of the document labels with Adam.
+
+    A term's value is its weight plus the bias. Shrinking the weights themselves would raise the
+    bias to make up for it, and with it the score of every long text.
+    """
     terms = _candidate_terms(strings, targets)
-    values = np.array([*[START_WEIGHT] * len(terms), START_BIAS, START_LEAK])
+    priors = np.array([*[PRIOR_TERM] * len(terms), PRIOR_BIAS, PRIOR_LEAK])
     bags = _training_bags(strings, pd.Index(terms))
     owners = owners_of(bags.offsets)
-    drift, scale = np.zeros((2, len(values)))
+    values, drift, scale = priors.copy(), 0, 0
     for step in range(1, steps + 1):
-        logits, hazards = _noisy_or(bags, values[:-2], *values[-2:])
+        bias, leak = values[-2:]
+        logits, hazards = _noisy_or(bags, values[:-2] - bias, bias, leak)
         by_hazard = np.where(targets, np.exp(-hazards) / np.expm1(-hazards), 1)
         by_logit = by_hazard[owners] * _sigmoid(logits)
-        by_weight = np.bincount(bags.terms, by_logit[bags.sentences], len(terms)) + sparsity
-        slope = np.append(by_weight, [0, by_hazard.sum() * _sigmoid(values[-1])])
+        by_term = np.bincount(bags.terms, by_logit[bags.sentences], len(terms))
+        by_others = [by_logit.sum() - by_term.sum(), by_hazard.sum() * _sigmoid(leak)]
+        slope = np.append(by_term, by_others) + shrinkage * (values - priors)
         drift, scale = 0.9 * drift + 0.1 * slope, 0.99 * scale + 0.01 * slope**2
         values -= STEP_SIZE * drift / (1 - 0.9**step) / np.sqrt(scale / (1 - 0.99**step) + 1e-12)
-        values[:-2] = np.maximum(values[:-2], 0)
-    used = np.flatnonzero(values[:-2])
-    return ToxicityModel(terms[used], values[used], *values[-2:].tolist())
+    bias, leak = values[-2:].tolist()
+    return ToxicityModel(terms, np.maximum(values[:-2] - bias, 0), bias, leak)
 
 
 def _training_bags(strings: pa.Array, known: pd.Index) -> _Bags:
