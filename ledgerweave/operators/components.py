@@ -11,7 +11,7 @@ from ledgerweave.functions.values import asset_name
 from ledgerweave.graph import TransferGraph, both_ways, neighbour_counts, undirected_links
 from ledgerweave.plans.iteration import union_all
 from ledgerweave.plans.lookup import Lookup
-from ledgerweave.plans.storage import cuts_for_self_joins, store, store_counted
+from ledgerweave.plans.storage import cuts_for_self_joins, discard, store, store_counted
 
 DEFAULT_HUB_NEIGHBOURS = 50
 EXTRA_JUMPS_PER_BROADCAST = 6
@@ -29,7 +29,10 @@ def merged_ids(edges: DataFrame, by: Sequence[str] = ()) -> Lookup:
     while remaining or not passes:
         parents = links.groupBy(*by, F.col("dst").alias("id")).agg(F.min("src").alias("component"))
         passes.append(_tree_roots(parents, by))
-        links, remaining = store_counted(undirected_links(relabel_ends(passes[-1], links), by))
+        spent = links
+        links, remaining = store_counted(undirected_links(relabel_ends(passes[-1], spent), by))
+        discard(spent)
+    discard(links)
 
     merged = passes.pop()
     for earlier in reversed(passes):
@@ -49,7 +52,8 @@ def _tree_roots(parents: DataFrame, by: Sequence[str] = ()) -> Lookup:
         jumped = rows.selectExpr(
             *by, "id", "coalesce(further, component) AS component", "further IS NOT NULL AS moved"
         )
-        pointers = Lookup(jumped, *by, "id", count_if="moved", cut=cut)
+        spent, pointers = pointers, Lookup(jumped, *by, "id", count_if="moved", cut=cut)
+        spent.discard()
         if not pointers.counted:
             return pointers
 

@@ -12,7 +12,7 @@ from ledgerweave.plans.adjacency import Adjacency
 from ledgerweave.plans.iteration import spread_minimum, union_all
 from ledgerweave.plans.lookup import Lookup
 from ledgerweave.plans.sessions import side_by_side
-from ledgerweave.plans.storage import checkpoint, measured, store, store_counted
+from ledgerweave.plans.storage import checkpoint, discard, measured, store, store_counted
 
 
 def crossroads(links: DataFrame) -> DataFrame:
@@ -22,9 +22,9 @@ def crossroads(links: DataFrame) -> DataFrame:
 
 
 def spread_both_ways(adjacency: Adjacency, seeds: DataFrame, offer: str) -> DataFrame:
-    """``id, ahead, behind``: ``spread_minimum`` with and against the links of ``both_ways``."""
+    """``spread_minimum`` with and against the links of ``both_ways``, as ``ahead, behind``."""
     found = spread_minimum(adjacency, in_both_directions(seeds), offer)
-    return found.groupBy("id").agg(
+    return found.groupBy(*seeds.drop("best").columns).agg(
         F.expr("min(best) FILTER (WHERE forward) AS ahead"),
         F.expr("min(best) FILTER (WHERE NOT forward) AS behind"),
     )
@@ -54,7 +54,9 @@ def strong_components(graph: TransferGraph) -> DataFrame:
 
         agreeing = marks.attach_to_each(links, how="inner").where("src_mark = dst_mark")
         undecided = agreeing.where("src_mark.ahead != src_mark.behind")
-        links, remaining = store_counted(undecided.select("src", "dst"))
+        spent, (links, remaining) = links, store_counted(undecided.select("src", "dst"))
+        discard(spent)
+    discard(links)
 
     members = union_all(settled)
     groups = members.groupBy("pivot").agg(

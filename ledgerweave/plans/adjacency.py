@@ -5,16 +5,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerweave.plans.salting import Salting
 from ledgerweave.plans.sessions import move_to, side_session
-from ledgerweave.plans.sizes import broadcast_limit, total_bytes
-from ledgerweave.plans.storage import measured, store
+from ledgerweave.plans.sizes import WORD_BYTES, broadcast_limit, shuffle_partitions, total_bytes
+from ledgerweave.plans.storage import discard, measured, store
 
 FEWEST_ROWS_PER_TASK = 20_000
-MOST_ROWS_PER_TASK = 4_000_000
+MOST_BYTES_PER_TASK = 128 << 20
 SMALLEST_HUB = 100_000
 
 # A loop plans the same simple query again and again; these make that cheaper.
@@ -49,9 +49,13 @@ class Adjacency:
         self, edges: DataFrame, by: Sequence[str] = (), weight: int = 1, crowded: bool = False
     ):
         self._caller = caller = edges.sparkSession
-        edges, size = measured(store, edges, rows=F.count("*"), bytes=total_bytes(edges))
+        sizes = {"rows": F.count("*"), "bytes": total_bytes(edges)}
+        if weight > 1:
+            sizes["receivers"] = F.approx_count_distinct("dst", 0.2)
+        edges, size = measured(store, edges, **sizes)
+        self._stored = edges
         self.fits_in_memory: bool = size["bytes"] <= broadcast_limit(caller)
-        partitions = _partitions(size["rows"] * weight, caller.sparkContext.defaultParallelism)
+        partitions = _partitions(caller, size, weight)
 
         adaptive = crowded and not self.fits_in_memory
         fixed = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": partitions}
@@ -79,6 +83,7 @@ class Adjacency:
 
     def __exit__(self, *_) -> None:
         self.edges.unpersist()
+        discard(self._stored)
 
     def enter(self, frame: DataFrame) -> DataFrame:
         """Bring a table of the caller into the loop, which runs under its own settings."""
@@ -119,6 +124,16 @@ class Adjacency:
         self.edges = self._salting.scatter(self.edges, sender, F.xxhash64(*self.edges.columns))
 
 
-def _partitions(rows: int, cores: int) -> int:
-    worth_a_task = min(cores, math.ceil(rows / FEWEST_ROWS_PER_TASK))
-    return max(2, worth_a_task, math.ceil(rows / MOST_ROWS_PER_TASK))
+def _partitions(spark: SparkSession, size: dict[str, int], weight: int) -> int:
+    """Enough to keep the cores busy, for the measured edges, and for one state row per receiver.
+
+    The state's size is only an estimate, so it never asks for more than the session's setting.
+    """
+    messages = size["rows"] * weight / FEWEST_ROWS_PER_TASK
+    state = size.get("receivers", 0) * weight * WORD_BYTES / MOST_BYTES_PER_TASK
+    wanted = max(
+        min(messages, spark.sparkContext.defaultParallelism),
+        size["bytes"] / MOST_BYTES_PER_TASK,
+        min(state, shuffle_partitions(spark)),
+    )
+    return max(2, math.ceil(wanted))

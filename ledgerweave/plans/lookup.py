@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerweave.plans.salting import Salting
 from ledgerweave.plans.sizes import broadcast_limit, shuffle_partitions, total_bytes
-from ledgerweave.plans.storage import Cut, checkpoint, measured
+from ledgerweave.plans.storage import Cut, checkpoint, discard, measured
 
 # The sample only decides which keys are split; every row is joined either way.
 BUSY_KEY_SAMPLE = 0.01
@@ -31,12 +31,17 @@ class Lookup:
     ):
         counted = F.count_if(count_if) if count_if else F.count("*")
         table, size = measured(cut, frame, counted=counted, bytes=total_bytes(frame))
+        self._saved = table
         self.table: DataFrame = table.drop(count_if) if count_if else table
         self.keys = list(keys)
         self.values = [name for name in self.table.columns if name not in keys]
         self.counted: int = size["counted"]
         self.fits_in_memory: bool = size["bytes"] <= broadcast_limit(frame.sparkSession)
 
+    def discard(self) -> None:
+        """Free a stored table after its last use. Spark itself removes spent checkpoints."""
+        discard(self._saved)
+
     @property
     def plain(self) -> DataFrame:
         """The table for an ordinary join to rows that can't have busy keys."""
@@ -48,7 +53,8 @@ class Lookup:
         """Join the table to ``rows``, whose columns ``on`` hold its keys.
 
         ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Keywords choose and name
-        the added columns, as in ``payer_address="address"``; without them all are added.
+        the added columns, as in ``payer_address="address"``; without them all are added. To find
+        busy keys a large table reads ``rows`` once more, so store rows that are costly to compute.
         """
         on = [on] if isinstance(on, str) else list(on or self.keys)
         values = renamed or dict(zip(self.values, self.values))

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from itertools import cycle
 from posixpath import normpath
 from typing import Any
 from urllib.parse import urlparse
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ Cut = Callable[[DataFrame], DataFrame]
 
 _choosing_folder = threading.Lock()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -69,6 +71,16 @@ def store(frame: DataFrame) -> DataFrame:
     return _store_at(scratch_path(frame.sparkSession, "table"), frame)
 
 
+def store_each(frames: Iterable[DataFrame]) -> DataFrame:
+    """``store`` one or more frames as one table, finishing each before the next is asked for."""
+    frames = iter(frames)
+    first = store(next(frames))
+    path = _scratch_tables[first]
+    for frame in frames:
+        frame.write.mode("append").parquet(path)
+    return first.sparkSession.read.schema(first.schema).parquet(path)
+
+
 def store_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """``store`` what ``compute`` returns, and remove every table that it stored on the way."""
     path = scratch_path(spark, "table")
@@ -78,7 +90,16 @@ def store_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> Data
 
 def _store_at(path: str, frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     frame.write.parquet(path)
-    return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
+    table = (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
+    _scratch_tables[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``store`` returned and no plan needs any more. Others are left alone."""
+    for table in tables:
+        if path := _scratch_tables.pop(table, None):
+            files.remove_own(table.sparkSession, path)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

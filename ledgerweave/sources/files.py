@@ -8,6 +8,8 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+PUBLISHED = "_PUBLISHED"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -34,20 +36,51 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
-def publish_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
-    """Make ``path`` appear complete or not at all, and leave it alone if it is there already.
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names the absolute form of ``path`` has below the root of its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).depth()
+
+
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether ``publish_once`` got to its end. A single file appears whole on any store."""
+    system, location = _locate(spark, path)
+    return system.isFile(location) or exists(spark, f"{path}/{PUBLISHED}")
+
 
-    ``write`` fills a hidden sibling, which is then renamed. Spark's readers skip hidden names,
-    so whatever a stopped run leaves behind is never read.
+def publish_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> bool:
+    """Build ``path`` unless it is there and complete; return whether this call built it.
+
+    ``write`` fills a hidden sibling, which is then renamed. Object stores rename file by file, so
+    a folder counts only once a marker has been added after the rename. One without it is kept
+    under a hidden name and built again. Spark's readers skip hidden names.
     """
+    if is_published(spark, path):
+        return False
     system, target = _locate(spark, path)
-    if system.exists(target):
-        return
-    with temporary_folder(spark, target.getParent().toString()) as staging:
-        draft = f"{staging}/draft"
-        write(draft)
-        if not system.exists(target) and not system.rename(_locate(spark, draft)[1], target):
-            raise OSError(f"could not rename {draft} to {path}")
+    parent = target.getParent().toString()
+    with temporary_folder(spark, parent) as staging:
+        write(f"{staging}/draft")
+        if is_published(spark, path):
+            return False
+        if system.exists(target):
+            _rename(spark, path, f"{parent}/_incomplete-{uuid.uuid4().hex}")
+        _rename(spark, f"{staging}/draft", path)
+        if not system.isFile(target):
+            create_text(spark, f"{path}/{PUBLISHED}", "")
+    return True
+
+
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    system, location = _locate(spark, old)
+    if not system.rename(location, _locate(spark, new)[1]):
+        raise OSError(f"could not rename {old} to {new}")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this very run has made."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
 
 
 @contextmanager
@@ -59,4 +92,4 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        system.delete(location, True)
+        remove_own(spark, path)

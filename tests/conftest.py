@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
@@ -45,13 +46,18 @@ def large_data_spark(spark):
 
 
 @pytest.fixture(scope="session")
-def small_ledger() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_dir() -> str:
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR names no sample data")
 
 
 @pytest.fixture(scope="session")
-def medium_ledger() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_ledger(data_dir) -> str:
+    return os.path.join(data_dir, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_ledger(data_dir) -> str:
+    return os.path.join(data_dir, "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -77,11 +83,14 @@ def all_runs(request):
     runs = {}
     with ThreadPoolExecutor(os.cpu_count()) as pool:
         for query, ledger in dict.fromkeys(cases):
-            inputs = map(request.getfixturevalue, (SESSION_FOR_LEDGER[ledger], ledger))
-            runs[query, ledger] = pool.submit(make, query, *inputs)
+            with suppress(pytest.skip.Exception):
+                inputs = map(request.getfixturevalue, (SESSION_FOR_LEDGER[ledger], ledger))
+                runs[query, ledger] = pool.submit(make, query, *inputs)
     return runs
 
 
 @pytest.fixture
 def run(request, all_runs) -> Run:
+    _, ledger = request.param
+    request.getfixturevalue(ledger)
     return all_runs[request.param].result()

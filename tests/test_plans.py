@@ -81,7 +81,7 @@ def test_top_lists_are_cut_before_the_shuffle(spark, capsys):
 
 def test_a_hub_is_spread_over_the_partitions(wide_spark, monkeypatch):
     monkeypatch.setattr(adjacency, "SMALLEST_HUB", 1)
-    monkeypatch.setattr(adjacency, "MOST_ROWS_PER_TASK", ROWS // 12)
+    monkeypatch.setattr(adjacency, "MOST_BYTES_PER_TASK", 16 * ROWS // 12)
     with adjacency.Adjacency(skewed_rows(wide_spark).toDF("dst", "src")) as edges:
         followed = edges.follow(edges.enter(wide_spark.range(1001)))
         assert followed.count() == ROWS and largest_task_share(followed) < 0.25
@@ -138,10 +138,35 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
     assert not file.exists()
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_without_a_checkpoint_folder_the_warehouse_stands_in():
+    chosen = [None]
+    context = SimpleNamespace(getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    spark = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:/store"})
+    assert storage.shared_folder(spark) == "hdfs:/store/_checkpoints"
+
+
+def test_loops_free_the_tables_they_are_done_with(spark, odd_ledger):
+    with storage.scratch_scope(spark) as folder:
+        for query in (structure.connected_components, ranks.pagerank_static, routes.diameter):
+            assert query(spark, odd_ledger).collect()
+        assert files.child_names(spark, folder) == []
+
+
+def test_a_guessed_state_size_cannot_ask_for_endless_partitions(spark):
+    size = {"rows": 10**10, "bytes": 16 * 10**10, "receivers": 10**9}
+    assert adjacency._partitions(spark, size, weight=4_000) == 1_193
+    wide = side_session(spark, {"spark.sql.shuffle.partitions": 20_000})
+    assert adjacency._partitions(wide, size, weight=4_000) == 20_000
+
+
+def test_a_half_renamed_folder_is_kept_aside_and_built_again(spark, tmp_path):
+    (tmp_path / "result").mkdir()
+    (tmp_path / "result" / "part-0").write_text("half")
+    for builds in (True, False):
+        write = spark.range(5).write.parquet
+        assert files.publish_once(spark, f"{tmp_path}/result", write) == builds
+    assert spark.read.parquet(f"{tmp_path}/result").count() == 5
+    assert [path.read_text() for path in tmp_path.glob("_incomplete-*/*")] == ["half"]
 
 
 def test_a_failed_write_publishes_nothing(spark, tmp_path):
