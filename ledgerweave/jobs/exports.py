@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerweave.graph import TransferGraph
 from ledgerweave.plans.sessions import side_by_side
+from ledgerweave.plans.storage import scratch_scope
 from ledgerweave.sources.sinks import OutputFolder
 from ledgerweave.sources.tables import read_table
 from ledgerweave.sources.text import (
+    ParsedLines,
     normalize_delimiters,
     parse_transfers,
     parse_wallets,
@@ -94,19 +97,27 @@ def ingest_into(
     With ``strict``, a bad transfer line raises ``MalformedLine`` before any edge is saved.
     """
     spark = output.spark
-    wallets = parse_wallets(read_lines(spark, wallets_path), any_white_space=True)
-    transfers = parse_transfers(read_lines(spark, transfers_path), any_white_space=True)
-    _, bad_transfers = side_by_side(
-        spark,
-        lambda: output.table("wallet_rejects", wallets.rejected),
-        lambda: output.table("transfer_rejects", transfers.rejected),
-    )
-    if strict:
-        _fail_on_any(bad_transfers)
 
-    edges = output.table("transfers", transfers.accepted)
-    vertices = TransferGraph(wallets.accepted(), edges).vertices.select("id", "address")
-    return TransferGraph(output.table("wallets", lambda: vertices), edges)
+    def parsed(parse: Callable[..., ParsedLines], path: str, table: str) -> ParsedLines:
+        lines = parse(read_lines(spark, path), any_white_space=True)
+        return lines if output.has_table(table) else lines.stored()
+
+    def save_wallet_rejects() -> DataFrame:
+        wallets = parsed(parse_wallets, wallets_path, "wallets")
+        output.table("wallet_rejects", wallets.rejected)
+        return wallets.accepted()
+
+    def save_transfers() -> DataFrame:
+        transfers = parsed(parse_transfers, transfers_path, "transfers")
+        bad_lines = output.table("transfer_rejects", transfers.rejected)
+        if strict:
+            _fail_on_any(bad_lines)
+        return output.table("transfers", transfers.accepted)
+
+    with scratch_scope(spark):
+        listed, edges = side_by_side(spark, save_wallet_rejects, save_transfers)
+        vertices = TransferGraph(listed, edges).vertices.select("id", "address")
+        return TransferGraph(output.table("wallets", lambda: vertices), edges)
 
 
 def _fail_on_any(bad_lines: DataFrame) -> None:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import copy
 import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerweave.plans.storage import scratch_path
+from ledgerweave.plans.storage import scratch_path, scratch_scope
 from ledgerweave.sources import files
 from ledgerweave.sources.tables import table_path
 from ledgerweave.sources.text import write_lines
@@ -28,40 +29,62 @@ class OutputFolder:
     def __init__(
         self, spark: SparkSession, path: str, job: str, inputs: Sequence[str], settings: object = ""
     ):
-        self.spark, self.path = spark, path
-        recipe = repr((job, settings, _listing_digest(spark, inputs) if inputs else ()))
-        stamp = STAMP_PREFIX + hashlib.sha256(recipe.encode()).hexdigest()
-        present = files.child_names(spark, path)
+        self.spark = spark
+        self._recipe = repr((job, settings, _listing_digest(spark, inputs) if inputs else ()))
+        self._claim(path)
+
+    def _claim(self, path: str) -> None:
+        self.path = path
+        stamp = STAMP_PREFIX + hashlib.sha256(self._recipe.encode()).hexdigest()
+        present = files.child_names(self.spark, path)
         if not present:
-            files.create_text(spark, self.path_of(stamp), f"{recipe}\n")
+            files.create_text(self.spark, self.path_of(stamp), f"{self._recipe}\n")
         elif stamp not in present:
             raise FileExistsError(
                 f"{path} holds the results of another job, input or setting; choose a new folder"
             )
 
+    def or_at(self, path: str | None) -> OutputFolder:
+        """A further folder of the same job, under the same rules; without a path, this one."""
+        if path is None:
+            return self
+        further = copy.copy(self)
+        further._claim(path)
+        return further
+
     @classmethod
     def for_tables(
-        cls, spark: SparkSession, path: str | None, job: str, folder: str, *tables: str
+        cls,
+        spark: SparkSession,
+        path: str | None,
+        job: str,
+        folder: str,
+        *tables: str,
+        settings: object = "",
     ) -> OutputFolder:
         """For a job on tables of a ledger folder. Without ``path`` it is a new scratch folder."""
         if path is None:
             return cls(spark, scratch_path(spark, job), job, inputs=())
-        return cls(spark, path, job, [table_path(folder, name) for name in tables])
+        return cls(spark, path, job, [table_path(folder, name) for name in tables], settings)
 
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def has_table(self, name: str) -> bool:
+        return files.is_published(self.spark, table_path(self.path, name))
+
     def table(
         self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Save ``<name>.parquet`` and return a scan of it."""
-        path, schema = self.path_of(f"{name}.parquet"), None
+        """Save ``<name>.parquet`` and return a scan of it. What ``build`` stores is freed."""
+        path, schema = table_path(self.path, name), None
 
         def write(draft: str) -> None:
             nonlocal schema
-            rows = build()
-            schema = rows.schema
-            rows.write.partitionBy(*partition_by).parquet(draft)
+            with scratch_scope(self.spark):
+                rows = build()
+                schema = rows.schema
+                rows.write.partitionBy(*partition_by).parquet(draft)
             if partition_by and not self.spark.read.schema(schema).parquet(draft).inputFiles():
                 # Without a single partition, only an empty file can tell readers the schema.
                 rows.limit(0).write.mode("append").parquet(draft)

@@ -2,38 +2,67 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerweave.functions.fields import as_finite, as_long, field, single_tabs
 from ledgerweave.plans.lookup import Lookup
+from ledgerweave.plans.sizes import fixed_partitions
+from ledgerweave.plans.storage import store
+from ledgerweave.sources import files
 
-BYTE_ORDER_MARK = "\ufeff"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of a UTF-8 file, folder or pattern, blank ones too, with its file's name.
+    """Every line of a UTF-8 file, folder tree or pattern, blank ones too, with its file's name.
 
-    In a folder made by ``write_lines``, lines keep the name of the file they first came from.
+    The name is the file's path below the folder, or below the last folder before any wildcard. In
+    a folder made by ``write_lines``, lines keep the name of the file they first came from.
     """
-    text = spark.read.text(path)
-    if "file_name" in text.columns:
+    if any(name.startswith("file_name=") for name in files.child_names(spark, path)):
         text = spark.read.schema("value string, file_name string").text(path)
         name = F.coalesce("file_name", F.lit(""))
     else:
-        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+        text = spark.read.text(path, recursiveFileLookup=True)
+        name = _path_below(files.depth(spark, re.sub(r"[^/]*[*?\[{].*", "", path) or "."))
     return text.select(name.alias("file_name"), F.col("value").alias("line"))
 
 
+def _path_below(depth: int) -> Column:
+    """A row's file without its first ``depth`` folders; the base name always stays."""
+    leading = rf"^[^:/]+:(?://[^/]*)?(?:/[^/]+){{0,{depth}}}/"
+    rest = F.regexp_replace("_metadata.file_path", leading, "")
+    return F.url_decode(F.replace(rest, F.lit("+"), F.lit("%2B")))
+
+
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write lines as text, with one folder of parts per file name, so large files stay parallel."""
-    # Readers drop a byte order mark at the start of a part, so such lines go last.
-    in_order = lines.sortWithinPartitions("file_name", F.col("line").startswith(BYTE_ORDER_MARK))
-    in_order.select("line", "file_name").write.partitionBy("file_name").text(path)
+    marked, seen = F.startswith("line", F.lit(BYTE_ORDER_MARK)).eqNullSafe(True), Observation()
+    _append_lines(lines.observe(seen, F.count_if(marked).alias("marked")).where(~marked), path)
+    if seen.get["marked"]:
+        _append_lines(_with_spare_marks(lines.where(marked)), path)
+
+
+def _append_lines(lines: DataFrame, path: str) -> None:
+    writer = lines.select("line", "file_name").write.option("maxRecordsPerFile", 0)
+    writer.mode("append").partitionBy("file_name").text(path)
+
+
+def _with_spare_marks(lines: DataFrame) -> DataFrame:
+    """Readers drop a byte order mark at the start of a part, so each part gets one to lose."""
+    parts = fixed_partitions(lines.sparkSession)
+    dealt = lines.withColumn("part", F.pmod(F.hash("line"), F.lit(parts)))
+    place = F.row_number().over(Window.partitionBy("part", "file_name").orderBy("line"))
+    in_order = dealt.repartitionById(parts, "part").withColumn("place", place)
+    spare = F.when(F.col("place") == 1, BYTE_ORDER_MARK).otherwise("")
+    in_order = in_order.withColumn("line", F.concat(spare, "line"))
+    return in_order.sortWithinPartitions("file_name", "place")
 
 
 def normalize_delimiters(lines: DataFrame) -> DataFrame:
@@ -47,6 +76,11 @@ class ParsedLines:
 
     lines: DataFrame
 
+    def stored(self) -> ParsedLines:
+        """Parse once into a scratch table, in which only bad lines keep their text."""
+        text_if_bad = F.when(F.isnotnull("reason"), F.col("line"))
+        return ParsedLines(store(self.lines.withColumn("line", text_if_bad)))
+
     def accepted(self) -> DataFrame:
         """The fields of every good line."""
         return self.lines.where("reason IS NULL").drop("file_name", "line", "reason")
