@@ -8,134 +8,192 @@ pair has no route through the pivot's strong component, and is measured in the g
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from contextlib import ExitStack, suppress
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerweave.functions.values import TIE_TOLERANCE, ties_with
-from ledgerweave.graph import TransferGraph, both_ways
-from ledgerweave.operators.eccentricity import pair_distances
+from ledgerweave.graph import TransferGraph, both_ways, stacked
+from ledgerweave.operators.eccentricity import PairSearch
 from ledgerweave.operators.paths import priced_links
 from ledgerweave.operators.strong_components import crossroads, spread_both_ways
 from ledgerweave.plans.adjacency import Adjacency
 from ledgerweave.plans.iteration import StateTooLarge, union_all
 from ledgerweave.plans.lookup import Lookup
-from ledgerweave.plans.storage import checkpoint, measured, store, store_counted
-
-# How many connected pairs per link are listed before a pivot is tried instead.
+from ledgerweave.plans.ordered import top_per_group
+from ledgerweave.plans.storage import (
+    checkpoint,
+    discard,
+    measured,
+    scratch_scope,
+    store,
+    store_counted,
+)
+
+# How many connected pairs per link are held at once. Beyond that a pivot is removed, or, once
+# there are so many pivots, the sources are searched in batches.
 PAIRS_PER_LINK = 32
-FIRST_BATCH, LARGEST_BATCH = 4, 64
+MOST_PIVOTS = 8
+FIRST_BATCH, LARGEST_BATCH = 2, 32
 
 
 def diameter(graph: TransferGraph, pairs_per_link: float = PAIRS_PER_LINK) -> DataFrame:
     """The exact ``cost, src_id, dst_id, src_address, dst_address``; no row without transfers.
 
-    Wallets that reach a pivot are searched in batches, those with the highest bound first, until
-    no bound can beat the best pair found or tie with it from a smaller id (Takes and Kosters,
-    2011). The smallest ids win a tie.
+    The smallest ids win a tie.
     """
-    known = _measure(graph.transfers, pairs_per_link)
-    longest, bounds, batch = _longest(known.pairs), known.bounds(), FIRST_BATCH
-    while bounds is not None:
-        bounds, left = store_counted(_contenders(bounds, _winner(longest).first()))
-        if not left:
-            break
-        sources = store(bounds.orderBy(F.desc("bound"), "id").limit(batch).select("id"))
-        longest = _longest(longest.drop("most").unionByName(pair_distances(known.links, sources)))
-        longest, bounds = store(longest), bounds.join(sources, "id", "left_anti")
-        batch = min(4 * batch, LARGEST_BATCH)
-    return graph.with_few_addresses(_winner(longest), src_address="src_id", dst_address="dst_id")
+    with _LongestRoute(graph.transfers, pairs_per_link) as search:
+        search.settle_the_rest()
+        winner = search.winner()
+    return graph.with_few_addresses(winner, src_address="src_id", dst_address="dst_id")
 
 
 def diameter_bound(transfers: DataFrame, pairs_per_link: float = PAIRS_PER_LINK) -> DataFrame:
     """``cost, src_id, dst_id``: a pair whose true distance is at least half the diameter.
 
-    It skips the searches of ``diameter``, whose number can't be known in advance. The longer of a
-    pivot's two longest distances is at least half that of any pair with a route through it.
+    In a graph of any size, it sweeps from the busiest wallet and then from those farthest from it
+    either way. That is within half of every pair with a route through that wallet, so the searches
+    that would settle these are skipped. All other pairs are settled exactly.
     """
-    return _winner(_longest(_measure(transfers, pairs_per_link).pairs))
-
-
-@dataclass(frozen=True)
-class _Distances:
-    """True distances of ``pairs``. Each pair left out has a route through a ``swept`` pivot."""
-
-    links: DataFrame
-    pairs: DataFrame
-    swept: DataFrame | None
-
-    def bounds(self) -> DataFrame | None:
-        """``id, bound``: the most that a wallet's distance can be in any pair left out."""
-        if self.swept is None:
+    with _LongestRoute(transfers, pairs_per_link) as search:
+        pivot, _ = search.busiest()
+        if pivot is not None:
+            legs = _legs(search.remove_pivot(pivot))
+            search.sweep(top_per_group(legs, ["is_source"], [F.desc("leg"), "id"], 1))
+        search.settle_the_rest()
+        return search.winner()
+
+
+class _LongestRoute(ExitStack):
+    """The longest true distances found so far, and the ``rest`` that no pivot has cut out."""
+
+    def __init__(self, transfers: DataFrame, pairs_per_link: float):
+        super().__init__()
+        self.links, count = store_counted(priced_links(transfers))
+        self.callback(discard, self.links)
+        self.enter_context(scratch_scope(transfers.sparkSession))
+        self.rest, self.pivots = self.links, []
+        self.max_pairs = max(pairs_per_link * count, count + 1)
+        smallest_id = transfers.selectExpr("min(least(src, dst)) AS id").dropna()
+        self.longest, self.most = smallest_id.selectExpr("id AS source", "id", "0d AS cost"), 0.0
+
+    @cached_property
+    def _adjacency(self) -> Adjacency:
+        return self.enter_context(Adjacency(both_ways(self.links), ["forward"], 3 * FIRST_BATCH))
+
+    def winner(self) -> DataFrame:
+        first = self.longest.orderBy("source", "id").limit(1)
+        return first.select(F.lit(self.most), "source", "id").toDF("cost", "src_id", "dst_id")
+
+    def busiest(self) -> Row:
+        """The wallet on most two-step routes of the rest, if any, and the number of all these."""
+        most = F.expr("min(struct(-crossings, id)).id")
+        return crossroads(self.rest).agg(most, F.sum("crossings")).first()
+
+    def sweep(self, wallets: DataFrame) -> DataFrame:
+        """``landmark, id, ahead, behind``: the distances from and to each wallet, null if none."""
+        seeds = checkpoint(wallets.selectExpr("id AS landmark", "id", "0d AS best").distinct())
+        swept = store(spread_both_ways(self._adjacency, seeds, "best + fee"))
+        outwards = dict(source="landmark", id="id", cost="ahead")
+        self._note(swept.select(stacked(outwards, dict(source="id", id="landmark", cost="behind"))))
+        return swept
+
+    def remove_pivot(self, pivot: int) -> DataFrame:
+        swept = self.sweep(self.links.sparkSession.range(1).selectExpr(f"{pivot}L AS id"))
+        core = Lookup(swept.dropna().select("id"), "id")
+        self.rest = store(core.attach_to_each(self.rest, how="left_anti"))
+        self.pivots.append(swept)
+        return swept
+
+    def settle_the_rest(self) -> None:
+        """Find the longest of all pairs with no route through a pivot that is already removed."""
+        earlier = len(self.pivots)
+        while (pivot := self._measure_or_name_pivot()) is not None:
+            self.remove_pivot(pivot)
+        for swept in self.pivots[earlier:]:
+            self._settle_pairs_through(swept)
+
+    def _measure_or_name_pivot(self) -> int | None:
+        pivot, two_step_routes = self.busiest()
+        if pivot is None or len(self.pivots) >= MOST_PIVOTS:
+            with PairSearch(self.rest) as search:
+                for pairs in search.in_batches(search.senders.table, self.max_pairs):
+                    self._note(self._bypassing(pairs))
             return None
-        few_pivots = F.broadcast(self.swept.groupBy("pivot").agg(F.max("ahead").alias("farthest")))
-        upstream = self.swept.dropna(subset="behind").join(few_pivots, "pivot")
-        return upstream.groupBy("id").agg(F.expr("max(behind + farthest) AS bound"))
-
-
-def _measure(transfers: DataFrame, pairs_per_link: float) -> _Distances:
-    """Remove pivots until the rest has few enough pairs. Each one doubles that allowance."""
-    links, count = store_counted(priced_links(transfers))
-    rest, sweeps = links, []
-    while (pairs := _all_distances(rest, pairs_per_link * count * 2 ** len(sweeps))) is None:
-        sweeps.append(_sweep(links, crossroads(rest).orderBy(F.desc("crossings"), "id").limit(1)))
-        core = Lookup(sweeps[-1].dropna().select("id"), "id")
-        rest = store(core.attach_to_each(rest, how="left_anti"))
-
-    smallest_id = transfers.selectExpr("min(least(src, dst)) AS id").dropna()
-    to_itself = checkpoint(smallest_id.selectExpr("id AS source", "id", "0d AS cost"))
-    if not sweeps:
-        return _Distances(links, pairs.unionByName(to_itself), None)
-    swept = union_all(sweeps)
-    from_pivots = swept.selectExpr("pivot AS source", "id", "ahead AS cost")
-    to_pivots = swept.selectExpr("id AS source", "pivot AS id", "behind AS cost")
-    pairs = union_all([_bypassing(pairs, swept), from_pivots, to_pivots, to_itself])
-    return _Distances(links, pairs, swept)
-
-
-def _all_distances(links: DataFrame, allowance: float) -> DataFrame | None:
-    two_step_routes = crossroads(links).agg(F.zeroifnull(F.sum("crossings"))).first()[0]
-    if two_step_routes > allowance:
-        return None
-    try:
-        return pair_distances(links, max_pairs=allowance)
-    except StateTooLarge:
-        return None
-
-
-def _sweep(links: DataFrame, pivot: DataFrame) -> DataFrame:
-    """``pivot, id, ahead, behind``: the distances from and to the pivot, null if unconnected."""
-    seed, chosen = measured(checkpoint, pivot.selectExpr("id", "0d AS best"), id=F.min("id"))
-    with Adjacency(both_ways(links), ["forward"]) as adjacency:
-        distances = spread_both_ways(adjacency, seed, "best + fee")
-    return checkpoint(distances.withColumn("pivot", F.lit(chosen["id"]).cast("long")))
-
-
-def _bypassing(pairs: DataFrame, swept: DataFrame) -> DataFrame:
-    """The pairs with no route through a pivot; the others may be nearer than measured."""
-    pivots = swept.groupBy("id").agg(
-        F.expr("collect_list(pivot) FILTER (WHERE behind IS NOT NULL) AS reaches"),
-        F.expr("collect_list(pivot) FILTER (WHERE ahead IS NOT NULL) AS reached_by"),
-    )
-    marked = Lookup(pivots, "id").attach_to_each(pairs, ["source", "id"])
-    bypassing = marked.where("arrays_overlap(source_reaches, id_reached_by) IS NOT TRUE")
-    return bypassing.select(*pairs.columns)
-
-
-def _contenders(bounds: DataFrame, best: Row) -> DataFrame:
+        if two_step_routes <= self.max_pairs:
+            with suppress(StateTooLarge), PairSearch(self.rest) as search:
+                self._note(self._bypassing(search.distances(max_pairs=self.max_pairs)))
+                return None
+        return pivot
+
+    def _bypassing(self, pairs: DataFrame) -> DataFrame:
+        """The pairs with no route through a pivot; the others may be nearer than measured."""
+        if not self.pivots:
+            return pairs
+        pivots = union_all(self.pivots).groupBy("id").agg(
+            F.expr("collect_list(landmark) FILTER (WHERE behind IS NOT NULL) AS reaches"),
+            F.expr("collect_list(landmark) FILTER (WHERE ahead IS NOT NULL) AS reached_by"),
+        )
+        marked = Lookup(pivots, "id").attach_to_each(pairs, ["source", "id"])
+        bypassing = marked.where("arrays_overlap(source_reaches, id_reached_by) IS NOT TRUE")
+        return bypassing.select(*pairs.columns)
+
+    def _settle_pairs_through(self, pivot: DataFrame) -> None:
+        """Narrow down the sources and targets that could still win (Takes and Kosters, 2011).
+
+        Each round sweeps from those with the highest bounds, which settles them, and from the next
+        busiest wallets. Every swept wallet of the pivot's strong component is a landmark that
+        tightens the other bounds, and so does each end that drops out.
+        """
+        core = pivot.dropna().select("id")
+        hubs = crossroads(self.links).join(core, "id").orderBy(F.desc("crossings"), "id")
+        legs = _legs(pivot)
+        ends = legs.selectExpr("is_source", "id", "double('inf') AS bound")
+        counts = {"all": F.count("*"), "sources": F.count_if("is_source")}
+        batch, tried, before = FIRST_BATCH, 1, float("inf")
+        while True:
+            contenders = _contenders(_tightened(ends, legs), self.winner().first())
+            ends, left = measured(store, contenders, **counts)
+            if left["sources"] in (0, left["all"]):
+                return
+            if 2 * left["all"] > before:
+                dearest = top_per_group(ends, ["is_source"], [F.desc("bound"), "id"], batch)
+                chosen = union_all([dearest, hubs.offset(tried).limit(batch)])
+                chosen = store(chosen.select("id").distinct())
+                landmarks = F.broadcast(core.join(F.broadcast(chosen), "id").toDF("landmark"))
+                swept = self.sweep(chosen).join(landmarks, "landmark", "left_semi")
+                legs = store(_legs(pivot.unionByName(swept)))
+                ends = ends.join(F.broadcast(chosen), "id", "left_anti")
+                batch, tried = min(2 * batch, LARGEST_BATCH), tried + batch
+            before = left["all"]
+
+    def _note(self, pairs: DataFrame) -> None:
+        """Keep the pairs that tie for the highest cost so far."""
+        pairs = self.longest.unionByName(pairs)
+        self.most = pairs.agg(F.zeroifnull(F.max("cost"))).first()[0]
+        tying = pairs.withColumn("most", F.lit(self.most)).where(ties_with("cost", "most"))
+        self.longest = checkpoint(tying.drop("most"))
+
+
+def _legs(swept: DataFrame) -> DataFrame:
+    """Each wallet's ``leg`` to a landmark as a source, and from it as a target."""
+    roles = dict(is_source=F.lit(True), leg="behind"), dict(is_source=F.lit(False), leg="ahead")
+    return swept.select("landmark", "id", stacked(*roles)).dropna()
+
+
+def _tightened(ends: DataFrame, legs: DataFrame) -> DataFrame:
+    """No open pair is longer than an end's leg plus the longest leg of the opposite open ends."""
+    legs = legs.join(ends, ["is_source", "id"])
+    opposite = legs.groupBy("landmark", F.expr("NOT is_source AS is_source"))
+    two_per_landmark = F.broadcast(opposite.agg(F.max("leg").alias("farthest")))
+    bounded = legs.join(two_per_landmark, ["landmark", "is_source"]).groupBy("is_source", "id")
+    return bounded.agg(F.expr("min(least(bound, leg + farthest)) AS bound"))
+
+
+def _contenders(ends: DataFrame, best: Row) -> DataFrame:
     # A bound adds the same fees in another order than a search does, so it needs some leeway.
     beats = F.col("bound") > best.cost * (1 + TIE_TOLERANCE / 10)
     ties = F.col("bound") >= best.cost * (1 - 2 * TIE_TOLERANCE)
-    return bounds.where(beats | (ties & (F.col("id") <= best.src_id)))
-
-
-def _longest(pairs: DataFrame) -> DataFrame:
-    """The pairs that tie for the highest cost, which is added as ``most``."""
-    most = F.lit(pairs.agg(F.max("cost")).first()[0]).cast("double")
-    return pairs.withColumn("most", most).where(ties_with("cost", "most"))
-
-
-def _winner(longest: DataFrame) -> DataFrame:
-    first = longest.orderBy("source", "id").limit(1)
-    return first.selectExpr("most AS cost", "source AS src_id", "id AS dst_id")
+    return ends.where(beats | (ties & (~F.col("is_source") | (F.col("id") <= best.src_id))))

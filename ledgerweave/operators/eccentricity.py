@@ -7,58 +7,98 @@ a full history in which most wallets reach each other; there, name the ``sources
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerweave.functions.chance import uniform
 from ledgerweave.functions.values import ties_with
 from ledgerweave.graph import edge_ends
 from ledgerweave.operators.paths import priced_links
 from ledgerweave.plans.adjacency import Adjacency
 from ledgerweave.plans.iteration import StateTooLarge, spread_minimum, union_all
 from ledgerweave.plans.lookup import Lookup
-from ledgerweave.plans.storage import checkpoint, store
+from ledgerweave.plans.storage import checkpoint, discard, store_counted, store_each
 
 # The weight is a guess at how many wallets each one reaches, and only sizes the partitions.
 MANY_SOURCES = {"weight": 32, "crowded": True}
+BATCH_SHRINK = 4
 
 
-def eccentricity(transfers: DataFrame, sources: DataFrame | None = None) -> DataFrame:
+def eccentricity(
+    transfers: DataFrame, sources: DataFrame | None = None, pairs_per_link: float = 64
+) -> DataFrame:
     """``id, farthest_id, cost, reached`` for every wallet with a transfer, or for ``sources``.
 
     Unreachable wallets are ignored, so one that never sends is its own farthest, at cost 0.
+    Sources are searched in batches of at most ``pairs_per_link`` connected pairs per link, and
+    each batch is reduced to its rows of the result before the next begins.
     """
     sources = edge_ends(transfers) if sources is None else sources.select("id")
-    pairs = pair_distances(store(priced_links(transfers)), sources.distinct())
+    links, count = store_counted(priced_links(transfers))
+    with PairSearch(links) as search:
+        discard(links)
+        batches = search.in_batches(sources.distinct(), max(pairs_per_link, 2) * count)
+        return store_each(map(_farthest, batches))
+
+
+def _farthest(pairs: DataFrame) -> DataFrame:
     reach = pairs.groupBy("source").agg(F.max("cost").alias("most"), F.count("*").alias("reached"))
     farthest = Lookup(reach, "source").attach(pairs).where(ties_with("cost", "most"))
     chosen = farthest.groupBy("source", "most", "reached").agg(F.min("id").alias("farthest_id"))
     return chosen.selectExpr("source AS id", "farthest_id", "most AS cost", "reached")
 
 
-def pair_distances(
-    links: DataFrame, sources: DataFrame | None = None, max_pairs: float = math.inf
-) -> DataFrame:
-    """``source, id, cost`` for all that each sender, or each of ``sources``, reaches, itself too.
+class PairSearch(ExitStack):
+    """Links laid out once for searches from any number of sources. Use ``with``.
 
     Wallets that pay nobody, as most busy receivers don't, only end routes. They are left out of
-    the loop and reached in one last step. Outgrowing ``max_pairs`` raises ``StateTooLarge``.
+    the loop and reached in one last step.
     """
-    senders = Lookup(links.selectExpr("src AS id", "true AS pays").distinct(), "id")
-    starts = senders.table if sources is None else sources.join(senders.plain, "id", "left")
-    starts = checkpoint(starts.selectExpr("id AS source", "id", "0d AS best", "pays"))
 
-    with Adjacency(senders.attach(links, "dst", "left_semi"), **MANY_SOURCES) as onward:
+    def __init__(self, links: DataFrame):
+        super().__init__()
+        self.senders = Lookup(links.selectExpr("src AS id", "true AS pays").distinct(), "id")
+        self._onward, self._final = (
+            self.enter_context(Adjacency(self.senders.attach(links, "dst", how), **MANY_SOURCES))
+            for how in ("left_semi", "left_anti")
+        )
+
+    def distances(self, sources: DataFrame | None = None, max_pairs: float = math.inf) -> DataFrame:
+        """``source, id, cost`` for all that each sender, or each of ``sources``, reaches.
+
+        A source reaches itself too. Outgrowing ``max_pairs`` raises ``StateTooLarge``.
+        """
+        starts, final = self.senders.table, self._final
+        if sources is not None:
+            starts = checkpoint(sources.select("id").join(self.senders.plain, "id", "left"))
+        starts = starts.selectExpr("id AS source", "id", "0d AS best", "pays")
         seeds = starts.where("pays").drop("pays")
-        inner = spread_minimum(onward, seeds, "best + fee", max_rows=max_pairs)
-    final_links = senders.attach(links, "dst", "left_anti")
-    if max_pairs < math.inf and _joined_rows(inner, final_links) > max_pairs:
-        raise StateTooLarge(f"the last step would add more than {max_pairs} pairs")
-    with Adjacency(final_links, **MANY_SOURCES) as final:
+        inner = spread_minimum(self._onward, seeds, "best + fee", max_rows=max_pairs)
+        if max_pairs < math.inf and _joined_rows(final.enter(inner), final.edges) > max_pairs:
+            raise StateTooLarge(f"the last step would add more than {max_pairs} pairs")
         ends = final.follow(final.enter(inner)).groupBy("source", F.col("dst").alias("id"))
         last = final.leave(checkpoint(ends.agg(F.expr("min(best + fee) AS best"))))
-    pairs = union_all([inner, last, starts.where("pays IS NULL")])
-    return pairs.selectExpr("source", "id", "best AS cost")
+        pairs = union_all([inner, last, starts.where("pays IS NULL")])
+        return pairs.selectExpr("source", "id", "best AS cost")
+
+    def in_batches(self, sources: DataFrame, max_pairs: float) -> Iterator[DataFrame]:
+        """``distances`` for random shares of the sources, which shrink until they fit.
+
+        A single source fits whenever ``max_pairs`` exceeds the number of links.
+        """
+        done, share = 0.0, 1.0
+        while done < 1:
+            chosen = sources.where((uniform("id") >= done) & (uniform("id") < done + share))
+            try:
+                pairs = self.distances(chosen, max_pairs)
+            except StateTooLarge:
+                share /= BATCH_SHRINK
+            else:
+                done += share
+                yield pairs
 
 
 def _joined_rows(routes: DataFrame, links: DataFrame) -> float:

@@ -4,8 +4,10 @@ import random
 
 import pytest
 
+from ledgerweave.operators import diameter as longest_route
 from ledgerweave.operators import paths
 from ledgerweave.operators.diameter import diameter
+from ledgerweave.operators.eccentricity import eccentricity
 from ledgerweave.queries import routes
 from tests import brute_force
 from tests.comparing import assert_rows
@@ -86,3 +88,53 @@ def test_diameter_by_pivots_equals_that_of_all_pairs(spark):
     loose_bounds = star(10, 5.0) + [(*pair, 0, 0.5) for pair in ring(range(1, 10))]
     scattered = [(*chance.sample(range(40), 2), 0, chance.random()) for _ in range(35)]
     check_each(spark, check, [all_tied, all_free, loose_bounds, scattered + star(30, 1.0)])
+
+
+@pytest.fixture
+def spy(monkeypatch):
+    """Keep what every call of a module's function returns."""
+
+    def watch(module, name) -> list:
+        function, results = getattr(module, name), []
+
+        def watched(*arguments):
+            results.append(function(*arguments))
+            return results[-1]
+
+        monkeypatch.setattr(module, name, watched)
+        return results
+
+    return watch
+
+
+def test_a_cheap_second_hub_does_not_cost_a_search_per_wallet(spark, spy):
+    sweeps = spy(longest_route, "spread_both_ways")
+    dear = [(*pair, 0, 5.0) for spoke in range(2, 303) for pair in ring([0, spoke])]
+    transfers = dear + [(*pair, 0, 1.0) for spoke in range(2, 300) for pair in ring([1, spoke])]
+    found = diameter(graph_of(spark, transfers))
+    assert_rows(found.select("cost", "src_id", "dst_id"), brute_force.diameter(transfers))
+    assert sum(swept.select("landmark").distinct().count() for swept in sweeps) < 20
+
+
+def test_cores_beyond_the_last_pivot_are_measured_in_batches(spark, monkeypatch):
+    monkeypatch.setattr(longest_route, "MOST_PIVOTS", 1)
+    transfers = [(*pair, 0, low + 1) for low in (0, 4, 8) for pair in ring(range(low, low + 4))]
+    found = diameter(graph_of(spark, transfers), pairs_per_link=2)
+    assert_rows(found.select("cost", "src_id", "dst_id"), brute_force.diameter(transfers))
+
+
+def test_eccentricities_are_the_same_in_batches(spark):
+    transfers = frame(spark, "transfers", [(*pair, 0, 1.0) for pair in chain(range(9))])
+    expected = [(id_, 8, 8.0 - id_, 9 - id_) for id_ in range(9)]
+    assert_rows(eccentricity(transfers, pairs_per_link=3), expected)
+
+
+def test_searches_hold_no_routes_and_end_early_without_a_way_in(large_data_spark, spy):
+    searches = spy(paths, "spread_minimum")
+    links = [(*pair, 0, 1.0) for pair in [*chain(range(200)), (500, 501)]]
+    pairs = frame(large_data_spark, "source long, target long", [(0, 500), (1, 501), (2, 4)])
+    found = paths.routes_between(frame(large_data_spark, "transfers", links), pairs)
+    assert_rows(found, [(2, 4, 2.0, 2, [2, 3, 4])])
+    state = searches[0]
+    assert "array" not in state.schema.simpleString()
+    assert state.where("source = 0").isEmpty() and state.count() < 25
