@@ -2,65 +2,144 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerweave.functions.chance import uniform
+from ledgerweave.functions.values import TIE_TOLERANCE
 from ledgerweave.graph import both_ways, stacked, undirected_links
 from ledgerweave.plans.lookup import Lookup
 from ledgerweave.plans.ordered import top_per_group
-from ledgerweave.plans.storage import store
+from ledgerweave.plans.storage import store, store_outcome
+
+TREES_PER_ROUND = 12
+SMALL_BUCKET = 48
+FINALISTS = 2
 
-BAND_WIDTHS = (1, 2, 3, 5, 8, 16)
+# A sketch is a wallet's neighbours with the smallest hashes. Estimates are exact between wallets
+# that have no more than that, and otherwise get some leeway.
+SKETCH_SIZE, SKETCH_LEEWAY = 64, 0.2
 
 
 def similar_wallets(
-    transfers: DataFrame, min_similarity: float = 0.5, min_neighbours: int = 3, hashes: int = 32
+    transfers: DataFrame,
+    min_similarity: float = 0.5,
+    min_neighbours: int = 3,
+    close_enough: float = 0.1,
+    still_improving: float = 0.02,
 ) -> DataFrame:
     """``id, match_id, similarity``: the best match found, with its exact Jaccard similarity.
 
-    MinHash picks ``hashes`` neighbours of each wallet, such that similar wallets pick the same.
-    Each band of picks is a set of neighbours and names a bucket. Among wallets that share that
-    set, the one with fewest neighbours is the best bet for all the others, so every member is
-    compared with it and a crowded bucket costs no more per member than a small one. Wider bands
-    split the crowds around hubs. More ``hashes`` find more of the best matches.
+    Wallets with equal neighbours are matched first and then count as one. Each tree of a MinHash
+    forest puts a wallet's neighbours in a random order, and every beginning of that list names a
+    bucket. A crowded bucket is thus split by one more neighbour until it is small, and then all
+    its members are compared. Trees are added until a round of them improves the matches of at most
+    the share ``still_improving`` by more than ``close_enough``, so harder crowds get more trees.
     """
-    contacts = both_ways(undirected_links(transfers)).selectExpr("src AS id", "dst AS neighbour")
-    contacts = Lookup(contacts, "id", "neighbour")
-    entries = store(_bucket_entries(contacts.table, min_neighbours, hashes))
-
-    offers = _paired_with_smallest(entries)
-    sizes_allow = F.least("size", "match_size") >= min_similarity * F.greatest("size", "match_size")
-    candidates = store(offers.where((F.col("id") != F.col("match_id")) & sizes_allow).distinct())
-
-    scored = candidates.join(_shared_neighbours(candidates, contacts), ["id", "match_id"])
-    matches = scored.select(
-        F.expr("shared / (size + match_size - shared) AS similarity"),
-        stacked(dict(id="id", match_id="match_id"), dict(id="match_id", match_id="id")),
-    ).where(F.col("similarity") >= min_similarity)
-    best = top_per_group(matches, ["id"], [F.desc("similarity"), "match_id"], 1)
-    return best.select("id", "match_id", "similarity")
-
-
-def _bucket_entries(contacts: DataFrame, min_neighbours: int, hashes: int) -> DataFrame:
-    """``id, size, bucket`` for bands of every width and start, wrapping past the last pick."""
-    picks = [F.expr(f"min_by(neighbour, xxhash64({draw}, neighbour))") for draw in range(hashes)]
-    wallets = contacts.groupBy("id").agg(F.count("*").alias("size"), F.array(*picks).alias("picks"))
-    bands = (
-        wallets.where(F.col("size") >= min_neighbours)
-        .withColumn("picks", F.concat("picks", "picks"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(hashes))))
-        .withColumn("width", F.explode(F.lit(list(BAND_WIDTHS))))
+
+    def search() -> DataFrame:
+        links = both_ways(undirected_links(transfers)).selectExpr("src AS id", "dst AS neighbour")
+        contacts = Lookup(links, "id", "neighbour")
+        wallets = store(_sketches(contacts.table, min_neighbours))
+        twins = wallets.where("id != match_id").withColumns(
+            {"match_size": F.col("size"), "estimate": F.lit(1.0)}
+        )
+        distinct = Lookup(wallets.where("id = match_id").drop("match_id"), "id")
+
+        offers = _for_both(twins).withColumn("round", F.lit(0))
+        for number in count():
+            trees = range(number * TREES_PER_ROUND, (number + 1) * TREES_PER_ROUND)
+            entries = store(_small_buckets(distinct.table, trees))
+            found = _compared(distinct.attach(entries), min_similarity)
+            offers = offers.unionByName(_for_both(found).withColumn("round", F.lit(number)))
+            offers = store(_finalists(offers, "round"))
+            if _improved_share(offers, number, close_enough) <= still_improving:
+                break
+
+        pairs = store(_finalists(offers.drop("round")))
+        scored = pairs.join(_shared_neighbours(pairs, contacts), ["id", "match_id"]).selectExpr(
+            "id", "match_id", "shared / (size + match_size - shared) AS similarity"
+        )
+        matches = scored.where(F.col("similarity") >= min_similarity)
+        best = top_per_group(matches, ["id"], [F.desc("similarity"), "match_id"], 1)
+        return best.drop("position")
+
+    return store_outcome(transfers.sparkSession, search)
+
+
+def _sketches(contacts: DataFrame, min_neighbours: int) -> DataFrame:
+    """``id, size, sketch``, and as ``match_id`` the smallest id with the same size and sketch."""
+    marks = contacts.select("id", F.xxhash64("neighbour").alias("mark"))
+    least = top_per_group(marks, ["id"], ["mark"], SKETCH_SIZE).groupBy("id")
+    sketches = least.agg(F.sort_array(F.collect_list("mark")).alias("sketch"))
+    sizes = contacts.groupBy("id").agg(F.count("*").alias("size"))
+    wallets = store(sizes.where(F.col("size") >= min_neighbours).join(sketches, "id"))
+    firsts = wallets.groupBy("size", "sketch").agg(F.min("id").alias("match_id"))
+    return Lookup(firsts, "size", "sketch").attach(wallets)
+
+
+def _small_buckets(wallets: DataFrame, trees: range) -> DataFrame:
+    """``bucket, id``: each wallet's first small bucket in every tree.
+
+    The crowd that a bucket splits from sends along its wallet with fewest neighbours, which is the
+    best bet for members whose other neighbours nobody shares.
+    """
+    shuffled = F.sort_array(F.transform("sketch", lambda mark: F.xxhash64("tree", mark)))
+    beginnings = (
+        wallets.withColumn("tree", F.explode(F.lit(list(trees))))
+        .select("id", "size", "tree", shuffled.alias("order"))
+        .withColumn("depth", F.explode(F.sequence(F.lit(1), F.size("order"))))
+        .selectExpr("id", "size", "tree", "depth", "xxhash64(slice(order, 1, depth)) AS bucket")
+    )
+    fewest = F.min_by("id", F.col("size") + uniform("bucket", "id")).alias("guest")
+    buckets = beginnings.groupBy("bucket").agg(fewest, F.count("*").alias("members"))
+    crowds = Lookup(buckets.where(F.col("members") > SMALL_BUCKET).drop("members"), "bucket")
+    placed = crowds.attach(beginnings).groupBy("id", "tree").agg(
+        F.expr("min_by(bucket, depth) FILTER (WHERE guest IS NULL) AS bucket"),
+        F.expr("max_by(guest, depth) FILTER (WHERE guest != id) AS guest"),
+    )
+    entries = placed.selectExpr(
+        "coalesce(bucket, xxhash64(id, tree)) AS bucket", "explode(array(id, guest)) AS id"
+    )
+    return entries.dropna().distinct()
+
+
+def _compared(entries: DataFrame, min_similarity: float) -> DataFrame:
+    """The promising pairs of each bucket. The larger wallet's sketch is a sample of its overlap."""
+    members = F.sort_array(F.collect_list(F.struct("size", "id", "sketch"))).alias("members")
+    firsts = entries.groupBy("bucket").agg(members).select("members", F.posexplode("members"))
+    pairs = firsts.selectExpr("col AS a", "explode(slice(members, pos + 2, size(members))) AS b")
+    overlap = "size(array_intersect(a.sketch, b.sketch)) * b.size / size(b.sketch)"
+    sized = pairs.selectExpr(
+        "a.id",
+        "a.size",
+        "b.id AS match_id",
+        "b.size AS match_size",
+        f"least({overlap}, a.size) AS shared",
     )
-    bucket = F.xxhash64(F.sort_array(F.array_distinct(F.slice("picks", "start", "width"))))
-    return bands.select("id", "size", bucket.alias("bucket")).distinct()
+    least = F.lit(min_similarity) - SKETCH_LEEWAY * (F.col("match_size") > SKETCH_SIZE).cast("int")
+    sizes = F.col("size") + F.col("match_size")
+    promising = sized.where(F.col("shared") * (1 + least) >= least * sizes * (1 - TIE_TOLERANCE))
+    return promising.withColumn("estimate", F.col("shared") / (sizes - F.col("shared")))
+
+
+def _for_both(pairs: DataFrame) -> DataFrame:
+    ahead = {name: name for name in ("id", "size", "match_id", "match_size")}
+    back = dict(id="match_id", size="match_size", match_id="id", match_size="size")
+    return pairs.select(stacked(ahead, back), "estimate")
+
+
+def _finalists(offers: DataFrame, *by: str) -> DataFrame:
+    order = [F.desc("estimate"), "match_id"]
+    return top_per_group(offers.distinct(), ["id", *by], order, FINALISTS).drop("position")
 
 
-def _paired_with_smallest(entries: DataFrame) -> DataFrame:
-    """Each entry with the two smallest wallets of its bucket, since it may be one of them."""
-    front = top_per_group(entries, ["bucket"], ["size", F.xxhash64("bucket", "id")], 2)
-    both = F.expr("collect_list(struct(id AS match_id, size AS match_size)) AS smallest")
-    shared_buckets = Lookup(front.groupBy("bucket").agg(both).where("size(smallest) = 2"), "bucket")
-    return shared_buckets.attach(entries, how="inner").select("id", "size", F.inline("smallest"))
+def _improved_share(offers: DataFrame, latest: int, margin: float) -> float:
+    before = F.max(F.when(F.col("round") < latest, F.col("estimate")).otherwise(-1))
+    wallets = offers.groupBy("id").agg((F.max("estimate") > before + margin).alias("improved"))
+    return wallets.selectExpr("zeroifnull(avg(int(improved)))").first()[0]
 
 
 def _shared_neighbours(candidates: DataFrame, contacts: Lookup) -> DataFrame:

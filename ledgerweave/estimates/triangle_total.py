@@ -8,20 +8,21 @@ from pyspark.sql import functions as F
 from ledgerweave.functions.chance import uniform
 from ledgerweave.graph import undirected_links
 from ledgerweave.operators.triangles import busier_neighbours, closed_links, uphill_links
-from ledgerweave.plans.storage import measured, store
+from ledgerweave.plans.storage import discard, measured, store
 
-SAMPLE_GROWTH = 8
+SAMPLE_RATES = (1 / 1024, 1 / 256, 1 / 64, 1 / 16, 1 / 4, 1)
 
+# The variance that a sample shows can't be trusted if fewer of its links close a triangle.
+FEWEST_HITS = 100
 
-def triangle_total(
-    transfers: DataFrame, relative_error: float = 0.02, first_sample: int = 25_000
-) -> DataFrame:
+
+def triangle_total(transfers: DataFrame, relative_error: float = 0.02) -> DataFrame:
     """One row: exact ``links`` and ``wedges``, estimated ``triangles`` and ``clustering``.
 
     Only intersecting the neighbour lists grows faster than the graph, so only that is sampled.
     Each triangle is charged to the link between its two quieter corners, which keeps hubs from
-    inflating the variance. The sample starts at ``first_sample`` links and grows until the
-    standard error that it shows is within ``relative_error``.
+    inflating the variance. Whatever the graph's size, the sample grows through the same rates
+    until the standard error that it shows is within ``relative_error``.
     """
     uphill, exact = measured(
         store,
@@ -30,14 +31,13 @@ def triangle_total(
         wedges=F.expr("zeroifnull(sum(CAST(neighbours - 2 AS DECIMAL(20)))) DIV 2"),
     )
     lists, closing = busier_neighbours(uphill), F.size("corners").cast("double")
-    rate = min(1.0, first_sample / max(exact["links"], 1))
-    while True:
+    summaries = F.sum(closing), F.sum(closing * closing), F.count_if(closing > 0)
+    for rate in SAMPLE_RATES:
         sample = closed_links(lists, uniform("a", "b") < rate)
-        sums = sample.agg(F.zeroifnull(F.sum(closing)), F.zeroifnull(F.sum(closing * closing)))
-        found, squares = sums.first()
-        if rate == 1 or squares * (1 - rate) < (relative_error * found) ** 2:
+        found, squares, hits = sample.agg(*map(F.zeroifnull, summaries)).first()
+        if hits >= FEWEST_HITS and squares * (1 - rate) <= (relative_error * found) ** 2:
             break
-        rate = min(1.0, rate * SAMPLE_GROWTH)
+    discard(uphill)
 
     counts = {**exact, "triangles": round(found / rate)}
     row = [

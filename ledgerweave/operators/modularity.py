@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from ledgerweave.graph import both_ways, undirected_links
 from ledgerweave.operators.components import relabel, relabel_ends
 from ledgerweave.plans.adjacency import Adjacency
 from ledgerweave.plans.lookup import Lookup
-from ledgerweave.plans.storage import checkpoint, store, store_counted
+from ledgerweave.plans.storage import checkpoint, discard, measured, store, store_counted
 
-SWEEPS_PER_LEVEL = 6
+# A level has converged when so many sweeps together add less than this to the modularity.
+SWEEPS_PER_TEST, NO_GAIN = 3, 0.001
 
 # If all moved at once, neighbours would keep swapping places; so each sweep some sit out.
 MOVING_SHARE = 0.7
@@ -23,9 +25,9 @@ MOVING_SHARE = 0.7
 def modularity_communities(transfers: DataFrame, min_gain: float = 0.02) -> DataFrame:
     """``id, community`` for every wallet with a neighbour, named after the smallest member id.
 
-    At each level, nodes move to the neighbouring community that raises modularity most, and then
-    each community becomes one node (Blondel and others, 2008). It ends with the first level that
-    improves modularity by less than the fraction ``min_gain``.
+    At each level, nodes move to the neighbouring community that raises modularity most until
+    moving gains no more, and then each community becomes one node (Blondel and others, 2008). It
+    ends with the first level that improves modularity by less than the fraction ``min_gain``.
     """
     links = both_ways(undirected_links(transfers)).selectExpr("src", "dst", "1L AS weight")
     links, total_weight = store_counted(links)
@@ -36,13 +38,17 @@ def modularity_communities(transfers: DataFrame, min_gain: float = 0.02) -> Data
     for level in itertools.count():
         groups = Lookup(_move_nodes(links, nodes, total_weight, level), "id")
         condensed = relabel_ends(groups, links).groupBy("src", "dst")
-        links = store(condensed.agg(F.sum("weight").alias("weight")))
+        spent, links = links, store(condensed.agg(F.sum("weight").alias("weight")))
+        discard(spent)
         nodes = _nodes(links)
         gain = _modularity(nodes.table, total_weight) - quality
         if gain > 0:
-            wallets, quality = store(relabel(groups, wallets, "node")), quality + gain
+            spent, wallets = wallets, store(relabel(groups, wallets, "node"))
+            discard(spent)
+            quality += gain
         if gain <= min_gain * abs(quality):
             break
+    discard(links)
 
     names = Lookup(wallets.groupBy("node").agg(F.min("id").alias("community")), "node")
     return names.attach(wallets).select("id", "community")
@@ -71,15 +77,26 @@ def _move_nodes(links: DataFrame, nodes: Lookup, total_weight: int, level: int)
     ties = F.sum("weight").alias("weight"), F.bool_or(own).alias("own")
     expected = F.expr("double(strength) * (volume - if(own, strength, 0))") / total_weight
     best = F.max(F.struct(F.col("weight") - expected, "own", "community"))["community"]
+    merit = F.col("weight") - F.expr("double(strength) * volume") / total_weight
+    choice = best.alias("community"), F.max(F.when(F.col("own"), merit)).alias("merit")
+    modularity = F.zeroifnull(F.sum(F.col("merit") / total_weight))
 
     with Adjacency(to_others.unionByName(to_itself)) as adjacency:
-        state = adjacency.enter(nodes.table).selectExpr("id", "id AS community", "strength")
-        for sweep in range(SWEEPS_PER_LEVEL):
-            members = _with_volumes(state, adjacency.fits_in_memory).drop("strength")
-            may_move = uniform("dst", F.lit(level), F.lit(sweep)) < MOVING_SHARE
-            options = adjacency.follow(members).where(may_move | own).groupBy(*offer).agg(*ties)
-            state = options.groupBy("id", "strength").agg(best.alias("community"))
-        return adjacency.leave(checkpoint(state)).selectExpr("id", "community AS component")
+        saved = adjacency.enter(nodes.table).selectExpr("id", "id AS community", "strength")
+        sweeps, quality, gain = itertools.count(), -math.inf, math.inf
+        while gain >= NO_GAIN:
+            state = spent = saved
+            for sweep in itertools.islice(sweeps, SWEEPS_PER_TEST):
+                members = _with_volumes(state, adjacency.fits_in_memory).drop("strength")
+                may_move = uniform("dst", F.lit(level), F.lit(sweep)) < MOVING_SHARE
+                options = adjacency.follow(members).where(may_move | own).groupBy(*offer)
+                state = options.agg(*ties).groupBy("id", "strength").agg(*choice)
+            saved, reached = measured(store, state, modularity=modularity)
+            quality, gain = reached["modularity"], reached["modularity"] - quality
+            discard(spent)
+        groups = checkpoint(saved.selectExpr("id", "community AS component"))
+        discard(saved)
+        return adjacency.leave(groups)
 
 
 def _with_volumes(state: DataFrame, small: bool) -> DataFrame:

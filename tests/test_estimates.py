@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from ledgerweave.estimates.betweenness import betweenness
@@ -66,7 +67,7 @@ def test_triangle_total(run, transfers):
 def test_triangle_total_from_a_real_sample(spark):
     chance = random.Random(3)
     dense = [pair for pair in itertools.combinations(range(250), 2) if chance.random() < 0.5]
-    found = triangle_total(frame(spark, "transfers", dense), first_sample=500).first()
+    found = triangle_total(frame(spark, "transfers", dense)).first()
     assert 0 < abs(found.triangles / triangles_in(dense) - 1) < 0.1
 
 
@@ -170,3 +171,24 @@ def test_every_wallet_in_a_crowd_around_hubs_gets_a_match(spark):
     crowd = [(id_, other) for id_ in range(10, 3010) for other in (1, 2, 3, -id_)]
     found = similar_wallets(frame(spark, "transfers", crowd)).where("id >= 10")
     assert_rows(found.select("id", "similarity"), [(id_, 0.6) for id_ in range(10, 3010)])
+
+
+def test_best_matches_are_found_in_a_crowd_around_shared_services(spark):
+    chance = random.Random(1)
+    payees = np.array([chance.sample(range(60), 12) for _ in range(20_000)])
+    pays = np.eye(60, dtype=np.float32)[payees].sum(axis=1)
+    blocks = np.split(pays, 20)
+    shared = np.concatenate([np.partition(block @ pays.T, -2)[:, -2] for block in blocks])
+    best = {1_000 + at: count / (24 - count) for at, count in enumerate(shared) if count >= 8}
+
+    transfers = [(1_000 + at, payee) for at, row in enumerate(payees.tolist()) for payee in row]
+    found = rows_of(similar_wallets(frame(spark, "transfers", transfers)))
+    assert sum(similarity >= best[id_] - 0.1 for id_, _, similarity in found) >= 0.95 * len(best)
+
+
+def test_the_diameter_bound_of_a_star_does_not_depend_on_its_size(spark):
+    def check(spokes):
+        star = [(*pair, 0, 1.0) for spoke in range(1, spokes + 1) for pair in ring([0, spoke])]
+        assert_rows(diameter_bound(frame(spark, "transfers", star)), [(2.0, 1, 2)])
+
+    check_each(spark, check, [20, 100])
