@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerweave.graph import TransferGraph, both_ways, undirected_links
+from ledgerweave.graph import TransferGraph, both_ways, stacked, undirected_links
 from ledgerweave.plans.adjacency import Adjacency
-from ledgerweave.plans.storage import checkpoint, measured
+from ledgerweave.plans.storage import cuts_for_self_joins, discard, measured
+
+AS_MAP = "map_from_entries(collect_list(if(change = 0, NULL, struct(level, change))))"
+
+# The largest k that k of the tallied neighbours reach.
+SUPPORTED = """aggregate(
+    sort_array(map_entries(tally), false),
+    struct(0L AS holders, 0L AS k),
+    (above, next) -> struct(
+        above.holders + next.value AS holders,
+        greatest(above.k, least(next.key, above.holders + next.value)) AS k)).k"""
 
 
 def core_numbers(graph: TransferGraph) -> DataFrame:
@@ -15,28 +25,59 @@ def core_numbers(graph: TransferGraph) -> DataFrame:
 
     ``core`` is the largest k for which the wallet is in a set whose members all have k neighbours
     inside it. Estimates start at the neighbour count and fall to the largest k that k neighbours
-    still reach (Montresor and others, 2013), which settles all k at once. The window runs over a
-    wallet's distinct neighbour estimates, of which E links allow at most about 2 * sqrt(E).
+    still reach (Montresor and others, 2013), which settles all k at once. Each wallet keeps a
+    tally of its neighbours' estimates, so only those that fell have to tell their neighbours. E
+    links allow at most about 2 * sqrt(E) different estimates in a tally.
     """
-    tally = F.expr("count(dst) AS holders"), F.expr("bool_or(stays) AS own")
-    from_the_top = Window.partitionBy("id").orderBy(F.desc("core"))
-    supported = F.least("core", F.sum("holders").over(from_the_top)).alias("supported")
-    lowered = (
-        F.expr("max(supported) AS core"),
-        F.expr("sum(holders) AS neighbours"),
-        F.expr("max(supported) < max(if(own, core, 0)) AS fell"),
-    )
-
     with Adjacency(both_ways(undirected_links(graph.transfers)).drop("forward")) as adjacency:
-        senders = adjacency.edges.groupBy(F.col("src").alias("id"))
-        estimates, falling = senders.agg(F.count("*").alias("core")), True
-        while falling:
-            for _ in range(adjacency.steps_per_test):
-                around = adjacency.gather(estimates, "core")
-                estimates = around.agg(*tally).select("*", supported).groupBy("id").agg(*lowered)
-            estimates, counts = measured(checkpoint, estimates, fell=F.count_if("fell"))
-            falling = counts["fell"] > 0
-    cores = graph.vertex_ids.join(adjacency.leave(estimates), "id", "left")
+        degrees = adjacency.edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("level"))
+        heard = adjacency.follow(degrees).groupBy(F.col("dst").alias("id"), "level")
+        tallies = heard.agg(F.count("*").alias("change")).groupBy("id")
+        state = _lowered(tallies.agg(F.sum("change").alias("core"), F.expr(f"{AS_MAP} AS tally")))
+        spent = state
+        for cut in cuts_for_self_joins():
+            state, counts = measured(cut, state, fell=F.count_if(F.expr("core < was")))
+            discard(spent)
+            if not counts["fell"]:
+                break
+            spent, state = state, _after_some_steps(adjacency, state)
+    cores = graph.vertex_ids.join(adjacency.leave(state), "id", "left")
     return cores.selectExpr(
-        "id", "zeroifnull(neighbours) AS neighbours", "int(zeroifnull(core)) AS core"
+        "id",
+        "zeroifnull(aggregate(map_values(tally), 0L, (sum, more) -> sum + more)) AS neighbours",
+        "int(zeroifnull(core)) AS core",
+    )
+
+
+def _lowered(wallets: DataFrame) -> DataFrame:
+    return wallets.selectExpr("id", "core AS was", f"{SUPPORTED} AS core", "tally")
+
+
+def _after_some_steps(adjacency: Adjacency, state: DataFrame) -> DataFrame:
+    """Only wallets that a fall has reached are shuffled. The others stay where they are."""
+    saved = state.selectExpr("id", "struct(was, core, tally) AS saved")
+    touched = state.where("core < was")
+    for _ in range(adjacency.steps_per_test):
+        touched = _tell_neighbours(adjacency, touched, saved)
+    renewed = touched.selectExpr("id", "struct(was, core, tally) AS renewed")
+    latest = saved.join(renewed, "id", "left").selectExpr("id", "coalesce(renewed, saved) AS own")
+    return latest.select("id", "own.*")
+
+
+def _tell_neighbours(adjacency: Adjacency, touched: DataFrame, saved: DataFrame) -> DataFrame:
+    """A wallet that fell leaves one level of its neighbours' tallies and enters another."""
+    nothing = F.lit(None)
+    rows = stacked(
+        dict(level=nothing, change=F.lit(0), own=F.struct("was", "core", "tally")),
+        dict(level="was", change=F.lit(-1), own=nothing),
+        dict(level="core", change=F.lit(1), own=nothing),
     )
+    notices = touched.select("id", F.expr("core < was AS fell"), rows).where("fell OR change = 0")
+    own = F.expr("first(own, true) AS own")
+    heard = adjacency.gather(notices, "level", sending="change != 0")
+    levels = heard.agg(F.expr("sum(if(dst IS NULL, 0, change)) AS change"), own)
+    wallets = levels.groupBy("id").agg(F.expr(f"{AS_MAP} AS changes"), own)
+    known = wallets.join(saved, "id", "left").withColumn("own", F.coalesce("own", "saved"))
+    added = "map_zip_with(own.tally, changes, (_, a, b) -> coalesce(a, 0) + coalesce(b, 0))"
+    tally = f"map_filter({added}, (_, holders) -> holders > 0) AS tally"
+    return _lowered(known.selectExpr("id", "own.core", tally))

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from ledgerweave.functions.values import TIE_TOLERANCE
 from ledgerweave.graph import stacked
-from ledgerweave.plans.adjacency import Adjacency
-from ledgerweave.plans.iteration import spread_sum
+from ledgerweave.plans.iteration import union_all
 from ledgerweave.plans.lookup import Lookup
-from ledgerweave.plans.ordered import running
-from ledgerweave.plans.storage import store
+from ledgerweave.plans.ordered import running, top_per_group
+from ledgerweave.plans.storage import discard, measured, store
+
+# Equations with more unknowns than this wait for them, which keeps substitution from swelling.
+FEW_UNKNOWNS = 8
 
 
 def taint_shares(transactions: DataFrame, watched: DataFrame) -> DataFrame:
@@ -32,10 +34,8 @@ def taint_shares(transactions: DataFrame, watched: DataFrame) -> DataFrame:
     moves = moves.select("src", "dst", "amount", "tx_hash", "block_time")
     moves = store(watchlist.attach(moves, "src").fillna(False, "watched"))
 
-    origins = moves.where("watched").selectExpr("tx_hash AS id", "amount AS value")
-    with Adjacency(funding_links(moves)) as adjacency:
-        passed_on = spread_sum(adjacency, origins)
-    tainted = origins.unionByName(passed_on).withColumnRenamed("id", "tx_hash")
+    origins = moves.where("watched").selectExpr("tx_hash AS dst", "amount AS share")
+    tainted = _solved(union_all([funding_links(moves), origins])).toDF("tx_hash", "value")
 
     dirty, zero = F.least(F.zeroifnull("value"), "amount"), F.lit(0.0)
     entries = moves.join(tainted, "tx_hash", "left").select(
@@ -55,6 +55,31 @@ def taint_shares(transactions: DataFrame, watched: DataFrame) -> DataFrame:
     )
 
 
+def _solved(terms: DataFrame) -> DataFrame:
+    """Solve ``value(dst) = sum(share * value(src))``, where a term without ``src`` is a constant.
+
+    In every round all unknowns are replaced by their own equations at once. Each then reaches
+    twice as far back, so a chain of payments takes a logarithmic number of rounds.
+    """
+    spent = terms
+    while True:
+        terms, left = measured(store, terms, unknowns=F.count("src"))
+        discard(spent)
+        if not left["unknowns"]:
+            return terms.select("dst", "share")
+        leading = top_per_group(terms, ["dst"], ["src"], FEW_UNKNOWNS + 2)
+        equations = leading.groupBy(F.col("dst").alias("id")).agg(
+            F.count("src").alias("unknowns"), F.expr("collect_list(struct(src, share)) AS terms")
+        )
+        known = Lookup(equations, "id").attach_to_each(terms)
+        # An unknown without an equation is 0, and its term vanishes with the null list.
+        waits = f"src_unknowns > 0 AND greatest(src_unknowns, dst_unknowns) > {FEW_UNKNOWNS}"
+        parts = f"if(src IS NULL OR {waits}, array(struct(src, 1d AS share)), src_terms)"
+        expanded = known.selectExpr("dst", "share AS factor", f"inline({parts})")
+        summed = F.expr("sum(factor * share) AS share")
+        spent, terms = terms, expanded.groupBy("src", "dst").agg(summed)
+
+
 def funding_links(moves: DataFrame) -> DataFrame:
     """``src, dst, share``: the share of the receipt with hash ``src`` spent by the payment ``dst``.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from ledgerweave.plans.adjacency import Adjacency
 from ledgerweave.plans.iteration import repeat, spread_minimum, union_all
 from ledgerweave.plans.lookup import Lookup
 
+WATCHED_PER_LIST = 64
+
 
 def exposure(transfers: DataFrame, watched: DataFrame) -> DataFrame:
     """``direction, id, hops, watched_id``: the nearest watched wallet, downstream and upstream.
@@ -44,7 +48,8 @@ def first_arrivals(feed: DataFrame, watched: DataFrame) -> DataFrame:
 def neighbourhood_members(transfers: DataFrame, watched: DataFrame, radius: int = 2) -> DataFrame:
     """``watched_id, id, hops`` for all wallets within ``radius`` links, ignoring direction."""
     fewest = F.expr("min(if(stays, hops, hops + 1)) AS hops")
-    with Adjacency(both_ways(undirected_links(transfers)).drop("forward")) as adjacency:
+    links = both_ways(undirected_links(transfers)).drop("forward")
+    with Adjacency(links, crowded=True) as adjacency:
         centres = adjacency.enter(watched).selectExpr("id AS watched_id", "id", "0 AS hops")
         members = repeat(
             centres, lambda near: adjacency.gather(near, "watched_id").agg(fewest), radius
@@ -55,11 +60,16 @@ def neighbourhood_members(transfers: DataFrame, watched: DataFrame, radius: int
 def transfers_among(transfers: DataFrame, members: DataFrame) -> DataFrame:
     """Each transfer once per neighbourhood that holds both its ends, with ``watched_id`` in front.
 
-    A wallet's neighbourhoods, at most one per watched id, travel as a list, so a transfer is
-    multiplied only by those that it really belongs to.
+    A wallet's neighbourhoods travel as lists, so a transfer is multiplied only by those that it
+    really belongs to. The watched ids are dealt into groups, which keeps even a hub's lists short.
     """
-    near = Lookup(members.groupBy("id").agg(F.collect_list("watched_id").alias("near")), "id")
-    ends = near.attach_to_each(transfers, how="inner")
+    groups = max(1, math.ceil(members.where("hops = 0").count() / WATCHED_PER_LIST))
+    group = F.pmod(F.xxhash64("watched_id"), F.lit(groups)).alias("group")
+    lists = members.groupBy(group, "id").agg(F.collect_list("watched_id").alias("near"))
+    near = Lookup(lists, "group", "id")
+    senders = Lookup(near.table, "id")
+    ends = senders.attach(transfers, "src", "inner", group="group", src_near="near")
+    ends = near.attach(ends, ["group", "dst"], "inner", dst_near="near")
     shared = F.explode(F.array_intersect("src_near", "dst_near")).alias("watched_id")
     return ends.select(shared, *transfers.columns)
 

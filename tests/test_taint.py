@@ -1,7 +1,11 @@
 """Taint by first in, first out, against a replay with queues."""
 
+import random
+from unittest.mock import Mock
+
 import pytest
 
+from ledgerweave.operators import taint
 from ledgerweave.operators.taint import taint_shares
 from ledgerweave.queries import tracing
 from ledgerweave.queries.inputs import read_watched
@@ -34,3 +38,24 @@ def test_older_clean_money_is_spent_first_and_taint_never_goes_back(spark):
         found.where("taint_share > 0").select("id", "tainted_held", "taint_share"),
         [(9, 0.0, 1.0), (2, 4.0, 0.6), (4, 0.0, 0.4), (5, 2.0, 0.2)],
     )
+
+
+def test_a_coin_passed_back_and_forth_takes_few_rounds(spark, monkeypatch):
+    monkeypatch.setattr(taint, "measured", rounds := Mock(wraps=taint.measured))
+    pairs = [(9, 0)] + [(n % 2, 1 - n % 2) for n in range(2_000)]
+    feed = [(*pair, 1, 0, f"0x{n}", None, at(n)) for n, pair in enumerate(pairs)]
+    found = taint_shares(frame(spark, "transfer_feed", feed), frame(spark, "id long", [(9,)]))
+    assert_rows(found.select("id", "tainted_received"), [(9, 0.0), (0, 1_001.0), (1, 1_000.0)])
+    assert rounds.call_count <= 13
+
+
+def test_payments_that_spend_many_receipts_equal_the_replay(spark):
+    chance = random.Random(8)
+    amounts = [chance.choice([0.1] * 11 + [4]) * chance.random() for _ in range(400)]
+    feed = [
+        (*chance.sample(range(4), 2), amount, 0, f"0x{n}", None, at(n), at(n))
+        for n, amount in enumerate(amounts)
+    ]
+    found = taint_shares(frame(spark, "transfer_feed", feed), frame(spark, "id long", [(0,)]))
+    expected = brute_force.tainted_receipts(feed, {0})
+    assert_rows(found.select("id", "tainted_received"), expected.items())
