@@ -9,9 +9,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerweave.functions.clock import HOUR_SECONDS, period_number, seconds_between
 from ledgerweave.graph import stacked
 from ledgerweave.plans.lookup import Lookup
+from ledgerweave.plans.salting import Salting
+from ledgerweave.plans.sizes import shuffle_partitions
+from ledgerweave.plans.storage import store
 from ledgerweave.streaming.deliveries import first_deliveries
 from ledgerweave.streaming.job import StreamJob
-from ledgerweave.streaming.tables import AppendTable
+from ledgerweave.streaming.tables import AppendTable, PeriodLog
+
+MATCH_KEY = ["src", "dst", "period"]
+HARMLESS_PER_PERIOD = 1_000
 
 
 class WatchlistAlerts(StreamJob):
@@ -49,7 +55,7 @@ class WatchlistAlerts(StreamJob):
         if watched.fits_in_memory:
             # Filtering first means that only the hashes of alerts have to be remembered.
             ends = watched.attach(ends, how="left_semi")
-        return {"alerts": self.for_each_batch(first_deliveries(ends, ["tx_hash", "side"]), append)}
+        return {"alerts": self.for_each_batch(first_deliveries(ends), append)}
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("batch")
@@ -58,36 +64,54 @@ class WatchlistAlerts(StreamJob):
 class RoundTrips(StreamJob):
     """Appends to ``round_trips`` each transfer and a later one back within ``within_seconds``.
 
-    It is a join of the stream with itself, so either transfer may arrive first. The time period
-    is part of the join key, which spreads a busy pair of wallets over many tasks and compares each
-    transfer only with those of its own period and the next.
+    Either transfer may arrive first. A batch is joined with itself and with the logged transfers
+    of its own time periods and the adjoining ones, so its cost doesn't grow with the history. The
+    transfers of a busy pair of wallets are salted by their hash.
     """
 
     def __init__(self, spark: SparkSession, folder: str, within_seconds: int = HOUR_SECONDS):
         super().__init__(spark, folder)
-        self.within_seconds, self.path = within_seconds, f"{folder}/round_trips"
+        self.within_seconds = within_seconds
+        schema = "tx_hash string, src long, dst long, block_time timestamp"
+        self.moves = PeriodLog(spark, f"{folder}/moves", schema)
+        schema = "out_hash string, back_hash string, src long, dst long, seconds double"
+        self.trips = AppendTable(spark, f"{folder}/round_trips", schema)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        period = period_number("block_time", self.within_seconds).alias("period")
-        moves = stream.where("src != dst").select("tx_hash", "src", "dst", "block_time", period)
-        moves = first_deliveries(moves)
-        out = moves.selectExpr(
-            "tx_hash AS out_hash",
-            "src",
-            "dst",
-            "block_time AS left_at",
-            "explode(array(period, period + 1)) AS period",
+        moves = stream.where("src != dst").select("tx_hash", "src", "dst", "block_time")
+        return {"round_trips": self.for_each_batch(first_deliveries(moves), self._match)}
+
+    def result(self) -> DataFrame:
+        return self.trips.read().drop("batch")
+
+    def _match(self, moves: DataFrame, batch: int) -> None:
+        moves = moves.withColumn("period", period_number("block_time", self.within_seconds))
+        reversed_ = moves.selectExpr(
+            "tx_hash AS new_hash",
+            "block_time AS new_time",
+            "dst AS src",
+            "src AS dst",
+            "explode(sequence(period - 1, period + 1)) AS period",
         )
-        back = moves.selectExpr(
-            "tx_hash AS back_hash", "dst AS src", "src AS dst", "block_time AS back_at", "period"
+        periods = reversed_.agg(F.collect_set("period")).first()[0]
+        wanted = Lookup(reversed_.select(*MATCH_KEY).distinct(), *MATCH_KEY)
+        earlier = self.moves.read(periods, before=batch).withColumn("is_old", F.lit(True))
+        known = earlier.unionByName(moves.withColumn("is_old", F.lit(False)))
+        known = store(wanted.attach(known, how="left_semi").distinct())
+
+        partitions = shuffle_partitions(self.spark)
+        salting = Salting(known.select(*MATCH_KEY), partitions, HARMLESS_PER_PERIOD)
+        pairs = salting.scatter(known, MATCH_KEY, F.xxhash64("tx_hash")).join(
+            salting.copy(reversed_, MATCH_KEY), MATCH_KEY + salting.columns
         )
-        seconds = seconds_between("left_at", "back_at")
-        pairs = out.join(back, ["src", "dst", "period"])
-        trips = pairs.where((seconds > 0) & (seconds <= self.within_seconds)).select(
-            "out_hash", "back_hash", "src", "dst", seconds.alias("seconds")
+        # Two new transfers meet twice, and count when the earlier of them is the one that asks.
+        timed = pairs.withColumn("wait", seconds_between("new_time", "block_time"))
+        trips = timed.where("wait > 0 OR wait < 0 AND is_old").selectExpr(
+            "if(wait > 0, new_hash, tx_hash) AS out_hash",
+            "if(wait > 0, tx_hash, new_hash) AS back_hash",
+            "if(wait > 0, dst, src) AS src",
+            "if(wait > 0, src, dst) AS dst",
+            "abs(wait) AS seconds",
         )
-        return {"round_trips": trips.writeStream.format("parquet").option("path", self.path)}
-
-    def result(self) -> DataFrame:
-        schema = "out_hash string, back_hash string, src long, dst long, seconds double"
-        return self.spark.read.schema(schema).parquet(self.path)
+        self.trips.append(trips.where(F.col("seconds") <= self.within_seconds), batch)
+        self.moves.append(moves, batch)

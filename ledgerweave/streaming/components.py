@@ -18,44 +18,65 @@ from ledgerweave.operators.components import (
 )
 from ledgerweave.plans.iteration import union_all
 from ledgerweave.plans.lookup import Lookup
-from ledgerweave.plans.storage import scratch_scope
+from ledgerweave.plans.storage import scratch_scope, store
 from ledgerweave.streaming.job import StreamJob
 from ledgerweave.streaming.tables import BEFORE_FIRST_BATCH, UpsertTable
 
 
 class LiveComponents(StreamJob):
-    """Keeps ``id, component, stored_component`` in the table ``components``.
+    """Keeps every wallet's component current, starting from the ``stored`` graph.
 
-    The table starts from the ``stored`` graph. A batch solves only the small graph between the
-    components that its transfers touch, and writes only new and relabelled wallets.
+    ``members`` has the component that a wallet had when it first appeared, and is never updated.
+    ``merges`` says what has become of each component that has since joined another. A batch reads
+    only those of the ``buckets`` of members that its wallets are in, solves the small graph between
+    their components, and writes one row per new wallet and per merged component. The number of
+    buckets must stay the same for as long as a folder is in use.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, stored: TransferGraph):
+    def __init__(self, spark: SparkSession, folder: str, stored: TransferGraph, buckets: int = 32):
         super().__init__(spark, folder)
         self.stored = stored
-        self.components = UpsertTable(
-            spark, f"{folder}/components", "id long, component long, stored_component long", ["id"]
-        )
+        self._bucket = F.pmod(F.hash("id"), F.lit(buckets)).alias("bucket")
+        schema = "id long, component long, stored_component long, bucket int"
+        self.members = UpsertTable(spark, f"{folder}/members", schema, ["id"], ["bucket"])
+        self.merges = UpsertTable(spark, f"{folder}/merges", "id long, component long", ["id"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        if not self.components.changes.has(BEFORE_FIRST_BATCH):
+        if not self.members.changes.batches():
             with scratch_scope(self.spark):
                 start = connected_components(self.stored)
-                start = start.withColumn("stored_component", F.col("component"))
-                self.components.upsert(start, BEFORE_FIRST_BATCH)
+                start = start.select("*", F.expr("component AS stored_component"), self._bucket)
+                self.members.upsert(start, BEFORE_FIRST_BATCH)
         return {"components": self.for_each_batch(stream.select("src", "dst"), self._merge)}
 
     def result(self) -> DataFrame:
-        return self.components.read()
+        """``id, component, stored_component``."""
+        merges = Lookup(self.merges.read(), "id")
+        return relabel(merges, self.members.read(), "component").select(
+            "id", "component", "stored_component"
+        )
 
     def _merge(self, edges: DataFrame, batch: int) -> None:
         ends = Lookup(edge_ends(edges).distinct(), "id")
-        touched = self.components.read(batch, partial(ends.attach, how="left_semi"))
-        touched = Lookup(touched.select("id", "component"), "id")
+        touched = self._components_of(ends, batch)
         merged = merged_ids(relabel_ends(touched, edges))
 
-        # Labels only fall, so a row whose label still names a component is its wallet's newest.
-        moved = self.components.read(batch, partial(merged.attach, on="component", how="left_semi"))
-        new_wallets = ends.table.join(touched.plain, "id", "left_anti")
-        changes = [relabel(merged, moved, "component"), with_component(merged, new_wallets)]
-        self.components.upsert(union_all(changes), batch)
+        # Labels only fall, so a row whose label still names a component is the newest of its id.
+        moved = self.merges.read(batch, partial(merged.attach, on="component", how="left_semi"))
+        roots = touched.table.selectExpr("component AS id").distinct()
+        changes = [relabel(merged, moved, "component"), roots.join(merged.plain, "id")]
+        self.merges.upsert(union_all(changes), batch)
+        new_wallets = with_component(merged, ends.table.join(touched.plain, "id", "left_anti"))
+        nothing = F.expr("bigint(NULL) AS stored_component")
+        self.members.upsert(new_wallets.select("*", nothing, self._bucket), batch)
+
+    def _components_of(self, wallets: Lookup, batch: int) -> Lookup:
+        buckets = wallets.table.agg(F.collect_set(self._bucket)).first()[0]
+
+        def among_wallets(rows: DataFrame) -> DataFrame:
+            return wallets.attach(rows.where(F.col("bucket").isin(buckets)), how="left_semi")
+
+        members = store(self.members.read(batch, among_wallets).select("id", "component"))
+        roots = Lookup(members.selectExpr("component AS id").distinct(), "id")
+        merges = Lookup(self.merges.read(batch, partial(roots.attach, how="left_semi")), "id")
+        return Lookup(relabel(merges, members, "component"), "id")

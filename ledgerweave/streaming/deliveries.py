@@ -2,27 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ledgerweave.functions.clock import HOUR_SECONDS, seconds_between
 
 
-def first_deliveries(stream: DataFrame, keys: Sequence[str] = ("tx_hash",)) -> DataFrame:
-    """Each row of a stream once, however late it comes again. Equal ``keys`` mean exact copies.
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, however late it comes again. It needs update mode.
 
-    Unlike its batch form, streaming ``dropDuplicates`` doesn't combine rows before the shuffle, so
-    a source stuck on one transaction would flood one task. Each Arrow batch is thinned out first.
+    Streaming ``dropDuplicates`` doesn't combine rows before the shuffle, so a source stuck on one
+    transaction would flood one task. An aggregate does. The current time is fixed for each batch,
+    even in a replay, so a row is new exactly when all its arrivals have the same time.
     """
-
-    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).cast(batch.schema).to_batches()
-
-    return stream.mapInArrow(distinct_rows, stream.schema).dropDuplicates(list(keys))
+    arrivals = stream.withColumn("arrived", F.current_timestamp()).groupBy(*stream.columns)
+    delivered = arrivals.agg((F.min("arrived") == F.max("arrived")).alias("is_new"))
+    return delivered.where("is_new").drop("is_new")
 
 
 def is_late() -> Column:

@@ -70,4 +70,4 @@ class StreamJob(ABC):
             with scratch_scope(self.spark):
                 apply(move_to(self.spark, store(rows)), batch)
 
-        return stream.writeStream.foreachBatch(on_batch)
+        return stream.writeStream.outputMode("update").foreachBatch(on_batch)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,6 +11,7 @@ from ledgerweave.functions.values import is_usable
 from ledgerweave.sources.tables import SCHEMAS
 from ledgerweave.streaming.deliveries import first_deliveries, is_late
 from ledgerweave.streaming.job import StreamJob
+from ledgerweave.streaming.tables import AppendTable
 
 
 class Landing(StreamJob):
@@ -20,26 +21,26 @@ class Landing(StreamJob):
     finite. Late transactions land under their own day and are marked ``late``.
     """
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        schema = f"{SCHEMAS['transfers']}, block_time timestamp, day date, late boolean"
+        self.landed = AppendTable(spark, f"{folder}/landed", schema, partition_by=["day"])
+        schema = f"{SCHEMAS['transfer_feed']}, reason string"
+        self.quarantine = AppendTable(spark, f"{folder}/quarantine", schema)
+
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        reason = F.when(~is_usable("amount"), "bad_amount").when(~is_usable("fee"), "bad_fee")
-        valid = first_deliveries(stream.where(reason.isNull()))
-        landed = valid.withColumns(
-            {"day": utc_day("block_time"), "late": is_late()}
-        ).drop("seen_at")
-        invalid = first_deliveries(stream.withColumn("reason", reason).dropna(subset="reason"))
-        return {
-            "landed": self._parquet_sink(landed, "landed").partitionBy("day"),
-            "quarantine": self._parquet_sink(invalid, "quarantine"),
-        }
+        return {"landed": self.for_each_batch(first_deliveries(stream), self._land)}
 
     def result(self) -> DataFrame:
-        schema = f"{SCHEMAS['transfers']}, block_time timestamp, late boolean, day date"
-        landed = self.spark.read.schema(schema).parquet(f"{self.folder}/landed")
-        return landed.selectExpr("* EXCEPT (day, late)", "day", "late")
+        return self.landed.read().select(*self.landed.columns)
 
     def quarantined(self) -> DataFrame:
-        schema = f"{SCHEMAS['transfer_feed']}, reason string"
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/quarantine")
+        return self.quarantine.read().drop("batch")
 
-    def _parquet_sink(self, rows: DataFrame, name: str) -> DataStreamWriter:
-        return rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
+    def _land(self, transactions: DataFrame, batch: int) -> None:
+        reason = F.when(~is_usable("amount"), "bad_amount").when(~is_usable("fee"), "bad_fee")
+        judged = transactions.withColumns(
+            {"day": utc_day("block_time"), "late": is_late(), "reason": reason}
+        )
+        self.landed.append(judged.where("reason IS NULL"), batch)
+        self.quarantine.append(judged.where("reason IS NOT NULL"), batch)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import deque
+from collections.abc import Callable, Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +14,7 @@ from ledgerweave.sources import files
 
 BEFORE_FIRST_BATCH = -1
 BATCHES_PER_SNAPSHOT = 32
+PERIODS_PER_FOLDER = 24
 
 
 class AppendTable:
@@ -23,23 +25,31 @@ class AppendTable:
     ):
         self.spark, self.path, self.schema, self.partition_by = spark, path, schema, partition_by
         self.columns = StructType.fromDDL(schema).names
+        self._written: deque[int] = deque()
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        if self.has(batch):
-            # Stateful operators upstream commit their state only if the batch is read.
-            rows.write.format("noop").mode("append").save()
-            return
-        writer = rows.select(*self.columns).write.partitionBy(*self.partition_by)
-        files.publish_once(self.spark, self._folder(batch), writer.parquet)
+        rows = rows.select(*self.columns)
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        writer = rows.write.partitionBy(*self.partition_by)
+        if files.publish_once(self.spark, self._folder(batch), writer.parquet):
+            self._written.append(batch)
+
+    def remove_own_before(self, batch: int) -> None:
+        """Remove the earlier batches that this run wrote. Those of other runs always stay."""
+        while self._written and self._written[0] < batch:
+            files.remove_own(self.spark, self._folder(self._written.popleft()))
 
     def has(self, batch: int) -> bool:
-        return files.exists(self.spark, self._folder(batch))
+        return files.is_published(self.spark, self._folder(batch))
 
     def batches(self) -> list[int]:
+        """The complete batches. They are written in order, so only the last can be unfinished."""
         names = files.child_names(self.spark, self.path)
-        return sorted(
+        found = sorted(
             int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")
         )
+        return found[:-1] + list(filter(self.has, found[-1:]))
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of all batches, or of those given, each with its ``batch``."""
@@ -56,8 +66,10 @@ class AppendTable:
 class UpsertTable:
     """One row per key, to which each batch writes only the rows that it changes.
 
-    Reading takes each key's newest row. Now and then a batch saves the whole table instead, so
-    that readers can skip all earlier folders.
+    Reading takes each key's newest row. Columns in ``folds`` are instead combined over all its
+    rows, by a sum for example, so that a batch need only write what it adds. Now and then a batch
+    saves the whole table, so that readers can skip all earlier folders. The run that wrote those
+    removes them one such snapshot later, when no reader or replay needs them.
     """
 
     def __init__(
@@ -67,8 +79,9 @@ class UpsertTable:
         schema: str,
         keys: Sequence[str],
         partition_by: Sequence[str] = (),
+        folds: Mapping[str, Callable[[str], Column]] | None = None,
     ):
-        self.keys = keys
+        self.keys, self.folds = keys, folds or {}
         self.changes = AppendTable(spark, path, f"{schema}, removed boolean", partition_by)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
@@ -79,6 +92,8 @@ class UpsertTable:
             versions = union_all([rows.withColumn("batch", F.lit(batch)), self._versions(batch)])
             rows = self._newest(versions)
         self.changes.append(rows, batch)
+        if _is_snapshot(batch - BATCHES_PER_SNAPSHOT):
+            self.changes.remove_own_before(batch - BATCHES_PER_SNAPSHOT)
 
     def read(
         self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None
@@ -99,10 +114,36 @@ class UpsertTable:
         return self.changes.read(list(filter(self.changes.has, range(first, before))))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
+        def current(name: str) -> Column:
+            return self.folds[name](name) if name in self.folds else F.max_by(name, "batch")
+
         columns = self.changes.columns
-        values = [F.max_by(name, "batch").alias(name) for name in columns if name not in self.keys]
+        values = [current(name).alias(name) for name in columns if name not in self.keys]
         return versions.groupBy(*self.keys).agg(*values).where("NOT removed").select(*columns)
 
 
+class PeriodLog:
+    """Rows in folders by their ``period``, so that a batch lists and reads only those it needs.
+
+    A replayed batch may add its rows twice, so readers must not count them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path, f"{schema}, period long, batch long"
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        span = F.floor(F.col("period") / PERIODS_PER_FOLDER)
+        rows = rows.withColumns({"batch": F.lit(batch).cast("long"), "span": span})
+        in_order = rows.hint("rebalance", "span").sortWithinPartitions("span", "period")
+        in_order.write.mode("append").partitionBy("span").parquet(self.path)
+
+    def read(self, periods: Collection[int], before: int) -> DataFrame:
+        """The rows of these periods that earlier batches added."""
+        spans = {f"{self.path}/span={period // PERIODS_PER_FOLDER}" for period in periods}
+        folders = [folder for folder in spans if files.exists(self.spark, folder)]
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        return rows.where(F.col("period").isin(*periods) & (F.col("batch") < before)).drop("batch")
+
+
 def _is_snapshot(batch: int) -> bool:
     return batch > 0 and batch % BATCHES_PER_SNAPSHOT == 0

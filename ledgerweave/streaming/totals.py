@@ -1,12 +1,12 @@
 """Running aggregates of the transfer feed: per wallet, per asset and hour, and each day's leaders.
 
-All three are streaming aggregates in update mode. They combine rows before the shuffle, so a busy
-wallet or asset costs one row per task, and each batch writes only the groups that it changed.
+Each batch sums its new transactions and writes only what they add to the groups they touch. The
+sums combine before the shuffle, so a busy wallet or asset costs one row per task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -23,6 +23,9 @@ ACCOUNT = (
     "id long, sent double, received double, fees double,"
     " degree long, in_degree long, out_degree long"
 )
+ACCOUNT_SUMS = dict.fromkeys(
+    ["sent", "received", "fees", "degree", "in_degree", "out_degree"], F.sum
+)
 DAILY_MEASURES = ("top_spender", "top_receiver", "top_fee_payer", "max_degree")
 
 
@@ -32,16 +35,20 @@ class WalletTotals(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"{ACCOUNT}, last_active timestamp"
-        self.totals = UpsertTable(spark, f"{folder}/totals", schema, ["id"])
+        folds = ACCOUNT_SUMS | {"last_active": F.max}
+        self.totals = UpsertTable(spark, f"{folder}/totals", schema, ["id"], folds=folds)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        accounts = postings(first_deliveries(stream), "block_time").groupBy("id")
-        changed = accounts.agg(*account_totals(), F.max("block_time").alias("last_active"))
-        return {"totals": changed.writeStream.outputMode("update").foreachBatch(self.totals.upsert)}
+        return {"totals": self.for_each_batch(_new_transactions(stream), self._add)}
 
     def result(self) -> DataFrame:
         return self.totals.read().drop("degree")
 
+    def _add(self, transactions: DataFrame, batch: int) -> None:
+        accounts = postings(transactions, "block_time").groupBy("id")
+        last_active = F.max("block_time").alias("last_active")
+        self.totals.upsert(accounts.agg(*account_totals(), last_active), batch)
+
 
 class HourlyVolume(StreamJob):
     """Keeps transfers, senders, amount and fees per asset and UTC hour in the table ``volume``.
@@ -59,31 +66,33 @@ class HourlyVolume(StreamJob):
             "hour_start timestamp, asset string, transfers long, senders long,"
             " amount double, fees double",
             ["hour_start", "asset"],
+            folds=dict.fromkeys(["transfers", "senders", "amount", "fees"], F.sum),
         )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        hour = utc_hour_start("block_time").alias("hour_start")
-        timely = stream.where(~is_late()).select(
-            hour, asset_name(), "tx_hash", "src", "amount", "fee"
-        )
-        # Streams can't count distinct values, but they can count each sender's first appearance.
-        senders = timely.select("hour_start", "asset", "src")
-        new_senders = first_deliveries(senders, senders.columns)
-        events = union_all([first_deliveries(timely.drop("src")), new_senders])
-        changed = events.groupBy("hour_start", "asset").agg(
+        # Distinct senders can't be added up, but each one's first appearance in a group can.
+        senders = stream.where(~is_late()).select(F.struct(*self._group(), "src").alias("sender"))
+        events = first_deliveries(union_all([stream, senders]))
+        return {"volume": self.for_each_batch(events, self._add)}
+
+    def result(self) -> DataFrame:
+        return self.volume.read()
+
+    def _add(self, events: DataFrame, batch: int) -> None:
+        self.too_late.append(events.where(is_late()), batch)
+        timely = events.where(~is_late()).select(*self._group(), "tx_hash", "amount", "fee")
+        senders = events.where("sender IS NOT NULL").select("sender.*")
+        added = union_all([timely, senders]).groupBy(*self.volume.keys).agg(
             F.count("tx_hash").alias("transfers"),
             F.count("src").alias("senders"),
             F.sum("amount").alias("amount"),
             F.sum("fee").alias("fees"),
         )
-        late = first_deliveries(stream.where(is_late()))
-        return {
-            "volume": changed.writeStream.outputMode("update").foreachBatch(self.volume.upsert),
-            "too_late": late.writeStream.foreachBatch(self.too_late.append),
-        }
+        self.volume.upsert(added, batch)
 
-    def result(self) -> DataFrame:
-        return self.volume.read()
+    @staticmethod
+    def _group() -> list[Column]:
+        return [utc_hour_start("block_time").alias("hour_start"), asset_name()]
 
 
 class DailyExtremes(StreamJob):
@@ -95,7 +104,7 @@ class DailyExtremes(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.totals = UpsertTable(
-            spark, f"{folder}/totals", f"day date, {ACCOUNT}", ["day", "id"], partition_by=["day"]
+            spark, f"{folder}/totals", f"day date, {ACCOUNT}", ["day", "id"], ["day"], ACCOUNT_SUMS
         )
         self.winners = UpsertTable(
             spark,
@@ -105,15 +114,18 @@ class DailyExtremes(StreamJob):
         )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        entries = postings(first_deliveries(stream), utc_day("block_time").alias("day"))
-        changed = entries.groupBy("day", "id").agg(*account_totals())
-        return {"winners": self.for_each_batch(changed, self._update).outputMode("update")}
+        return {"winners": self.for_each_batch(_new_transactions(stream), self._update)}
 
     def result(self) -> DataFrame:
         return self.winners.read()
 
-    def _update(self, changed: DataFrame, batch: int) -> None:
-        self.totals.upsert(changed, batch)
-        days = changed.agg(F.collect_set("day")).first()[0]
+    def _update(self, transactions: DataFrame, batch: int) -> None:
+        entries = postings(transactions, utc_day("block_time").alias("day"))
+        self.totals.upsert(entries.groupBy("day", "id").agg(*account_totals()), batch)
+        days = entries.agg(F.collect_set("day")).first()[0]
         touched = self.totals.read(before=batch + 1).where(F.col("day").isin(days))
         self.winners.upsert(leaders(touched, DAILY_MEASURES, ["day"]), batch)
+
+
+def _new_transactions(stream: DataFrame) -> DataFrame:
+    return first_deliveries(stream.drop("asset", "seen_at")).drop("tx_hash")

@@ -6,11 +6,12 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from ledgerweave.plans.sessions import side_session
 from ledgerweave.queries import streams
 from ledgerweave.sources.tables import stream_table
-from ledgerweave.streaming import tables
+from ledgerweave.streaming import alerts, tables
 from ledgerweave.streaming.heavy_receivers import HeavyReceivers
 from ledgerweave.streaming.landing import Landing
 from ledgerweave.streaming.totals import HourlyVolume, WalletTotals
@@ -18,11 +19,9 @@ from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.ledgers import at, deliver, frame, odd_tables
 from tests.runs import check_each, running
 
-FILE_SINK_JOBS = {
+JOBS = {
     streams.stream_ingest: streams.LANDED_TRANSACTIONS_SQL,
     streams.stream_round_trips: streams.ROUND_TRIPS_SQL,
-}
-BATCH_TABLE_JOBS = {
     streams.stream_wallet_totals: streams.FEED_TOTALS_SQL,
     streams.stream_hourly_volume: streams.HOURLY_VOLUME_SQL,
     streams.stream_daily_extremes: streams.DAILY_EXTREMES_SQL,
@@ -80,9 +79,9 @@ def test_restarts_lose_and_double_nothing(spark, tmp_path):
         for part in (FEED[:150], FEED[150:], FEED[:40]):
             deliver(ledger, "transfer_feed", part)
             result = query(spark, str(ledger), f"{ledger}/output")
-            assert_matches_sql(result, FILE_SINK_JOBS[query], str(ledger))
+            assert_matches_sql(result, JOBS[query], str(ledger))
 
-    check_each(spark, check, FILE_SINK_JOBS)
+    check_each(spark, check, [streams.stream_ingest, streams.stream_round_trips])
 
 
 def test_a_crash_between_write_and_commit_is_repaired(
@@ -100,9 +99,9 @@ def test_a_crash_between_write_and_commit_is_repaired(
         with crash_after_next_write(output):
             query(spark, str(ledger), output)
         deliver(ledger, "transfer_feed", FEED[220:] + FEED[100:130])
-        assert_matches_sql(query(spark, str(ledger), output), BATCH_TABLE_JOBS[query], str(ledger))
+        assert_matches_sql(query(spark, str(ledger), output), JOBS[query], str(ledger))
 
-    check_each(spark, check, BATCH_TABLE_JOBS)
+    check_each(spark, check, JOBS)
 
 
 def test_invalid_and_late_transactions_are_set_aside_once(spark, ledger, output):
@@ -117,7 +116,7 @@ def test_invalid_and_late_transactions_are_set_aside_once(spark, ledger, output)
     assert_rows(landing.quarantined().select("tx_hash", "reason"), reasons.items())
     late = {(row[4],) for row in FEED if (row[7] - row[6]).total_seconds() > 3600}
     assert_rows(volume.too_late.read().select("tx_hash"), late)
-    assert Path(output, "landing", "landed", "day=2024-02-29").is_dir()
+    assert Path(output, "landing", "landed", "batch=0", "day=2024-02-29").is_dir()
 
 
 def test_a_running_job_writes_only_the_wallets_that_changed(spark, ledger, output):
@@ -132,13 +131,17 @@ def test_a_running_job_writes_only_the_wallets_that_changed(spark, ledger, outpu
     assert_matches_sql(job.result(), streams.FEED_TOTALS_SQL, str(ledger))
 
 
-def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, ledger, output):
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, ledger, output, capsys):
     deliver(ledger, "transfer_feed", FEED + FEED[:1] * 50_000)
     job, feed = WalletTotals(spark, output), stream_table(spark, str(ledger), "transfer_feed")
     (query,) = job.start(feed, availableNow=True)
     query.awaitTermination()
     operators = query.recentProgress[0].stateOperators
     assert sum(one.customMetrics.get("numDroppedDuplicateRows", 0) for one in operators) < 10
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "partial_min" in plan.rpartition("Exchange")[2]
+    assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
     assert_matches_sql(job.result(), streams.FEED_TOTALS_SQL, str(ledger))
 
 
@@ -197,3 +200,40 @@ def test_upserts_survive_snapshots_and_replays(spark, output, monkeypatch):
     assert_rows(table.read(), [(1, None), (2, "again"), (3, "c")])
     assert_rows(table.read(before=2), [(1, None), (3, "c")])
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=2", "batch=3"}
+
+
+def test_a_run_removes_only_its_own_superseded_batches(spark, output, monkeypatch):
+    monkeypatch.setattr(tables, "BATCHES_PER_SNAPSHOT", 2)
+    for batches in (range(1), range(1, 7)):
+        table = tables.UpsertTable(spark, output, "id long, n long", ["id"], folds={"n": F.sum})
+        for batch in batches:
+            table.upsert(frame(spark, "id long, n long", [(1, batch)]), batch)
+    assert table.changes.batches() == [0, 4, 5, 6]
+    assert_rows(table.read(), [(1, 21)])
+    assert_rows(table.read(before=6), [(1, 15)])
+
+
+def test_a_log_opens_only_the_periods_it_is_asked_for(spark, output):
+    log = tables.PeriodLog(spark, output, "id long")
+    for batch in (0, 1):
+        log.append(spark.range(-30, 100).selectExpr("id", "id AS period"), batch)
+    found = log.read([-1, 50, 500], before=1)
+    assert_rows(found, [(-1, -1), (50, 50)])
+    assert {Path(file).parent.name for file in found.inputFiles()} == {"span=-1", "span=2"}
+
+
+def test_round_trips_of_a_salted_busy_pair(spark, ledger, output, monkeypatch):
+    monkeypatch.setattr(alerts, "HARMLESS_PER_PERIOD", 5)
+    moves = [(n % 2, 1 - n % 2, 1.0, 1.0, f"0x{n}", None, at(n * 40), at(0)) for n in range(150)]
+    for part in (moves[::3], moves):
+        deliver(ledger, "transfer_feed", part)
+        found = streams.stream_round_trips(spark, str(ledger), output)
+    assert_matches_sql(found, streams.ROUND_TRIPS_SQL, str(ledger))
+
+
+def test_merging_two_large_components_writes_one_row(spark, ledger, output):
+    deliver(ledger, "transfer_feed", [(5, -4, 1.0, 1.0, "0x", None, at(0), at(0))])
+    found = streams.stream_components(spark, str(ledger), output)
+    assert_matches_sql(found, streams.JOINT_COMPONENTS_SQL, str(ledger))
+    assert_rows(spark.read.parquet(f"{output}/merges").select("id", "component"), [(0, -4)])
+    assert not list(Path(output, "members", "batch=0").rglob("*.parquet"))
