@@ -20,6 +20,10 @@ def utc_day(time: str) -> Column:
     return F.date_from_unix_date(period_number(time, DAY_SECONDS).cast("int"))
 
 
+def utc_monday(time: str) -> Column:
+    return F.date_sub(utc_day(time), F.weekday(utc_day(time)))
+
+
 def utc_hour_start(time: str) -> Column:
     return F.timestamp_seconds(period_number(time, HOUR_SECONDS) * HOUR_SECONDS)
 

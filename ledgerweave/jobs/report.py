@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +11,8 @@ from ledgerweave.graph import TransferGraph, stacked
 from ledgerweave.jobs.exports import ingest_into
 from ledgerweave.jobs.listings import Listing, save_communities, save_components
 from ledgerweave.jobs.report_text import report_text
-from ledgerweave.operators import communities, ranking
+from ledgerweave.jobs.settings import RANKINGS, ReportSettings
 from ledgerweave.operators.diameter import diameter
-from ledgerweave.operators.paths import shortest_path
 from ledgerweave.operators.statistics import wallet_extremes
 from ledgerweave.operators.triangles import triangles_by_id_range
 from ledgerweave.plans.iteration import union_all
@@ -22,18 +21,6 @@ from ledgerweave.plans.storage import scratch_scope
 from ledgerweave.sources.sinks import OutputFolder
 
 
-@dataclass(frozen=True)
-class ReportSettings:
-    """Without both addresses there is no route. ``strict`` fails on a bad transfer line."""
-
-    src_address: str | None = None
-    dst_address: str | None = None
-    rank_tolerance: float = ranking.DEFAULT_TOLERANCE
-    rank_iterations: int = ranking.DEFAULT_ITERATIONS
-    label_iterations: int = communities.DEFAULT_ITERATIONS
-    strict: bool = False
-
-
 def graph_report(
     spark: SparkSession,
     wallets_path: str = "wallets.tsv",
@@ -44,22 +31,27 @@ def graph_report(
     """Run the job and return its facts as ``item, position, id, address, value``.
 
     ``output_path`` gets ``report.txt``, ``communities.tsv``, ``components.tsv``, the quarantined
-    lines and the graph's tables. A rerun after a stop builds only what is missing.
+    lines and the graph's tables, unless ``settings`` send the first three elsewhere. A rerun
+    after a stop builds only what is missing.
     """
-    inputs, pair = [wallets_path, transfers_path], (settings.src_address, settings.dst_address)
+    inputs = [wallets_path, transfers_path]
     output = OutputFolder(spark, output_path, "graph_report", inputs, settings)
+    for_labels, for_components, for_report = map(output.or_at, settings.destinations)
     with scratch_scope(spark):
         graph = ingest_into(output, wallets_path, transfers_path, settings.strict)
         labels, components, route, measures = side_by_side(
             spark,
-            lambda: save_communities(graph, output, settings.label_iterations),
-            lambda: save_components(graph, output),
-            lambda: output.table("route", lambda: shortest_path(graph, *pair)),
+            lambda: save_communities(graph, for_labels, settings.label_iterations),
+            lambda: save_components(graph, for_components),
+            lambda: output.table("route", lambda: settings.route(graph)),
             lambda: output.table("measures", lambda: _measures(graph, settings)),
         )
-    output.document(
-        "report.txt", lambda: report_text(measures.collect(), route.first(), labels, components)
-    )
+
+    def text() -> str:
+        facts = measures.collect()
+        return report_text(facts, route.first(), labels, components, settings.direction)
+
+    for_report.document("report.txt", text)
 
     known_route = route.where("status != 'unknown_address'").selectExpr(
         "'route' AS item", "target AS id", "dst_address AS address", "cost AS value"
@@ -69,7 +61,7 @@ def graph_report(
 
 
 def _measures(graph: TransferGraph, settings: ReportSettings) -> DataFrame:
-    """The diameter, wallet statistics, top ranks and triangle sums: 34 rows at most."""
+    """The diameter, wallet statistics, triangle sums and both rank lists: a few rows."""
 
     def diameter_ends() -> DataFrame:
         ends = stacked(
@@ -78,10 +70,6 @@ def _measures(graph: TransferGraph, settings: ReportSettings) -> DataFrame:
         )
         return diameter(graph).select(F.expr("'diameter' AS item"), ends, F.expr("cost AS value"))
 
-    def highest(item: str, ranks: DataFrame) -> DataFrame:
-        best = ranking.top_ranks(graph, ranks, sides=["highest"])
-        return best.withColumns({"item": F.lit(item), "value": F.col("rank")})
-
     def triangle_sums() -> DataFrame:
         return triangles_by_id_range(graph).selectExpr(
             "'triangles' AS item", "bucket + 1 AS position", "double(vertex_triangle_sum) AS value"
@@ -91,8 +79,7 @@ def _measures(graph: TransferGraph, settings: ReportSettings) -> DataFrame:
         graph.spark,
         diameter_ends,
         lambda: wallet_extremes(graph).withColumnRenamed("measure", "item"),
-        lambda: highest("rank_dynamic", ranking.pagerank_dynamic(graph, settings.rank_tolerance)),
-        lambda: highest("rank_static", ranking.pagerank_static(graph, settings.rank_iterations)),
+        *[partial(settings.rank_list, graph, kind) for kind in RANKINGS],
         triangle_sums,
     )
     facts = union_all(parts).fillna(1, "position")

@@ -69,12 +69,12 @@ def wallet_degrees(transfers: DataFrame, wallets: DataFrame | None = None) -> Da
     )
 
 
-def leaders(totals: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``measure, id, value``: the winner of each measure among per-wallet totals.
+def measure_values(
+    totals: DataFrame, measures: Sequence[str] = tuple(MEASURES), by: Sequence[str] = ()
+) -> DataFrame:
+    """``id, measure, value`` and a ``score`` that is highest for the winner.
 
     A wallet competes only if it has a value, so one that never sent is not the least fee payer.
-    Sums that differ only by rounding tie, and the smallest id wins. ``by`` names calendar
-    periods with winners of their own; one best value per period and measure is broadcast.
     """
 
     def entry(measure: str) -> dict[str, Column]:
@@ -83,8 +83,17 @@ def leaders(totals: DataFrame, measures: Sequence[str], by: Sequence[str] = ())
         value = value.cast("double")
         return {"measure": F.lit(measure), "value": value, "score": value * direction}
 
+    return totals.select(*by, "id", stacked(*map(entry, measures)))
+
+
+def leaders(totals: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """``measure, id, value``: the winner of each of the ``measure_values``.
+
+    Sums that differ only by rounding tie, and the smallest id wins. ``by`` names calendar
+    periods with winners of their own; one best value per period and measure is broadcast.
+    """
     contest = [*by, "measure"]
-    entries = checkpoint(totals).select(*by, "id", stacked(*map(entry, measures)))
+    entries = measure_values(checkpoint(totals), measures, by)
     best = entries.groupBy(*contest).agg(F.max("score").alias("best"))
     tied = entries.join(F.broadcast(best), contest).where(ties_with("score", "best"))
     return tied.groupBy(*contest).agg(

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerweave.graph import TransferGraph
 from ledgerweave.jobs.listings import save_communities
-from ledgerweave.operators import communities, modularity
+from ledgerweave.operators import communities, modularity, owners
 from ledgerweave.queries import sql_parts as sql
+from ledgerweave.queries.inputs import read_transactions
 from ledgerweave.sources.sinks import OutputFolder
 from ledgerweave.sources.tables import GRAPH_TABLES, read_table
 
@@ -18,15 +19,25 @@ labelled AS (
     FROM transfers JOIN labels payer ON payer.id = src JOIN labels payee ON payee.id = dst)"""
 
 
-def label_propagation(spark: SparkSession, folder: str) -> DataFrame:
-    """Every wallet's community after seven votes, with both addresses."""
-    return communities.community_table(TransferGraph.read(spark, folder))
+def label_propagation(
+    spark: SparkSession, folder: str, *, label_iterations: int = communities.DEFAULT_ITERATIONS
+) -> DataFrame:
+    """Every wallet's community after a fixed number of votes, with both addresses."""
+    return communities.community_table(TransferGraph.read(spark, folder), label_iterations)
 
 
-def write_communities(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def write_communities(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    *,
+    label_iterations: int = communities.DEFAULT_ITERATIONS,
+) -> DataFrame:
     """Save ``label_propagation`` as a table and as ``communities.tsv``."""
-    saved = OutputFolder.for_tables(spark, output, "write_communities", folder, *GRAPH_TABLES)
-    return save_communities(TransferGraph.read(spark, folder), saved).table
+    saved = OutputFolder.for_tables(
+        spark, output, "write_communities", folder, *GRAPH_TABLES, settings=label_iterations
+    )
+    return save_communities(TransferGraph.read(spark, folder), saved, label_iterations).table
 
 
 COMMUNITY_TABLE_SQL = f"""
@@ -84,3 +95,15 @@ FROM labels JOIN ranks USING (id) JOIN vertices USING (id) QUALIFY position <= 3
 def modularity_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Stable communities with far more links inside than chance would give."""
     return modularity.modularity_communities(read_table(spark, folder, "transfers"))
+
+
+def community_evolution(spark: SparkSession, folder: str) -> DataFrame:
+    """Each week's communities in the feed, and whether they are new, go on, merge or split off."""
+    return communities.community_evolution(read_transactions(spark, folder))
+
+
+def deposit_owners(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Save ``owners``: the wallets grouped by the exchange deposit wallets that they pay into."""
+    saved = OutputFolder.for_tables(spark, output, "deposit_owners", folder, "transfers")
+    transfers = read_table(spark, folder, "transfers")
+    return saved.table("owners", lambda: owners.deposit_owners(transfers))

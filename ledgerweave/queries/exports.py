@@ -1,20 +1,23 @@
-"""Queries on a raw text export. Each restores the export's files and runs a text job on them."""
+"""Queries on text exports. Those that read one first restore its files from the folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerweave.jobs import exports, report
+from ledgerweave.jobs import exports, feed_export, report
 from ledgerweave.jobs.exports import restore_export
+from ledgerweave.jobs.settings import ReportSettings
 from ledgerweave.operators.statistics import wallet_totals
 from ledgerweave.plans.iteration import union_all
 from ledgerweave.queries import sql_parts as sql
+from ledgerweave.queries.inputs import first_requested_pair
 from ledgerweave.queries.ranks import TOP_DYNAMIC_RANKS_SQL, TOP_STATIC_RANKS_SQL
 from ledgerweave.queries.routes import DIAMETER_SQL
 from ledgerweave.queries.structure import GRAPH_COUNTS_SQL
 from ledgerweave.queries.triangles import TRIANGLES_BY_ID_RANGE_SQL
 from ledgerweave.queries.wallets import WALLET_EXTREMES_SQL
+from ledgerweave.sources.sinks import OutputFolder
 from ledgerweave.sources.tables import read_table
 from ledgerweave.sources.text import parse_transfers, parse_wallets, read_lines
 
@@ -94,10 +97,9 @@ FROM vertices LEFT JOIN totals USING (id)"""
 
 def graph_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the whole report on the export, for the first route request, and return its facts."""
-    requests = read_table(spark, folder, "route_requests").orderBy("request_id")
-    pair = requests.select("src_address", "dst_address").first() or ()
+    settings = ReportSettings(*first_requested_pair(spark, folder))
     paths = restore_export(spark, folder, output, *EXPORT_TABLES)
-    return report.graph_report(spark, *paths, report.ReportSettings(*pair))
+    return report.graph_report(spark, *paths, settings)
 
 
 REPORT_FACTS_SQL = f"""
@@ -122,3 +124,11 @@ UNION ALL SELECT 'rank_static', position, id, address, rank
           FROM ({TOP_STATIC_RANKS_SQL}) WHERE side = 'highest'
 UNION ALL SELECT 'triangles', bucket + 1, NULL, NULL, vertex_triangle_sum
           FROM ({TRIANGLES_BY_ID_RANGE_SQL})"""
+
+
+def export_feed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Save the feed as a newly numbered text export, and return its transfers with addresses."""
+    inputs = ("transfer_feed", "wallets")
+    saved = OutputFolder.for_tables(spark, output, "export_feed", folder, *inputs)
+    graph = feed_export.export_feed(*(read_table(spark, folder, name) for name in inputs), saved)
+    return graph.with_addresses(graph.transfers, src_address="src", dst_address="dst")

@@ -11,32 +11,54 @@ from ledgerweave.queries.inputs import read_transactions, read_watched
 from ledgerweave.sources.tables import read_table
 
 
-def pagerank_static(spark: SparkSession, folder: str) -> DataFrame:
-    """Every wallet's PageRank after 15 iterations."""
-    return ranking.pagerank_static(TransferGraph.read(spark, folder))
+def pagerank_static(
+    spark: SparkSession, folder: str, *, rank_iterations: int = ranking.DEFAULT_ITERATIONS
+) -> DataFrame:
+    """Every wallet's PageRank after a fixed number of iterations."""
+    return ranking.pagerank_static(TransferGraph.read(spark, folder), rank_iterations)
 
 
 STATIC_RANKS_SQL = f"WITH RECURSIVE {sql.VERTICES}, {sql.static_ranks()} SELECT * FROM ranks"
 
 
-def pagerank_dynamic(spark: SparkSession, folder: str) -> DataFrame:
-    """Every wallet's PageRank once no pending change exceeds 0.001."""
-    return ranking.pagerank_dynamic(TransferGraph.read(spark, folder))
+def pagerank_dynamic(
+    spark: SparkSession, folder: str, *, rank_tolerance: float = ranking.DEFAULT_TOLERANCE
+) -> DataFrame:
+    """Every wallet's PageRank once no pending change exceeds a tolerance."""
+    return ranking.pagerank_dynamic(TransferGraph.read(spark, folder), rank_tolerance)
 
 
 DYNAMIC_RANKS_SQL = f"WITH RECURSIVE {sql.VERTICES}, {sql.DYNAMIC_RANKS} SELECT * FROM ranks"
 
 
-def top_rank_static(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten highest and ten lowest wallets of ``pagerank_static``."""
-    graph = TransferGraph.read(spark, folder)
-    return ranking.top_ranks(graph, ranking.pagerank_static(graph))
-
-
-def top_rank_dynamic(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten highest and ten lowest wallets of ``pagerank_dynamic``."""
-    graph = TransferGraph.read(spark, folder)
-    return ranking.top_ranks(graph, ranking.pagerank_dynamic(graph))
+def top_rank_static(
+    spark: SparkSession,
+    folder: str,
+    *,
+    rank_iterations: int = ranking.DEFAULT_ITERATIONS,
+    top: int = ranking.DEFAULT_TOP,
+    direction: str | None = None,
+) -> DataFrame:
+    """The highest and the lowest wallets of ``pagerank_static``, or those in one direction."""
+    ranks = pagerank_static(spark, folder, rank_iterations=rank_iterations)
+    return _ends(TransferGraph.read(spark, folder), ranks, top, direction)
+
+
+def top_rank_dynamic(
+    spark: SparkSession,
+    folder: str,
+    *,
+    rank_tolerance: float = ranking.DEFAULT_TOLERANCE,
+    top: int = ranking.DEFAULT_TOP,
+    direction: str | None = None,
+) -> DataFrame:
+    """The highest and the lowest wallets of ``pagerank_dynamic``, or those in one direction."""
+    ranks = pagerank_dynamic(spark, folder, rank_tolerance=rank_tolerance)
+    return _ends(TransferGraph.read(spark, folder), ranks, top, direction)
+
+
+def _ends(graph: TransferGraph, ranks: DataFrame, top: int, direction: str | None) -> DataFrame:
+    return ranking.top_ranks(graph, ranks, top, [direction] if direction else ranking.SIDES)
 
 
 _BOTH_ENDS = """

@@ -12,11 +12,13 @@ from ledgerweave.operators import merges as merge_operators
 from ledgerweave.queries import merges, structure
 from ledgerweave.sources.sinks import OutputFolder
 from ledgerweave.sources.tables import read_table
-from ledgerweave.sources.text import read_lines
+from ledgerweave.sources.text import read_lines, write_lines
 from tests.comparing import assert_rows, rows_of
-from tests.ledgers import EIGHT_TRANSFERS, EIGHT_WALLETS, read_rows
+from tests.ledgers import EIGHT_TRANSFERS, EIGHT_WALLETS, at, frame, read_rows, write_ledger
 from tests.runs import check_each
 
+OUTPUTS = dict(communities="communities.tsv", components="components.tsv", report="report.txt")
+
 
 @pytest.fixture
 def inputs(tmp_path) -> list[str]:
@@ -173,3 +175,73 @@ def test_queries_can_be_listed_and_run_from_the_command_line(spark, odd_ledger,
     assert "pagerank_static" in capsys.readouterr().out
     cli.main(["query", "max_in_degree", odd_ledger, "--output", f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").first().address == "0xAb33"
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 20])
+def test_leading_byte_order_marks_survive_any_partitioning(spark, tmp_path, partitions):
+    mark = "\N{ZERO WIDTH NO-BREAK SPACE}"
+    rows = [("lone", f"{mark}1\tA"), ("bare", mark), ("mixed", "plain"), ("mixed", mark * 2)]
+    rows += [("many", f"{mark}{number // 2}") for number in range(30)]
+    write_lines(frame(spark, "wallet_lines", rows).repartition(partitions), f"{tmp_path}/lines")
+    assert_rows(read_lines(spark, f"{tmp_path}/lines"), rows)
+
+
+def test_files_of_one_name_in_several_folders_are_loaded_apart(spark, tmp_path):
+    contents = {"a.tsv": "1", "d1/part-0.tsv": "2", "d2/part-0.tsv": "x", "d2/day=3/b.tsv": "4"}
+    for name, src in contents.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text(f"{src}\t9\t1\t1\th\n")
+    by_pattern = exports.load_transfers(spark, f"{tmp_path}/in/d*/part-0.tsv", f"{tmp_path}/1")
+    assert_rows(by_pattern.select("file_name", "src"), [("d1/part-0.tsv", 2)])
+    whole_tree = exports.load_transfers(spark, f"{tmp_path}/in", f"{tmp_path}/2")
+    expected = [(name, int(src)) for name, src in contents.items() if src != "x"]
+    assert_rows(whole_tree.select("file_name", "src"), expected)
+
+
+@pytest.fixture
+def eight_wallets(tmp_path_factory) -> str:
+    """The eight wallets as a ledger, whose feed joins its two components and renames a wallet."""
+    tables = {
+        "wallets": EIGHT_WALLETS,
+        "transfers": [(*row, f"0x{number}") for number, row in enumerate(EIGHT_TRANSFERS)],
+        "transfer_feed": [(8, 2, 50, 1, "0xnew", None, at(0), at(0))],
+        "wallet_updates": [(0, 8, "Z", False, at(0))],
+    }
+    return write_ledger(tmp_path_factory.mktemp("eight"), tables)
+
+
+def test_named_queries_take_settings_from_the_command_line(spark, eight_wallets, tmp_path):
+    def run(name, flags):
+        cli.main(["query", name, eight_wallets, f"--output={tmp_path}/{name}", *flags.split()])
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    route = run("shortest_path", "--src-wallet A --dst-wallet F")
+    assert_rows(route.select("cost", "path_addresses"), [(0.017, ["A", "D", "F"])])
+    assert_rows(run("single_source_paths", "--src-wallet B").select("id"), [(2,), (7,)])
+    lowest = run("top_rank_static", "--pr-iterations 0 --top 2 --direction lowest")
+    assert_rows(lowest, [("lowest", 1, 1, "A", 1.0), ("lowest", 2, 2, "B", 1.0)])
+    assert_rows(run("pagerank_dynamic", "--pr-tolerance 0.5").select("rank"), [(1.0,)] * 8)
+    assert run("label_propagation", "--lp-iterations 0").where("id != label").isEmpty()
+    with pytest.raises(SystemExit):
+        run("diameter", "--top 3")
+
+
+def test_a_refresh_with_settings_and_outputs_of_their_own(spark, eight_wallets, tmp_path):
+    flags = [f"--{name}-output={tmp_path}/{name}" for name in OUTPUTS]
+    flags += f"--output {tmp_path}/new --src-wallet A --dst-wallet J --top 1".split()
+    cli.main(["refresh", eight_wallets, *flags, "--direction=lowest"])
+
+    text = (tmp_path / "report" / "report.txt").read_text()
+    assert "Components: 2 before, 1 now\n" in text and "Route: none before, 1.212 now\n" in text
+    assert "Sent the most, Z: none before, 50 now\n" in text
+    assert "Rank static 1, A:" in text and "Rank static 2" not in text
+    assert saved_lines(tmp_path / "components" / "components.tsv") == ["A\tZ"]
+    assert len(saved_lines(tmp_path / "communities" / "communities.tsv")) == 8
+    assert TransferGraph.read(spark, f"{tmp_path}/new").transfers.count() == 9
+
+
+def test_a_report_sends_its_outputs_where_it_is_told(spark, inputs, tmp_path):
+    folders = {f"{name}_output": f"{tmp_path}/{name}" for name in OUTPUTS}
+    report.graph_report(spark, *inputs, f"{tmp_path}/out", report.ReportSettings(**folders))
+    for folder, name in OUTPUTS.items():
+        assert (tmp_path / folder / name).exists() and not (tmp_path / "out" / name).exists()
