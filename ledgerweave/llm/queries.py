@@ -51,13 +51,19 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 UNIGRAM_SCORES_SQL = r"""
-WITH tokens AS (
-    SELECT doc_id, crc32(doc_id::VARCHAR) % 7 = 2 AS held_out,
+WITH checksums AS (
+    SELECT *, xor(4294967295, list_reduce(
+        flatten([[ascii(digit)::BIGINT >> bit FOR bit IN range(8)]
+                 FOR digit IN string_split(doc_id::VARCHAR, '')]),
+        lambda crc, next: xor(crc >> 1, (xor(crc, next) & 1) * 3988292384), 4294967295)) AS crc32
+    FROM documents
+), tokens AS (
+    SELECT doc_id, crc32 % 7 = 2 AS held_out,
            unnest(list_append(regexp_extract_all(
                translate(coalesce(text, ''),
                          'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                '[^\x20\x09-\x0D]+'), ' ')) AS token
-    FROM documents
+    FROM checksums
 ), counts AS (SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token)
 SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known,
        (SELECT sum(seen)::BIGINT FROM counts) AS train_tokens,
@@ -92,7 +98,7 @@ WITH parts AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
            len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols,
            list_filter(string_split(coalesce(text, ''), chr(10)),
-                       line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+                       lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), windows AS (
     SELECT doc_id, start, count(*) OVER (PARTITION BY doc_id, words[start:start + 7]) AS seen
