@@ -7,7 +7,9 @@ given. Any column may hold nulls, a null text counts as empty, and no rows give
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,8 @@ from ledgerweave.llm.pieces import encode_pieces
 from ledgerweave.llm.quality import score_quality, train_quality_model
 from ledgerweave.llm.queries import QUALITY_FOLD, QUALITY_THRESHOLD
 from ledgerweave.llm.tables import default_piece_model, in_fold, read_corpus_table
-from ledgerweave.plans.storage import store
+from ledgerweave.plans.storage import discard, scratch_scope, store_outcome
+from ledgerweave.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,7 +79,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, through Parquet tables on shared storage."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        spent, docs = docs, store_outcome(spark, partial(stage, spark, docs, sf_dir))
+        discard(spent)
     return docs
 
 
@@ -87,3 +91,16 @@ def _kept(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], keep: Col
     others = iter(carried)
     columns = [name if name in used else next(others) for name in docs.columns]
     return operator(rows).where(keep).select(*columns).toDF(*docs.columns)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("corpus", help="folder of Parquet tables")
+    parser.add_argument("output", help="a new folder for the result, as Parquet")
+    given, spark = parser.parse_args(), build_session()
+    with scratch_scope(spark):
+        run(spark, given.corpus).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -43,6 +43,9 @@ FURNITURE_NAMES = frozenset(
     "sponsor sponsored subscribe".split()
 )
 
+# As in browsers, elements nested deeper than this become siblings. Their text is all kept.
+DEEPEST = 512
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>?
     | <(/?)([a-zA-Z][^\s/>]*) ((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*) >?""",
@@ -52,6 +55,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _RAW_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in RAW}
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,}")
 _SERIAL_NUMBER = re.compile(r"[-_]\d+$")
 
 
@@ -119,7 +123,7 @@ class _Builder:
     def add_text(self, text: str) -> None:
         inside = self.page.elements[self._open[-1]]
         if text and not inside.unread:
-            self._texts.append(unescape(text))
+            self._texts.append(unescape(_HUGE_REFERENCE.sub("&#xfffd", text)))
             self._linked += len(self._texts[-1]) if inside.in_link else 0
 
     def end_block(self) -> None:
@@ -133,6 +137,8 @@ class _Builder:
         if tag in BLOCKS:
             self.end_block()
             self.close("p")
+        if len(self._open) > DEEPEST:
+            self.close(self.page.elements[self._open[-1]].tag)
         if tag in IMPLIED_ENDS:
             self._close_implied(*IMPLIED_ENDS[tag])
         name, hidden, furniture = _read_attributes(attributes)

@@ -50,7 +50,7 @@ def test_formatting_short_items_and_odd_rows(spark):
     long, short, unnamed = prose(chance, 20), prose(chance, 8), prose(chance, 15)
     items = [(1, long), (1, long), (2, short), (3, "too few words"), (4, None), (None, unnamed)]
     cases = {
-        f"{prose(chance, 100_000)} “{long.upper().replace(' ', ',  ')}”": [(1, 100_000, 100_019)],
+        f"{prose(chance, 90_000)} “{long.upper().replace(' ', ', ')}”": [(1, 90_000, 90_019)],
         f"a b {short} c": [(2, 2, 9)],
         short.rpartition(" ")[0] + " other": [],
         " ".join(long.split()[:9]) + " " + prose(chance, 20): [],

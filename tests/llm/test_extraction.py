@@ -30,7 +30,7 @@ LAYOUTS = {
 def site(name: str, pages: int):
     chance = random.Random(name)
     adverts, syndicated = [prose(chance, 12) for _ in range(3)], prose(chance, 9)
-    menu = "<ul>" + "".join(f'<li><a href="/{n}">{prose(chance, 2)}</a>' for n in range(5)) + "</ul>"
+    menu = "".join(f'<li><a href="/{n}">{prose(chance, 2)}</a>' for n in range(5))
     legal = prose(chance, 300)
     for number in range(pages):
         title = prose(chance, 5)
@@ -41,7 +41,7 @@ def site(name: str, pages: int):
             for _ in range(chance.randrange(4))
         )
         html = LAYOUTS[name].format(
-            menu=menu,
+            menu=f"<ul>{menu}</ul>",
             title=title,
             body="".join(f"<p>{paragraph}</p>" for paragraph in body),
             advert=chance.choice(adverts),
@@ -73,6 +73,7 @@ def test_lone_repeated_and_missing_pages(spark):
     lone, copied = next(site("semantic", 1)), next(site("named", 1))
     cases = [lone, *[copied] * 6, (None, *lone[1:]), ("", "plain", "plain"), (None, None, "")]
     cases += [("https://empty.example.org/", html, "") for html in (None, "", "<nav>x</nav>")]
+    cases += [("https://deep.example.org/", "<div>" * 20_000 + text, text) for text in "ab"]
     assert extracted(spark, cases) == [text for *_, text in cases]
 
 
@@ -85,9 +86,10 @@ def test_lone_repeated_and_missing_pages(spark):
         ("<article><p><b>open<br><p>next<ul><li>a<li>b</ul></article>no", "open\nnext\na\nb"),
         ("<p>kept<svg/> too<!-- never closed <p>no", "kept too"),
         ("<div>" * 20_000 + "deep", "deep"),
+        (f"a&#{'9' * 5_000};b", "a\N{REPLACEMENT CHARACTER}b"),
         ("<p>cut <a href='x", "cut"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_markup_is_read_as_a_browser_would(html, text):
     assert main_text(parse_page(html), NO_TEMPLATE) == text

@@ -12,6 +12,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from ledgerweave.llm import queries
+from ledgerweave.llm.__main__ import main
 from ledgerweave.llm.tables import default_piece_model
 from tests.comparing import assert_rows, rows_of
 from tests.llm.test_near_duplicates import plain_groups
@@ -126,3 +127,8 @@ def test_exactly_the_quoted_benchmark_items_are_found(result, given, texts):
     flat = (" ".join(text.split()) for text in texts)
     expected = [[id_ for id_, item in items if item in text] for text in flat]
     assert result(queries.benchmark_overlaps)["item_ids"].to_pylist() == expected
+
+
+def test_a_query_runs_from_the_command_line(spark, result, medium_ledger, tmp_path):
+    main(["repetition_rules", medium_ledger, f"{tmp_path}/out"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), rows_of(result(queries.repetition_rules)))

@@ -21,7 +21,7 @@ def plain_counts(text, lengths):
 
 def test_counts_equal_brute_force(spark):
     chance, lengths = random.Random(1), (1, 3, 8)
-    parts = ["a ", "A ", "é#\n", "\n", " ", "longer-than-sixteen-bytes ", "longer-than-sixteen-bytez "]
+    parts = ["a ", "A ", "é#\n", "\n", " ", "over-sixteen-bytes-a ", "over-sixteen-bytes-b "]
     texts = [
         "".join(chance.choices(chance.sample(parts, chance.randint(1, 4)), k=chance.randrange(90)))
         for _ in range(300)

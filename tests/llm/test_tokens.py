@@ -76,7 +76,8 @@ def test_the_marker_is_encoded_as_a_space_and_reported(spark, model, original):
 
 def test_a_rebuilt_tokenizer_that_differs_is_noticed(spark, model):
     pieces = [p._replace(kind=spec.CONTROL) if p.text == "▁the" else p for p in model.pieces]
-    encoded = encode_pieces(documents(spark, ["in the end", "at last"]), model._replace(pieces=pieces))
+    corpus = documents(spark, ["in the end", "at last"])
+    encoded = encode_pieces(corpus, model._replace(pieces=pieces))
     assert [row.parity for row in in_order(encoded)] == [False, True]
 
 
