@@ -2,6 +2,7 @@
 
 All operators treat odd input alike, unless their docstring says more:
 
+- Ids are integers, and may be null or repeat.
 - A null text is an empty text. Texts are read whole, however long.
 - Every input row gives one output row, so repeated rows stay repeated and get equal results.
 - An empty table gives an empty result with the usual columns.

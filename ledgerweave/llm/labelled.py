@@ -28,12 +28,12 @@ def labelled_sample(
     number, order = F.col(id_column).alias("id"), [F.xxhash64("id"), "id"]
     texts = documents.select(number, plain_text(text))
     marks = labels.where(F.col(label).cast("double").isin(0, 1))
-    verdicts = (
+    agreed = (
         marks.groupBy(number)
         .agg(F.avg(F.col(label).cast("double")).alias("label"))
         .where("label IN (0, 1)")
     )
-    chosen = verdicts.join(texts, "id", "left_semi").orderBy(*order).limit(max_examples)
+    chosen = agreed.join(texts, "id", "left_semi").orderBy(*order).limit(max_examples)
     examples = texts.join(F.broadcast(chosen), "id").where(F.octet_length("text") <= max_bytes)
     examples = examples.distinct().orderBy(*order, "text").limit(max_examples)
     so_far = F.sum(F.octet_length("text")).over(Window.orderBy(*order, "text"))

@@ -64,10 +64,10 @@ def is_repetitive(
     ngram_limits: Mapping[int, float] = NGRAM_LIMITS, line_limit: float = LINE_LIMIT
 ) -> Column:
     """Whether a row of ``measure_repetition`` exceeds any limit. Just reaching it passes."""
-    verdict = F.col("dup_line_chars") > line_limit * F.col("word_chars")
+    exceeded = F.col("dup_line_chars") > line_limit * F.col("word_chars")
     for length, limit in ngram_limits.items():
-        verdict |= F.col(f"duplicate_chars_{length}") > limit * F.col("word_chars")
-    return verdict
+        exceeded |= F.col(f"duplicate_chars_{length}") > limit * F.col("word_chars")
+    return exceeded
 
 
 def _line_coverage(texts: Texts, words: Spans, chars_before: np.ndarray) -> Columns:

@@ -24,7 +24,7 @@ PUNCTUATION = string.punctuation.encode()
 CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 # Punctuation and spaces beyond ASCII: Latin-1, general, CJK and full-width.
-WIDE_PUNCTUATION = "[ ¡«»¿ -⁯　-〃！，？]"
+WIDE_PUNCTUATION = r"[\xA0¡«»¿\x{2000}-\x{206F}\x{3000}-\x{3003}\x{FF01}\x{FF0C}\x{FF1F}]"
 
 _LOW_BYTES = np.array([256**size - 1 for size in range(9)], np.uint64)
 
