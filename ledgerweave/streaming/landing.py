@@ -39,8 +39,8 @@ class Landing(StreamJob):
 
     def _land(self, transactions: DataFrame, batch: int) -> None:
         reason = F.when(~is_usable("amount"), "bad_amount").when(~is_usable("fee"), "bad_fee")
-        judged = transactions.withColumns(
+        checked = transactions.withColumns(
             {"day": utc_day("block_time"), "late": is_late(), "reason": reason}
         )
-        self.landed.append(judged.where("reason IS NULL"), batch)
-        self.quarantine.append(judged.where("reason IS NOT NULL"), batch)
+        self.landed.append(checked.where("reason IS NULL"), batch)
+        self.quarantine.append(checked.where("reason IS NOT NULL"), batch)
