@@ -75,15 +75,12 @@ def find_contamination(
     items = move_to(texts.sparkSession, benchmark.select("item_id", plain_text("text")))
     found = store_outcome(documents.sparkSession, lambda: _overlaps(texts, items, seeds))
     overlaps = F.coalesce("overlaps", F.array())
-    return with_findings(
-        documents,
-        found,
-        id_column,
-        text,
-        contaminated=F.isnotnull("overlaps"),
-        item_ids=F.array_distinct(overlaps["item_id"]),
-        overlaps=overlaps,
-    )
+    added = {
+        "contaminated": F.isnotnull("overlaps"),
+        "item_ids": F.array_distinct(overlaps["item_id"]),
+        "overlaps": overlaps,
+    }
+    return with_findings(documents, found, id_column, text, added)
 
 
 def _overlaps(texts: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> DataFrame:

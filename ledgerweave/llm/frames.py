@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import chain, pairwise
 from typing import Any
 
@@ -15,9 +15,11 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgerweave.llm.arrays import offsets_of, run_offsets
+from ledgerweave.llm.sieve import might_be_in
+from ledgerweave.plans.iteration import union_all
 from ledgerweave.plans.lookup import Lookup
 from ledgerweave.plans.sessions import move_to, side_session
-from ledgerweave.plans.storage import store
+from ledgerweave.plans.storage import discard, store
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[np.ndarray | pa.Array | list]
@@ -168,10 +170,24 @@ def keyed_texts(documents: DataFrame, id_column: str, text: str) -> DataFrame:
 
 
 def with_findings(
-    documents: DataFrame, findings: DataFrame, id_column: str, text: str, /, **added: Column
+    documents: DataFrame,
+    findings: DataFrame,
+    id_column: str,
+    text: str,
+    added: Mapping[str, Column],
+    sparse: bool = True,
 ) -> DataFrame:
-    """Add columns computed from ``text`` and from ``findings``, which has a row for some keys."""
+    """Add columns computed from ``text`` and from ``findings``, a stored table with unique keys.
+
+    If findings are ``sparse`` but too many to broadcast, documents without one pass the join by.
+    """
     inputs = [*document_key(id_column, text), F.col(text).alias("text")]
     rows, carried = set_aside(documents, inputs, list(added))
-    found = Lookup(findings, *KEY, cut=store).attach(rows)
+    table = Lookup(findings, *KEY, cut=store)
+    if table.fits_in_memory or not sparse:
+        found = table.attach(rows)
+    else:
+        concerned = might_be_in(findings.select(*KEY))
+        found = union_all([table.attach(rows.where(concerned)), rows.where(~concerned)])
+    discard(findings)
     return found.select(*carried, *added.values()).toDF(*carried.values(), *added)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerweave.llm.frames import KEY, LAST_ID, keyed_texts, map_rows, with_findings
 from ledgerweave.llm.patience import align_with_moves
+from ledgerweave.llm.sieve import might_be_in
 from ledgerweave.llm.texts import WHITE_SPACE
 from ledgerweave.plans.lookup import Lookup
 from ledgerweave.plans.storage import store, store_outcome
@@ -53,7 +54,7 @@ def remove_shared_blocks(
         "removed_chars": F.zeroifnull(F.length("text") - F.length(remainder)).cast("long"),
         "removed_blocks": F.coalesce("blocks", F.array()),
     }
-    return with_findings(documents, blocks, id_column, text, **added)
+    return with_findings(documents, blocks, id_column, text, added)
 
 
 def _without_blocks() -> Column:
@@ -86,7 +87,8 @@ def _shared_blocks(texts: DataFrame, least: int) -> DataFrame:
     )
     lines = hashed.select(*KEY, F.posexplode("lines").alias("place", "line"))
     shared = Lookup(holders.where("holders > 1"), "hash", cut=store)
-    inherited = shared.attach(lines.select(*KEY, "place", "line.*"), how="inner")
+    lines = lines.select(*KEY, "place", "line.*").where(might_be_in(shared.table.select("hash")))
+    inherited = shared.attach(lines, how="inner")
     line = F.struct("place", "number", "hash", "size", "holders", "source.id", "source.version")
     overlapping = inherited.where(F.col("source") < F.struct(*KEY)).groupBy(*KEY)
     overlapping = overlapping.agg(F.sort_array(F.collect_list(line)).alias("lines"))

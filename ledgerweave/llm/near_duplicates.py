@@ -57,9 +57,8 @@ def near_duplicate_groups(
     texts = keyed_texts(documents, id_column, text)
     groups = store_outcome(documents.sparkSession, lambda: _groups(texts, minhash))
     component = F.nullif(F.col("first.id"), F.lit(LAST_ID))
-    return with_findings(
-        documents, groups, id_column, text, n_shingles=F.col("n_shingles"), component_id=component
-    )
+    added = {"n_shingles": F.col("n_shingles"), "component_id": component}
+    return with_findings(documents, groups, id_column, text, added, sparse=False)
 
 
 def drop_near_duplicates(
