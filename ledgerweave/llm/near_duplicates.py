@@ -6,7 +6,7 @@ No bucket is expanded into all its pairs, and none is cut short:
 2. Each member of a bucket is compared with the bucket's smallest node alone. That settles a group
    of copies, however large, in linear time.
 3. Buckets that still span several components are searched in tiles of bounded size, and only for
-   pairs across components, until every pair that might be a link has been tested.
+   pairs across components. A tile returns no more links than it takes to join them.
 
 A pair is tested on its signatures first and then confirmed on the full sets.
 """
@@ -14,14 +14,14 @@ A pair is tested on its signatures first and then confirmed on the full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerweave.llm.arrays import from_binaries, from_lists, offsets_of, to_lists
+from ledgerweave.llm.arrays import from_binaries, from_lists, segment_sums, to_lists
 from ledgerweave.llm.frames import (
     KEY,
     LAST_ID,
@@ -30,15 +30,16 @@ from ledgerweave.llm.frames import (
     document_key,
     flat_map,
     keyed_texts,
+    map_groups,
     set_aside,
     with_findings,
 )
 from ledgerweave.llm.minhash import SIGNED, MinHash
 from ledgerweave.llm.stars import star_components
-from ledgerweave.plans.storage import measured, store, store_counted, store_outcome
+from ledgerweave.plans.storage import store, store_counted, store_outcome
 
-TILE_SIDE = 1_000
-PROPOSAL_GROWTH = 16
+# The shingles and signature places that one side of a tile holds on average.
+TILE_SIDE = 500_000
 
 
 def near_duplicate_groups(
@@ -156,39 +157,21 @@ def _confirmed(pairs: DataFrame, candidates: DataFrame, minhash: MinHash) -> Dat
 def _settle(
     members: DataFrame, components: DataFrame, candidates: DataFrame, minhash: MinHash
 ) -> DataFrame:
-    """Add the links that pass a bucket's leader by.
-
-    One link is enough to join two components, so each node proposes only its best few partners.
-    The allowance grows from round to round until nobody has more partners than it may propose.
-    """
-    members, remaining = store_counted(_unsettled(members, components))
+    """Add the links that pass a bucket's leader by."""
+    members = store(_labelled(members, components, "bucket"))
+    mixed = members.groupBy("bucket").agg(F.expr("min(component) < max(component) AS mixed"))
+    members, remaining = store_counted(members.join(store(mixed.where("mixed")), "bucket"))
     if not remaining:
         return components
     viable = store(_viable(candidates.join(members.select("node").distinct(), "node"), minhash))
-    members, allowance = members.join(viable, "node", "left_semi"), PROPOSAL_GROWTH
-    while True:
-        tiles = _tiles(_unsettled(members, components).join(viable, "node"))
-        proposals = _proposals(tiles, minhash, allowance)
-        proposals, seen = measured(store, proposals, rows=F.count("*"), more=F.count_if("has_more"))
-        if seen["rows"]:
-            links, added = store_counted(_confirmed(proposals, candidates, minhash))
-            if added:
-                components = star_components(links.union(components))
-        if not seen["more"]:
-            return components
-        allowance *= PROPOSAL_GROWTH
-
-
-def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of buckets with ``strays``, who are outside the bucket's ``main`` component."""
-    labelled = store(_labelled(members, components, "bucket"))
-    parts = labelled.groupBy("bucket", "component").count()
-    buckets = parts.groupBy("bucket").agg(
-        F.sum("count").alias("size"),
-        (F.sum("count") - F.max("count")).alias("strays"),
-        F.max_by("component", "count").alias("main"),
-    )
-    return labelled.join(store(buckets.where("strays > 0")), "bucket")
+
+    def search(_: str, rows: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        if links := list(_joining_links(pa.concat_batches(list(rows)), minhash)):
+            yield list(zip(*links))
+
+    found = map_groups(_tiles(members, viable), "tile", "a long, b long", search)
+    links, added = store_counted(found)
+    return star_components(links.union(components)) if added else components
 
 
 def _viable(candidates: DataFrame, minhash: MinHash) -> DataFrame:
@@ -200,57 +183,58 @@ def _viable(candidates: DataFrame, minhash: MinHash) -> DataFrame:
     holders = candidates.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
     holders = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders"))
     private = holders.where("holders = 1").groupBy("node").count()
-    counted = candidates.drop("shingles").join(private, "node", "left")
+    counted = candidates.join(private, "node", "left")
     shared = F.col("n_shingles") - F.zeroifnull("count")
     enough = counted.where(minhash.reached_by(shared, F.col("n_shingles"), shared))
     return enough.withColumn("shared", shared).drop("count")
 
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """Every block of a bucket's strays, which ask, meets every block of all its members."""
+def _tiles(members: DataFrame, viable: DataFrame) -> DataFrame:
+    """A bucket's members outside its main component ask. Each block of them meets every block."""
+    weights = viable.select("node", (F.col("n_shingles") + F.length("signature")).alias("weight"))
+    parts = members.join(weights, "node").groupBy("bucket", "component")
+    buckets = parts.agg(F.sum("weight").alias("weight")).groupBy("bucket").agg(
+        F.sum("weight").alias("everyone"),
+        (F.sum("weight") - F.max("weight")).alias("strays"),
+        F.max_by("component", "weight").alias("main"),
+    )
 
-    def blocks(count: str, own_only: Column) -> Column:
-        total = F.ceil(F.col(count) / TILE_SIDE)
+    def blocks(weight: str, own_only: Column) -> Column:
+        total = F.ceil(F.col(weight) / TILE_SIDE)
         own = F.array(F.pmod(F.xxhash64("node"), total))
         return F.explode(F.when(own_only, own).otherwise(F.sequence(F.lit(0), total - 1)))
 
+    unsettled = members.join(store(buckets.where("strays > 0")), "bucket").join(viable, "node")
     roles = F.expr("explode(if(component = main, array(false), array(true, false)))")
-    placed = (
-        members.withColumn("asks", roles)
+    return (
+        unsettled.withColumn("asks", roles)
         .withColumn("across", blocks("strays", F.col("asks")))
-        .withColumn("down", blocks("size", ~F.col("asks")))
+        .withColumn("down", blocks("everyone", ~F.col("asks")))
+        .withColumn("tile", F.concat_ws(" ", "bucket", "across", "down"))
     )
-    member = F.struct("asks", "node", "component", "n_shingles", "shared", "signature", "buckets")
-    return placed.groupBy("bucket", "across", "down").agg(F.collect_list(member).alias("members"))
-
-
-def _proposals(tiles: DataFrame, minhash: MinHash, allowance: int) -> DataFrame:
-    """``a, b`` for each asker's best partners, and whether it ``has_more`` than it may name."""
-
-    def propose(batch: pa.RecordBatch) -> Iterator[Columns]:
-        *numbers, signatures, buckets = batch["members"].flatten().flatten()
-        asks, nodes, components, sizes, shared = map(np.asarray, numbers)
-        signatures = from_binaries(signatures)[0].reshape(-1, minhash.hashes)
-        buckets = from_lists(buckets)[0].reshape(-1, minhash.bands)
-
-        def partners(asker: int, others: np.ndarray, bucket: int) -> np.ndarray:
-            most_common = np.minimum(shared[asker], shared[others])
-            possible = minhash.reached_by(most_common, sizes[asker], sizes[others])
-            others = others[possible & (components[others] != components[asker])]
-            # A pair is left to the first of the buckets that it shares.
-            first_band = (buckets[others] == buckets[asker]).argmax(axis=1)
-            others = others[buckets[asker, first_band] == bucket]
-            agreement = (signatures[others] == signatures[asker]).sum(axis=1)
-            best = np.lexsort((nodes[others], -agreement))
-            return nodes[others[best[agreement[best] >= minhash.least_agreement]]]
-
-        bounds = pairwise(offsets_of(batch["members"].value_lengths()))
-        for bucket, (start, end) in zip(batch["bucket"].to_pylist(), bounds):
-            tile, pairs = np.arange(start, end), []
-            for asker in tile[asks[tile]]:
-                found = partners(asker, tile[~asks[tile]], bucket).tolist()
-                pairs += [(nodes[asker], b, len(found) > allowance) for b in found[:allowance]]
-            if pairs:
-                yield list(zip(*pairs))
-
-    return flat_map(tiles, "a long, b long, has_more boolean", propose)
+
+
+def _joining_links(tile: pa.RecordBatch, minhash: MinHash) -> Iterator[tuple[int, int]]:
+    """Pairs of components that a confirmed link joins: a spanning forest of all such pairs."""
+    names = "asks", "component", "n_shingles", "shared"
+    asks, components, sizes, shared = (np.array(tile[name]) for name in names)
+    signatures = from_binaries(tile["signature"])[0].reshape(-1, minhash.hashes)
+    buckets = from_lists(tile["buckets"])[0].reshape(-1, minhash.bands)
+    earlier_bands = buckets[:, : buckets[0].tolist().index(tile["bucket"][0].as_py())]
+
+    for asker in np.flatnonzero(asks):
+        possible = minhash.reached_by(np.minimum(shared[asker], shared), sizes[asker], sizes)
+        others = np.flatnonzero(possible & ~asks & (components != components[asker]))
+        # A pair is left to the first of the buckets that it shares.
+        others = others[(earlier_bands[others] != earlier_bands[asker]).all(axis=1)]
+        agreement = (signatures[others] == signatures[asker]).sum(axis=1)
+        others = others[agreement >= minhash.least_agreement]
+        if not len(others):
+            continue
+        theirs = tile["shingles"].take(others)
+        in_both = np.asarray(pc.is_in(theirs.values, tile["shingles"][asker].values))
+        common = segment_sums(in_both, theirs.offsets.to_numpy())
+        linked = others[minhash.reached_by(common, sizes[asker], sizes[others])]
+        for component in np.unique(components[linked]):
+            yield components[asker], component
+            components[components == component] = components[asker]

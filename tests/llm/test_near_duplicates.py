@@ -48,8 +48,7 @@ def test_stars_find_components_of_chains_hubs_and_random_graphs(spark):
 
 
 def test_groups_equal_brute_force_even_in_crowded_buckets(large_data_spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "TILE_SIDE", 16)
-    monkeypatch.setattr(near_duplicates, "PROPOSAL_GROWTH", 4)
+    monkeypatch.setattr(near_duplicates, "TILE_SIDE", 3_000)
     chance = random.Random(2)
     base, passage, chain = prose(chance, 100), prose(chance, 60), [prose(chance, 80)]
     for _ in range(6):
