@@ -35,7 +35,9 @@ from ledgerweave.llm.frames import (
     with_findings,
 )
 from ledgerweave.llm.minhash import SIGNED, MinHash
+from ledgerweave.llm.sieve import might_be_in
 from ledgerweave.llm.stars import star_components
+from ledgerweave.plans.iteration import union_all
 from ledgerweave.plans.storage import store, store_counted, store_outcome
 
 # The shingles and signature places that one side of a tile holds on average.
@@ -73,19 +75,21 @@ def drop_near_duplicates(
     It has the group's smallest id; among rows with that id, a hash of their content decides.
     """
     texts = keyed_texts(documents, id_column, text)
-    firsts = store_outcome(
-        documents.sparkSession,
-        lambda: _groups(texts, minhash).where("first = struct(id, version)").select(*KEY),
+    redundant = "first != struct(id, version)"
+    surplus = store_outcome(
+        documents.sparkSession, lambda: _groups(texts, minhash).where(f"{redundant} OR copies > 1")
     )
     rows, carried = set_aside(documents, document_key(id_column, text), without=())
+    concerned = might_be_in(surplus.select(*KEY))
     others = [new for new, old in carried.items() if old != text]
     by_content = Window.partitionBy(*KEY).orderBy(F.xxhash64(F.struct(*others).cast("string")))
-    distinct = rows.withColumn("place", F.row_number().over(by_content)).where("place = 1")
-    return distinct.join(firsts, KEY, "left_semi").select(*carried).toDF(*carried.values())
+    placed = rows.where(concerned).withColumn("place", F.row_number().over(by_content))
+    winners = placed.where("place = 1").join(surplus.where(redundant), KEY, "left_anti")
+    return union_all([winners, rows.where(~concerned)]).select(*carried).toDF(*carried.values())
 
 
 def _groups(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """``id, version, n_shingles`` and the key of the ``first`` document of its group."""
+    """Per document: ``n_shingles``, its number of ``copies`` and its group's ``first`` key."""
     signed = annotate(texts, F.col("text"), SIGNED, minhash.sign, without=["text"])
     signed = store(signed.withColumn("node", F.monotonically_increasing_id()))
     first_copy = F.min(F.struct(*KEY, "node", "n_shingles", "signature", "buckets")).alias("copy")
@@ -95,9 +99,9 @@ def _groups(texts: DataFrame, minhash: MinHash) -> DataFrame:
     labelled = store(_labelled(nodes, _components(nodes, texts, minhash), "fingerprint", *KEY))
     firsts = store(labelled.groupBy("component").agg(F.min(F.struct(*KEY)).alias("first")))
     by_set = labelled.join(firsts, "component").select("fingerprint", "first")
-    distinct = signed.select(*KEY, "n_shingles", "fingerprint").distinct()
-    first = F.coalesce("first", F.struct(*KEY)).alias("first")
-    return distinct.join(by_set, "fingerprint", "left").select(*KEY, "n_shingles", first)
+    distinct = signed.groupBy(*KEY, "n_shingles", "fingerprint").agg(F.count("*").alias("copies"))
+    grouped = distinct.join(by_set, "fingerprint", "left").drop("fingerprint")
+    return grouped.withColumn("first", F.coalesce("first", F.struct(*KEY)))
 
 
 def _labelled(rows: DataFrame, components: DataFrame, *columns: str) -> DataFrame:
@@ -108,8 +112,11 @@ def _labelled(rows: DataFrame, components: DataFrame, *columns: str) -> DataFram
 def _components(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-    members = store(entries.join(store(sizes.where("size > 1")), "bucket"))
-    candidates = store(_with_sets(nodes, members.select("node").distinct(), texts, minhash))
+    shared = store(sizes.where("size > 1"))
+    members = store(entries.where(might_be_in(shared.select("bucket"))).join(shared, "bucket"))
+    in_buckets = members.select("node")
+    wanted = store(nodes.where(might_be_in(in_buckets)).join(in_buckets, "node", "left_semi"))
+    candidates = store(_with_sets(wanted, texts, minhash))
 
     spokes = members.where("node != leader").selectExpr("node AS a", "leader AS b").distinct()
     plausible = _agreeing(spokes, candidates, minhash)
@@ -118,16 +125,14 @@ def _components(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFra
     return _settle(followers, components, candidates, minhash)
 
 
-def _with_sets(
-    nodes: DataFrame, wanted: DataFrame, texts: DataFrame, minhash: MinHash
-) -> DataFrame:
+def _with_sets(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """Full sets outweigh the texts, so they are made again for the nodes that need them."""
 
     def shingle(strings: pa.Array) -> Columns:
         shingles, offsets = minhash.shingle_sets(strings)
         return [to_lists(shingles.view(np.int64), offsets)]
 
-    found = texts.join(store(nodes.join(wanted, "node")), KEY)
+    found = texts.where(might_be_in(nodes.select(*KEY))).join(nodes, KEY)
     narrow = found.select("node", "n_shingles", "signature", "buckets", "text")
     sets = annotate(narrow, F.col("text"), "shingles array<long>", shingle, without=["text"])
     return sets.dropDuplicates(["node"])
