@@ -94,3 +94,37 @@ def run(request, all_runs) -> Run:
     _, ledger = request.param
     request.getfixturevalue(ledger)
     return all_runs[request.param].result()
+
+
+@pytest.fixture
+def spy(monkeypatch):
+    """Keep what every call of a module's function returns."""
+
+    def watch(module, name) -> list:
+        function, results = getattr(module, name), []
+
+        def watched(*arguments):
+            results.append(function(*arguments))
+            return results[-1]
+
+        monkeypatch.setattr(module, name, watched)
+        return results
+
+    return watch
+
+
+@pytest.fixture
+def count_reads(spark):
+    """Wrap a table so that an accumulator counts its rows whenever they are computed."""
+
+    def wrap(rows):
+        reads = spark.sparkContext.accumulator(0)
+
+        def tally(batches):
+            for batch in batches:
+                reads.add(len(batch))
+                yield batch
+
+        return rows.mapInArrow(tally, rows.schema), reads
+
+    return wrap

@@ -186,6 +186,13 @@ def test_leading_byte_order_marks_survive_any_partitioning(spark, tmp_path, part
     assert_rows(read_lines(spark, f"{tmp_path}/lines"), rows)
 
 
+def test_an_ingest_reads_each_input_once(spark, inputs, tmp_path, monkeypatch, count_reads):
+    counted = {path: count_reads(read_lines(spark, path)) for path in inputs}
+    monkeypatch.setattr(exports, "read_lines", lambda _, path: counted[path][0])
+    exports.ingest_export(spark, *inputs, f"{tmp_path}/out")
+    assert [reads.value for _, reads in counted.values()] == [9, 9]
+
+
 def test_files_of_one_name_in_several_folders_are_loaded_apart(spark, tmp_path):
     contents = {"a.tsv": "1", "d1/part-0.tsv": "2", "d2/part-0.tsv": "x", "d2/day=3/b.tsv": "4"}
     for name, src in contents.items():

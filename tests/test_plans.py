@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ledgerweave.operators import ranking, watchlist
 from ledgerweave.plans import adjacency, lookup, salting, storage
 from ledgerweave.plans.lookup import Lookup
 from ledgerweave.plans.ordered import running, top_per_group
@@ -109,6 +110,8 @@ def test_salting_changes_no_result(large_data_spark, odd_ledger, monkeypatch):
         structure.asset_networks: structure.ASSET_NETWORKS_SQL,
         routes.eccentricity: routes.ECCENTRICITY_SQL,
         tracing.watchlist_exposure: tracing.EXPOSURE_SQL,
+        tracing.watchlist_neighbourhoods: tracing.NEIGHBOURHOOD_SIZES_SQL,
+        structure.core_numbers: structure.CORE_NUMBERS_SQL,
     }
 
     def check(query):
@@ -116,10 +119,17 @@ def test_salting_changes_no_result(large_data_spark, odd_ledger, monkeypatch):
 
     monkeypatch.setattr(salting, "BUSY_KEYS_PER_PARTITION", 30)
     monkeypatch.setattr(adjacency, "SMALLEST_HUB", 1)
+    monkeypatch.setattr(watchlist, "WATCHED_PER_LIST", 2)
     monkeypatch.setattr(lookup, "BUSY_KEY_SAMPLE", 1.0)
     check_each(large_data_spark, check, definitions)
 
 
+def test_pagerank_reads_the_transfers_once(large_data_spark, count_reads):
+    transfers, reads = count_reads(large_data_spark.range(50).selectExpr("id AS src", "0L AS dst"))
+    ranking.pagerank_personalized(transfers, large_data_spark.range(3), iterations=1).collect()
+    assert reads.value == 50
+
+
 def test_loops_leave_the_callers_settings_alone(spark, odd_ledger):
     before = spark.conf.getAll
     result = tracing.watchlist_exposure(spark, odd_ledger)

@@ -90,23 +90,6 @@ def test_diameter_by_pivots_equals_that_of_all_pairs(spark):
     check_each(spark, check, [all_tied, all_free, loose_bounds, scattered + star(30, 1.0)])
 
 
-@pytest.fixture
-def spy(monkeypatch):
-    """Keep what every call of a module's function returns."""
-
-    def watch(module, name) -> list:
-        function, results = getattr(module, name), []
-
-        def watched(*arguments):
-            results.append(function(*arguments))
-            return results[-1]
-
-        monkeypatch.setattr(module, name, watched)
-        return results
-
-    return watch
-
-
 def test_a_cheap_second_hub_does_not_cost_a_search_per_wallet(spark, spy):
     sweeps = spy(longest_route, "spread_both_ways")
     dear = [(*pair, 0, 5.0) for spoke in range(2, 303) for pair in ring([0, spoke])]

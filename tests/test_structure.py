@@ -3,7 +3,7 @@
 import itertools
 import random
 
-from ledgerweave.operators import components, modularity, relays, strong_components
+from ledgerweave.operators import components, cores, modularity, relays, strong_components
 from ledgerweave.queries import communities, structure
 from tests import brute_force
 from tests.comparing import assert_rows
@@ -53,9 +53,9 @@ def test_bow_tie_when_the_busiest_wallet_misleads(spark):
 @running(structure.core_numbers)
 def test_core_numbers(run):
     transfers, ids = graph_rows(run.folder)
-    around, cores = brute_force.neighbours(transfers), brute_force.core_numbers(transfers)
+    around, depths = brute_force.neighbours(transfers), brute_force.core_numbers(transfers)
     everyone = brute_force.vertices(transfers) | set(ids)
-    expected = [(id_, len(around[id_]), cores.get(id_, 0)) for id_ in everyone]
+    expected = [(id_, len(around[id_]), depths.get(id_, 0)) for id_ in everyone]
     assert_rows(run.rows, expected)
 
 
@@ -94,3 +94,21 @@ def test_modularity_separates_cliques(spark):
     ]
     found = modularity.modularity_communities(frame(spark, "transfers", cliques + ring([0, 6, 12])))
     assert_rows(found, [(id_, id_ - id_ % 6) for id_ in range(18)])
+
+
+def test_core_numbers_are_redone_only_next_to_falling_estimates(spark, spy, monkeypatch):
+    # The edges must outlive the loop for its first step to be looked at afterwards.
+    monkeypatch.setattr("ledgerweave.plans.adjacency.discard", lambda _: None)
+    steps = spy(cores, "_tell_neighbours")
+    transfers = chain(range(12)) + ring(range(100, 1_100))
+    found = cores.core_numbers(graph_of(spark, transfers)).select("id", "core")
+    assert_rows(found, brute_force.core_numbers(transfers).items())
+    assert_rows(steps[0].select("id"), [(id_,) for id_ in (0, 1, 2, 9, 10, 11)])
+
+
+def test_sweeps_go_on_for_as_long_as_they_gain(spark, spy):
+    sweeps, levels = spy(modularity, "_with_volumes"), spy(modularity, "_move_nodes")
+    chance = random.Random(5)
+    links = [chance.sample(range(low, low + 150), 2) for low in (0, 150, 300) for _ in range(2_500)]
+    modularity.modularity_communities(frame(spark, "transfers", links), min_gain=10)
+    assert len(levels) == 1 and len(sweeps) > 6
