@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerweave.llm.arrays import mix, offsets_of, segment_sums
-from ledgerweave.llm.frames import annotate, plain_text, slices
+from ledgerweave.llm.frames import annotate, plain_text
 from ledgerweave.llm.labelled import labelled_sample
 from ledgerweave.llm.texts import WHITE_SPACE, Texts
 
@@ -23,6 +23,7 @@ BUCKET_BITS = 18
 CHARACTER_NGRAMS = (2, 3, 4)
 CHARACTER_MULTIPLIER = np.uint32(0x9E3779B1)
 FEWEST_STEPS = 5_000
+TEXTS_AT_ONCE = 32
 OUTPUT_RATE_SHARE = 0.1
 
 _TO_SPACES = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE))
@@ -57,8 +58,7 @@ def train_quality_model(
     strings, targets = labelled_sample(
         documents, labels, label, max_examples, max_bytes, id_column, text
     )
-    bags = [bag for part in slices(strings) for bag in _bags(strings[part])]
-    return _descend(bags, targets, dimensions, epochs, learning_rate)
+    return _descend(strings, targets, dimensions, epochs, learning_rate)
 
 
 def score_quality(documents: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
@@ -121,17 +121,19 @@ def _bags(strings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _descend(
-    bags: list, targets: np.ndarray, dimensions: int, epochs: int, learning_rate: float
+    strings: pa.Array, targets: np.ndarray, dimensions: int, epochs: int, learning_rate: float
 ) -> QualityModel:
     """Minimise cross-entropy one example at a time, at a rate that falls to zero."""
     random = np.random.default_rng(0)
     embeddings = np.zeros((1 << BUCKET_BITS, dimensions), np.float32)
     output = random.normal(0, dimensions**-0.5, (dimensions, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
-    passes = max(epochs, FEWEST_STEPS // max(len(bags), 1))
-    order = np.concatenate([random.permutation(len(bags)) for _ in range(passes)])
-    for step, example in enumerate(order):
-        buckets, shares = bags[example]
+    passes = max(epochs, FEWEST_STEPS // max(len(strings), 1))
+    order = np.concatenate([random.permutation(len(strings)) for _ in range(passes)])
+    # Features take six times the memory of their texts, so they are made anew for every step.
+    groups = (order[at : at + TEXTS_AT_ONCE] for at in range(0, len(order), TEXTS_AT_ONCE))
+    bags = (bag for group in groups for bag in _bags(strings.take(group)))
+    for step, (example, (buckets, shares)) in enumerate(zip(order, bags)):
         rows = embeddings.take(buckets, axis=0)
         mean = shares @ rows
         logits = mean @ output + bias

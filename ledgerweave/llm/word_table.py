@@ -13,10 +13,10 @@ from ledgerweave.llm.arrays import from_binaries, from_lists, offsets_of, to_bin
 from ledgerweave.llm.piece_model import MARKER
 
 TABLE_BYTES = 48 << 20
-WORDS_PER_CALL = 20_000
+WORDS_PER_CALL = 5_000
 
 # Every look-up hashes the known words again, so texts should come in slices of comparable size.
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 2 << 20
 
 
 def split_words(strings: pa.Array, prefix: bool, apart: bool) -> pa.ListArray:
@@ -57,6 +57,8 @@ class WordTable:
         self._words = coded.dictionary
         self._numbers = pa.concat_arrays([self._numbers, self._learn(self._words[known:])])
         numbers, by_word = from_lists(self._numbers.take(coded.indices[known:]))
+        # Every look-up replaces the table by a larger one, whose old blocks Arrow would hoard.
+        pa.default_memory_pool().release_unused()
         return numbers, by_word[texts.offsets.to_numpy()]
 
     def _learn(self, words: pa.Array) -> pa.ListArray:
