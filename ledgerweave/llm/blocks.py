@@ -7,18 +7,19 @@ batch has for one destination, as columns of 64-bit integers.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerweave.llm.arrays import mix, run_offsets, sums_by_key
+from ledgerweave.llm.frames import Batches, Columns, map_groups
 
+DEALT = "target long, block binary"
 RECORDS_AT_ONCE = 1 << 20
-
-
-def destinations(keys: np.ndarray, count: int) -> np.ndarray:
-    """Spread integer keys evenly over ``count`` destinations."""
-    return (mix(keys.view(np.uint64)) % count).view(np.int64)
+FAN_OUT = 1 << 10
 
 
 def pack(*columns: np.ndarray) -> bytes:
@@ -37,14 +38,6 @@ def unpack(block: bytes) -> np.ndarray:
     return table
 
 
-def deal(targets: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-    """The distinct targets and a block for each, in which records keep their order."""
-    order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
-    firsts = run_offsets(targets[order])[:-1]
-    parts = np.split(order, firsts)[1:]
-    return targets[order[firsts]], [pack(*(column[part] for column in columns)) for part in parts]
-
-
 def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """The records in the column ``block`` of all batches, a bounded number at a time."""
     tables, size = [], 0
@@ -64,3 +57,50 @@ def totals(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     for table in gather(batches):
         sums = sums_by_key(*np.concatenate([sums, table], axis=1))
     return sums
+
+
+class Route(NamedTuple):
+    """Spreads records over ``targets`` by their first column, without its ``ignored_bits``.
+
+    A batch that was dealt to millions of targets would give blocks of one record. So it is dealt
+    to at most ``FAN_OUT`` ranges of ``span`` targets, and relays narrow these down.
+    """
+
+    targets: int
+    ignored_bits: int
+    span: int
+
+    @classmethod
+    def to(cls, targets: int, ignored_bits: int = 0) -> Route:
+        span = 1
+        while span * FAN_OUT < targets:
+            span *= FAN_OUT
+        return cls(targets, ignored_bits, span)
+
+    def deal(self, keys: np.ndarray, *values: np.ndarray) -> Columns:
+        """The columns ``DEALT`` for the first hop. Records keep their order within a block."""
+        hashed = mix((keys >> self.ignored_bits).view(np.uint64)) % self.targets // self.span
+        targets = hashed.astype(np.min_scalar_type(self.targets // self.span))
+        order = np.argsort(targets, kind="stable")
+        firsts = run_offsets(targets[order])[:-1]
+        parts = np.split(order, firsts)[1:]
+        dealt = [pack(*(column[part] for column in (keys, *values))) for part in parts]
+        return targets[order[firsts]], dealt
+
+    def deliver(self, dealt: DataFrame) -> DataFrame:
+        """Relay blocks until ``target`` is final, and add the ``sender``, the task that made each.
+
+        A retried task may cut its records into other blocks, but it has the same records. So
+        whatever splits a target's blocks among tasks must go by their sender.
+        """
+        dealt = dealt.select("target", "block", F.spark_partition_id().alias("sender"))
+        if self.span == 1:
+            return dealt
+        onward = self._replace(span=self.span // FAN_OUT)
+
+        def relay(_: int, batches: Batches) -> Iterator[Columns]:
+            for table in gather(batches):
+                yield onward.deal(*table[:, np.argsort(table[0], kind="stable")])
+
+        station = F.col("target") * self.span + F.pmod(F.hash("sender"), F.lit(self.span))
+        return onward.deliver(map_groups(dealt.withColumn("at", station), "at", DEALT, relay))

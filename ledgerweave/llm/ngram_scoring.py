@@ -62,7 +62,7 @@ def score_texts(
         tasks = max(1, math.ceil(size["tokens"] / tokens_per_task))
         rare = store(_rare_word_sums(encoded, move_to(session, vocabulary.rare)))
         tries = move_to(session, model.tries)
-        gains = store(_ngram_gains(encoded, tries, model.shards, unigrams, tasks))
+        gains = store(_ngram_gains(encoded, tries, model.route, unigrams, tasks))
 
         joined = encoded.join(rare, "row", "left").join(gains, "row", "left")
         divisors = F.col("n_tokens") * math.log10(vocabulary.tokens + vocabulary.distinct + 1)
@@ -105,17 +105,20 @@ def _rare_word_sums(encoded: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def _ngram_gains(
-    encoded: DataFrame, tries: DataFrame, shards: int, unigrams: Broadcast, tasks: int
+    encoded: DataFrame, tries: DataFrame, route: blocks.Route, unigrams: Broadcast, tasks: int
 ) -> DataFrame:
     """``row, gain``. A shard is copied to as many lanes as its share of the tokens calls for."""
     lanes = F.ceil(F.col("share") * tasks).alias("lanes")
     every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
     copies = tries.select("shard", "image", lanes).select("shard", "image", every_lane)
     widths = Lookup(tries.select("shard", lanes), "shard")
-    queries = _trigram_blocks(encoded, shards).join(widths.plain, "shard")
-    queries = queries.select("shard", "block", F.pmod(F.hash("block"), "lanes").alias("lane"))
+    queries = _trigram_blocks(encoded, route).join(widths.plain, "shard")
+    queries = queries.select("shard", "block", F.pmod("sender", "lanes").alias("lane"))
     in_lanes = copies.unionByName(queries, allowMissingColumns=True)
-    in_lanes = in_lanes.repartition(max(shards, tasks), "shard", "lane")
+    # Numbered lanes get a task each, where hashing would put several in some and none in others.
+    stride, back = math.ceil(tasks / route.targets), blocks.Route.to(tasks)
+    number = (F.col("shard") * stride + F.col("lane")).cast("int")
+    in_lanes = in_lanes.repartitionById(route.targets * stride, number)
     trie_first = in_lanes.sortWithinPartitions("shard", F.isnull("image"))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -126,19 +129,17 @@ def _ngram_gains(
                 matches = trie.match(keys[order])
                 pairs, rows = keys[order[matches.found]] >> ID_BITS, rows[order[matches.found]]
                 charged = backoffs[pairs >> ID_BITS] + probabilities[pairs & ID_MASK]
-                rows, gains = arrays.sums_by_key(
-                    rows, matches.probability + matches.backoff - charged
-                )
-                yield blocks.deal(blocks.destinations(rows, tasks), rows, gains)
+                gains = matches.probability + matches.backoff - charged
+                yield back.deal(*arrays.sums_by_key(rows, gains))
 
     def add_up(_: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield blocks.totals(batches)
 
-    answers = map_partitions(trie_first, "part long, block binary", ask)
-    return map_groups(answers, "part", "row long, gain long", add_up)
+    answers = back.deliver(map_partitions(trie_first, blocks.DEALT, ask))
+    return map_groups(answers, "target", "row long, gain long", add_up)
 
 
-def _trigram_blocks(encoded: DataFrame, shards: int) -> DataFrame:
+def _trigram_blocks(encoded: DataFrame, route: blocks.Route) -> DataFrame:
     """Blocks of the key ``v w u`` and the row of every token ``w``."""
 
     def deal(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -148,9 +149,10 @@ def _trigram_blocks(encoded: DataFrame, shards: int) -> DataFrame:
             keys = pairs << ID_BITS | np.roll(ids, 2)
             order = np.argsort(keys)
             rows = np.repeat(batch["row"][part].to_numpy(), np.diff(offsets))
-            yield blocks.deal(blocks.destinations(pairs[order], shards), keys[order], rows[order])
+            yield route.deal(keys[order], rows[order])
 
-    return flat_map(encoded.select("row", "ids"), "shard long, block binary", deal)
+    dealt = flat_map(encoded.select("row", "ids"), blocks.DEALT, deal)
+    return route.deliver(dealt).withColumnRenamed("target", "shard")
 
 
 def _by_trie(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[NgramTrie, Iterator]]:

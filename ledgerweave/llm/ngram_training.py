@@ -53,7 +53,7 @@ class NgramModel(NamedTuple):
     vocabulary: Vocabulary
     backoffs: np.ndarray
     tries: DataFrame
-    shards: int
+    route: blocks.Route
 
 
 def train_ngram_model(
@@ -76,22 +76,24 @@ def train_ngram_model(
     session = work_session(documents.sparkSession)
     texts = move_to(session, documents.select(plain_text(text)))
     vocabulary = build_vocabulary(texts, vocabulary_size, min_count)
-    shards = max(1, math.ceil(vocabulary.tokens / tokens_per_shard))
+    route = blocks.Route.to(max(1, math.ceil(vocabulary.tokens / tokens_per_shard)), ID_BITS)
     backoffs = np.ones(len(vocabulary.counts))
 
     def build() -> DataFrame:
-        counts = _trigram_counts(texts, vocabulary.frequent, shards)
-        estimates = store(_discounted(counts, shards, min_count, discount))
+        counts = _trigram_counts(texts, vocabulary.frequent, route)
+        estimates = store(_discounted(counts, route, min_count, discount))
         contexts, kept = _kept_bigram_mass(estimates, discount)
         backoffs[contexts] -= kept / vocabulary.counts[contexts]
         tables = vocabulary.counts, vocabulary.unigrams, backoffs
         unigrams = session.sparkContext.broadcast(tables)
-        return _tries(estimates, unigrams, discount, vocabulary.tokens)
+        trigrams = route.deliver(estimates.where("tokens = 0")).withColumn("tokens", F.lit(0))
+        arrived = estimates.where("tokens > 0").unionByName(trigrams.drop("sender"))
+        return _tries(arrived, unigrams, discount, vocabulary.tokens)
 
-    return NgramModel(vocabulary, backoffs, store_outcome(session, build), shards)
+    return NgramModel(vocabulary, backoffs, store_outcome(session, build), route)
 
 
-def _trigram_counts(texts: DataFrame, frequent: Broadcast, shards: int) -> DataFrame:
+def _trigram_counts(texts: DataFrame, frequent: Broadcast, route: blocks.Route) -> DataFrame:
     """Blocks of ``u v w`` with counts, sharded by ``u v``. Each token is ``v`` exactly once."""
 
     def count(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -99,13 +101,14 @@ def _trigram_counts(texts: DataFrame, frequent: Broadcast, shards: int) -> DataF
             ids = ids_of(tokens_of(batch["text"][part])[0], frequent.value)
             following = np.where(ids == BOUNDARY, BOUNDARY, np.roll(ids, -1))
             windows = (np.roll(ids, 1) << ID_BITS | ids) << ID_BITS | following
-            keys, counts = np.unique(windows, return_counts=True)
-            yield blocks.deal(blocks.destinations(keys >> ID_BITS, shards), keys, counts)
+            yield route.deal(*np.unique(windows, return_counts=True))
 
-    return flat_map(texts, "shard long, block binary", count)
+    return route.deliver(flat_map(texts, blocks.DEALT, count))
 
 
-def _discounted(counts: DataFrame, shards: int, min_count: int, discount: float) -> DataFrame:
+def _discounted(
+    counts: DataFrame, route: blocks.Route, min_count: int, discount: float
+) -> DataFrame:
     """Sum the counts and discount the trigrams, which then move to the shard of their ``v w``.
 
     Each shard has one row with its ``tokens`` and a block of ``u v``, count and backoff. The other
@@ -124,11 +127,10 @@ def _discounted(counts: DataFrame, shards: int, min_count: int, discount: float)
 
         last_two, first = keys[kept] & (1 << 2 * ID_BITS) - 1, keys[kept] >> 2 * ID_BITS
         ratios = _to_units((times[kept] - discount) / left_over[owners_of(runs)[kept]])
-        paths, ratios = sums_by_key(last_two << ID_BITS | first, ratios)
-        targets, dealt = blocks.deal(blocks.destinations(paths >> ID_BITS, shards), paths, ratios)
+        targets, dealt = route.deal(*sums_by_key(last_two << ID_BITS | first, ratios))
         yield targets, dealt, np.zeros_like(targets)
 
-    return map_groups(counts, "shard", "shard long, block binary, tokens long", estimate)
+    return map_groups(counts, "target", f"{blocks.DEALT}, tokens long", estimate)
 
 
 def _to_units(values: np.ndarray) -> np.ndarray:
@@ -160,4 +162,4 @@ def _tries(estimates: DataFrame, unigrams: Broadcast, discount: float, tokens: i
         image = NgramTrie.encode(pairs, bigram, np.exp(pair_backoffs * LOG_UNIT), paths, trigram)
         yield [shard], [image], [pc.sum(rows["tokens"]).as_py() / tokens]
 
-    return map_groups(estimates, "shard", "shard long, image binary, share double", build)
+    return map_groups(estimates, "target", "shard long, image binary, share double", build)

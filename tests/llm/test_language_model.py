@@ -102,7 +102,10 @@ def test_blocks_round_trip(size):
 
 
 @pytest.mark.parametrize("vocabulary_size, tokens_per_shard", [(1_000, 10**6), (35, 700)])
-def test_scores_equal_a_plain_model(large_data_spark, vocabulary_size, tokens_per_shard):
+def test_scores_equal_a_plain_model(
+    large_data_spark, monkeypatch, vocabulary_size, tokens_per_shard
+):
+    monkeypatch.setattr(blocks, "FAN_OUT", 3)
     chance = random.Random(3)
     training = [chained_text(chance) for _ in range(300)] + ODD_TEXTS + ["flood " * 2_000]
     unseen = [chained_text(chance) for _ in range(60)]
