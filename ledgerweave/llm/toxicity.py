@@ -1,6 +1,6 @@
 """Toxicity by multiple-instance learning: labels on documents, scores on sentences.
 
-A sentence is toxic with probability ``sigmoid(bias + weights of its distinct terms)``. A document
+A sentence is toxic with probability ``sigmoid(BIAS + weights of its distinct terms)``. A document
 is clean only if all of its sentences are, which is the noisy-or. A small leak stands for causes
 that no sentence shows; without it, unexplained labels would make long texts look toxic.
 """
@@ -14,29 +14,38 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerweave.llm.arrays import offsets_of, owners_of, segment_sums, to_lists
+from ledgerweave.llm.arrays import from_lists, offsets_of, owners_of, segment_sums, to_lists
 from ledgerweave.llm.frames import Columns, annotate, plain_text, slices
 from ledgerweave.llm.labelled import labelled_sample
+from ledgerweave.llm.minhash import MinHash
 from ledgerweave.llm.texts import WHITE_SPACE, Spans, Texts
 
 SENTENCE_MARKS = b".!?"
 RESULT = "score double, offending array<struct<start long, end long, score double>>"
 
-# A term is a candidate if its likelihood-ratio statistic reaches this: p = 0.001 by chi-square.
-SIGNIFICANT = 10.83
+# A term is a candidate if its likelihood-ratio statistic reaches this: p = 0.0001 by chi-square.
+SIGNIFICANT = 15.14
 MOST_TERMS = 100_000
 
-# Log-odds before any evidence: of a sentence with one candidate, of one with none, of the leak.
-PRIOR_TERM, PRIOR_BIAS, PRIOR_LEAK = -2.0, -11.0, -4.0
-STEP_SIZE = 0.2
+# The log-odds of a sentence without any candidate. If it were fitted, it would rise to offset the
+# priors of many terms, and with it the score of every long text.
+BIAS = -11.0
+
+# Log-odds before any evidence: of a sentence with one candidate, and of the leak.
+PRIOR_TERM, PRIOR_LEAK = -1.0, -4.0
+
+# Examples that share one of these bands are taken for copies of each other.
+COPIES = MinHash(shingle_words=3, bands=12, band_size=4)
+
+# A value's step grows while its slope keeps its sign, and shrinks when the sign turns.
+FIRST_STEP, LONGEST_STEP, STEP_GROWTH, STEP_CUT = 0.1, 1.0, 1.2, 0.5
 
 
 class ToxicityModel(NamedTuple):
-    """Term hashes with their weights, and the log-odds of a plain sentence and of the leak."""
+    """Term hashes with their weights, and the log-odds of the leak."""
 
     terms: np.ndarray
     weights: np.ndarray
-    bias: float
     leak: float
 
 
@@ -62,8 +71,9 @@ def train_toxicity_model(
     """Fit the sentence model to document labels, on a bounded sample of labelled documents.
 
     ``max_examples`` and ``max_bytes`` bound the sample; see ``labelled_sample`` for null, repeated
-    and conflicting labels. ``shrinkage`` pulls all values towards their priors. Weights are never
-    negative, so kind words can't hide an insult. Without toxic examples, scores are close to 0.
+    and conflicting labels. Near copies with the same label count once. ``shrinkage`` pulls all
+    values towards their priors. Weights are never negative, so kind words can't hide an insult.
+    Without toxic examples, scores are close to 0.
     """
     strings, targets = labelled_sample(
         documents, labels, label, max_examples, max_bytes, id_column, text
@@ -81,13 +91,13 @@ def score_toxicity(
     """
     context = documents.sparkSession.sparkContext
     shared = context.broadcast((pd.Index(model.terms), model.weights))
-    bias, leak = model.bias, model.leak
+    leak = model.leak
 
     def score(strings: pa.Array) -> Columns:
         terms, weights = shared.value
         texts = Texts.folded(strings)
         sentences = _sentences(texts)
-        logits, hazards = _noisy_or(_bags(texts, sentences, terms), weights, bias, leak)
+        logits, hazards = _noisy_or(_bags(texts, sentences, terms), weights, leak)
         return -np.expm1(-hazards), _locate(texts, sentences, _sigmoid(logits), threshold)
 
     return annotate(documents, plain_text(text), RESULT, score)
@@ -106,11 +116,9 @@ def _bags(texts: Texts, sentences: Spans, known: pd.Index) -> _Bags:
     return _Bags(distinct >> 32, distinct & 0xFFFFFFFF, sentences.offsets)
 
 
-def _noisy_or(
-    bags: _Bags, weights: np.ndarray, bias: float, leak: float
-) -> tuple[np.ndarray, np.ndarray]:
+def _noisy_or(bags: _Bags, weights: np.ndarray, leak: float) -> tuple[np.ndarray, np.ndarray]:
     """Each sentence's log-odds, and each document's ``-log P(clean)``."""
-    logits = bias + np.bincount(bags.sentences, weights[bags.terms], bags.offsets[-1])
+    logits = BIAS + np.bincount(bags.sentences, weights[bags.terms], bags.offsets[-1])
     return logits, np.logaddexp(0, leak) + segment_sums(np.logaddexp(0, logits), bags.offsets)
 
 
@@ -127,28 +135,41 @@ def _locate(texts: Texts, sentences: Spans, scores: np.ndarray, threshold: float
 
 
 def _fit(strings: pa.Array, targets: np.ndarray, steps: int, shrinkage: float) -> ToxicityModel:
-    """Maximise the penalised likelihood of the document labels with Adam.
+    """Maximise the penalised likelihood of the document labels by resilient propagation.
 
-    A term's value is its weight plus the bias. Shrinking the weights themselves would raise the
-    bias to make up for it, and with it the score of every long text.
+    Slopes fall by orders of magnitude as clean sentences are cleared, so only their signs are used.
     """
+    originals = _originals(strings, targets)
+    strings, targets = strings.filter(originals), targets[originals]
     terms = _candidate_terms(strings, targets)
-    priors = np.array([*[PRIOR_TERM] * len(terms), PRIOR_BIAS, PRIOR_LEAK])
+    priors = np.append(np.full(len(terms), PRIOR_TERM - BIAS), PRIOR_LEAK)
     bags = _training_bags(strings, pd.Index(terms))
     owners = owners_of(bags.offsets)
-    values, drift, scale = priors.copy(), 0, 0
-    for step in range(1, steps + 1):
-        bias, leak = values[-2:]
-        logits, hazards = _noisy_or(bags, values[:-2] - bias, bias, leak)
+    values, stride, direction = priors.copy(), FIRST_STEP, 0
+    for _ in range(steps):
+        logits, hazards = _noisy_or(bags, values[:-1], values[-1])
         by_hazard = np.where(targets, np.exp(-hazards) / np.expm1(-hazards), 1)
         by_logit = by_hazard[owners] * _sigmoid(logits)
         by_term = np.bincount(bags.terms, by_logit[bags.sentences], len(terms))
-        by_others = [by_logit.sum() - by_term.sum(), by_hazard.sum() * _sigmoid(leak)]
-        slope = np.append(by_term, by_others) + shrinkage * (values - priors)
-        drift, scale = 0.9 * drift + 0.1 * slope, 0.99 * scale + 0.01 * slope**2
-        values -= STEP_SIZE * drift / (1 - 0.9**step) / np.sqrt(scale / (1 - 0.99**step) + 1e-12)
-    bias, leak = values[-2:].tolist()
-    return ToxicityModel(terms, np.maximum(values[:-2] - bias, 0), bias, leak)
+        by_leak = by_hazard.sum() * _sigmoid(values[-1])
+        slope = np.append(by_term, by_leak) + shrinkage * (values - priors)
+        kept, turned = slope * direction > 0, slope * direction < 0
+        stride = np.minimum(stride * STEP_GROWTH**kept * STEP_CUT**turned, LONGEST_STEP)
+        direction = np.where(turned, 0, np.sign(slope))
+        values -= stride * direction
+        values[:-1] = np.maximum(values[:-1], 0)
+    return ToxicityModel(terms, values[:-1], float(values[-1]))
+
+
+def _originals(strings: pa.Array, targets: np.ndarray) -> np.ndarray:
+    """Which texts are no near copy of an earlier one with the same label.
+
+    Copies are no further evidence. Counted, they would make every word of a toxic text look toxic.
+    """
+    buckets = [np.empty(0, np.int64)]
+    buckets += [from_lists(COPIES.sign(strings[part])[-1])[0] for part in slices(strings)]
+    labelled = np.concatenate(buckets) ^ np.repeat(targets, COPIES.bands)
+    return ~pd.Index(labelled).duplicated().reshape(-1, COPIES.bands).any(axis=1)
 
 
 def _training_bags(strings: pa.Array, known: pd.Index) -> _Bags:

@@ -67,6 +67,24 @@ def test_toxic_sentences_are_located_from_document_labels_alone(spark):
     assert [[row.text[s.start : s.end] for s in row.offending] for row in rows] == planted[350:]
 
 
+def test_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
+    chance = random.Random(3)
+
+    def sentences(count):
+        return " ".join(f"{prose(chance, 7)}." for _ in range(count))
+
+    viral = f"{sentences(30)} You grobnik."
+    toxic = [f"{viral} {sentences(1)}" for _ in range(150)]
+    toxic += [f"{sentences(4)} {prose(chance, 2)} {chance.choice(INSULTS)}." for _ in range(60)]
+    clean = [sentences(5) for _ in range(500)]
+    unseen = [sentences(100) for _ in range(20)]
+    unseen += [f"{text} Zlurpface!" for text in unseen]
+    corpus = documents(spark, toxic + clean + unseen)
+    marks = labels(spark, enumerate([1] * len(toxic) + [0] * len(clean)), "toxic")
+    rows = in_order(score_toxicity(corpus, train_toxicity_model(corpus, marks)))[-40:]
+    assert [row.score >= 0.3 for row in rows] == [False] * 20 + [True] * 20
+
+
 def test_without_labels_nothing_is_rejected_or_accused(spark):
     corpus = documents(spark, ODD_TEXTS)
     quality = train_quality_model(corpus, labels(spark, [], "quality"))
