@@ -1,34 +1,50 @@
 """Removing blocks of lines that an earlier document has too, by pairwise alignment.
 
-Every stretch of shared lines that is just long enough to be a block nominates one partner: the
-first document with the stretch's rarest line. So a line that a third of the corpus holds gives at
-most one pair per holder, and no line is ignored for being too frequent. A pair carries only the
-stretches that nominated it, which keeps the shuffle linear even for a patchwork of many sources.
+Documents are paired through line hashes that are too rare to be shared by chance: that of one long
+line, or the joint hash of a stretch of short lines that is just long enough to be a block. Each
+nominates one partner, its first holder. So a passage that a third of the corpus quotes gives one
+pair per holder, and none is ignored for being too frequent. A pair carries only the parts in which
+its documents overlap, so neither a patchwork of many sources nor a long, much quoted source is
+copied whole for each of its pairs.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import accumulate, groupby
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerweave.llm.frames import KEY, LAST_ID, keyed_texts, map_rows, with_findings
+from ledgerweave.llm.arrays import GOLDEN, offsets_of, owners_of, to_lists
+from ledgerweave.llm.frames import (
+    KEY,
+    LAST_ID,
+    Columns,
+    annotate,
+    keyed_texts,
+    map_rows,
+    with_findings,
+)
 from ledgerweave.llm.patience import align_with_moves
 from ledgerweave.llm.sieve import might_be_in
 from ledgerweave.llm.texts import WHITE_SPACE
 from ledgerweave.plans.lookup import Lookup
 from ledgerweave.plans.storage import store, store_outcome
 
+STRETCHES = "stretches array<struct<hash long, start int, length int>>"
 EXCERPTS = (
-    "id long, version long, source_id long, source_version long, "
+    "id long, version long, source_id long, source_version long, begin int, length int, "
     "excerpt array<struct<place int, number int, hash long, size int>>"
 )
 BLOCKS = "id long, version long, first_line int, last_line int, source_id long"
 
+GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
+
 
 def remove_shared_blocks(
     documents: DataFrame, min_block_chars: int = 80, id_column: str = "doc_id", text: str = "text"
@@ -79,53 +95,75 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
     return texts.select(*KEY, lines.alias("lines")).dropDuplicates(KEY)
 
 
+def _stretches(lines: pa.ListArray, least: int) -> Columns:
+    """The shortest stretch of ``least`` characters that begins, and that ends, at each line."""
+    flat, offsets = lines.flatten(), offsets_of(lines.value_lengths().to_numpy())
+    places, before = np.arange(len(flat)), offsets_of(flat.field("size").to_numpy())
+    starts = np.append(places, np.searchsorted(before, before[1:] - least, side="right") - 1)
+    ends = np.append(np.searchsorted(before, before[:-1] + least), places + 1)
+    owners = np.tile(owners_of(offsets), 2)
+    inside = np.flatnonzero((starts >= offsets[owners]) & (ends <= offsets[owners + 1]))
+    distinct = inside[np.unique(starts[inside] << 32 | ends[inside], return_index=True)[1]]
+    starts, ends, owners = starts[distinct], ends[distinct], owners[distinct]
+
+    hashes = _joint_hashes(flat.field("hash").to_numpy(), starts, ends)
+    columns = [hashes, starts - offsets[owners], ends - starts]
+    found = pa.StructArray.from_arrays(columns, ["hash", "start", "length"])
+    return [to_lists(found, np.searchsorted(starts, offsets))]
+
+
+def _joint_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A polynomial hash of each range of ``hashes``, which doesn't depend on where it lies."""
+    rising, falling = (np.cumprod(np.full(len(hashes), base)) for base in (GOLDEN, GOLDEN_INVERSE))
+    sums = np.append(np.uint64(0), np.cumsum(hashes.view(np.uint64) * rising))
+    return ((sums[ends] - sums[starts]) * falling[starts]).view(np.int64)
+
+
 def _shared_blocks(texts: DataFrame, least: int) -> DataFrame:
-    hashed = store(_hashed_lines(texts))
-    holders = hashed.select(*KEY, F.explode(F.array_distinct("lines.hash")).alias("hash"))
-    holders = holders.groupBy("hash").agg(
-        F.count("*").alias("holders"), F.min(F.struct(*KEY)).alias("source")
-    )
-    lines = hashed.select(*KEY, F.posexplode("lines").alias("place", "line"))
-    shared = Lookup(holders.where("holders > 1"), "hash", cut=store)
-    lines = lines.select(*KEY, "place", "line.*").where(might_be_in(shared.table.select("hash")))
-    inherited = shared.attach(lines, how="inner")
-    line = F.struct("place", "number", "hash", "size", "holders", "source.id", "source.version")
-    overlapping = inherited.where(F.col("source") < F.struct(*KEY)).groupBy(*KEY)
-    overlapping = overlapping.agg(F.sort_array(F.collect_list(line)).alias("lines"))
-
-    def nominate(row: dict) -> Iterator[tuple]:
-        for source, excerpt in _excerpts(row["lines"], least).items():
-            yield row["id"], row["version"], *source, [excerpt[at] for at in sorted(excerpt)]
+    find_stretches = partial(_stretches, least=least)
+    hashed = store(annotate(_hashed_lines(texts), F.col("lines"), STRETCHES, find_stretches))
 
     def align(row: dict) -> Iterator[tuple]:
         source = None if row["source_id"] == LAST_ID else row["source_id"]
         for first, last in _aligned_blocks(row["excerpt"], row["earlier"], least):
             yield row["id"], row["version"], first, last, source
 
-    sources = hashed.select(*KEY, "lines.hash").toDF("source_id", "source_version", "earlier")
-    pairs = map_rows(overlapping, EXCERPTS, nominate).join(sources, ["source_id", "source_version"])
     block = F.struct("first_line", "last_line", "source_id")
-    blocks = map_rows(pairs, BLOCKS, align).groupBy(*KEY)
+    blocks = map_rows(_pairs(hashed), BLOCKS, align).groupBy(*KEY)
     return blocks.agg(F.sort_array(F.collect_list(block)).alias("blocks"))
 
 
-def _excerpts(lines: list[dict], least: int) -> dict[tuple, dict[int, dict]]:
-    """For each nominated partner, the lines to align with it, by their place."""
-    excerpts = defaultdict(dict)
-    for _, members in groupby(enumerate(lines), lambda item: item[1]["place"] - item[0]):
-        for stretch in _stretches([line for _, line in members], least):
-            rarest = min(stretch, key=lambda line: (line["holders"], -line["size"]))
-            excerpt = excerpts[rarest["id"], rarest["version"]]
-            excerpt.update((line["place"], line) for line in stretch)
-    return excerpts
-
-
-def _stretches(run: list[dict], least: int) -> Iterator[list[dict]]:
-    """The shortest stretch of ``least`` characters that begins, and that ends, at each line."""
-    before = [0, *accumulate(line["size"] for line in run)]
-    bounds = {(at, bisect_left(before, chars + least)) for at, chars in enumerate(before)}
-    bounds |= {(bisect_right(before, chars - least) - 1, at) for at, chars in enumerate(before)}
-    return (run[start:end] for start, end in bounds if start >= 0 and end <= len(run))
+def _pairs(hashed: DataFrame) -> DataFrame:
+    """Per document and partner, an ``excerpt`` of its lines and the hashes of ``earlier`` ones."""
+    inherited = store(_inherited_stretches(hashed))
+    later = hashed.select(*KEY, "lines").where(might_be_in(inherited.select(*KEY)))
+    excerpts = store(map_rows(later.join(inherited, KEY), EXCERPTS, _excerpts))
+    partner = ["source_id", "source_version"]
+    sources = hashed.select(*KEY, "lines.hash").toDF(*partner, "earlier")
+    pairs = excerpts.join(sources.where(might_be_in(excerpts.select(*partner))), partner)
+    return pairs.withColumn("earlier", F.slice("earlier", F.col("begin") + 1, "length"))
+
+
+def _inherited_stretches(hashed: DataFrame) -> DataFrame:
+    """Each document's stretches that another has first, at the place ``origin``, by that source."""
+    stretches = hashed.select(*KEY, F.inline("stretches"))
+    first = F.min(F.struct(*KEY, F.col("start").alias("origin"))).alias("source")
+    holders = stretches.groupBy("hash").agg(first, F.count("*").alias("holders"))
+    shared = Lookup(holders.where("holders > 1").drop("holders"), "hash", cut=store)
+    found = shared.attach(stretches.where(might_be_in(shared.table.select("hash"))), how="inner")
+    later = found.where("source.id != id OR source.version != version").groupBy(*KEY)
+    stretch = F.struct("source.id", "source.version", "source.origin", "start", "length")
+    return later.agg(F.sort_array(F.collect_list(stretch)).alias("inherited"))
+
+
+def _excerpts(row: dict) -> Iterator[tuple]:
+    """For each partner, the range of its lines to align with, and the document's own lines."""
+    for source, members in groupby(row["inherited"], itemgetter(*KEY)):
+        stretches = list(members)
+        begin, end = stretches[0]["origin"], max(one["origin"] + one["length"] for one in stretches)
+        places = {one["start"] + step for one in stretches for step in range(one["length"])}
+        excerpt = [{"place": place, **row["lines"][place]} for place in sorted(places)]
+        yield row["id"], row["version"], *source, begin, end - begin, excerpt
 
 
 def _aligned_blocks(excerpt: list[dict], earlier: list[int], least: int) -> Iterator[tuple]:

@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -51,6 +52,32 @@ def test_short_lines_go_only_as_part_of_a_common_block(spark):
     assert [row.removed_blocks for row in rows] == [[], [], [(2, 12, 0)]]
 
 
+def without_earlier_runs(texts: list[str], least: int = 80) -> list[str]:
+    """Brute force: drop every run of lines with enough characters that an earlier text has."""
+    seen, remainders = set(), []
+    for lines in (text.split("\n") for text in texts):
+        runs = [range(*bounds) for bounds in combinations(range(len(lines) + 1), 2)]
+        runs = {run: tuple(lines[at] for at in run) for run in runs}
+        gone = {at for run, block in runs.items() if block in seen for at in run}
+        remainders.append("\n".join(line for at, line in enumerate(lines) if at not in gone))
+        seen.update(block for block in runs.values() if sum(map(len, block)) >= least)
+    return remainders
+
+
+def test_blocks_of_common_short_lines_are_found_as_by_brute_force(large_data_spark):
+    chance = random.Random(3)
+    pool = [f"{prose(chance, chance.randint(1, 5))} {number}" for number in range(60)]
+    blocks = [chance.sample(pool, chance.randint(2, 7)) for _ in range(30)]
+    # The first text holds every line and no block, so the lines alone point at the wrong partner.
+    texts = ["\n".join(f"{line}\nentry {number}" for number, line in enumerate(pool))]
+    for number in range(80):
+        chosen = chance.choices(blocks, k=chance.randint(1, 4))
+        texts.append("\n".join(line for block in chosen for line in [*block, f"own {number}"]))
+    rows = in_order(remove_shared_blocks(documents(large_data_spark, texts)))
+    assert [row.text for row in rows] == without_earlier_runs(texts)
+    assert sum(bool(row.removed_blocks) for row in rows) > 40
+
+
 def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):
     line = prose(random.Random(2), 30)
     rows = [(None, line), (5, line), (5, line), (6, f"{line}\nrest"), (6, f"{line}\nrest")]
