@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerweave.llm.frames import plain_text
+from ledgerweave.plans.storage import scratch_scope, store
 
 
 def labelled_sample(
@@ -35,7 +36,14 @@ def labelled_sample(
     )
     chosen = agreed.join(texts, "id", "left_semi").orderBy(*order).limit(max_examples)
     examples = texts.join(F.broadcast(chosen), "id").where(F.octet_length("text") <= max_bytes)
-    examples = examples.distinct().orderBy(*order, "text").limit(max_examples)
-    so_far = F.sum(F.octet_length("text")).over(Window.orderBy(*order, "text"))
-    sample = examples.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes).toArrow()
+    key = ["id", "version"]
+    with scratch_scope(documents.sparkSession):
+        examples = store(examples.distinct().withColumn("version", F.xxhash64("text")))
+        # Only the sizes meet in one task. The texts that fit are fetched afterwards.
+        sizes = examples.select(*key, F.octet_length("text").alias("size"))
+        sizes = sizes.orderBy(*order, "version").limit(max_examples)
+        in_order = Window.orderBy(*order, "version")
+        counted = {"place": F.row_number().over(in_order), "so_far": F.sum("size").over(in_order)}
+        fitting = sizes.withColumns(counted).where(F.col("so_far") <= max_bytes)
+        sample = examples.join(F.broadcast(fitting), key).toArrow().sort_by("place")
     return sample["text"].combine_chunks(), sample["label"].to_numpy().astype(np.int64)
