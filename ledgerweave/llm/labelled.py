@@ -42,8 +42,7 @@ def labelled_sample(
         # Only the sizes meet in one task. The texts that fit are fetched afterwards.
         sizes = examples.select(*key, F.octet_length("text").alias("size"))
         sizes = sizes.orderBy(*order, "version").limit(max_examples)
-        in_order = Window.orderBy(*order, "version")
-        counted = {"place": F.row_number().over(in_order), "so_far": F.sum("size").over(in_order)}
-        fitting = sizes.withColumns(counted).where(F.col("so_far") <= max_bytes)
-        sample = examples.join(F.broadcast(fitting), key).toArrow().sort_by("place")
+        so_far = F.sum("size").over(Window.orderBy(*order, "version"))
+        fitting = sizes.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes)
+        sample = examples.join(F.broadcast(fitting), key).orderBy(*order, "version").toArrow()
     return sample["text"].combine_chunks(), sample["label"].to_numpy().astype(np.int64)
