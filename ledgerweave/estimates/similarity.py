@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
+import math
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerweave.functions.chance import uniform
-from ledgerweave.functions.values import TIE_TOLERANCE
 from ledgerweave.graph import both_ways, stacked, undirected_links
 from ledgerweave.plans.lookup import Lookup
 from ledgerweave.plans.ordered import top_per_group
-from ledgerweave.plans.storage import store, store_outcome
+from ledgerweave.plans.storage import discard, store, store_outcome
 
 TREES_PER_ROUND = 12
 SMALL_BUCKET = 48
-FINALISTS = 2
+PART_SIZE = 1024
 
-# A sketch is a wallet's neighbours with the smallest hashes. Estimates are exact between wallets
-# that have no more than that, and otherwise get some leeway.
-SKETCH_SIZE, SKETCH_LEEWAY = 64, 0.2
+# A sketch is a wallet's neighbours with the smallest hashes. By Hoeffding's bound, the share that
+# two sketches have in common lies more than the leeway below the similarity once in a billion.
+SKETCH_SIZE = 64
+SKETCH_LEEWAY = math.sqrt(math.log(1e9) / (2 * SKETCH_SIZE))
 
 
 def similar_wallets(
@@ -37,59 +38,76 @@ def similar_wallets(
     bucket. A crowded bucket is thus split by one more neighbour until it is small, and then all
     its members are compared. Trees are added until a round of them improves the matches of at most
     the share ``still_improving`` by more than ``close_enough``, so harder crowds get more trees.
+    Matches are ranked, and rounds judged, only by similarities of whole sets of neighbours.
     """
 
     def search() -> DataFrame:
         links = both_ways(undirected_links(transfers)).selectExpr("src AS id", "dst AS neighbour")
-        contacts = Lookup(links, "id", "neighbour")
-        wallets = store(_sketches(contacts.table, min_neighbours))
-        twins = wallets.where("id != match_id").withColumns(
-            {"match_size": F.col("size"), "estimate": F.lit(1.0)}
-        )
+        contacts = store(links)
+        wallets = store(_sketches(contacts, min_neighbours))
+        twins = wallets.where("id != match_id").withColumn("similarity", F.lit(1.0))
         distinct = Lookup(wallets.where("id = match_id").drop("match_id"), "id")
+        parts = Lookup(_neighbour_parts(contacts, distinct), "id", "part", cut=store)
 
         offers = _for_both(twins).withColumn("round", F.lit(0))
         for number in count():
             trees = range(number * TREES_PER_ROUND, (number + 1) * TREES_PER_ROUND)
-            entries = store(_small_buckets(distinct.table, trees))
-            found = _compared(distinct.attach(entries), min_similarity)
+            entries = store(_small_buckets(parts.table, trees))
+            pairs = store(_candidates(distinct.attach(entries), min_similarity))
+            found = _confirmed(pairs, parts).where(F.col("similarity") >= min_similarity)
             offers = offers.unionByName(_for_both(found).withColumn("round", F.lit(number)))
-            offers = store(_finalists(offers, "round"))
+            offers = store(_best(offers, "round"))
+            discard(entries, pairs)
             if _improved_share(offers, number, close_enough) <= still_improving:
-                break
-
-        pairs = store(_finalists(offers.drop("round")))
-        scored = pairs.join(_shared_neighbours(pairs, contacts), ["id", "match_id"]).selectExpr(
-            "id", "match_id", "shared / (size + match_size - shared) AS similarity"
-        )
-        matches = scored.where(F.col("similarity") >= min_similarity)
-        best = top_per_group(matches, ["id"], [F.desc("similarity"), "match_id"], 1)
-        return best.drop("position")
+                return _best(offers.drop("round"))
 
     return store_outcome(transfers.sparkSession, search)
 
 
 def _sketches(contacts: DataFrame, min_neighbours: int) -> DataFrame:
-    """``id, size, sketch``, and as ``match_id`` the smallest id with the same size and sketch."""
+    """``id, size, sketch``, and as ``match_id`` the smallest id with the same neighbours."""
     marks = contacts.select("id", F.xxhash64("neighbour").alias("mark"))
     least = top_per_group(marks, ["id"], ["mark"], SKETCH_SIZE).groupBy("id")
     sketches = least.agg(F.sort_array(F.collect_list("mark")).alias("sketch"))
-    sizes = contacts.groupBy("id").agg(F.count("*").alias("size"))
+    sizes = marks.groupBy("id").agg(F.count("*").alias("size"), F.bit_xor("mark").alias("digest"))
     wallets = store(sizes.where(F.col("size") >= min_neighbours).join(sketches, "id"))
-    firsts = wallets.groupBy("size", "sketch").agg(F.min("id").alias("match_id"))
-    return Lookup(firsts, "size", "sketch").attach(wallets)
+    firsts = wallets.groupBy("size", "digest", "sketch").agg(F.min("id").alias("match_id"))
+    return Lookup(firsts, "size", "digest", "sketch").attach(wallets).drop("digest")
+
+
+def _part_count(size: str) -> Column:
+    """A power of two, so that each part of a wallet can overlap only one part of a smaller one."""
+    return F.pow(2, F.ceil(F.log2(F.ceil(F.col(size) / PART_SIZE)))).cast("long")
+
+
+def _neighbour_parts(contacts: DataFrame, wallets: Lookup) -> DataFrame:
+    """``id, size, part, neighbours``: all neighbours, split by hash since a hub's fit in no row."""
+    sized = wallets.attach(contacts, how="inner", size="size")
+    part = F.pmod(F.xxhash64("neighbour"), _part_count("size")).alias("part")
+    return sized.groupBy("id", "size", part).agg(F.collect_list("neighbour").alias("neighbours"))
+
+
+def _orders(parts: DataFrame, trees: range) -> DataFrame:
+    """``id, size, tree, order``: how each tree's order of all a wallet's neighbours begins."""
+
+    def beginning(marks: Column) -> Column:
+        return F.slice(F.sort_array(marks), 1, SKETCH_SIZE).alias("order")
 
+    marks = F.transform("neighbours", lambda neighbour: F.xxhash64("tree", F.xxhash64(neighbour)))
+    planted = parts.withColumn("tree", F.explode(F.lit(list(trees))))
+    orders, whole = planted.select("id", "size", "tree", beginning(marks)), _part_count("size") == 1
+    split = orders.where(~whole).groupBy("id", "size", "tree")
+    return orders.where(whole).union(split.agg(beginning(F.flatten(F.collect_list("order")))))
 
-def _small_buckets(wallets: DataFrame, trees: range) -> DataFrame:
+
+def _small_buckets(parts: DataFrame, trees: range) -> DataFrame:
     """``bucket, id``: each wallet's first small bucket in every tree.
 
     The crowd that a bucket splits from sends along its wallet with fewest neighbours, which is the
     best bet for members whose other neighbours nobody shares.
     """
-    shuffled = F.sort_array(F.transform("sketch", lambda mark: F.xxhash64("tree", mark)))
     beginnings = (
-        wallets.withColumn("tree", F.explode(F.lit(list(trees))))
-        .select("id", "size", "tree", shuffled.alias("order"))
+        _orders(parts, trees)
         .withColumn("depth", F.explode(F.sequence(F.lit(1), F.size("order"))))
         .selectExpr("id", "size", "tree", "depth", "xxhash64(slice(order, 1, depth)) AS bucket")
     )
@@ -106,46 +124,51 @@ def _small_buckets(wallets: DataFrame, trees: range) -> DataFrame:
     return entries.dropna().distinct()
 
 
-def _compared(entries: DataFrame, min_similarity: float) -> DataFrame:
-    """The promising pairs of each bucket. The larger wallet's sketch is a sample of its overlap."""
+def _candidates(entries: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs of each bucket that may match, smaller first, with their sketches' overlap."""
     members = F.sort_array(F.collect_list(F.struct("size", "id", "sketch"))).alias("members")
     firsts = entries.groupBy("bucket").agg(members).select("members", F.posexplode("members"))
     pairs = firsts.selectExpr("col AS a", "explode(slice(members, pos + 2, size(members))) AS b")
-    overlap = "size(array_intersect(a.sketch, b.sketch)) * b.size / size(b.sketch)"
     sized = pairs.selectExpr(
         "a.id",
         "a.size",
         "b.id AS match_id",
         "b.size AS match_size",
-        f"least({overlap}, a.size) AS shared",
+        "size(array_intersect(a.sketch, b.sketch)) AS shared",
     )
-    least = F.lit(min_similarity) - SKETCH_LEEWAY * (F.col("match_size") > SKETCH_SIZE).cast("int")
-    sizes = F.col("size") + F.col("match_size")
-    promising = sized.where(F.col("shared") * (1 + least) >= least * sizes * (1 - TIE_TOLERANCE))
-    return promising.withColumn("estimate", F.col("shared") / (sizes - F.col("shared")))
+    bound = F.least(F.col("shared") / SKETCH_SIZE + SKETCH_LEEWAY, F.expr("size / match_size"))
+    at_most = F.when(F.col("match_size") > SKETCH_SIZE, bound).otherwise(_similarity())
+    return sized.where(at_most >= min_similarity).distinct()
+
+
+def _confirmed(pairs: DataFrame, parts: Lookup) -> DataFrame:
+    """Every pair's exact ``similarity``. The sketch of a small wallet has all its neighbours."""
+    sampled, pair = F.col("match_size") > SKETCH_SIZE, ["id", "size", "match_id", "match_size"]
+    every_part = F.explode(F.sequence(F.lit(0), _part_count("match_size") - 1))
+    probes = pairs.where(sampled).select(*pair, every_part.alias("match_part"))
+    probes = probes.withColumn("part", F.col("match_part") % _part_count("size"))
+    probes = parts.attach(probes, how="inner", ours="neighbours")
+    probes = parts.attach(probes, ["match_id", "match_part"], "inner", theirs="neighbours")
+    shared = F.sum(F.size(F.array_intersect("ours", "theirs"))).alias("shared")
+    counted = pairs.where(~sampled).unionByName(probes.groupBy(*pair).agg(shared))
+    return counted.withColumn("similarity", _similarity())
+
+
+def _similarity() -> Column:
+    return F.expr("shared / (size + match_size - shared)")
 
 
 def _for_both(pairs: DataFrame) -> DataFrame:
-    ahead = {name: name for name in ("id", "size", "match_id", "match_size")}
-    back = dict(id="match_id", size="match_size", match_id="id", match_size="size")
-    return pairs.select(stacked(ahead, back), "estimate")
+    ahead, back = dict(id="id", match_id="match_id"), dict(id="match_id", match_id="id")
+    return pairs.select(stacked(ahead, back), "similarity")
 
 
-def _finalists(offers: DataFrame, *by: str) -> DataFrame:
-    order = [F.desc("estimate"), "match_id"]
-    return top_per_group(offers.distinct(), ["id", *by], order, FINALISTS).drop("position")
+def _best(offers: DataFrame, *by: str) -> DataFrame:
+    order = [F.desc("similarity"), "match_id"]
+    return top_per_group(offers, ["id", *by], order, 1).drop("position")
 
 
 def _improved_share(offers: DataFrame, latest: int, margin: float) -> float:
-    before = F.max(F.when(F.col("round") < latest, F.col("estimate")).otherwise(-1))
-    wallets = offers.groupBy("id").agg((F.max("estimate") > before + margin).alias("improved"))
+    before = F.max(F.when(F.col("round") < latest, F.col("similarity")).otherwise(-1))
+    wallets = offers.groupBy("id").agg((F.max("similarity") > before + margin).alias("improved"))
     return wallets.selectExpr("zeroifnull(avg(int(improved)))").first()[0]
-
-
-def _shared_neighbours(candidates: DataFrame, contacts: Lookup) -> DataFrame:
-    """Counted by joins, since a hub's neighbours fit in no row; its few candidates do."""
-    lists = Lookup(candidates.groupBy("id").agg(F.collect_list("match_id").alias("matches")), "id")
-    probes = lists.attach(contacts.table, how="inner")
-    probes = probes.select("id", "neighbour", F.explode("matches").alias("match_id"))
-    common = contacts.attach(probes, ["match_id", "neighbour"], "left_semi")
-    return common.groupBy("id", "match_id").agg(F.count("*").alias("shared"))

@@ -186,6 +186,17 @@ def test_best_matches_are_found_in_a_crowd_around_shared_services(spark):
     assert sum(similarity >= best[id_] - 0.1 for id_, _, similarity in found) >= 0.95 * len(best)
 
 
+def test_partners_are_found_in_a_crowd_with_hundreds_of_neighbours_each(spark):
+    chance, transfers, wallets = random.Random(2), [], range(1_000, 2_000)
+    for id_ in wallets[::2]:
+        services = chance.sample(range(500), 387)
+        transfers += [(id_, service) for service in services[:300]]
+        transfers += [(id_ + 1, service) for service in services[-300:]]
+    found = set(rows_of(similar_wallets(frame(spark, "transfers", transfers))))
+    matched = sum((id_, id_ ^ 1, 213 / 387) in found for id_ in wallets)
+    assert matched >= 0.95 * len(wallets)
+
+
 def test_the_diameter_bound_of_a_star_does_not_depend_on_its_size(spark):
     def check(spokes):
         star = [(*pair, 0, 1.0) for spoke in range(1, spokes + 1) for pair in ring([0, spoke])]
