@@ -3,7 +3,8 @@
 A text is first charged ``backoff(v) * P(w)`` for every token, as if no n-gram were known. Its
 trigrams then travel to the shards, which return only the difference for those they know. A shard
 that knows ``v w`` also charges ``backoff(v w)`` for the next token in advance. Stored trigram
-probabilities are divided by that weight, so each token needs exactly one shard.
+probabilities are divided by that weight, so each token needs exactly one shard. All stored
+probabilities are also divided by ``backoff(v)``, which a shard therefore need not know.
 """
 
 from __future__ import annotations
@@ -31,14 +32,22 @@ from ledgerweave.llm.frames import (
     work_session,
 )
 from ledgerweave.llm.ngram_training import NgramModel
-from ledgerweave.llm.ngram_trie import ID_BITS, ID_MASK, QUANTUM, NgramTrie, quantise
-from ledgerweave.llm.vocabulary import RARE, ids_of, tokens_of
+from ledgerweave.llm.ngram_trie import ID_BITS, ID_MASK, QUANTUM, NgramTrie, quantise, trigram_order
+from ledgerweave.llm.vocabulary import (
+    HEAD_COLUMNS,
+    ID_BYTES,
+    RARE,
+    all_ids,
+    head_columns,
+    ids_of,
+    tail_ids,
+    tokens_of,
+)
 from ledgerweave.plans.lookup import Lookup
 from ledgerweave.plans.sessions import move_to
 from ledgerweave.plans.storage import measured, store, store_outcome
 
 RESULT = ["n_tokens", "n_known", "base_score", "score"]
-ID_BYTES = 8 << 20
 
 
 def score_texts(
@@ -53,22 +62,27 @@ def score_texts(
     """
     session, vocabulary = work_session(documents.sparkSession), model.vocabulary
     rows, carried = set_aside(documents, [plain_text(text)], [text, *RESULT])
-    tables = vocabulary.counts, quantise(vocabulary.unigrams), quantise(model.backoffs)
-    unigrams = session.sparkContext.broadcast(tables)
+    words, backoffs = vocabulary.unigrams, quantise(model.backoffs)
+    unigrams = session.sparkContext.broadcast((words, quantise(words.probabilities), backoffs))
+    infrequent = model.tail.unionByName(vocabulary.rare, allowMissingColumns=True)
 
     def score() -> DataFrame:
         encoded = _encode(move_to(session, rows), vocabulary.frequent, unigrams)
         encoded, size = measured(store, encoded, tokens=F.zeroifnull(F.sum("n_tokens")))
         tasks = max(1, math.ceil(size["tokens"] / tokens_per_task))
-        rare = store(_rare_word_sums(encoded, move_to(session, vocabulary.rare)))
+        rare = store(_rare_word_sums(encoded, move_to(session, infrequent), int(backoffs[RARE])))
+        ids = encoded.select("row", "ids")
+        if vocabulary.has_tail:
+            ids = ids.join(rare.select("row", "tail"), "row", "left")
         tries = move_to(session, model.tries)
-        gains = store(_ngram_gains(encoded, tries, model.route, unigrams, tasks))
+        gains = store(_ngram_gains(ids, tries, model.route, unigrams, tasks))
 
         joined = encoded.join(rare, "row", "left").join(gains, "row", "left")
         divisors = F.col("n_tokens") * math.log10(vocabulary.tokens + vocabulary.distinct + 1)
         base = F.col("log_counts") + F.zeroifnull("rare_log_counts") - divisors
         known = F.col("known") + F.zeroifnull("rare_known")
-        full = base + QUANTUM * (F.col("backoffs") + F.zeroifnull("gain"))
+        charged = F.col("backoffs") + F.zeroifnull("tail_backoffs")
+        full = base + QUANTUM * (charged + F.zeroifnull("gain"))
         return joined.select(*carried, "n_tokens", known, base, full).toDF(*carried, *RESULT)
 
     return store_outcome(documents.sparkSession, score).toDF(*carried.values(), *RESULT)
@@ -78,29 +92,32 @@ def _encode(rows: DataFrame, frequent: Broadcast, unigrams: Broadcast) -> DataFr
     """Word ids and the sums that need no shard. Row numbers are fixed once this is stored."""
 
     def encode(strings: pa.Array) -> Columns:
-        counts, _, backoffs = unigrams.value
+        words, _, backoffs = unigrams.value
         tokens, offsets = tokens_of(strings)
         ids = ids_of(tokens, frequent.value)
-        rare, seen = np.flatnonzero(ids == RARE), np.where(ids == RARE, 0, counts[ids])
+        seen = np.where(ids == RARE, 0, words.counts[ids])
         summands = seen > 0, np.log10(seen + 1), backoffs[np.roll(ids, 1)]
         return [
             np.diff(offsets),
-            arrays.to_binaries(ids.astype(np.int32), offsets),
-            arrays.to_lists(tokens[rare], np.searchsorted(rare, offsets)),
+            *head_columns(tokens, ids, offsets),
             *(arrays.segment_sums(values, offsets) for values in summands),
         ]
 
     sums = "known long, log_counts double, backoffs long"
-    schema = f"n_tokens long, ids binary, rare array<long>, {sums}"
+    schema = f"n_tokens long, {HEAD_COLUMNS}, {sums}"
     encoded = annotate(rows, F.col("text"), schema, encode, without=["text"])
     return encoded.withColumn("row", F.monotonically_increasing_id())
 
 
-def _rare_word_sums(encoded: DataFrame, counts: DataFrame) -> DataFrame:
-    found = encoded.select("row", F.explode("rare").alias("word")).join(counts, "word")
+def _rare_word_sums(encoded: DataFrame, words: DataFrame, charged: int) -> DataFrame:
+    """What the broadcast lacked. A tail word's own backoff replaces the one ``charged`` for it."""
+    found = encoded.select("row", F.posexplode("rare").alias("pos", "word")).join(words, "word")
+    backoff = F.rint(F.log10("backoff") / QUANTUM).cast("long")
     return found.groupBy("row").agg(
         F.count("*").alias("rare_known"),
         F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"),
+        F.sum(backoff - charged).alias("tail_backoffs"),
+        tail_ids(),
     )
 
 
@@ -122,13 +139,13 @@ def _ngram_gains(
     trie_first = in_lanes.sortWithinPartitions("shard", F.isnull("image"))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        _, probabilities, backoffs = unigrams.value
+        words, probabilities, _ = unigrams.value
         for trie, questions in _by_trie(batches):
-            for keys, rows in blocks.gather(questions):
-                order = np.argsort(keys, kind="stable")
-                matches = trie.match(keys[order])
-                pairs, rows = keys[order[matches.found]] >> ID_BITS, rows[order[matches.found]]
-                charged = backoffs[pairs >> ID_BITS] + probabilities[pairs & ID_MASK]
+            for pairs, earlier, rows in blocks.gather(questions):
+                order = trigram_order(pairs, earlier)
+                matches = trie.match(pairs[order], earlier[order])
+                pairs, rows = pairs[order[matches.found]], rows[order[matches.found]]
+                charged = probabilities[words.entries(pairs & ID_MASK)]
                 gains = matches.probability + matches.backoff - charged
                 yield back.deal(*arrays.sums_by_key(rows, gains))
 
@@ -140,18 +157,17 @@ def _ngram_gains(
 
 
 def _trigram_blocks(encoded: DataFrame, route: blocks.Route) -> DataFrame:
-    """Blocks of the key ``v w u`` and the row of every token ``w``."""
+    """Blocks of ``v w``, ``u`` and the row of every token ``w``."""
 
     def deal(batch: pa.RecordBatch) -> Iterator[Columns]:
         for part in slices(batch["ids"], ID_BYTES):
-            ids, offsets = arrays.from_binaries(batch["ids"][part], np.int32)
-            pairs = np.roll(ids, 1).astype(np.int64) << ID_BITS | ids
-            keys = pairs << ID_BITS | np.roll(ids, 2)
-            order = np.argsort(keys)
+            ids, offsets = all_ids(batch[part])
+            pairs, earlier = np.roll(ids, 1) << ID_BITS | ids, np.roll(ids, 2)
+            order = trigram_order(pairs, earlier)
             rows = np.repeat(batch["row"][part].to_numpy(), np.diff(offsets))
-            yield route.deal(keys[order], rows[order])
+            yield route.deal(pairs[order], earlier[order], rows[order])
 
-    dealt = flat_map(encoded.select("row", "ids"), blocks.DEALT, deal)
+    dealt = flat_map(encoded, blocks.DEALT, deal)
     return route.deliver(dealt).withColumnRenamed("target", "shard")
 
 

@@ -26,19 +26,13 @@ from pyspark.sql import functions as F
 from ledgerweave.llm import blocks
 from ledgerweave.llm.arrays import owners_of, run_offsets, segment_sums, sums_by_key
 from ledgerweave.llm.frames import Columns, flat_map, map_groups, plain_text, slices, work_session
-from ledgerweave.llm.ngram_trie import ID_BITS, ID_MASK, NgramTrie
-from ledgerweave.llm.vocabulary import (
-    BOUNDARY,
-    FIRST_WORD,
-    Vocabulary,
-    build_vocabulary,
-    ids_of,
-    tokens_of,
-)
+from ledgerweave.llm.ngram_trie import ID_BITS, ID_MASK, QUANTUM, NgramTrie, quantise, trigram_order
+from ledgerweave.llm.vocabulary import BOUNDARY, Vocabulary, build_vocabulary, map_ids
 from ledgerweave.plans.sessions import move_to
-from ledgerweave.plans.storage import store, store_outcome
+from ledgerweave.plans.storage import discard, store, store_outcome
 
-TEXT_BYTES = 12 << 20
+# In place of a number of tokens, this marks a block of tail words and their backoffs.
+TAIL_BLOCK = -1
 
 # Probabilities travel between shards as whole multiples of this, on a logarithmic scale.
 LOG_UNIT = 2.0**-10
@@ -47,11 +41,13 @@ LOG_UNIT = 2.0**-10
 class NgramModel(NamedTuple):
     """``tries`` has ``shard, image`` and the ``share`` of all training tokens that the shard got.
 
-    ``backoffs`` has the weight that each word id, as a context, leaves for the unigrams.
+    ``backoffs`` has the weight that each word id, as a context, leaves for the unigrams. For the
+    vocabulary's tail it is in the table ``tail``, with ``word, count, id, backoff``.
     """
 
     vocabulary: Vocabulary
     backoffs: np.ndarray
+    tail: DataFrame
     tries: DataFrame
     route: blocks.Route
 
@@ -67,43 +63,57 @@ def train_ngram_model(
     """Count every word, bigram and trigram of all texts and build the model from them.
 
     Tokens are the runs without ASCII white space, with A to Z in lower case, and one end per text.
-    Only the ``vocabulary_size`` most frequent words are broadcast. In n-grams the others form one
-    class, within which each keeps its exact count. A null text is an end alone, and repeated rows
-    count each time. The model does not depend on partitioning or on ``tokens_per_shard``.
+    Every word seen ``min_count`` times has its own n-grams: the ``vocabulary_size`` most frequent
+    are broadcast and the others joined. Rarer words form one class, within which each keeps its
+    exact count. A null text is an end alone, and repeated rows count each time. Scores do not
+    depend on partitioning, ``vocabulary_size`` or ``tokens_per_shard``.
     """
-    if vocabulary_size + FIRST_WORD > ID_MASK or not 0 < discount < min_count:
-        raise ValueError("the vocabulary must fit 21 bits, and the discount lie below min_count")
+    if not 0 < discount < min_count:
+        raise ValueError("the discount must lie between 0 and min_count")
     session = work_session(documents.sparkSession)
     texts = move_to(session, documents.select(plain_text(text)))
     vocabulary = build_vocabulary(texts, vocabulary_size, min_count)
-    route = blocks.Route.to(max(1, math.ceil(vocabulary.tokens / tokens_per_shard)), ID_BITS)
-    backoffs = np.ones(len(vocabulary.counts))
+    route = blocks.Route.to(max(1, math.ceil(vocabulary.tokens / tokens_per_shard)))
+
+    def estimate() -> DataFrame:
+        return _discounted(_trigram_counts(texts, vocabulary, route), route, min_count, discount)
+
+    estimates = store_outcome(session, estimate)
+    masses = _kept_bigram_mass(estimates, discount)
+    backoffs, tail = _backoffs(masses, vocabulary)
 
     def build() -> DataFrame:
-        counts = _trigram_counts(texts, vocabulary.frequent, route)
-        estimates = store(_discounted(counts, route, min_count, discount))
-        contexts, kept = _kept_bigram_mass(estimates, discount)
-        backoffs[contexts] -= kept / vocabulary.counts[contexts]
-        tables = vocabulary.counts, vocabulary.unigrams, backoffs
-        unigrams = session.sparkContext.broadcast(tables)
+        unigrams = session.sparkContext.broadcast((vocabulary.unigrams, backoffs))
         trigrams = route.deliver(estimates.where("tokens = 0")).withColumn("tokens", F.lit(0))
         arrived = estimates.where("tokens > 0").unionByName(trigrams.drop("sender"))
+        if vocabulary.has_tail:
+            wanted = masses.where(F.col("id") >= len(backoffs))
+            arrived = arrived.unionByName(_tail_blocks(wanted, tail))
         return _tries(arrived, unigrams, discount, vocabulary.tokens)
 
-    return NgramModel(vocabulary, backoffs, store_outcome(session, build), route)
+    tries = store_outcome(session, build)
+    discard(estimates)
+    return NgramModel(vocabulary, backoffs, tail, tries, route)
 
 
-def _trigram_counts(texts: DataFrame, frequent: Broadcast, route: blocks.Route) -> DataFrame:
-    """Blocks of ``u v w`` with counts, sharded by ``u v``. Each token is ``v`` exactly once."""
+def _trigram_counts(texts: DataFrame, vocabulary: Vocabulary, route: blocks.Route) -> DataFrame:
+    """Blocks of ``u v``, ``w`` and count, sharded by ``u v``. Each token is ``v`` exactly once."""
 
-    def count(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for part in slices(batch["text"], TEXT_BYTES):
-            ids = ids_of(tokens_of(batch["text"][part])[0], frequent.value)
-            following = np.where(ids == BOUNDARY, BOUNDARY, np.roll(ids, -1))
-            windows = (np.roll(ids, 1) << ID_BITS | ids) << ID_BITS | following
-            yield route.deal(*np.unique(windows, return_counts=True))
+    def count(ids: np.ndarray) -> Columns:
+        following = np.where(ids == BOUNDARY, BOUNDARY, np.roll(ids, -1))
+        return route.deal(*_summed(np.roll(ids, 1) << ID_BITS | ids, following, np.ones_like(ids)))
 
-    return route.deliver(flat_map(texts, blocks.DEALT, count))
+    return route.deliver(map_ids(texts, vocabulary, blocks.DEALT, count))
+
+
+def _summed(pairs: np.ndarray, words: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct trigrams in ascending order, and the sum of the values of each."""
+    order = trigram_order(pairs, words)
+    pairs, words = pairs[order], words[order]
+    edges = np.ones(len(pairs) + 1, bool)
+    edges[1:-1] = (pairs[1:] != pairs[:-1]) | (words[1:] != words[:-1])
+    runs = np.flatnonzero(edges)
+    return pairs[runs[:-1]], words[runs[:-1]], segment_sums(values[order], runs)
 
 
 def _discounted(
@@ -112,22 +122,25 @@ def _discounted(
     """Sum the counts and discount the trigrams, which then move to the shard of their ``v w``.
 
     Each shard has one row with its ``tokens`` and a block of ``u v``, count and backoff. The other
-    rows have no tokens, and blocks of ``v w u`` and discounted probability divided by backoff.
+    rows have no tokens, and blocks of ``v w``, ``u`` and discounted probability over backoff.
     """
 
     def estimate(shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        keys, times = blocks.totals(batches)
-        runs = run_offsets(keys >> ID_BITS)
-        pairs, pair_times = keys[runs[:-1]] >> ID_BITS, segment_sums(times, runs)
-        kept = (times >= min_count) & (keys >> ID_BITS & ID_MASK != BOUNDARY)
+        sums = np.empty((3, 0), np.int64)
+        for table in blocks.gather(batches):
+            sums = _summed(*np.concatenate([sums, table], axis=1))
+        contexts, words, times = sums
+        runs = run_offsets(contexts)
+        pairs, pair_times = contexts[runs[:-1]], segment_sums(times, runs)
+        kept = (times >= min_count) & (contexts & ID_MASK != BOUNDARY)
         left_over = pair_times - segment_sums(kept * (times - discount), runs)
 
         bigrams = np.stack([pairs, pair_times, _to_units(left_over / pair_times)])
         yield [shard], [blocks.pack(*bigrams[:, pair_times >= min_count])], [times.sum()]
 
-        last_two, first = keys[kept] & (1 << 2 * ID_BITS) - 1, keys[kept] >> 2 * ID_BITS
+        last_two = (contexts[kept] & ID_MASK) << ID_BITS | words[kept]
         ratios = _to_units((times[kept] - discount) / left_over[owners_of(runs)[kept]])
-        targets, dealt = route.deal(*sums_by_key(last_two << ID_BITS | first, ratios))
+        targets, dealt = route.deal(*_summed(last_two, contexts[kept] >> ID_BITS, ratios))
         yield targets, dealt, np.zeros_like(targets)
 
     return map_groups(counts, "target", f"{blocks.DEALT}, tokens long", estimate)
@@ -137,29 +150,64 @@ def _to_units(values: np.ndarray) -> np.ndarray:
     return np.rint(np.log(values) / LOG_UNIT).astype(np.int64)
 
 
-def _kept_bigram_mass(estimates: DataFrame, discount: float) -> list[np.ndarray]:
-    """Word ids and the discounted counts of their stored successors: a row per id at most."""
+def _kept_bigram_mass(estimates: DataFrame, discount: float) -> DataFrame:
+    """``target, id, kept``: the discounted counts of a word's stored successors in each shard."""
 
     def total(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for pairs, times, _ in blocks.gather([batch]):
-            yield sums_by_key(pairs >> ID_BITS, times - discount)
+        for shard, block in zip(batch["target"], batch["block"]):
+            pairs, times, _ = blocks.unpack(block.as_py())
+            ids, kept = sums_by_key(pairs >> ID_BITS, times - discount)
+            yield np.full_like(ids, shard.as_py()), ids, kept
+
+    return flat_map(estimates.where("tokens > 0"), "target long, id long, kept double", total)
+
+
+def _backoffs(masses: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, DataFrame]:
+    """The backoffs of the ids before the tail, and the tail with a column of them."""
+    backoffs = np.ones(len(vocabulary.counts))
+    totals = masses.groupBy("id").agg(F.sum("kept").alias("kept"))
+    in_head = F.col("id") < len(backoffs)
+    contexts, kept = (column.to_numpy() for column in totals.where(in_head).toArrow())
+    backoffs[contexts] -= kept / vocabulary.counts[contexts]
+    if not vocabulary.has_tail:
+        return backoffs, vocabulary.tail.withColumn("backoff", F.lit(1.0))
+    tail = vocabulary.tail.join(totals.where(~in_head), "id", "left")
+    backoff = 1 - F.zeroifnull("kept") / F.col("count")
+    return backoffs, store(tail.select("word", "count", "id", backoff.alias("backoff")))
+
+
+def _tail_blocks(wanted: DataFrame, tail: DataFrame) -> DataFrame:
+    """For each shard, one block of the tail words that begin its bigrams, with their backoffs."""
+
+    def pack(shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        rows = pa.Table.from_batches(batches).sort_by("id")
+        block = blocks.pack(rows["id"].to_numpy(), rows["backoff"].to_numpy().view(np.int64))
+        yield [shard], [block], [TAIL_BLOCK]
 
-    partial = flat_map(estimates.where("tokens > 0"), "id long, kept double", total)
-    return [column.to_numpy() for column in partial.groupBy("id").sum("kept").toArrow()]
+    found = wanted.join(tail, "id").select("target", "id", "backoff")
+    return map_groups(found, "target", f"{blocks.DEALT}, tokens long", pack)
 
 
 def _tries(estimates: DataFrame, unigrams: Broadcast, discount: float, tokens: int) -> DataFrame:
-    """A trigram's probability is stored divided by its context's backoff; see the scoring."""
+    """Probabilities are stored divided by the backoffs charged in advance; see the scoring."""
 
     def build(shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts, probabilities, backoffs = unigrams.value
+        words, backoffs = unigrams.value
         rows = pa.Table.from_batches(batches).sort_by("tokens")
         *arrived, (pairs, times, pair_backoffs) = map(blocks.unpack, rows["block"].to_pylist())
-        paths, ratios = sums_by_key(*np.concatenate([np.empty((2, 0), np.int64), *arrived], axis=1))
         context, word = pairs >> ID_BITS, pairs & ID_MASK
-        bigram = (times - discount) / counts[context] + backoffs[context] * probabilities[word]
-        trigram = np.exp(ratios * LOG_UNIT) + bigram[np.searchsorted(pairs, paths >> ID_BITS)]
-        image = NgramTrie.encode(pairs, bigram, np.exp(pair_backoffs * LOG_UNIT), paths, trigram)
+        backoff, in_tail = backoffs.take(context, mode="clip"), context >= words.head
+        if in_tail.any():
+            (ids, weights), rows = arrived.pop(0), rows[1:]
+            backoff[in_tail] = weights.view(np.float64)[np.searchsorted(ids, context[in_tail])]
+
+        *paths, ratios = _summed(*np.concatenate([np.empty((3, 0), np.int64), *arrived], axis=1))
+        bigram = (times - discount) / words.counts[words.entries(context)]
+        bigram += backoff * words.probabilities[words.entries(word)]
+        parents = np.searchsorted(pairs, paths[0])
+        charged, onward = 10 ** (QUANTUM * quantise(backoff)), np.exp(pair_backoffs * LOG_UNIT)
+        trigram = (np.exp(ratios * LOG_UNIT) + bigram[parents]) / charged[parents]
+        image = NgramTrie.encode(pairs, bigram / charged, onward, paths, trigram)
         yield [shard], [image], [pc.sum(rows["tokens"]).as_py() / tokens]
 
     return map_groups(estimates, "target", "shard long, image binary, share double", build)

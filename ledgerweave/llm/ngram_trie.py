@@ -2,7 +2,8 @@
 
 The layout follows Pibiri and Venturini, "Efficient Data Structures for Massive N-Gram Datasets"
 (2017). The path of ``u v w`` is ``v``, its successor ``w``, then the earlier word ``u``, so one
-descent meets the bigram and the trigram that predict ``w``. A key is such a path in one integer.
+descent meets the bigram and the trigram that predict ``w``. A pair of word ids is one integer, and
+a trigram is a pair and one more id.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import numpy as np
 from ledgerweave.llm.arrays import offsets_of, run_offsets
 from ledgerweave.llm.elias_fano import EliasFano, PackedIntegers, Sections, sections_of, to_image
 
-ID_BITS = 21
+ID_BITS = 31
 ID_MASK = (1 << ID_BITS) - 1
 MISSING = -1
 
@@ -28,6 +29,15 @@ def quantise(probabilities: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(probabilities) / QUANTUM).astype(np.int64)
 
 
+def trigram_order(pairs: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The order by pair, then word. One sort is enough where three ids fit one integer."""
+    first, second = pairs >> ID_BITS, pairs & ID_MASK
+    width = int((first | second | words).max(initial=0)).bit_length()
+    if 3 * width > 63:
+        return np.lexsort((words, pairs))
+    return np.argsort((first << width | second) << width | words)
+
+
 class Level:
     """The children of all nodes of the level above.
 
@@ -96,22 +106,25 @@ class NgramTrie:
         bigrams: np.ndarray,
         bigram_probabilities: np.ndarray,
         backoffs: np.ndarray,
-        trigrams: np.ndarray,
+        trigrams: tuple[np.ndarray, np.ndarray],
         trigram_probabilities: np.ndarray,
     ) -> bytes:
-        """The image for sorted keys, where every trigram extends one of the bigrams."""
-        nodes = [np.zeros(1, np.int64), np.unique(bigrams >> ID_BITS), bigrams, trigrams]
+        """The image for sorted n-grams, where every trigram's pair is one of the bigrams."""
+        pairs, earlier = trigrams
+        contexts = np.unique(bigrams >> ID_BITS)
+        parents = np.zeros(1, np.int64), contexts, np.arange(len(bigrams))
+        keys = contexts, bigrams, np.searchsorted(bigrams, pairs) << ID_BITS | earlier
         values = map(quantise, (bigram_probabilities, backoffs, trigram_probabilities))
-        levels = map(Level.encode, nodes, nodes[1:])
+        levels = map(Level.encode, parents, keys)
         return to_image(chain(*levels, *map(PackedIntegers.encode, values)))
 
-    def match(self, keys: np.ndarray) -> Matches:
-        """Look up trigram keys, fastest when they are sorted."""
+    def match(self, pairs: np.ndarray, earlier: np.ndarray) -> Matches:
+        """Look up pairs ``v w`` with their earlier words ``u``, fastest when they are sorted."""
         first, second, third = self._levels
-        contexts = first.children(np.zeros_like(keys), keys >> 2 * ID_BITS)
-        bigrams = second.children(contexts, keys >> ID_BITS & ID_MASK)
+        contexts = first.children(np.zeros_like(pairs), pairs >> ID_BITS)
+        bigrams = second.children(contexts, pairs & ID_MASK)
         found = np.flatnonzero(bigrams != MISSING)
-        trigrams = third.children(bigrams[found], keys[found] & ID_MASK)
+        trigrams = third.children(bigrams[found], earlier[found])
         probability = self._bigram[bigrams[found]]
         probability[trigrams != MISSING] = self._trigram[trigrams[trigrams != MISSING]]
         return Matches(found, probability, self._backoff[bigrams[found]])

@@ -1,8 +1,8 @@
-"""Word counts over a whole corpus, and dense ids for a bounded number of frequent words."""
+"""Word counts over a whole corpus, and dense ids for all words that occur often enough."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -10,11 +10,13 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerweave.llm import arrays
 from ledgerweave.llm.arrays import offsets_of
-from ledgerweave.llm.frames import Columns, flat_map, slices
+from ledgerweave.llm.frames import Columns, annotate, flat_map, slices
+from ledgerweave.llm.ngram_trie import ID_BITS, ID_MASK
 from ledgerweave.llm.texts import Texts
 from ledgerweave.plans.storage import measured, store
 
@@ -24,25 +26,54 @@ RARE = 1
 FIRST_WORD = 2
 
 COUNTING_BYTES = 32 << 20
+TEXT_BYTES, ID_BYTES = 12 << 20, 8 << 20
 BANDS_PER_DOUBLING = 16
+NUMBERED_TOGETHER = 1 << 18
+HEAD_COLUMNS = "ids binary, rare array<long>"
 BY_FREQUENCY = [("count", "descending"), ("word", "ascending")]
 
 
+class Unigrams(NamedTuple):
+    """Occurrences and add-one probabilities, in which ``RARE`` also covers one unknown word.
+
+    The first ``head`` ids have an entry each. Later ids are in order of count, so one entry serves
+    all that have the same count, from the id in ``starts`` on.
+    """
+
+    head: int
+    starts: np.ndarray
+    counts: np.ndarray
+    probabilities: np.ndarray
+
+    def entries(self, ids: np.ndarray) -> np.ndarray:
+        entries, in_tail = ids.copy(), ids >= self.head
+        entries[in_tail] = self.head - 1 + np.searchsorted(self.starts, ids[in_tail], side="right")
+        return entries
+
+
 class Vocabulary(NamedTuple):
-    """Frequent words have their own id and the others share ``RARE``. No count is lost.
+    """Every word that reaches the least count has its own id, and the others share ``RARE``.
 
-    ``frequent`` is an index of word hashes and ``counts`` has each id's occurrences, while the
-    table ``rare`` has ``word, count`` for all other words. ``unigrams`` is the add-one
-    probability of each id, in which ``RARE`` also covers one unknown word.
+    ``frequent`` is an index of the hashes of the most frequent words. The table ``tail`` has
+    ``word, count, id`` for the other words with an id, and ``rare`` has the same for the rest.
     """
 
     frequent: Broadcast
-    counts: np.ndarray
-    unigrams: np.ndarray
+    unigrams: Unigrams
+    tail: DataFrame
     rare: DataFrame
     tokens: int
     distinct: int
 
+    @property
+    def counts(self) -> np.ndarray:
+        """The occurrences of each id before the tail."""
+        return self.unigrams.counts[: self.unigrams.head]
+
+    @property
+    def has_tail(self) -> bool:
+        return len(self.unigrams.starts) > 0
+
 
 def tokens_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's words, with A to Z in lower case, then of its end; and the offsets."""
@@ -61,10 +92,66 @@ def ids_of(tokens: np.ndarray, frequent: pd.Index) -> np.ndarray:
     return np.where(places >= 0, FIRST_WORD + places, others)
 
 
+def tail_ids() -> Column:
+    """An aggregate: each tail word's ``id`` with its ``pos`` among a text's infrequent words."""
+    entry = F.shiftleft(F.col("pos").cast("long"), ID_BITS) + F.col("id")
+    return F.collect_list(F.when(F.col("id") != RARE, entry)).alias("tail")
+
+
+def all_ids(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets of the column ``ids``, completed by ``tail_ids`` if there are any."""
+    ids, offsets = arrays.from_binaries(batch["ids"], np.int32)
+    ids = ids.astype(np.int64)
+    if "tail" in batch.schema.names:
+        entries, bounds = arrays.from_lists(batch["tail"])
+        infrequent = np.flatnonzero(ids == RARE)
+        firsts = np.searchsorted(infrequent, offsets)[arrays.owners_of(bounds)]
+        ids[infrequent[firsts + (entries >> ID_BITS)]] = entries & ID_MASK
+    return ids, offsets
+
+
+def map_ids(
+    texts: DataFrame, vocabulary: Vocabulary, schema: str, compute: Callable[[np.ndarray], Columns]
+) -> DataFrame:
+    """Replace runs of whole texts by what ``compute`` makes of their word ids."""
+    frequent = vocabulary.frequent
+
+    def from_texts(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for part in slices(batch["text"], TEXT_BYTES):
+            yield compute(ids_of(tokens_of(batch["text"][part])[0], frequent.value))
+
+    if not vocabulary.has_tail:
+        return flat_map(texts, schema, from_texts)
+
+    def encode(strings: pa.Array) -> Columns:
+        tokens, offsets = tokens_of(strings)
+        return head_columns(tokens, ids_of(tokens, frequent.value), offsets)
+
+    def from_ids(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for part in slices(batch["ids"], ID_BYTES):
+            yield compute(all_ids(batch[part])[0])
+
+    encoded = annotate(texts, F.col("text"), HEAD_COLUMNS, encode, without=["text"])
+    encoded = store(encoded.withColumn("row", F.monotonically_increasing_id()))
+    found = encoded.select("row", F.posexplode("rare").alias("pos", "word"))
+    tails = store(found.join(vocabulary.tail, "word").groupBy("row").agg(tail_ids()))
+    return flat_map(encoded.select("row", "ids").join(tails, "row", "left"), schema, from_ids)
+
+
+def head_columns(tokens: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> Columns:
+    """``HEAD_COLUMNS``: what ``ids_of`` gave each text, and the words that it didn't know."""
+    rare = np.flatnonzero(ids == RARE)
+    return [
+        arrays.to_binaries(ids.astype(np.int32), offsets),
+        arrays.to_lists(tokens[rare], np.searchsorted(rare, offsets)),
+    ]
+
+
 def build_vocabulary(texts: DataFrame, size: int, min_count: int) -> Vocabulary:
-    """Count all tokens, and number at most ``size`` words that occur ``min_count`` times or more.
+    """Count all tokens, and number all words that occur ``min_count`` times or more.
 
-    Words with nearly equal counts are taken or left together, so no order among ties is needed.
+    At most ``size`` of them are broadcast. Words with nearly equal counts are taken or left
+    together, so no order among ties is needed.
     """
 
     def count(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -84,20 +171,40 @@ def build_vocabulary(texts: DataFrame, size: int, min_count: int) -> Vocabulary:
     is_frequent = F.col("count") >= max(min_count, _least_count_to_fit(words, size))
     frequent = words.where(is_frequent).toArrow().sort_by(BY_FREQUENCY)
 
-    own = frequent["count"].to_numpy()
-    counts = np.concatenate([[totals["ends"], totals["tokens"] - totals["ends"] - own.sum()], own])
+    # There are fewer distinct counts than the square root of twice the tokens.
+    tail = words.where(~is_frequent & (F.col("count") >= min_count))
+    histogram = tail.groupBy("count").agg(F.count("*")).toArrow().sort_by(BY_FREQUENCY[:1])
+    levels, members = (column.to_numpy() for column in histogram)
+    own, tail_size = frequent["count"].to_numpy(), int(members.sum())
+    head = FIRST_WORD + len(own)
+    if head + tail_size > ID_MASK:
+        raise ValueError(f"{head + tail_size} word ids don't fit {ID_BITS} bits")
+
+    shared = totals["tokens"] - totals["ends"] - own.sum() - levels @ members
+    counts = np.concatenate([[totals["ends"], shared], own, levels])
     smoothed, whole = counts + 1, totals["tokens"] + totals["distinct"] + 1
-    smoothed[RARE] += max(whole - smoothed.sum(), 0)
+    smoothed[RARE] += max(whole - smoothed[:head].sum() - smoothed[head:] @ members, 0)
+    rare = words.where(F.col("count") < min_count).withColumn("id", F.lit(RARE).cast("long"))
     return Vocabulary(
         texts.sparkSession.sparkContext.broadcast(pd.Index(frequent["word"].to_numpy())),
-        counts,
-        smoothed / whole,
-        words.where(~is_frequent),
+        Unigrams(head, head + offsets_of(members)[:-1], counts, smoothed / whole),
+        store(_numbered(tail, head, tail_size)) if tail_size else rare.limit(0),
+        rare,
         totals["tokens"],
         totals["distinct"],
     )
 
 
+def _numbered(words: DataFrame, first: int, size: int) -> DataFrame:
+    """Add dense ids from ``first`` on, by falling count. Words of one count are split in lanes."""
+    laned = words.withColumn("lane", F.pmod("word", F.lit(size // NUMBERED_TOGETHER + 1)))
+    lanes = laned.groupBy("count", "lane").agg(F.count("*").alias("members"))
+    before = F.sum("members").over(Window.orderBy(F.desc("count"), "lane")) - F.col("members")
+    place = F.row_number().over(Window.partitionBy("count", "lane").orderBy("word")) - 1
+    placed = laned.join(lanes.withColumn("before", before), ["count", "lane"])
+    return placed.select("word", "count", (F.col("before") + first + place).alias("id"))
+
+
 def _least_count_to_fit(words: DataFrame, size: int) -> int:
     """Read from a logarithmic histogram of the counts, which has at most about 1,000 rows."""
     bands = words.groupBy(F.floor(BANDS_PER_DOUBLING * F.log2("count")))

@@ -11,7 +11,7 @@ from ledgerweave.llm import blocks
 from ledgerweave.llm.elias_fano import EliasFano, sections_of, to_image
 from ledgerweave.llm.ngram_scoring import score_texts
 from ledgerweave.llm.ngram_training import train_ngram_model
-from ledgerweave.llm.ngram_trie import ID_BITS, QUANTUM, NgramTrie, quantise
+from ledgerweave.llm.ngram_trie import ID_BITS, QUANTUM, NgramTrie, quantise, trigram_order
 from tests.llm.corpora import ODD_TEXTS, WORDS, documents, in_order, words_of
 
 END, RARE = " end", " rare"
@@ -79,22 +79,34 @@ def test_elias_fano_agrees_with_a_plain_array(numbers):
 def test_a_trie_mapped_from_a_file_is_compact_and_finds_exactly_its_ngrams(tmp_path):
     chance = np.random.default_rng(1)
     v, w, u = chance.integers(0, [[300], [300], [8]], (3, 60_000))
-    queries = (v << ID_BITS | w) << ID_BITS | u
-    bigrams, trigrams = np.unique(queries[:30_000] >> ID_BITS), np.unique(queries[:20_000])
+    pairs = v << ID_BITS | w
+    queries = 8 * pairs + u
+    bigrams, trigrams = np.unique(pairs[:30_000]), np.unique(queries[:20_000])
     (low, backoff), high = chance.uniform(1e-6, 1, (2, len(bigrams))), chance.random(len(trigrams))
     path = tmp_path / "shard"
-    path.write_bytes(NgramTrie.encode(bigrams, low, backoff, trigrams, high))
+    path.write_bytes(NgramTrie.encode(bigrams, low, backoff, divmod(trigrams, 8), high))
     assert path.stat().st_size < 3.5 * (len(bigrams) + len(trigrams))
 
-    matches = NgramTrie.from_file(path).match(queries)
-    known = queries[np.isin(queries >> ID_BITS, bigrams)]
-    parents, longest = np.searchsorted(bigrams, known >> ID_BITS), dict(zip(trigrams, high))
+    matches = NgramTrie.from_file(path).match(pairs, u)
+    known = queries[np.isin(pairs, bigrams)]
+    parents, longest = np.searchsorted(bigrams, known // 8), dict(zip(trigrams, high))
     expected = [longest.get(key, low[parent]) for key, parent in zip(known, parents)]
     assert queries[matches.found].tolist() == known.tolist()
     assert matches.probability.tolist() == quantise(np.array(expected)).tolist()
     assert matches.backoff.tolist() == quantise(backoff[parents]).tolist()
 
 
+def test_a_trie_keeps_billions_of_word_ids_apart():
+    v, w, u = np.random.default_rng(4).integers(2**31 - 20, 2**31, (3, 500))
+    v, w, u = np.unique([v, w, u], axis=1)[:, ::-1]
+    pairs, chances = v << ID_BITS | w, np.linspace(0.01, 0.9, len(u))
+    order, bigrams = trigram_order(pairs, u), np.unique(pairs)
+    ones = np.ones(len(bigrams))
+    image = NgramTrie.encode(bigrams, ones, ones, (pairs[order], u[order]), chances[order])
+    assert NgramTrie(image).match(pairs, u).probability.tolist() == quantise(chances).tolist()
+    assert not NgramTrie(image).match(pairs, u % 2**21).probability.any()
+
+
 @pytest.mark.parametrize("size", [0, 1, 500])
 def test_blocks_round_trip(size):
     columns = np.random.default_rng(2).integers(-(2**63), 2**63 - 1, (3, size))
@@ -115,7 +127,7 @@ def test_scores_equal_a_plain_model(
     )
     scored = score_texts(documents(large_data_spark, texts), model, tokens_per_shard // 2)
     rows, own_counts = in_order(scored), model.vocabulary.counts[2:]
-    plain = PlainModel(training, least_count=own_counts.min())
+    plain = PlainModel(training, least_count=2)
 
     assert 30 <= len(own_counts) <= vocabulary_size
     for row, text in zip(rows, texts, strict=True):
@@ -127,6 +139,17 @@ def test_scores_equal_a_plain_model(
     assert sum(row.score for row in held_out) > 0.7 * sum(row.base_score for row in held_out)
 
 
+def test_a_phrase_is_learnt_whether_or_not_its_words_are_broadcast(spark):
+    training = documents(spark, ["the " * 50, "once", *["red green blue"] * 4])
+    texts = documents(spark, ["red green blue", "blue green red", "once the new red", None])
+    joined, broadcast = (
+        [row.score for row in in_order(score_texts(texts, train_ngram_model(training, size)))]
+        for size in (1, 100)
+    )
+    assert joined[0] > joined[1] + 1
+    assert joined == pytest.approx(broadcast)
+
+
 def test_a_model_of_no_rows_gives_every_text_zero(spark):
     model = train_ngram_model(documents(spark, []))
     rows = in_order(score_texts(documents(spark, ["a b", None]), model))
