@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerweave.llm.frames import Columns, annotate, map_rows, plain_text, set_aside, work_session
-from ledgerweave.llm.markup import parse_page, token_of
+from ledgerweave.llm.markup import CONTAINERS, Page, parse_page, token_of
 from ledgerweave.llm.templates import (
     ROOT,
     TEXT,
@@ -20,18 +21,20 @@ from ledgerweave.llm.templates import (
     main_text,
     slot_blocks,
 )
+from ledgerweave.plans.iteration import union_all
 from ledgerweave.plans.lookup import Lookup
 from ledgerweave.plans.sessions import move_to
 from ledgerweave.plans.storage import store, store_outcome
 
 PAGE_TOKENS = (
-    "host string, page long, variant long, "
+    "host string, page long, variant long, outline array<long>, "
     "tokens array<struct<token long, parent long, tag string, prose int, times int>>"
 )
 TEMPLATES = (
     "host string, fixed array<long>, records array<long>, regions array<long>, "
     "slots array<long>, weights array<float>"
 )
+EXTRACTED = "markup string, text string, host string"
 HOST_IN_URL = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 NO_TEMPLATE = Template(frozenset(), frozenset(), frozenset(), {})
 
@@ -39,26 +42,26 @@ NO_TEMPLATE = Template(frozenset(), frozenset(), frozenset(), {})
 def deduce_templates(
     pages: DataFrame, min_support: float = 0.1, url: str = "url", html: str = "html"
 ) -> DataFrame:
-    """One template row for every host with two or more different pages, from all of its pages.
+    """A template row for every host, and every rarer layout in it, with two or more pages.
 
     An occurrence vector is summed into a fingerprint, so a host's pages never meet in one task.
     Only tokens on at least ``min_support`` of them do, and those are no more than the tokens of
-    ``1 / min_support`` average pages. Pages with the same article count once, and pages without a
-    host not at all.
+    ``1 / min_support`` average pages. Pages with prose in containers that this leaves out are
+    grouped by the fullest of them, under the name ``host/token``. Each group is deduced again like
+    a host, until none is left, and adds to the furniture found before. Pages with the same article
+    count once, and pages without a host not at all.
     """
     if not 0 < min_support <= 1:
         raise ValueError("min_support must be a share above 0")
     narrow = pages.select(_host(url), plain_text(html)).dropna(subset="host")
     narrow = move_to(work_session(pages.sparkSession), narrow)
 
-    def nest(host: dict) -> Iterator[tuple]:
-        *sets, slots = deduce_template(Token(**token) for token in host["tokens"])
-        yield host["host"], *map(sorted, sets), list(slots), list(slots.values())
-
     def deduce() -> DataFrame:
-        frequent = _frequent_tokens(store(_token_statistics(narrow)), min_support)
-        tokens = F.sort_array(F.collect_list(F.struct(*Token._fields))).alias("tokens")
-        return map_rows(frequent.groupBy("host").agg(tokens), TEMPLATES, nest)
+        remaining = store(_distinct_pages(narrow))
+        levels = [store(_templates(remaining, min_support))]
+        while not (remaining := store(_uncovered(remaining, levels[-1]))).isEmpty():
+            levels.append(store(_with_furniture(_templates(remaining, min_support), levels[-1])))
+        return union_all(levels)
 
     return store_outcome(pages.sparkSession, deduce)
 
@@ -74,20 +77,32 @@ def extract_main_text(
     otherwise joined with large hosts salted.
     """
     rows, carried = set_aside(pages, [_host(url), plain_text(html)], without=[html, "text"])
-    found = Lookup(templates, "host").attach(rows)
-    packed = found.select(F.struct("text", *templates.columns[1:]).alias("page"), *carried)
-
-    def extract(cells: pa.StructArray) -> Columns:
-        texts = []
-        for markup, *sets, slots, weights in zip(*map(pa.Array.to_pylist, cells.flatten())):
-            template = NO_TEMPLATE
-            if slots is not None:
-                template = Template(*map(frozenset, sets), dict(zip(slots, weights)))
-            texts.append(main_text(parse_page(markup), template))
-        return [texts]
-
-    extracted = annotate(packed, F.col("page"), "text string", extract, without=["page"])
-    return extracted.toDF(*carried.values(), "text")
+    depth = templates.select(F.max(F.regexp_count("host", F.lit("/")))).first()[0] or 0
+    known, rows = Lookup(templates, "host"), rows.withColumnRenamed("text", "markup")
+    rows = rows.withColumn("text", F.lit(None).cast("string"))
+    for left in range(depth, -1, -1):
+        page = F.struct("markup", "text", *templates.columns).alias("page")
+        packed = known.attach(rows).select(page, *carried)
+        extract = partial(_extract, last=not left)
+        rows = annotate(packed, F.col("page"), EXTRACTED, extract, without=["page"])
+        rows = store(rows) if left else rows
+    return rows.select(*carried, "text").toDF(*carried.values(), "text")
+
+
+def _extract(cells: pa.StructArray, last: bool) -> Columns:
+    """A page that its template doesn't cover keeps its markup, for the template of its layout."""
+    results = []
+    for markup, text, host, *sets, slots, weights in zip(*map(pa.Array.to_pylist, cells.flatten())):
+        unknown = []
+        if markup is not None and slots is not None:
+            page = parse_page(markup)
+            template = Template(*map(frozenset, sets), dict(zip(slots, weights)))
+            text = main_text(page, template)
+            unknown = [] if last else [box for box in _outline(page) if box not in template.slots]
+        elif text is None:
+            text = main_text(parse_page(markup), NO_TEMPLATE)
+        results.append((markup, text, f"{host}/{unknown[0]}") if unknown else (None, text, host))
+    return list(zip(*results))
 
 
 def _host(url: str) -> Column:
@@ -102,14 +117,56 @@ def _page_tokens(row: dict) -> Iterator[tuple]:
     counts.update(texts[block.token] for block in blocks)
     content = "\n".join(block.text for block in slot_blocks(page, NO_TEMPLATE))
     tokens = [(*token, times) for token, times in counts.items()]
-    yield row["host"], token_of(content), token_of(row["text"]), tokens
+    yield row["host"], token_of(content), token_of(row["text"]), _outline(page), tokens
+
+
+def _outline(page: Page) -> list[int]:
+    """The containers with prose anywhere in them: the fullest first, and outer before inner."""
+    prose, parents = Counter(), {one.token: page.elements[one.parent] for one in page.elements[1:]}
+    for block in page.blocks:
+        prose[page.elements[block.box].token] += block.prose
+    for token, parent in reversed(parents.items()):
+        prose[parent.token] += prose[token]
+    containers = dict.fromkeys(one.token for one in page.elements if one.tag in CONTAINERS)
+    return sorted(filter(prose.get, containers), key=prose.get, reverse=True)
+
+
+def _distinct_pages(pages: DataFrame) -> DataFrame:
+    variants = map_rows(pages, PAGE_TOKENS, _page_tokens).groupBy("host", "page")
+    first = F.min_by(F.struct("outline", "tokens"), "variant").alias("first")
+    return variants.agg(first).select("host", "page", "first.*")
+
+
+def _templates(pages: DataFrame, min_support: float) -> DataFrame:
+    def nest(host: dict) -> Iterator[tuple]:
+        *sets, slots = deduce_template(Token(**token) for token in host["tokens"])
+        yield host["host"], *map(sorted, sets), list(slots), list(slots.values())
+
+    frequent = _frequent_tokens(store(_token_statistics(pages)), min_support)
+    tokens = F.sort_array(F.collect_list(F.struct(*Token._fields))).alias("tokens")
+    return map_rows(frequent.groupBy("host").agg(tokens), TEMPLATES, nest)
+
+
+def _uncovered(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """The pages with a container that their template lacks, with their layout's name as host."""
+    slots = Lookup(templates.select("host", "slots"), "host", cut=store)
+    unknown = F.get(F.array_except("outline", "slots"), 0)
+    found = slots.attach(pages, how="inner").where(unknown.isNotNull())
+    return found.withColumn("host", F.concat_ws("/", "host", unknown.cast("string"))).drop("slots")
+
+
+def _with_furniture(layouts: DataFrame, wider: DataFrame) -> DataFrame:
+    """Add what the ``wider`` templates remove, which a layout's few pages may not reveal."""
+    furniture = Lookup(wider.select("host", "fixed", "records"), "host", cut=store)
+    layouts = store(layouts).withColumn("wider", F.regexp_replace("host", "/[^/]*$", ""))
+    found = furniture.attach(layouts, "wider", wider_fixed="fixed", wider_records="records")
+    merged = {name: F.array_union(name, f"wider_{name}") for name in furniture.values}
+    return found.withColumns(merged).select(*wider.columns)
 
 
 def _token_statistics(pages: DataFrame) -> DataFrame:
     """Per host and token: its vector's fingerprint, its pages, and the prose of a block."""
-    variants = map_rows(pages, PAGE_TOKENS, _page_tokens).groupBy("host", "page")
-    distinct = variants.agg(F.min_by("tokens", "variant").alias("tokens"))
-    tokens = distinct.select("host", "page", F.inline("tokens"))
+    tokens = pages.select("host", "page", F.inline("tokens"))
     return tokens.groupBy("host", "token", "parent", "tag").agg(
         F.bit_xor(F.xxhash64("page", "times")).alias("vector"),
         F.count("*").alias("pages"),

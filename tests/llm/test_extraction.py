@@ -69,6 +69,12 @@ def test_the_template_is_what_finds_an_unmarked_article():
     assert main_text(parse_page(html), NO_TEMPLATE) != text
 
 
+def test_a_layout_on_few_of_a_hosts_pages_gets_its_own_template(large_data_spark):
+    pages = [*site("semantic", 2_000), *site("obscure", 150), *site("table", 12)]
+    cases = [("https://one.example.org/", html, text) for _, html, text in pages]
+    assert extracted(large_data_spark, cases) == [text for *_, text in cases]
+
+
 def test_lone_repeated_and_missing_pages(spark):
     lone, copied = next(site("semantic", 1)), next(site("named", 1))
     cases = [lone, *[copied] * 6, (None, *lone[1:]), ("", "plain", "plain"), (None, None, "")]
