@@ -4,8 +4,8 @@ Documents are paired through line hashes that are too rare to be shared by chanc
 line, or the joint hash of a stretch of short lines that is just long enough to be a block. Each
 nominates one partner, its first holder. So a passage that a third of the corpus quotes gives one
 pair per holder, and none is ignored for being too frequent. A pair carries only the parts in which
-its documents overlap, so neither a patchwork of many sources nor a long, much quoted source is
-copied whole for each of its pairs.
+its documents may overlap, so neither a patchwork of many sources nor a long, much quoted source is
+shuffled whole for each of its pairs.
 """
 
 from __future__ import annotations
@@ -30,16 +30,17 @@ from ledgerweave.llm.frames import (
     map_rows,
     with_findings,
 )
-from ledgerweave.llm.patience import align_with_moves
+from ledgerweave.llm.patience import align_with_moves, patience_diff
 from ledgerweave.llm.sieve import might_be_in
 from ledgerweave.llm.texts import WHITE_SPACE
 from ledgerweave.plans.lookup import Lookup
 from ledgerweave.plans.storage import store, store_outcome
 
 STRETCHES = "stretches array<struct<hash long, start int, length int>>"
+LINES = "array<struct<place int, number int, hash long, size int>>"
 EXCERPTS = (
     "id long, version long, source_id long, source_version long, begin int, length int, "
-    "excerpt array<struct<place int, number int, hash long, size int>>"
+    f"excerpt {LINES}, loose {LINES}"
 )
 BLOCKS = "id long, version long, first_line int, last_line int, source_id long"
 
@@ -51,9 +52,10 @@ def remove_shared_blocks(
 ) -> DataFrame:
     """Delete from each text the blocks of lines that it shares with a document of smaller id.
 
-    A block is a run of lines that patience diff aligns with a run in the earlier document, with
-    at least ``min_block_chars`` characters. White space around lines is ignored, and so are blank
-    lines, which go only from inside a block. The first holder of a line always keeps it.
+    A document is paired with the first holder of each of its runs of ``min_block_chars``
+    characters. Such runs go wherever they lie, and shorter ones if patience diff aligns them, in
+    order, with a partner. White space around lines is ignored, and so are blank lines, which go
+    only from inside a block. The first holder of a line always keeps it.
 
     The text column is replaced by what is left. ``removed_blocks`` lists ``first_line`` and
     ``last_line``, from 0, and ``source_id``; ``removed_chars`` is the loss in length. Null and
@@ -125,25 +127,43 @@ def _shared_blocks(texts: DataFrame, least: int) -> DataFrame:
 
     def align(row: dict) -> Iterator[tuple]:
         source = None if row["source_id"] == LAST_ID else row["source_id"]
-        for first, last in _aligned_blocks(row["excerpt"], row["earlier"], least):
+        found = list(_aligned_blocks(row["excerpt"], row["earlier"], least))
+        if row["whole"]:
+            found += _short_runs(row["excerpt"], row["loose"], row["whole"])
+        for first, last in found:
             yield row["id"], row["version"], first, last, source
 
     block = F.struct("first_line", "last_line", "source_id")
-    blocks = map_rows(_pairs(hashed), BLOCKS, align).groupBy(*KEY)
+    blocks = map_rows(_pairs(hashed, least), BLOCKS, align).groupBy(*KEY)
     return blocks.agg(F.sort_array(F.collect_list(block)).alias("blocks"))
 
 
-def _pairs(hashed: DataFrame) -> DataFrame:
-    """Per document and partner, an ``excerpt`` of its lines and the hashes of ``earlier`` ones."""
+def _pairs(hashed: DataFrame, least: int) -> DataFrame:
+    """Per document and partner, an ``excerpt`` of its lines and the hashes of ``earlier`` ones.
+
+    ``loose`` has its repeated lines outside all inherited stretches. If the partner has any of
+    them, ``whole`` has all the partner's hashes.
+    """
     inherited = store(_inherited_stretches(hashed))
     later = hashed.select(*KEY, "lines").where(might_be_in(inherited.select(*KEY)))
+    counts = _short_lines(hashed, least).groupBy("hash").count()
+    is_repeated = might_be_in(store(counts.where("count > 1").select("hash")))
+    repeated = _short_lines(later, least).where(is_repeated).groupBy(*KEY)
+    later = later.join(repeated.agg(F.collect_list("pos").alias("repeated")), KEY, "left")
     excerpts = store(map_rows(later.join(inherited, KEY), EXCERPTS, _excerpts))
     partner = ["source_id", "source_version"]
     sources = hashed.select(*KEY, "lines.hash").toDF(*partner, "earlier")
     pairs = excerpts.join(sources.where(might_be_in(excerpts.select(*partner))), partner)
+    whole = F.when(F.arrays_overlap("loose.hash", "earlier"), F.col("earlier"))
+    pairs = pairs.withColumn("whole", whole)
     return pairs.withColumn("earlier", F.slice("earlier", F.col("begin") + 1, "length"))
 
 
+def _short_lines(hashed: DataFrame, least: int) -> DataFrame:
+    lines = hashed.select(*KEY, F.posexplode("lines"))
+    return lines.where(F.col("col.size") < least).select(*KEY, "pos", "col.hash")
+
+
 def _inherited_stretches(hashed: DataFrame) -> DataFrame:
     """Each document's stretches that another has first, at the place ``origin``, by that source."""
     stretches = hashed.select(*KEY, F.inline("stretches"))
@@ -158,12 +178,31 @@ def _inherited_stretches(hashed: DataFrame) -> DataFrame:
 
 def _excerpts(row: dict) -> Iterator[tuple]:
     """For each partner, the range of its lines to align with, and the document's own lines."""
+
+    def places_in(stretches: list[dict]) -> set[int]:
+        return {one["start"] + step for one in stretches for step in range(one["length"])}
+
+    def lines_at(places: set[int]) -> list[dict]:
+        return [{"place": place, **row["lines"][place]} for place in sorted(places)]
+
+    loose = lines_at(set(row["repeated"] or ()) - places_in(row["inherited"]))
     for source, members in groupby(row["inherited"], itemgetter(*KEY)):
         stretches = list(members)
         begin, end = stretches[0]["origin"], max(one["origin"] + one["length"] for one in stretches)
-        places = {one["start"] + step for one in stretches for step in range(one["length"])}
-        excerpt = [{"place": place, **row["lines"][place]} for place in sorted(places)]
-        yield row["id"], row["version"], *source, begin, end - begin, excerpt
+        excerpt = lines_at(places_in(stretches))
+        yield row["id"], row["version"], *source, begin, end - begin, excerpt, loose
+
+
+def _short_runs(excerpt: list[dict], loose: list[dict], earlier: list[int]) -> Iterator[tuple]:
+    """The first and last line number of each run of loose lines that aligns, however short."""
+    held = set(earlier)
+    common = {line["place"]: line for line in loose if line["hash"] in held}
+    lines = sorted([*excerpt, *common.values()], key=itemgetter("place"))
+    matches = patience_diff([line["hash"] for line in lines], earlier)
+    aligned = [lines[at] for at in sorted(matches) if lines[at]["place"] in common]
+    for _, run in groupby(enumerate(aligned), lambda item: item[1]["place"] - item[0]):
+        numbers = [line["number"] for _, line in run]
+        yield numbers[0], numbers[-1]
 
 
 def _aligned_blocks(excerpt: list[dict], earlier: list[int], least: int) -> Iterator[tuple]:

@@ -52,15 +52,34 @@ def test_short_lines_go_only_as_part_of_a_common_block(spark):
     assert [row.removed_blocks for row in rows] == [[], [], [(2, 12, 0)]]
 
 
+def test_short_aligned_runs_go_between_paired_documents(spark):
+    passage = prose(random.Random(4), 30)
+    first = f"Menu\nintro\n{passage}\noutro\nShare\nBye"
+    paired, unpaired = f"Menu\nmine\n{passage}\nmine too\nShare\nBye", "Menu\nown\nShare\nBye"
+    rows = in_order(remove_shared_blocks(documents(spark, [first, paired, unpaired])))
+    assert [row.text for row in rows] == [first, "mine\nmine too", unpaired]
+    assert rows[1].removed_blocks == [(0, 0, 0), (2, 2, 0), (4, 5, 0)]
+
+
 def without_earlier_runs(texts: list[str], least: int = 80) -> list[str]:
-    """Brute force: drop every run of lines with enough characters that an earlier text has."""
-    seen, remainders = set(), []
-    for lines in (text.split("\n") for text in texts):
+    """Brute force: drop each long run that an earlier text has, and what aligns with a partner."""
+    holders, remainders = {}, []
+    for number, lines in enumerate(text.split("\n") for text in texts):
         runs = [range(*bounds) for bounds in combinations(range(len(lines) + 1), 2)]
         runs = {run: tuple(lines[at] for at in run) for run in runs}
-        gone = {at for run, block in runs.items() if block in seen for at in run}
+        gone = {at for run, block in runs.items() if block in holders for at in run}
+        loose, partners = set(range(len(lines))) - gone, {}
+        for run, block in runs.items():
+            if block in holders and min(len("".join(block[1:])), len("".join(block[:-1]))) < least:
+                partners.setdefault(holders[block], set()).update(run)
+        for partner, shared in partners.items():
+            earlier = texts[partner].split("\n")
+            places = sorted(shared | {at for at in loose if lines[at] in earlier})
+            gone.update(places[at] for at in patience_diff([lines[at] for at in places], earlier))
         remainders.append("\n".join(line for at, line in enumerate(lines) if at not in gone))
-        seen.update(block for block in runs.values() if sum(map(len, block)) >= least)
+        for block in runs.values():
+            if sum(map(len, block)) >= least:
+                holders.setdefault(block, number)
     return remainders
 
 
