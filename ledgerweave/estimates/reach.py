@@ -1,33 +1,47 @@
 """How many wallets each wallet reaches, and in how many hops, without listing the pairs.
 
-Every wallet keeps a HyperLogLog sketch of the wallets within h hops, and gets the one for h + 1 by
-merging its payees' sketches (Boldi and Vigna, 2013). The state is one sketch per wallet, and only
-those that changed are sent on. The standard error is ``1.04 / sqrt(2 ** precision)``.
+Every wallet has a sketch of the wallets within h hops, and gets the one for h + 1 by merging its
+payees' sketches (Boldi and Vigna, 2013). Only the registers that changed are kept and sent on. A
+register that follows from a wallet's distance to a hub and that hub's sketch is left out too, which
+loses nothing (Akiba and others, 2013). The standard error is at most ``1 / sqrt(2 ** precision)``.
 """
 
 from __future__ import annotations
 
+import json
+import math
 from bisect import bisect_left
 from itertools import accumulate, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerweave.graph import directed_links, edge_ends, stacked
+from ledgerweave.estimates.balls import HubBalls
+from ledgerweave.graph import directed_links, edge_ends
+from ledgerweave.operators.strong_components import crossroads
 from ledgerweave.plans.adjacency import Adjacency
 from ledgerweave.plans.iteration import union_all
-from ledgerweave.plans.sizes import WORD_BYTES
-from ledgerweave.plans.storage import checkpoint, measured
+from ledgerweave.plans.lookup import Lookup
+from ledgerweave.plans.ordered import numbered
+from ledgerweave.plans.storage import discard, measured, store, store_counted
 
 EFFECTIVE_SHARE = 0.9
-HOPS_PER_CHECKPOINT = 4
+GAINS = "id long, hops int, places array<long>"
+
+# These shape the work only; the estimates are the same with any values.
+HUBS = 32
+GAIN_WEIGHT = 32
+REGISTERS_PER_BLOCK = 1 << 22
+TABLES_PER_MERGE = 8
 
 
 def closeness(transfers: DataFrame, precision: int = 10) -> DataFrame:
     """``id, reached, harmonic``: the other wallets it reaches, and the sum of 1 / hops to them."""
-    return wallets_by_distance(transfers, precision).groupBy("id").agg(
-        F.expr("sum(wallets) - 1 AS reached"),
-        F.expr("zeroifnull(sum(try_divide(wallets, hops))) AS harmonic"),
+    nearness = "transform(wallets, (found, hops) -> zeroifnull(try_divide(found, hops)))"
+    return _growth(transfers, precision).selectExpr(
+        "id",
+        "aggregate(wallets, -1L, (total, found) -> total + found) AS reached",
+        f"aggregate({nearness}, 0d, (total, part) -> total + part) AS harmonic",
     )
 
 
@@ -49,43 +63,74 @@ def hop_plot(transfers: DataFrame, precision: int = 11) -> DataFrame:
 
 def wallets_by_distance(transfers: DataFrame, precision: int) -> DataFrame:
     """``id, hops, wallets``: about how many wallets lie at exactly each distance, itself at 0."""
-    merged = (
-        F.hll_union_agg("ball").alias("ball"),
-        F.expr("max(if(stays, estimate, 0)) AS before"),
-        F.expr("first(if(stays, sizes, NULL), true) AS sizes"),
+    by_distance = F.posexplode("wallets").alias("hops", "wallets")
+    return _growth(transfers, precision).select("id", by_distance).where("wallets > 0")
+
+
+def _growth(transfers: DataFrame, precision: int) -> DataFrame:
+    """``id, wallets``, an array with the number of wallets at each distance."""
+    shuffled = store(edge_ends(transfers).distinct().withColumn("lot", F.xxhash64("id")))
+    placed = numbered(shuffled, ["lot", "id"], "place").selectExpr("id", "place - 1L AS place")
+    wallets, size = store_counted(placed)
+    links = store(directed_links(transfers))
+    busiest = crossroads(links).orderBy(F.desc("crossings"), "id").limit(HUBS)
+    found = wallets.join(F.broadcast(busiest), "id").collect()
+    found.sort(key=lambda hub: (-hub.crossings, hub.id))
+    hubs = HubBalls(size, 2**precision, [hub.place for hub in found])
+    gains = _all_gains(links, wallets, hubs, [hub.id for hub in found])
+    discard(shuffled, wallets, links)
+
+    in_order = F.sort_array(F.collect_list(F.struct("hops", "places"))).alias("gains")
+    lists = gains.repartition("id").groupBy("id").agg(in_order).selectExpr(
+        "id",
+        "flatten(gains.places) AS places",
+        "flatten(transform(gains, gain -> array_repeat(gain.hops, size(gain.places)))) AS hops",
     )
-    to_payers = directed_links(transfers).toDF("dst", "src")
-    with Adjacency(to_payers, weight=2**precision // WORD_BYTES) as adjacency:
-
-        def grown(balls: DataFrame) -> DataFrame:
-            balls = adjacency.gather(balls, sending="changed").agg(*merged)
-            return balls.selectExpr(
-                "id",
-                "ball",
-                "hll_sketch_estimate(ball) AS estimate",
-                "estimate != before AS changed",
-                "array_append(sizes, greatest(estimate, element_at(sizes, -1))) AS sizes",
-            )
-
-        wallets = adjacency.enter(edge_ends(transfers)).distinct()
-        balls = wallets.groupBy("id").agg(F.hll_sketch_agg("id", precision).alias("ball"))
-        balls = balls.selectExpr("*", "1L AS estimate", "true AS changed", "array(1L) AS sizes")
-        layers = [wallets.selectExpr("id", "0 AS hops", "1L AS wallets")]
-        for first_hop in count(1, HOPS_PER_CHECKPOINT):
-            for _ in range(HOPS_PER_CHECKPOINT):
-                balls = grown(balls)
-            balls, counts = measured(checkpoint, balls, changed=F.count_if("changed"))
-            layers.append(checkpoint(_growth(balls, first_hop)))
-            if not counts["changed"]:
-                return adjacency.leave(union_all(layers))
-            balls = balls.withColumn("sizes", F.slice("sizes", -1, 1))
-
-
-def _growth(balls: DataFrame, first_hop: int) -> DataFrame:
-    """The steps between the ``sizes`` that each ball has had since the last checkpoint."""
-    sizes = F.col("sizes")
-    steps = [
-        {"hops": F.lit(first_hop + step), "wallets": sizes[step + 1] - sizes[step]}
-        for step in range(HOPS_PER_CHECKPOINT)
-    ]
-    return balls.select("id", stacked(*steps)).where("wallets > 0")
+    legs = "zip_with(places, hops, (place, hop) -> if(place < 0, concat(place, ':', hop), NULL))"
+    alike = lists.withColumn("legs", F.array_join(F.expr(legs), "")).sortWithinPartitions("legs")
+    return alike.mapInArrow(hubs.growth, "id long, wallets array<long>")
+
+
+def _all_gains(links: DataFrame, wallets: DataFrame, hubs: HubBalls, ids: list[int]) -> DataFrame:
+    """``GAINS``: what each sketch gains in each hop beyond ``hubs``, which grow along the way."""
+    hub = F.array_position(F.lit(ids).cast("array<long>"), F.col("id")) - 1
+    at_hubs = F.collect_list(F.when(hub >= 0, F.array_prepend("places", hub)))
+    progress = {"senders": F.count_if(hub < 0), "hubs": F.to_json(at_hubs)}
+    blocks = max(math.ceil(hubs.wallets * hubs.registers / REGISTERS_PER_BLOCK), 1)
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks))
+    payers = links.groupBy("src").agg((F.count("*") > hubs.registers).alias("busy"))
+    busy = Lookup(payers.where("busy"), "src")
+    to_payers = busy.attach(links).selectExpr("dst AS src", "src AS dst", "busy IS TRUE AS busy")
+
+    with Adjacency(to_payers, weight=GAIN_WEIGHT) as adjacency:
+        own = F.when(hub < 0, F.array("place")).otherwise(F.array("place", -1 - hub))
+        sent = adjacency.enter(wallets).select("id", F.lit(0).alias("hops"), own.alias("places"))
+        tables, senders = [store(sent)], hubs.wallets
+        for hop in count(1):
+            known = union_all(tables)
+            offers = adjacency.follow(sent).selectExpr("dst AS id", "places", "busy")
+            if blocks > 1 and 2 * senders < hubs.wallets:
+                receivers = Lookup(offers.select("id").distinct(), "id")
+                if receivers.fits_in_memory:
+                    known = receivers.attach(known, how="left_semi")
+            offers = _thinned(offers, hubs.registers) if busy.counted else offers.drop("busy")
+            rows = known.unionByName(offers.withColumn("hops", F.lit(hop)))
+            gains = rows.groupBy(block).applyInArrow(lambda table: hubs.gains(table), GAINS)
+            gains, seen = measured(store, gains, **progress)
+            hubs.grow((number, places) for number, *places in json.loads(seen["hubs"]))
+            tables.append(gains)
+            if not (senders := seen["senders"]):
+                hubs.finish()
+                return adjacency.leave(union_all(tables))
+            if len(tables) > TABLES_PER_MERGE:
+                spent, tables = tables[:-1], [store(union_all(tables[:-1])), gains]
+                discard(*spent)
+            sent = gains.where(hub < 0)
+
+
+def _thinned(offers: DataFrame, registers: int) -> DataFrame:
+    """Merge the offers to a ``busy`` payer by register, so that they never meet in one task."""
+    singly = offers.where("busy").selectExpr("id", "explode(places) AS place")
+    least = singly.groupBy("id", F.expr(f"if(place < 0, place, place % {registers})"))
+    merged = least.agg(F.array(F.min("place")).alias("places")).select("id", "places")
+    return offers.where("NOT busy").drop("busy").union(merged)
