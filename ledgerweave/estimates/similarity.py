@@ -66,9 +66,9 @@ def similar_wallets(
 
 def _sketches(contacts: DataFrame, min_neighbours: int) -> DataFrame:
     """``id, size, sketch``, and as ``match_id`` the smallest id with the same neighbours."""
-    marks = contacts.select("id", F.xxhash64("neighbour").alias("mark"))
+    marks = contacts.withColumn("mark", F.xxhash64("neighbour"))
     least = top_per_group(marks, ["id"], ["mark"], SKETCH_SIZE).groupBy("id")
-    sketches = least.agg(F.sort_array(F.collect_list("mark")).alias("sketch"))
+    sketches = least.agg(F.sort_array(F.collect_list("neighbour")).alias("sketch"))
     sizes = marks.groupBy("id").agg(F.count("*").alias("size"), F.bit_xor("mark").alias("digest"))
     wallets = store(sizes.where(F.col("size") >= min_neighbours).join(sketches, "id"))
     firsts = wallets.groupBy("size", "digest", "sketch").agg(F.min("id").alias("match_id"))
@@ -81,23 +81,43 @@ def _part_count(size: str) -> Column:
 
 
 def _neighbour_parts(contacts: DataFrame, wallets: Lookup) -> DataFrame:
-    """``id, size, part, neighbours``: all neighbours, split by hash since a hub's fit in no row."""
-    sized = wallets.attach(contacts, how="inner", size="size")
+    """``id, size, part, neighbours``: all neighbours, split by hash since a hub's fit in no row.
+
+    ``busy`` lists those of them that have more neighbours than a small bucket has members.
+    """
+    counts = contacts.groupBy("neighbour").agg((F.count("*") > SMALL_BUCKET).alias("busy"))
+    marked = Lookup(counts.where("busy"), "neighbour").attach(contacts)
+    sized = wallets.attach(marked, how="inner", size="size")
     part = F.pmod(F.xxhash64("neighbour"), _part_count("size")).alias("part")
-    return sized.groupBy("id", "size", part).agg(F.collect_list("neighbour").alias("neighbours"))
+    return sized.groupBy("id", "size", part).agg(
+        F.expr("collect_list(neighbour) AS neighbours"),
+        F.expr("collect_list(neighbour) FILTER (WHERE busy) AS busy"),
+    )
 
 
 def _orders(parts: DataFrame, trees: range) -> DataFrame:
-    """``id, size, tree, order``: how each tree's order of all a wallet's neighbours begins."""
+    """``id, size, tree, order``: how each tree's order of all a wallet's neighbours begins.
 
-    def beginning(marks: Column) -> Column:
-        return F.slice(F.sort_array(marks), 1, SKETCH_SIZE).alias("order")
+    It ends at ``quiet``, the first neighbour that is not busy, whose bucket is certain to be small.
+    """
 
-    marks = F.transform("neighbours", lambda neighbour: F.xxhash64("tree", F.xxhash64(neighbour)))
-    planted = parts.withColumn("tree", F.explode(F.lit(list(trees))))
-    orders, whole = planted.select("id", "size", "tree", beginning(marks)), _part_count("size") == 1
-    split = orders.where(~whole).groupBy("id", "size", "tree")
-    return orders.where(whole).union(split.agg(beginning(F.flatten(F.collect_list("order")))))
+    def marks(neighbours: Column) -> Column:
+        return F.transform(neighbours, lambda one: F.xxhash64("tree", F.xxhash64(one)))
+
+    def beginning(rows: DataFrame, order: Column) -> DataFrame:
+        needed = F.filter(order, lambda mark: F.isnull("quiet") | (mark <= F.col("quiet")))
+        first = F.slice(F.sort_array(needed), 1, SKETCH_SIZE).alias("order")
+        return rows.select("id", "size", "tree", "quiet", first)
+
+    planted = parts.withColumn("others", F.array_except("neighbours", "busy"))
+    planted = planted.withColumn("tree", F.explode(F.lit(list(trees))))
+    planted = planted.withColumn("quiet", F.array_min(marks(F.col("others"))))
+    leading = F.array_compact(F.array_append(marks(F.col("busy")), F.col("quiet")))
+    orders, whole = beginning(planted, leading), _part_count("size") == 1
+    split = orders.where(~whole).groupBy("id", "size", "tree").agg(
+        F.min("quiet").alias("quiet"), F.flatten(F.collect_list("order")).alias("order")
+    )
+    return orders.where(whole).union(beginning(split, F.col("order")))
 
 
 def _small_buckets(parts: DataFrame, trees: range) -> DataFrame:
@@ -106,22 +126,25 @@ def _small_buckets(parts: DataFrame, trees: range) -> DataFrame:
     The crowd that a bucket splits from sends along its wallet with fewest neighbours, which is the
     best bet for members whose other neighbours nobody shares.
     """
-    beginnings = (
-        _orders(parts, trees)
-        .withColumn("depth", F.explode(F.sequence(F.lit(1), F.size("order"))))
-        .selectExpr("id", "size", "tree", "depth", "xxhash64(slice(order, 1, depth)) AS bucket")
+    depths = F.explode(F.sequence(F.lit(1), F.size("order")))
+    beginnings = _orders(parts, trees).withColumn("depth", depths).selectExpr(
+        "* EXCEPT (quiet, order)",
+        "xxhash64(slice(order, 1, depth)) AS bucket",
+        "element_at(order, depth) <=> quiet AS small",
     )
+    at_once = F.expr("small AND depth = 1")
     fewest = F.min_by("id", F.col("size") + uniform("bucket", "id")).alias("guest")
-    buckets = beginnings.groupBy("bucket").agg(fewest, F.count("*").alias("members"))
+    doubtful = beginnings.where("NOT small")
+    buckets = doubtful.groupBy("bucket").agg(fewest, F.count("*").alias("members"))
     crowds = Lookup(buckets.where(F.col("members") > SMALL_BUCKET).drop("members"), "bucket")
-    placed = crowds.attach(beginnings).groupBy("id", "tree").agg(
+    placed = crowds.attach(beginnings.where(~at_once)).groupBy("id", "tree").agg(
         F.expr("min_by(bucket, depth) FILTER (WHERE guest IS NULL) AS bucket"),
         F.expr("max_by(guest, depth) FILTER (WHERE guest != id) AS guest"),
     )
     entries = placed.selectExpr(
         "coalesce(bucket, xxhash64(id, tree)) AS bucket", "explode(array(id, guest)) AS id"
     )
-    return entries.dropna().distinct()
+    return entries.dropna().distinct().union(beginnings.where(at_once).select("bucket", "id"))
 
 
 def _candidates(entries: DataFrame, min_similarity: float) -> DataFrame:
