@@ -16,15 +16,19 @@ from pyspark.sql import functions as F
 from ledgerweave.functions.chance import uniform
 from ledgerweave.functions.values import ties_with
 from ledgerweave.graph import edge_ends
+from ledgerweave.operators.components import merged_ids, relabel
 from ledgerweave.operators.paths import priced_links
+from ledgerweave.operators.small_groups import distances_in_groups
 from ledgerweave.plans.adjacency import Adjacency
 from ledgerweave.plans.iteration import StateTooLarge, spread_minimum, union_all
 from ledgerweave.plans.lookup import Lookup
-from ledgerweave.plans.storage import checkpoint, discard, store_counted, store_each
+from ledgerweave.plans.sizes import fixed_partitions
+from ledgerweave.plans.storage import checkpoint, discard, store, store_counted, store_each
 
 # The weight is a guess at how many wallets each one reaches, and only sizes the partitions.
 MANY_SOURCES = {"weight": 32, "crowded": True}
 BATCH_SHRINK = 4
+SMALL_GROUP_LINKS = 20_000
 
 
 def eccentricity(
@@ -55,28 +59,56 @@ class PairSearch(ExitStack):
     """Links laid out once for searches from any number of sources. Use ``with``.
 
     Wallets that pay nobody, as most busy receivers don't, only end routes. They are left out of
-    the loop and reached in one last step.
+    the search and reached in one last step. Wallets that nobody pays only begin routes. The others
+    fall into connected groups, and no route passes through two. A small group is searched in one
+    task, and the large ones by a loop of joins, with the same result.
     """
 
     def __init__(self, links: DataFrame):
         super().__init__()
         self.senders = Lookup(links.selectExpr("src AS id", "true AS pays").distinct(), "id")
-        self._onward, self._final = (
-            self.enter_context(Adjacency(self.senders.attach(links, "dst", how), **MANY_SOURCES))
-            for how in ("left_semi", "left_anti")
-        )
+        self._final = self._laid_out(self.senders.attach(links, "dst", "left_anti"))
+        grouped, count = _in_groups(self.senders.attach(links, "dst", "left_semi"))
+        self._spent: list[DataFrame] = []
+        self.callback(lambda: discard(grouped, *self._spent))
+        sizes = grouped.groupBy("group").count()
+        large = Lookup(sizes.where(F.col("count") > SMALL_GROUP_LINKS), "group")
+        self._small, self._large = grouped, None
+        if large.counted:
+            self._small = large.attach(grouped, how="left_anti")
+            self._large = self._laid_out(large.attach(grouped, how="left_semi").drop("group"))
+        self._blocks = 1 + 4 * count // SMALL_GROUP_LINKS
+
+    def _laid_out(self, links: DataFrame) -> Adjacency:
+        return self.enter_context(Adjacency(links, **MANY_SOURCES))
+
+    def _among_senders(self, seeds: DataFrame, max_pairs: float) -> DataFrame:
+        asked = Lookup(seeds.selectExpr("id", "true AS asked").distinct(), "id")
+        links = asked.attach(self._small, "src").fillna(False, "asked")
+        links = links.withColumn("block", F.pmod(F.xxhash64("group"), F.lit(self._blocks)))
+        links = links.repartition(min(self._blocks, fixed_partitions(links.sparkSession)), "block")
+        pairs, count = store_counted(distances_in_groups(links, max_pairs))
+        discard(*self._spent)
+        self._spent[:] = [pairs]
+        if count + asked.counted > max_pairs:
+            raise StateTooLarge(f"the search holds more than {max_pairs} pairs")
+        if self._large:
+            far = spread_minimum(self._large, seeds, "best + fee", max_rows=max_pairs - count)
+            return pairs.unionByName(far)
+        return pairs.unionByName(seeds.distinct())
 
     def distances(self, sources: DataFrame | None = None, max_pairs: float = math.inf) -> DataFrame:
         """``source, id, cost`` for all that each sender, or each of ``sources``, reaches.
 
-        A source reaches itself too. Outgrowing ``max_pairs`` raises ``StateTooLarge``.
+        A source reaches itself too. Outgrowing ``max_pairs`` raises ``StateTooLarge``. The result
+        can be read until the next search.
         """
         starts, final = self.senders.table, self._final
         if sources is not None:
             starts = checkpoint(sources.select("id").join(self.senders.plain, "id", "left"))
         starts = starts.selectExpr("id AS source", "id", "0d AS best", "pays")
         seeds = starts.where("pays").drop("pays")
-        inner = spread_minimum(self._onward, seeds, "best + fee", max_rows=max_pairs)
+        inner = self._among_senders(seeds, max_pairs)
         if max_pairs < math.inf and _joined_rows(final.enter(inner), final.edges) > max_pairs:
             raise StateTooLarge(f"the last step would add more than {max_pairs} pairs")
         ends = final.follow(final.enter(inner)).groupBy("source", F.col("dst").alias("id"))
@@ -101,6 +133,17 @@ class PairSearch(ExitStack):
                 yield pairs
 
 
+def _in_groups(onward: DataFrame) -> tuple[DataFrame, int]:
+    """The links between senders, each with the ``group`` of its receiver, and their number."""
+    onward = store(onward.selectExpr("bigint(src) src", "bigint(dst) dst", "double(fee) fee"))
+    paid = Lookup(onward.selectExpr("dst AS id").distinct(), "id")
+    groups = merged_ids(paid.attach(onward, "src", "left_semi"))
+    grouped = store_counted(relabel(groups, onward.withColumn("group", F.col("dst")), "group"))
+    groups.discard()
+    discard(onward)
+    return grouped
+
+
 def _joined_rows(routes: DataFrame, links: DataFrame) -> float:
     at_wallets = union_all([routes.select("id", "source"), links.selectExpr("src AS id", "dst")])
     products = at_wallets.groupBy("id").agg(F.expr("double(count(source)) * count(dst) AS rows"))

@@ -103,8 +103,8 @@ def spy(monkeypatch):
     def watch(module, name) -> list:
         function, results = getattr(module, name), []
 
-        def watched(*arguments):
-            results.append(function(*arguments))
+        def watched(*arguments, **named):
+            results.append(function(*arguments, **named))
             return results[-1]
 
         monkeypatch.setattr(module, name, watched)
