@@ -13,6 +13,7 @@ from ledgerweave.graph import both_ways, undirected_links
 from ledgerweave.operators.components import relabel, relabel_ends
 from ledgerweave.plans.adjacency import Adjacency
 from ledgerweave.plans.lookup import Lookup
+from ledgerweave.plans.sizes import shuffle_partitions
 from ledgerweave.plans.storage import checkpoint, discard, measured, store, store_counted
 
 # A level has converged when so many sweeps together add less than this to the modularity.
@@ -69,11 +70,13 @@ def _move_nodes(links: DataFrame, nodes: Lookup, total_weight: int, level: int)
     """``id, component``: each node's community after the sweeps of one level.
 
     A weightless link from each node to itself offers it its own community next to its neighbours'.
+    Unless a node outweighs a partition, its offers are shuffled only once, to where its strength is
+    kept. Otherwise they are merged by community first, and the best is chosen after a second one.
     """
     to_others = nodes.attach(links.where("src != dst"), "dst", strength="strength")
     to_itself = nodes.table.selectExpr("id AS src", "id AS dst", "0L AS weight", "strength")
     offer = F.col("dst").alias("id"), "strength", "community", "volume"
-    own = F.col("src") == F.col("dst")
+    own = F.col("weight") == 0
     ties = F.sum("weight").alias("weight"), F.bool_or(own).alias("own")
     expected = F.expr("double(strength) * (volume - if(own, strength, 0))") / total_weight
     best = F.max(F.struct(F.col("weight") - expected, "own", "community"))["community"]
@@ -83,14 +86,20 @@ def _move_nodes(links: DataFrame, nodes: Lookup, total_weight: int, level: int)
 
     with Adjacency(to_others.unionByName(to_itself)) as adjacency:
         saved = adjacency.enter(nodes.table).selectExpr("id", "id AS community", "strength")
+        strengths = saved.selectExpr("id AS dst", "strength").repartition("dst")
+        strengths = checkpoint(strengths.sortWithinPartitions("dst"))
+        heaviest = strengths.agg(F.zeroifnull(F.max("strength"))).first()[0]
+        even = heaviest * shuffle_partitions(strengths.sparkSession) <= total_weight
         sweeps, quality, gain = itertools.count(), -math.inf, math.inf
         while gain >= NO_GAIN:
             state = spent = saved
             for sweep in itertools.islice(sweeps, SWEEPS_PER_TEST):
                 members = _with_volumes(state, adjacency.fits_in_memory).drop("strength")
                 may_move = uniform("dst", F.lit(level), F.lit(sweep)) < MOVING_SHARE
-                options = adjacency.follow(members).where(may_move | own).groupBy(*offer)
-                state = options.agg(*ties).groupBy("id", "strength").agg(*choice)
+                options = adjacency.follow(members).where(may_move | own)
+                if even:
+                    options = options.drop("strength").join(strengths.hint("merge"), "dst")
+                state = options.groupBy(*offer).agg(*ties).groupBy("id", "strength").agg(*choice)
             saved, reached = measured(store, state, modularity=modularity)
             quality, gain = reached["modularity"], reached["modularity"] - quality
             discard(spent)
