@@ -8,6 +8,8 @@ a hub instead of passing through it and so visits a small part of the graph.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from ledgerweave.plans.adjacency import Adjacency
 from ledgerweave.plans.iteration import union_all
 from ledgerweave.plans.lookup import Lookup
 from ledgerweave.plans.ordered import numbered
+from ledgerweave.plans.sizes import shuffle_partitions
 from ledgerweave.plans.storage import (
     checkpoint,
     cuts_for_self_joins,
@@ -28,6 +31,7 @@ from ledgerweave.plans.storage import (
 # A side with no more edges to follow than this grows even if the other one is cheaper.
 ALWAYS_AFFORDABLE = 32
 SEARCH_WEIGHT = 32
+VISITS_PER_TASK = 500_000
 
 
 def betweenness(transfers: DataFrame, samples: int = 4_000, seed: int = 0) -> DataFrame:
@@ -71,18 +75,23 @@ def _random_shortest_routes(transfers: DataFrame, ends: DataFrame) -> DataFrame:
     with Adjacency(links, ["forward"], SEARCH_WEIGHT) as adjacency:
         visited = adjacency.enter(starts)
         visited = visited.selectExpr("*", "0 AS hops", "1d AS routes", "array(id) AS path")
+        progress = {"open": F.count_if("open"), "visits": F.expr("sum(if(open, visits, 0))")}
         plans = []
         for cut in cuts_for_self_joins():
-            plan, pairs = measured(cut, _plan(visited), open=F.count_if("open"))
+            plan, pairs = measured(cut, _plan(visited), **progress)
             plans.append(plan)
             if not pairs["open"]:
                 return adjacency.leave(union_all(plans)).select("route").dropna()
-            searching = visited.join(F.broadcast(plan.where("open").drop("route")), "pair")
-            visited = checkpoint(_grown(adjacency, searching))
+            searching = visited.join(F.broadcast(plan.where("open").drop("route", "visits")), "pair")
+            visited = checkpoint(_grown(adjacency, searching, pairs["visits"]))
+
 
+def _grown(adjacency: Adjacency, searching: DataFrame, visits: int) -> DataFrame:
+    """Add the next layer to the sides that grow. A layer that has grown has no edges left.
 
-def _grown(adjacency: Adjacency, searching: DataFrame) -> DataFrame:
-    """Add the next layer to the sides that grow. A layer that has grown has no edges left."""
+    Many searches may leave one hub at once. The task that holds its edges only streams their
+    ``visits``, which are merged in as many tasks as their number calls for.
+    """
     growing = "hops <=> if(forward, grow_ahead, grow_behind)"
     before = searching.selectExpr(
         "* EXCEPT (onward, grow_ahead, grow_behind)",
@@ -94,7 +103,10 @@ def _grown(adjacency: Adjacency, searching: DataFrame) -> DataFrame:
     def old_or_new(old: str, new: str) -> Column:
         return F.expr(f"coalesce(max({old}) FILTER (WHERE stays), {new})")
 
-    chosen = adjacency.gather(before, "pair", "forward", sending="growing").agg(
+    arrived = adjacency.follow(before.where("growing")).withColumn("id", F.col("dst"))
+    rows = union_all([before.withColumn("stays", F.lit(True)), arrived])
+    tasks = max(shuffle_partitions(rows.sparkSession), math.ceil(visits / VISITS_PER_TASK))
+    chosen = rows.repartition(tasks, "pair", "id").groupBy("pair", "id", "forward").agg(
         old_or_new("unused", "max(onward)").alias("onward"),
         old_or_new("hops", "max(hops) + 1").alias("hops"),
         old_or_new("routes", "sum(routes)").alias("routes"),
@@ -117,15 +129,19 @@ def _plan(visited: DataFrame) -> DataFrame:
         F.expr("concat(ahead.path, slice(reverse(behind.path), 2, behind.hops)) AS route"),
     )
     meetings = wallets.select("pair", draw.alias("draw"))
-    layers = visited.groupBy("pair", "forward", "hops").agg(F.sum("onward").alias("edges"))
+    sizes = F.sum("onward").alias("edges"), F.count("*").alias("held")
+    layers = visited.groupBy("pair", "forward", "hops").agg(*sizes)
     pairs = union_all([layers, meetings]).groupBy("pair")
     budget = f"greatest(least(ahead.edges, behind.edges), {ALWAYS_AFFORDABLE})"
-    return pairs.agg(F.min("draw").alias("draw"), *_per_side("struct(hops, edges)")).selectExpr(
+    followed = [f"if({side}.edges <= {budget}, {side}.edges, 0)" for side in ("ahead", "behind")]
+    totals = F.min("draw").alias("draw"), F.sum("held").alias("held")
+    return pairs.agg(*totals, *_per_side("struct(hops, edges)")).selectExpr(
         "pair",
         "draw.route",
         "draw IS NULL AND ahead.edges > 0 AND behind.edges > 0 AS open",
         f"if(ahead.edges <= {budget}, ahead.hops, NULL) AS grow_ahead",
         f"if(behind.edges <= {budget}, behind.hops, NULL) AS grow_behind",
+        f"held + {' + '.join(followed)} AS visits",
     )
 
 
