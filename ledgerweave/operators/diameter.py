@@ -20,7 +20,7 @@ from ledgerweave.operators.eccentricity import PairSearch
 from ledgerweave.operators.paths import priced_links
 from ledgerweave.operators.strong_components import crossroads, spread_both_ways
 from ledgerweave.plans.adjacency import Adjacency
-from ledgerweave.plans.iteration import StateTooLarge, union_all
+from ledgerweave.plans.iteration import StateTooLarge, spread_minimum, union_all
 from ledgerweave.plans.lookup import Lookup
 from ledgerweave.plans.ordered import top_per_group
 from ledgerweave.plans.storage import (
@@ -143,7 +143,8 @@ class _LongestRoute(ExitStack):
     def _settle_pairs_through(self, pivot: DataFrame) -> None:
         """Narrow down the sources and targets that could still win (Takes and Kosters, 2011).
 
-        Each round sweeps from those with the highest bounds, which settles them, and from the next
+        One search from the source farthest from the pivot is enough if it meets its own bound. Else
+        each round sweeps from those with the highest bounds, which settles them, and from the next
         busiest wallets. Every swept wallet of the pivot's strong component is a landmark that
         tightens the other bounds, and so does each end that drops out.
         """
@@ -151,6 +152,9 @@ class _LongestRoute(ExitStack):
         hubs = crossroads(self.links).join(core, "id").orderBy(F.desc("crossings"), "id")
         legs = _legs(pivot)
         ends = legs.selectExpr("is_source", "id", "double('inf') AS bound")
+        farthest = legs.where("is_source").orderBy(F.desc("leg"), "id").first().id
+        self._search_from(farthest)
+        ends = ends.where(~F.col("is_source") | (F.col("id") != farthest))
         counts = {"all": F.count("*"), "sources": F.count_if("is_source")}
         batch, tried, before = FIRST_BATCH, 1, float("inf")
         while True:
@@ -169,6 +173,12 @@ class _LongestRoute(ExitStack):
                 batch, tried = min(2 * batch, LARGEST_BATCH), tried + batch
             before = left["all"]
 
+    def _search_from(self, source: int) -> None:
+        seed = self.links.sparkSession.range(1).selectExpr(f"{source}L AS id")
+        seed = checkpoint(seed.selectExpr("true AS forward", "id", "0d AS best"))
+        reached = spread_minimum(self._adjacency, seed, "best + fee")
+        self._note(reached.selectExpr(f"{source}L AS source", "id", "best AS cost"))
+
     def _note(self, pairs: DataFrame) -> None:
         """Keep the pairs that tie for the highest cost so far."""
         pairs = self.longest.unionByName(pairs)

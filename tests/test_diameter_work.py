@@ -11,3 +11,11 @@ def test_long_routes_in_small_groups_need_no_loop(spark, spy):
     found = diameter.diameter(graph_of(spark, rings))
     assert_rows(found.select("cost", "src_id", "dst_id"), [(24.0, 0, 24)])
     assert not loops
+
+
+def test_one_sweep_is_enough_if_the_longest_route_passes_the_hub(spark, spy):
+    sweeps = spy(diameter, "spread_both_ways")
+    star = [(*pair, 0, float(spoke)) for spoke in range(1, 99) for pair in ring([0, spoke])]
+    found = diameter.diameter(graph_of(spark, [*star, (200, 0, 0, 150.0)]))
+    assert_rows(found.select("cost", "src_id", "dst_id"), [(248.0, 200, 98)])
+    assert len(sweeps) == 1
