@@ -21,23 +21,62 @@ DEALT = "target long, block binary"
 RECORDS_AT_ONCE = 1 << 20
 FAN_OUT = 1 << 10
 
+# A key may be two numbers, of which the second takes this many bits.
+LOW_BITS = 31
+LOW_MASK = (1 << LOW_BITS) - 1
+
+# A smaller block is compressed as a whole, as it can't repay one code table per plane.
+RECORDS_FOR_OWN_CODES = 256
+
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Compress columns of equal length. The first is stored as gaps, so it is best sorted."""
-    table = np.stack([np.diff(columns[0], prepend=0), *columns[1:]], dtype=np.int64)
-    by_significance = table.view(np.uint8).reshape(-1, 8).T.tobytes()
-    return np.array(table.shape).tobytes() + pa.compress(by_significance, "zstd", asbytes=True)
+    """Compress columns of equal length. The first is stored as gaps, so it is best sorted.
+
+    The bytes of one significance in one column form a plane. Planes of zeros are left out and the
+    others get a code each, so a record costs about the same in a small block as in a large one.
+    """
+    table = np.stack([_gaps(columns[0]), *columns[1:]], dtype=np.int64)
+    # With the sign in the lowest bit, small negative values have planes of zeros too.
+    table[1:] = table[1:] << 1 ^ table[1:] >> 63
+    used = np.bitwise_or.reduce(table, axis=1).view(np.uint8).reshape(-1, 8) > 0
+    planes = np.ascontiguousarray(_planes(table)[used])
+    parts = planes if table.shape[1] >= RECORDS_FOR_OWN_CODES else [planes.ravel()]
+    frames = [pa.compress(part, "zstd", asbytes=True) for part in parts]
+    return b"".join([np.array(table.shape).tobytes(), np.packbits(used).tobytes(), *frames])
 
 
 def unpack(block: bytes) -> np.ndarray:
     """The columns given to ``pack``, as the rows of one array."""
-    shape = np.frombuffer(block, np.int64, 2)
-    planes = np.frombuffer(pa.decompress(block[16:], 8 * shape.prod(), "zstd"), np.uint8)
-    table = np.stack(planes.reshape(8, -1), axis=1).view(np.int64).reshape(shape)
-    np.cumsum(table[0], out=table[0])
+    width, size = np.frombuffer(block, np.int64, 2)
+    used = np.unpackbits(np.frombuffer(block, np.uint8, width, 16)).reshape(-1, 8) > 0
+    table = np.zeros((width, size), np.int64)
+    if used.any():
+        planes = pa.decompress(block[16 + width :], used.sum() * size, "zstd")
+        _planes(table)[used] = np.frombuffer(planes, np.uint8).reshape(-1, size)
+        table[0] = _from_gaps(table[0])
+        table[1:] = (table[1:].view(np.uint64) >> 1).view(np.int64) ^ -(table[1:] & 1)
     return table
 
 
+def _planes(table: np.ndarray) -> np.ndarray:
+    """A view of the table's bytes by column, significance and record."""
+    return table.view(np.uint8).reshape(*table.shape, 8).transpose(0, 2, 1)
+
+
+def _gaps(keys: np.ndarray) -> np.ndarray:
+    """The gaps of both parts of a key. The low part counts from 0 whenever the high one changes."""
+    keys = np.asarray(keys, np.int64)
+    high = np.diff(keys & ~LOW_MASK, prepend=0)
+    return high | np.where(high, keys, np.diff(keys, prepend=0)) & LOW_MASK
+
+
+def _from_gaps(gaps: np.ndarray) -> np.ndarray:
+    high, low = gaps & ~LOW_MASK, gaps & LOW_MASK
+    sums = np.cumsum(low)
+    earlier = np.maximum.accumulate(np.where(high, sums - low, 0))
+    return np.cumsum(high) | (sums - earlier) & LOW_MASK
+
+
 def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """The records in the column ``block`` of all batches, a bounded number at a time."""
     tables, size = [], 0

@@ -23,23 +23,22 @@ from ledgerweave.llm import arrays, blocks
 from ledgerweave.llm.frames import (
     Columns,
     annotate,
-    flat_map,
     map_groups,
     map_partitions,
     plain_text,
     set_aside,
-    slices,
     work_session,
 )
 from ledgerweave.llm.ngram_training import NgramModel
 from ledgerweave.llm.ngram_trie import ID_BITS, ID_MASK, QUANTUM, NgramTrie, quantise, trigram_order
 from ledgerweave.llm.vocabulary import (
+    BOUNDARY,
     HEAD_COLUMNS,
-    ID_BYTES,
     RARE,
-    all_ids,
+    Vocabulary,
     head_columns,
     ids_of,
+    map_windows,
     tail_ids,
     tokens_of,
 )
@@ -67,15 +66,13 @@ def score_texts(
     infrequent = model.tail.unionByName(vocabulary.rare, allowMissingColumns=True)
 
     def score() -> DataFrame:
-        encoded = _encode(move_to(session, rows), vocabulary.frequent, unigrams)
+        encoded = _encode(move_to(session, rows), vocabulary, unigrams)
         encoded, size = measured(store, encoded, tokens=F.zeroifnull(F.sum("n_tokens")))
         tasks = max(1, math.ceil(size["tokens"] / tokens_per_task))
         rare = store(_rare_word_sums(encoded, move_to(session, infrequent), int(backoffs[RARE])))
-        ids = encoded.select("row", "ids")
-        if vocabulary.has_tail:
-            ids = ids.join(rare.select("row", "tail"), "row", "left")
+        trigrams = _trigram_blocks(encoded, rare if vocabulary.has_tail else None, model.route)
         tries = move_to(session, model.tries)
-        gains = store(_ngram_gains(ids, tries, model.route, unigrams, tasks))
+        gains = store(_ngram_gains(trigrams, tries, model.route, unigrams, tasks))
 
         joined = encoded.join(rare, "row", "left").join(gains, "row", "left")
         divisors = F.col("n_tokens") * math.log10(vocabulary.tokens + vocabulary.distinct + 1)
@@ -88,8 +85,9 @@ def score_texts(
     return store_outcome(documents.sparkSession, score).toDF(*carried.values(), *RESULT)
 
 
-def _encode(rows: DataFrame, frequent: Broadcast, unigrams: Broadcast) -> DataFrame:
+def _encode(rows: DataFrame, vocabulary: Vocabulary, unigrams: Broadcast) -> DataFrame:
     """Word ids and the sums that need no shard. Row numbers are fixed once this is stored."""
+    frequent, tail_filter = vocabulary.frequent, vocabulary.tail_filter
 
     def encode(strings: pa.Array) -> Columns:
         words, _, backoffs = unigrams.value
@@ -99,7 +97,7 @@ def _encode(rows: DataFrame, frequent: Broadcast, unigrams: Broadcast) -> DataFr
         summands = seen > 0, np.log10(seen + 1), backoffs[np.roll(ids, 1)]
         return [
             np.diff(offsets),
-            *head_columns(tokens, ids, offsets),
+            *head_columns(tokens, ids, offsets, tail_filter.value),
             *(arrays.segment_sums(values, offsets) for values in summands),
         ]
 
@@ -111,7 +109,8 @@ def _encode(rows: DataFrame, frequent: Broadcast, unigrams: Broadcast) -> DataFr
 
 def _rare_word_sums(encoded: DataFrame, words: DataFrame, charged: int) -> DataFrame:
     """What the broadcast lacked. A tail word's own backoff replaces the one ``charged`` for it."""
-    found = encoded.select("row", F.posexplode("rare").alias("pos", "word")).join(words, "word")
+    unknown = F.posexplode(F.concat("pending", "rare")).alias("pos", "word")
+    found = encoded.select("row", unknown).join(words, "word")
     backoff = F.rint(F.log10("backoff") / QUANTUM).cast("long")
     return found.groupBy("row").agg(
         F.count("*").alias("rare_known"),
@@ -122,14 +121,14 @@ def _rare_word_sums(encoded: DataFrame, words: DataFrame, charged: int) -> DataF
 
 
 def _ngram_gains(
-    encoded: DataFrame, tries: DataFrame, route: blocks.Route, unigrams: Broadcast, tasks: int
+    trigrams: DataFrame, tries: DataFrame, route: blocks.Route, unigrams: Broadcast, tasks: int
 ) -> DataFrame:
     """``row, gain``. A shard is copied to as many lanes as its share of the tokens calls for."""
     lanes = F.ceil(F.col("share") * tasks).alias("lanes")
     every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
     copies = tries.select("shard", "image", lanes).select("shard", "image", every_lane)
     widths = Lookup(tries.select("shard", lanes), "shard")
-    queries = _trigram_blocks(encoded, route).join(widths.plain, "shard")
+    queries = trigrams.join(widths.plain, "shard")
     queries = queries.select("shard", "block", F.pmod("sender", "lanes").alias("lane"))
     in_lanes = copies.unionByName(queries, allowMissingColumns=True)
     # Numbered lanes get a task each, where hashing would put several in some and none in others.
@@ -156,18 +155,19 @@ def _ngram_gains(
     return map_groups(answers, "target", "row long, gain long", add_up)
 
 
-def _trigram_blocks(encoded: DataFrame, route: blocks.Route) -> DataFrame:
+def _trigram_blocks(encoded: DataFrame, tails: DataFrame | None, route: blocks.Route) -> DataFrame:
     """Blocks of ``v w``, ``u`` and the row of every token ``w``."""
 
-    def deal(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for part in slices(batch["ids"], ID_BYTES):
-            ids, offsets = all_ids(batch[part])
-            pairs, earlier = np.roll(ids, 1) << ID_BITS | ids, np.roll(ids, 2)
-            order = trigram_order(pairs, earlier)
-            rows = np.repeat(batch["row"][part].to_numpy(), np.diff(offsets))
-            yield route.deal(pairs[order], earlier[order], rows[order])
+    def ending_at(ids: np.ndarray) -> tuple[np.ndarray, ...]:
+        before = np.roll(ids, 1)
+        return np.where(before == BOUNDARY, BOUNDARY, np.roll(ids, 2)), before, ids
 
-    dealt = flat_map(encoded, blocks.DEALT, deal)
+    def deal(rows: np.ndarray, earlier: np.ndarray, before: np.ndarray, ids: np.ndarray) -> Columns:
+        pairs = before << ID_BITS | ids
+        order = trigram_order(pairs, earlier)
+        return route.deal(pairs[order], earlier[order], rows[order])
+
+    dealt = map_windows(encoded, tails, ending_at, blocks.DEALT, deal)
     return route.deliver(dealt).withColumnRenamed("target", "shard")
 
 

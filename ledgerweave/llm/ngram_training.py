@@ -99,11 +99,13 @@ def train_ngram_model(
 def _trigram_counts(texts: DataFrame, vocabulary: Vocabulary, route: blocks.Route) -> DataFrame:
     """Blocks of ``u v``, ``w`` and count, sharded by ``u v``. Each token is ``v`` exactly once."""
 
-    def count(ids: np.ndarray) -> Columns:
-        following = np.where(ids == BOUNDARY, BOUNDARY, np.roll(ids, -1))
-        return route.deal(*_summed(np.roll(ids, 1) << ID_BITS | ids, following, np.ones_like(ids)))
+    def around(ids: np.ndarray) -> tuple[np.ndarray, ...]:
+        return np.roll(ids, 1), ids, np.where(ids == BOUNDARY, BOUNDARY, np.roll(ids, -1))
 
-    return route.deliver(map_ids(texts, vocabulary, blocks.DEALT, count))
+    def count(before: np.ndarray, ids: np.ndarray, following: np.ndarray) -> Columns:
+        return route.deal(*_summed(before << ID_BITS | ids, following, np.ones_like(ids)))
+
+    return route.deliver(map_ids(texts, vocabulary, around, blocks.DEALT, count))
 
 
 def _summed(pairs: np.ndarray, words: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -11,6 +11,7 @@ from ledgerweave.llm.arrays import to_lists
 
 # About one absent key in a hundred passes, until the filter stops growing at 32 MiB.
 KEYS_PER_WORD, MOST_WORDS = 4, 1 << 22
+BIT_SHIFTS, WORD_SHIFT = (0, 6, 12), 18
 
 
 def might_be_in(keys: DataFrame) -> Column:
@@ -19,13 +20,29 @@ def might_be_in(keys: DataFrame) -> Column:
     It is a Bloom filter of bounded size, with three bits of one word per key. If it is too small
     for the keys, it only lets more rows through. ``keys`` is read twice, so it should be stored.
     """
-    size = min(keys.count() // KEYS_PER_WORD + 1, MOST_WORDS)
     hashed = f"xxhash64({', '.join(keys.columns)})"
-    word = F.expr(f"int(pmod({hashed} >> 18, {size}))")
-    bits = F.expr(" | ".join(f"(1L << int(({hashed} >> {shift}) & 63))" for shift in (0, 6, 12)))
-
-    words = np.zeros(size, np.int64)
-    places, values = keys.groupBy(word).agg(F.bit_or(bits)).toArrow()
-    words[places.to_numpy()] = values.to_numpy()
-    table = keys.sparkSession.createDataFrame(pa.table({"words": to_lists(words, [0, size])}))
+    words = filter_of(keys, hashed, keys.count())
+    word, bits = _place(hashed, len(words))
+    table = keys.sparkSession.createDataFrame(pa.table({"words": to_lists(words, [0, len(words)])}))
     return F.get(table.scalar(), word).bitwiseAND(bits) == bits
+
+
+def filter_of(keys: DataFrame, hashed: str, count: int) -> np.ndarray:
+    """The Bloom filter of ``count`` rows, whose 64-bit hash is the SQL expression ``hashed``."""
+    words = np.zeros(min(count // KEYS_PER_WORD + 1, MOST_WORDS), np.int64)
+    if count:
+        word, bits = _place(hashed, len(words))
+        places, values = keys.groupBy(word).agg(F.bit_or(bits)).toArrow()
+        words[places.to_numpy()] = values.to_numpy()
+    return words
+
+
+def passes(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """``might_be_in`` inside a task, for signed hashes and the result of ``filter_of``."""
+    bits = np.bitwise_or.reduce([1 << (hashes >> shift & 63) for shift in BIT_SHIFTS])
+    return words[(hashes >> WORD_SHIFT) % len(words)] & bits == bits
+
+
+def _place(hashed: str, size: int) -> tuple[Column, Column]:
+    bits = " | ".join(f"(1L << int(({hashed} >> {shift}) & 63))" for shift in BIT_SHIFTS)
+    return F.expr(f"int(pmod({hashed} >> {WORD_SHIFT}, {size}))"), F.expr(bits)

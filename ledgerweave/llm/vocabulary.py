@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerweave.llm import arrays
+from ledgerweave.llm import arrays, sieve
 from ledgerweave.llm.arrays import offsets_of
 from ledgerweave.llm.frames import Columns, annotate, flat_map, slices
 from ledgerweave.llm.ngram_trie import ID_BITS, ID_MASK
@@ -25,13 +25,20 @@ BOUNDARY, BOUNDARY_HASH = 0, 0
 RARE = 1
 FIRST_WORD = 2
 
+# Stands for a word that may be in the tail, until a join has told.
+PENDING = -1
+
 COUNTING_BYTES = 32 << 20
 TEXT_BYTES, ID_BYTES = 12 << 20, 8 << 20
 BANDS_PER_DOUBLING = 16
 NUMBERED_TOGETHER = 1 << 18
-HEAD_COLUMNS = "ids binary, rare array<long>"
+HEAD_COLUMNS = "ids binary, pending array<long>, rare array<long>"
 BY_FREQUENCY = [("count", "descending"), ("word", "ascending")]
 
+# From the ids of whole texts, three adjacent ids per token, with ``BOUNDARY`` outside its text.
+Windows = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+FromWindows = Callable[..., Columns]
+
 
 class Unigrams(NamedTuple):
     """Occurrences and add-one probabilities, in which ``RARE`` also covers one unknown word.
@@ -56,9 +63,11 @@ class Vocabulary(NamedTuple):
 
     ``frequent`` is an index of the hashes of the most frequent words. The table ``tail`` has
     ``word, count, id`` for the other words with an id, and ``rare`` has the same for the rest.
+    ``tail_filter`` is a Bloom filter of bounded size that all words of the tail pass.
     """
 
     frequent: Broadcast
+    tail_filter: Broadcast
     unigrams: Unigrams
     tail: DataFrame
     rare: DataFrame
@@ -93,58 +102,94 @@ def ids_of(tokens: np.ndarray, frequent: pd.Index) -> np.ndarray:
 
 
 def tail_ids() -> Column:
-    """An aggregate: each tail word's ``id`` with its ``pos`` among a text's infrequent words."""
+    """An aggregate: each tail word's ``id`` with its ``pos`` among a text's pending words."""
     entry = F.shiftleft(F.col("pos").cast("long"), ID_BITS) + F.col("id")
     return F.collect_list(F.when(F.col("id") != RARE, entry)).alias("tail")
 
 
-def all_ids(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The values and offsets of the column ``ids``, completed by ``tail_ids`` if there are any."""
-    ids, offsets = arrays.from_binaries(batch["ids"], np.int32)
-    ids = ids.astype(np.int64)
-    if "tail" in batch.schema.names:
-        entries, bounds = arrays.from_lists(batch["tail"])
-        infrequent = np.flatnonzero(ids == RARE)
-        firsts = np.searchsorted(infrequent, offsets)[arrays.owners_of(bounds)]
-        ids[infrequent[firsts + (entries >> ID_BITS)]] = entries & ID_MASK
-    return ids, offsets
-
-
 def map_ids(
-    texts: DataFrame, vocabulary: Vocabulary, schema: str, compute: Callable[[np.ndarray], Columns]
+    texts: DataFrame, vocabulary: Vocabulary, windows: Windows, schema: str, compute: FromWindows
 ) -> DataFrame:
-    """Replace runs of whole texts by what ``compute`` makes of their word ids."""
-    frequent = vocabulary.frequent
+    """Replace texts by what ``compute`` makes of the ``windows`` of their word ids, in batches."""
+    frequent, tail_filter = vocabulary.frequent, vocabulary.tail_filter
 
     def from_texts(batch: pa.RecordBatch) -> Iterator[Columns]:
         for part in slices(batch["text"], TEXT_BYTES):
-            yield compute(ids_of(tokens_of(batch["text"][part])[0], frequent.value))
+            yield compute(*windows(ids_of(tokens_of(batch["text"][part])[0], frequent.value)))
 
     if not vocabulary.has_tail:
         return flat_map(texts, schema, from_texts)
 
     def encode(strings: pa.Array) -> Columns:
         tokens, offsets = tokens_of(strings)
-        return head_columns(tokens, ids_of(tokens, frequent.value), offsets)
-
-    def from_ids(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for part in slices(batch["ids"], ID_BYTES):
-            yield compute(all_ids(batch[part])[0])
+        return head_columns(tokens, ids_of(tokens, frequent.value), offsets, tail_filter.value)
 
     encoded = annotate(texts, F.col("text"), HEAD_COLUMNS, encode, without=["text"])
-    encoded = store(encoded.withColumn("row", F.monotonically_increasing_id()))
-    found = encoded.select("row", F.posexplode("rare").alias("pos", "word"))
-    tails = store(found.join(vocabulary.tail, "word").groupBy("row").agg(tail_ids()))
-    return flat_map(encoded.select("row", "ids").join(tails, "row", "left"), schema, from_ids)
+    encoded = store(encoded.select("ids", "pending", F.monotonically_increasing_id().alias("row")))
+    found = encoded.select("row", F.posexplode("pending").alias("pos", "word"))
+    tails = found.join(vocabulary.tail, "word").groupBy("row").agg(tail_ids())
+    return map_windows(encoded, tails, windows, schema, lambda _, *ids: compute(*ids))
+
+
+def map_windows(
+    encoded: DataFrame, tails: DataFrame | None, windows: Windows, schema: str, compute: FromWindows
+) -> DataFrame:
+    """Call ``compute`` with the row and the three ids of every token's window, in batches.
+
+    ``encoded`` has ``row, ids``, and ``tails`` has ``row`` and ``tail_ids`` if there is a tail.
+    Windows without a pending word are complete where they are stored. Only the excerpts around
+    pending words are shuffled to meet their ids.
+    """
 
+    def mapped(rows: DataFrame) -> DataFrame:
+        def from_ids(batch: pa.RecordBatch) -> Iterator[Columns]:
+            for part in slices(batch["ids"], ID_BYTES):
+                yield compute(*_complete_windows(batch[part], windows))
 
-def head_columns(tokens: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> Columns:
-    """``HEAD_COLUMNS``: what ``ids_of`` gave each text, and the words that it didn't know."""
-    rare = np.flatnonzero(ids == RARE)
-    return [
-        arrays.to_binaries(ids.astype(np.int32), offsets),
-        arrays.to_lists(tokens[rare], np.searchsorted(rare, offsets)),
-    ]
+        return flat_map(rows, schema, from_ids)
+
+    whole = encoded.select("row", "ids")
+    if tails is None:
+        return mapped(whole)
+    excerpts = annotate(whole, F.col("ids"), "ids binary", _excerpts, ID_BYTES)
+    return mapped(whole).union(mapped(excerpts.join(tails.select("row", "tail"), "row", "left")))
+
+
+def _excerpts(texts: pa.Array) -> Columns:
+    """Of each text's ids, the end and those that can share a window with a pending word."""
+    ids, offsets = arrays.from_binaries(texts, np.int32)
+    near = np.any([np.roll(ids == PENDING, shift) for shift in range(-2, 3)], axis=0)
+    kept = np.flatnonzero(near | (ids == BOUNDARY))
+    return [arrays.to_binaries(ids[kept], np.searchsorted(kept, offsets))]
+
+
+def _complete_windows(batch: pa.RecordBatch, windows: Windows) -> Columns:
+    """Rows and ids of the windows without a pending word, or, given a ``tail``, of the others."""
+    ids, offsets = arrays.from_binaries(batch["ids"], np.int32)
+    chosen = np.all([column != PENDING for column in windows(ids)], axis=0)
+    if "tail" in batch.schema.names:
+        entries, bounds = arrays.from_lists(batch["tail"])
+        pending = np.flatnonzero(ids == PENDING)
+        firsts = np.searchsorted(pending, offsets)[arrays.owners_of(bounds)]
+        ids, chosen = np.where(ids == PENDING, RARE, ids), ~chosen
+        ids[pending[firsts + (entries >> ID_BITS)]] = entries & ID_MASK
+    rows = np.repeat(batch["row"].to_numpy(), np.diff(offsets))
+    return [rows[chosen], *(column[chosen].astype(np.int64) for column in windows(ids))]
+
+
+def head_columns(
+    tokens: np.ndarray, ids: np.ndarray, offsets: np.ndarray, tail_filter: np.ndarray
+) -> Columns:
+    """``HEAD_COLUMNS``: what ``ids_of`` gave each text, and the words that it didn't know.
+
+    These are ``pending`` if they may be in the tail, and ``rare`` if they can't.
+    """
+    unknown, ids = np.flatnonzero(ids == RARE), ids.astype(np.int32)
+    passing = sieve.passes(tail_filter, tokens[unknown])
+    pending, rare = unknown[passing], unknown[~passing]
+    ids[pending] = PENDING
+    lists = (arrays.to_lists(tokens[at], np.searchsorted(at, offsets)) for at in (pending, rare))
+    return [arrays.to_binaries(ids, offsets), *lists]
 
 
 def build_vocabulary(texts: DataFrame, size: int, min_count: int) -> Vocabulary:
@@ -187,6 +232,7 @@ def build_vocabulary(texts: DataFrame, size: int, min_count: int) -> Vocabulary:
     rare = words.where(F.col("count") < min_count).withColumn("id", F.lit(RARE).cast("long"))
     return Vocabulary(
         texts.sparkSession.sparkContext.broadcast(pd.Index(frequent["word"].to_numpy())),
+        texts.sparkSession.sparkContext.broadcast(sieve.filter_of(tail, "word", tail_size)),
         Unigrams(head, head + offsets_of(members)[:-1], counts, smoothed / whole),
         store(_numbered(tail, head, tail_size)) if tail_size else rare.limit(0),
         rare,

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerweave.llm import blocks
+from ledgerweave.llm import blocks, vocabulary
 from ledgerweave.llm.elias_fano import EliasFano, sections_of, to_image
 from ledgerweave.llm.ngram_scoring import score_texts
 from ledgerweave.llm.ngram_training import train_ngram_model
@@ -113,6 +113,17 @@ def test_blocks_round_trip(size):
     assert blocks.unpack(blocks.pack(*columns)).tolist() == columns.tolist()
 
 
+def test_a_trigram_costs_about_the_same_however_many_shards_there_are():
+    chance = np.random.default_rng(5)
+    v, w, u = (100_000 ** chance.random((3, 1_000_000))).astype(np.int64)
+    pairs, rows = v << ID_BITS | w, np.arange(len(u)) // 300
+    records = np.stack([pairs, u, rows])[:, trigram_order(pairs, u)]
+    few, many = (blocks.Route.to(shards).deal(*records)[1] for shards in (4, 256))
+    assert sum(map(len, many)) < 1.25 * sum(map(len, few))
+    unpacked = np.concatenate([blocks.unpack(block) for block in many], axis=1)
+    assert np.array_equal(unpacked[:, np.argsort(unpacked[0], kind="stable")], records)
+
+
 @pytest.mark.parametrize("vocabulary_size, tokens_per_shard", [(1_000, 10**6), (35, 700)])
 def test_scores_equal_a_plain_model(
     large_data_spark, monkeypatch, vocabulary_size, tokens_per_shard
@@ -150,6 +161,25 @@ def test_a_phrase_is_learnt_whether_or_not_its_words_are_broadcast(spark):
     assert joined == pytest.approx(broadcast)
 
 
+def test_only_the_surroundings_of_joined_words_are_shuffled(spark, monkeypatch):
+    filler = "the " * 200
+    rows = [f"{filler} once{n} {filler} red green {filler}" for n in range(4)]
+    texts = documents(spark, [*rows, "green", None, "red the red"])
+    expected = [row.score for row in in_order(score_texts(texts, train_ngram_model(texts)))]
+    join, longest = type(texts).join, []
+
+    def watched(left, right, *arguments):
+        if "ids" in left.columns and right.columns == ["row", "tail"]:
+            ids = (np.frombuffer(row.ids, np.int32) for row in left.select("ids").collect())
+            longest.append(max(np.count_nonzero(some != vocabulary.BOUNDARY) for some in ids))
+        return join(left, right, *arguments)
+
+    monkeypatch.setattr(type(texts), "join", watched)
+    scored = in_order(score_texts(texts, train_ngram_model(texts, vocabulary_size=1)))
+    assert [row.score for row in scored] == pytest.approx(expected)
+    assert len(longest) == 2 and max(longest) < 20
+
+
 def test_a_model_of_no_rows_gives_every_text_zero(spark):
     model = train_ngram_model(documents(spark, []))
     rows = in_order(score_texts(documents(spark, ["a b", None]), model))
