@@ -51,6 +51,21 @@ class HubBalls:
         while self.hops < len(self.sketches) + longest:
             self.grow()
 
+    def sorted_gains(
+        self, batches: Iterator[pa.RecordBatch], rows_at_once: int
+    ) -> Iterator[pa.RecordBatch]:
+        """``gains`` for a stream of rows sorted by ``id``, which is cut only between wallets."""
+        held = []
+        for batch in batches:
+            for start in range(0, len(batch), rows_at_once):
+                rows = pa.Table.from_batches([*held, batch[start : start + rows_at_once]])
+                ids = rows["id"].to_numpy()
+                if whole := np.searchsorted(ids, ids[-1]):
+                    yield from self.gains(rows[:whole]).to_batches()
+                held = rows[whole:].to_batches()
+        if held:
+            yield from self.gains(pa.Table.from_batches(held)).to_batches()
+
     def gains(self, rows: pa.Table) -> pa.Table:
         """Of the ``id, hops, places`` of the next hop, those that beat earlier rows and hubs."""
         hop = self.hops + 1

@@ -23,7 +23,7 @@ from ledgerweave.plans.adjacency import Adjacency
 from ledgerweave.plans.iteration import union_all
 from ledgerweave.plans.lookup import Lookup
 from ledgerweave.plans.ordered import numbered
-from ledgerweave.plans.storage import discard, measured, store, store_counted
+from ledgerweave.plans.storage import checkpoint, discard, measured, store, store_counted
 
 EFFECTIVE_SHARE = 0.9
 GAINS = "id long, hops int, places array<long>"
@@ -92,12 +92,14 @@ def _growth(transfers: DataFrame, precision: int) -> DataFrame:
 
 
 def _all_gains(links: DataFrame, wallets: DataFrame, hubs: HubBalls, ids: list[int]) -> DataFrame:
-    """``GAINS``: what each sketch gains in each hop beyond ``hubs``, which grow along the way."""
+    """``GAINS``: what each sketch gains in each hop beyond ``hubs``, which grow along the way.
+
+    Each hop's gains are partitioned by wallet once, and all later offers come to them.
+    """
     hub = F.array_position(F.lit(ids).cast("array<long>"), F.col("id")) - 1
     at_hubs = F.collect_list(F.when(hub >= 0, F.array_prepend("places", hub)))
     progress = {"senders": F.count_if(hub < 0), "hubs": F.to_json(at_hubs)}
-    blocks = max(math.ceil(hubs.wallets * hubs.registers / REGISTERS_PER_BLOCK), 1)
-    block = F.pmod(F.xxhash64("id"), F.lit(blocks))
+    rows_at_once = math.ceil(REGISTERS_PER_BLOCK / hubs.registers)
     payers = links.groupBy("src").agg((F.count("*") > hubs.registers).alias("busy"))
     busy = Lookup(payers.where("busy"), "src")
     to_payers = busy.attach(links).selectExpr("dst AS src", "src AS dst", "busy IS TRUE AS busy")
@@ -105,27 +107,39 @@ def _all_gains(links: DataFrame, wallets: DataFrame, hubs: HubBalls, ids: list[i
     with Adjacency(to_payers, weight=GAIN_WEIGHT) as adjacency:
         own = F.when(hub < 0, F.array("place")).otherwise(F.array("place", -1 - hub))
         sent = adjacency.enter(wallets).select("id", F.lit(0).alias("hops"), own.alias("places"))
-        tables, senders = [store(sent)], hubs.wallets
+        sent, senders = checkpoint(_by_wallet(sent)), hubs.wallets
+        tables = [(senders, sent)]
         for hop in count(1):
-            known = union_all(tables)
+            known = union_all(table for _, table in tables)
             offers = adjacency.follow(sent).selectExpr("dst AS id", "places", "busy")
-            if blocks > 1 and 2 * senders < hubs.wallets:
-                receivers = Lookup(offers.select("id").distinct(), "id")
-                if receivers.fits_in_memory:
-                    known = receivers.attach(known, how="left_semi")
+            if hubs.wallets > rows_at_once and 2 * senders < hubs.wallets:
+                receivers = offers.select("id").distinct().hint("shuffle_hash")
+                known = known.join(receivers, "id", "left_semi")
             offers = _thinned(offers, hubs.registers) if busy.counted else offers.drop("busy")
-            rows = known.unionByName(offers.withColumn("hops", F.lit(hop)))
-            gains = rows.groupBy(block).applyInArrow(lambda table: hubs.gains(table), GAINS)
-            gains, seen = measured(store, gains, **progress)
+            offers = offers.repartition("id").withColumn("hops", F.lit(hop))
+            rows = _by_wallet(known.unionByName(offers))
+            gains = rows.mapInArrow(lambda batches: hubs.sorted_gains(batches, rows_at_once), GAINS)
+            gains, seen = measured(checkpoint, _by_wallet(gains), **progress)
             hubs.grow((number, places) for number, *places in json.loads(seen["hubs"]))
-            tables.append(gains)
-            if not (senders := seen["senders"]):
+            tables.append((senders := seen["senders"], gains))
+            if not senders:
                 hubs.finish()
-                return adjacency.leave(union_all(tables))
-            if len(tables) > TABLES_PER_MERGE:
-                spent, tables = tables[:-1], [store(union_all(tables[:-1])), gains]
-                discard(*spent)
-            sent = gains.where(hub < 0)
+                return adjacency.leave(union_all(table for _, table in tables))
+            tables, sent = _compacted(tables), gains.where(hub < 0)
+
+
+def _by_wallet(rows: DataFrame) -> DataFrame:
+    """Spark skips the shuffle for rows, and unions of rows, that are partitioned so already."""
+    return rows.repartition("id").sortWithinPartitions("id")
+
+
+def _compacted(tables: list[tuple[int, DataFrame]]) -> list[tuple[int, DataFrame]]:
+    """Keep a list of tables and their sizes short, without writing the large ones again."""
+    if len(tables) < 2 * TABLES_PER_MERGE:
+        return tables
+    tables = sorted(tables, key=lambda sized: sized[0])
+    sizes, smallest = zip(*tables[:TABLES_PER_MERGE])
+    return [(sum(sizes), checkpoint(_by_wallet(union_all(smallest)))), *tables[TABLES_PER_MERGE:]]
 
 
 def _thinned(offers: DataFrame, registers: int) -> DataFrame:

@@ -1,11 +1,36 @@
 """Closeness is read from one row per wallet."""
 
+from ledgerweave.estimates import reach
 from ledgerweave.estimates.reach import closeness
 from tests.comparing import assert_rows
-from tests.ledgers import frame, ring
+from tests.ledgers import chain, frame, ring
 
 
 def test_closeness_around_a_hub_is_exact_while_the_registers_suffice(spark):
     spokes = range(1, 801)
     star = frame(spark, "transfers", [pair for spoke in spokes for pair in ring([0, spoke])])
     assert_rows(closeness(star), [(0, 800, 800.0), *[(id_, 800, 400.5) for id_ in spokes]])
+
+
+def shuffled_rows(plan) -> int:
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(child)) for child in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_earlier_hops_are_not_shuffled_again(large_data_spark, monkeypatch):
+    measured, by_hop = reach.measured, []
+
+    def watched(cut, gains, **metrics):
+        gains.collect()
+        by_hop.append(shuffled_rows(gains._jdf.queryExecution().executedPlan()))
+        return measured(cut, gains, **metrics)
+
+    monkeypatch.setattr(reach, "measured", watched)
+    monkeypatch.setattr(reach, "HUBS", 0)
+    monkeypatch.setattr(reach, "TABLES_PER_MERGE", 2)
+    monkeypatch.setattr(reach, "REGISTERS_PER_BLOCK", 3 << 10)
+    found = closeness(frame(large_data_spark, "transfers", chain(range(10))))
+    assert_rows(found, [(9 - n, n, sum(1 / (hop + 1) for hop in range(n))) for n in range(10)])
+    connected_pairs = 45
+    assert connected_pairs <= sum(by_hop) <= 3 * connected_pairs
